@@ -63,7 +63,10 @@ def _without_beaten_sponsors(enrolments: DataFrame, contests: DataFrame) -> Data
     those whose sponsor nobody contests.
     """
     beaten_early = []
-    while len(rest := contests.limit(SEQUENTIAL_CONTESTS + 1).collect()) > SEQUENTIAL_CONTESTS:
+    while True:
+        rest = contests.orderBy("rival").limit(SEQUENTIAL_CONTESTS + 1).collect()
+        if len(rest) <= SEQUENTIAL_CONTESTS:
+            break
         contested = contests.selectExpr("rival AS sponsor").distinct()
         won = join_summary(contests, contested, "sponsor", "left_anti")
         losers = materialize(won.select("rival").distinct())
@@ -75,7 +78,7 @@ def _without_beaten_sponsors(enrolments: DataFrame, contests: DataFrame) -> Data
     if beaten_early:
         enrolments = enrolments.join(union_all(beaten_early), "sponsor", "left_anti")
     beaten: set[int] = set()
-    for contest in sorted(rest, key=lambda row: row.rival):
+    for contest in rest:
         if contest.sponsor not in beaten:
             beaten.add(contest.rival)
     if beaten:

@@ -76,13 +76,18 @@ def decode_commands(log: DataFrame) -> DataFrame:
     )
 
 
-def _requires(argument: str) -> str:
-    return protocol.command_where(lambda command: argument in command.required)
+def _required_arguments() -> Column:
+    """The sorted names of the arguments that the command needs; null for an unknown command."""
+    entries = (
+        f"'{name}', array{protocol.sql_list(sorted(command.required))}"
+        for name, command in protocol.COMMANDS.items()
+    )
+    return F.expr(f"try_element_at(map({', '.join(entries)}), command)")
 
 
 def _typed(argument: str) -> Column:
     """The argument in its type; null if it is unusable or the command does not take it."""
-    text = F.expr(f"if({_requires(argument)}, args.`{argument}`, NULL)")
+    text = F.expr(f"if(array_contains(required, '{argument}'), args.`{argument}`, NULL)")
     if argument in protocol.INTEGER_ARGUMENTS:
         return parse_integer(text)
     if argument in protocol.TIMESTAMP_ARGUMENTS:
@@ -96,15 +101,14 @@ def parse_commands(log: DataFrame) -> DataFrame:
     ``bad_arguments`` names, sorted, those that are missing, null or wrongly formatted, and
     ``usable`` says that the command is known and has none. Callers and ranges are not checked.
     """
-    faults = ", ".join(
-        f"if(`{name}` IS NULL AND {_requires(name)}, '{name}', '')" for name in protocol.ARGUMENTS
-    )
-    typed = known_arguments(log).withColumns({name: _typed(name) for name in protocol.ARGUMENTS})
+    lacks = " ".join(f"WHEN '{name}' THEN `{name}` IS NULL" for name in protocol.ARGUMENTS)
+    calls = known_arguments(log).withColumn("required", _required_arguments())
+    typed = calls.withColumns({name: _typed(name) for name in protocol.ARGUMENTS})
     return typed.selectExpr(
         "seq",
         "ingest_ts",
         "command",
-        f"array_remove(array({faults}), '') AS bad_arguments",
+        f"filter(required, name -> CASE name {lacks} END) AS bad_arguments",
         "coalesce(login, login1) AS login",
         "password",
         "secret",
@@ -121,7 +125,7 @@ def parse_commands(log: DataFrame) -> DataFrame:
         "`limit` AS row_limit",
         "`all` = '1' AS all_grades",
         "if(command = 'talk' AND eventname = '', NULL, coalesce(eventname, event)) AS event_id",
-    ).selectExpr("*", f"coalesce({protocol.IS_KNOWN}, false) AND size(bad_arguments) = 0 AS usable")
+    ).selectExpr("*", "array_size(bad_arguments) <=> 0 AS usable")
 
 
 def typed_arguments(log: DataFrame) -> DataFrame:

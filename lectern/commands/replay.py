@@ -59,7 +59,7 @@ class Replay:
     @cached_property
     def calls(self) -> DataFrame:
         """Every line with its typed arguments, ``usable`` and ``authorized``; no credentials."""
-        return materialize(authorize(self._commands, self.accounts).sortWithinPartitions("command"))
+        return authorize(self._commands, self.accounts)
 
     def admitted(self, *commands: str) -> DataFrame:
         """The calls of the named commands whose arguments and caller are in order."""

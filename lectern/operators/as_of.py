@@ -65,6 +65,7 @@ def as_of_top(
     order: Order,
     within: str | None = None,
     copies: str | None = None,
+    per: Sequence[str] = ("seq",),
     across_keys: Order | None = None,
 ) -> DataFrame:
     """The first ``row_limit`` matches of each ``seq`` by ``order``, with their ``pos``.
@@ -86,9 +87,9 @@ def as_of_top(
         matches = repeat_rows(matches, f"if(row_limit > 0, least({copies}, row_limit), {copies})")
     merged = replace(match, order=across_keys or order)
     if limits["uncut"]:
-        ranked = numbered(_cut(matches, "_depth > 0", ["seq"], merged), ["seq"], merged.order)
+        ranked = numbered(_cut(matches, "_depth > 0", per, merged), per, merged.order)
     else:
-        ranked = first_rows(matches, ["seq"], merged.order, max(match.depth, 1))
+        ranked = first_rows(matches, per, merged.order, max(match.depth, 1))
     return ranked.filter("row_limit <= 0 OR pos <= row_limit").drop("_depth")
 
 
@@ -151,7 +152,7 @@ def _descend(probes: DataFrame, versions: DataFrame, largest: int, match: _Match
     return probes.join(reached, batch).drop("_batch")
 
 
-def _cut(rows: DataFrame, where: str, group: list[str], match: _Match) -> DataFrame:
+def _cut(rows: DataFrame, where: str, group: Sequence[str], match: _Match) -> DataFrame:
     """Of the rows that meet ``where``, keep only each group's first ``_depth``."""
     if not match.depth:
         return rows

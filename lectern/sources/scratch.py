@@ -59,8 +59,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def write_table(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist, and return the written table."""
-    rows.write.parquet(path)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    rows.write.save(path, "parquet")
+    return (spark or rows.sparkSession).read.load(path, "parquet", rows.schema)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -120,7 +120,8 @@ class Store:
         while True:
             peers = [part for part in kept if part["generation"] == generation]
             if len(peers) + 1 < PARTS_PER_GENERATION:
-                return self._write(table, rows, tuple(kept), generation)
+                merged = rows.hint("rebalance") if generation else rows
+                return self._write(table, merged, tuple(kept), generation)
             rows = self._read_parts(table, peers).unionByName(rows)
             kept = [part for part in kept if part not in peers]
             generation += 1

@@ -52,7 +52,7 @@ def stream_command_traffic(
         "seq",
         hour_start("ingest_ts").alias("hour_start"),
         F.expr(f"{label} AS command"),
-        F.expr("bigint(size(bad_arguments) > 0) AS bad_argument_lines"),
+        F.expr("if(array_size(bad_arguments) > 0, 1L, 0L) AS bad_argument_lines"),
     )
     new_lines = first_seen(lines).selectExpr("hour_start", "command", "1L AS lines", "bad_argument_lines")
 
