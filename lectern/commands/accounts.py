@@ -25,7 +25,7 @@ SEQUENTIAL_CONTESTS = 10_000
 def build_accounts(commands: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """``login, pssw, role, created_seq, created_by`` of the ``stored`` and the new accounts."""
     claims = commands.filter("command = 'organizer' AND usable AND knows_secret").selectExpr(
-        "newlogin AS login", "newpassword AS pssw", "'org' AS role", "seq AS created_seq"
+        "other_login AS login", "newpassword AS pssw", "'org' AS role", "seq AS created_seq"
     )
     if stored is not None:
         claims = claims.unionByName(stored)
@@ -38,7 +38,7 @@ def build_accounts(commands: DataFrame, stored: DataFrame | None = None) -> Data
         .join(sponsors, ["login", "password"])
         .filter("sponsor < seq")
         .selectExpr(
-            "newlogin AS login",
+            "other_login AS login",
             "newpassword AS pssw",
             "'usr' AS role",
             "seq AS created_seq",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.commands import protocol, talks
+from lectern.commands.decode import BAD_ARGUMENTS
 from lectern.commands.replay import Replay
 from lectern.functions.times import seconds_between
 from lectern.operators.joins import join_summary, union_all
@@ -17,7 +18,7 @@ _EXISTED = "coalesce(created_seq < seq, false)"
 
 _REFUSAL = f"""CASE WHEN command IS NULL THEN 'malformed_line'
                     WHEN NOT {protocol.IS_KNOWN} THEN 'unknown_command'
-                    WHEN NOT usable THEN 'bad_arguments: ' || array_join(bad_arguments, ', ')
+                    WHEN NOT usable THEN 'bad_arguments: ' || array_join({BAD_ARGUMENTS}, ', ')
                     WHEN NOT authorized THEN 'not_authorized' END"""
 
 _STATUS = """CASE WHEN error IS NULL THEN 'OK'
@@ -113,7 +114,7 @@ def dangling_commands(replay: Replay) -> DataFrame:
         (replay.event_calls, "eventname", "key", "created_seq"),
         (replay.user_calls, "login2", "key", "created_seq"),
         (cases.filter("talk_case = 'f'"), "eventname", "event_id", "event_seq"),
-        (cases.filter("talk_case IN ('a', 'e')"), "speakerlogin", "speakerlogin", "speaker_seq"),
+        (cases.filter("talk_case IN ('a', 'e')"), "speakerlogin", "other_login", "speaker_seq"),
     ]
     named = union_all(
         calls.selectExpr(

@@ -35,25 +35,51 @@ _WELL_FORMED = rf"\A{_SPACE}\{{{_SPACE}{_members(_ARGUMENTS)}\}}{_SPACE}\z"
 _MAY_BE_RESPELLED = rf":{_SPACE}(?:-0|-?+\d++[.eE]|-?+\d{{19}})"
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
 
+# Nearly all lines are plain: one command with known arguments, each a whole number or non-empty
+# text without escapes. One pattern with a group per argument reads those several times faster
+# than the JSON parser. A group that matches again keeps its last value.
+_PLAIN_VALUE = r'"?+((?<=")[^"\\\x00-\x1f]++(?=")|(?<!")(?:0|[1-9]\d*+)(?!"))"?+'
+_PLAIN_MEMBER = '"(?:' + "|".join(f'{name}": ?+{_PLAIN_VALUE}' for name in protocol.ARGUMENTS) + ")"
+_PLAIN_LINE = rf'\A\{{"(\w++)": ?+\{{(?:{_PLAIN_MEMBER}(?:, ?+(?=")|(?=\}})))*+\}}\}}\z'
 
-def _split(log: DataFrame, arguments_type: str) -> DataFrame:
-    """Replace ``line`` by ``command`` and ``args``, both null if the line is malformed."""
-    line = F.col("line")
-    quoted = F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"')
-    verbatim = F.when(line.rlike(_MAY_BE_RESPELLED), quoted).otherwise(line)
-    members = F.from_json(F.when(line.rlike(_WELL_FORMED), verbatim), f"map<string,{arguments_type}>")
-    # Filters are not pushed through a generator, so each line is parsed exactly once.
-    parsed = spread(log).withColumn("members", F.explode_outer(F.array(members)))
-    command = "get(map_keys(members), 0)"
-    from_end = f"CAST(array_position(reverse(map_keys(members)), {command}) AS int)"
-    return parsed.selectExpr(
-        "*", f"{command} AS command", f"try_element_at(map_values(members), -{from_end}) AS args"
-    ).drop("line", "members")
+# Sets of arguments are bits of an integer, which is much cheaper per line than arrays of names.
+_BIT = {name: 1 << place for place, name in enumerate(protocol.ARGUMENTS)}
+_NAMES_IF_FAULTY = ", ".join(f"if(faults & {bit} > 0, '{name}', '')" for name, bit in _BIT.items())
+BAD_ARGUMENTS = f"array_remove(array({_NAMES_IF_FAULTY}), '')"
+
+
+def _with(value: str, name: str, body: str) -> str:
+    """SQL that computes ``value`` once and lets ``body`` use it under ``name``.
+
+    The lambda also keeps a wide expression out of whole-stage code generation, whose single huge
+    method the JVM is very slow to optimize.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _call(arguments_type: str) -> str:
+    """SQL for the struct of a line's command and arguments; null if the line is malformed."""
+    quoted = f"""regexp_replace(line, r'{_NEXT_NUMBER}', '$1"$2"')"""
+    verbatim = f"if(line RLIKE r'{_MAY_BE_RESPELLED}', {quoted}, line)"
+    members = f"map_entries(from_json({verbatim}, 'map<string,{arguments_type}>'))"
+    last_of_first = _with(members, "m", "element_at(filter(m, e -> e.key = m[0].key), -1)")
+    return f"if(line RLIKE r'{_WELL_FORMED}', {last_of_first}, NULL)"
+
+
+def _unpacked(log: DataFrame, call: str) -> DataFrame:
+    """Filters are not pushed through a generator, so each line is parsed exactly once."""
+    return spread(log).selectExpr("*", f"inline(array({call})) AS (command, args)").drop("line")
 
 
 def known_arguments(log: DataFrame) -> DataFrame:
     """``command`` and a struct ``args`` with the text of each argument the protocol knows."""
-    return _split(log, "struct<" + ",".join(f"`{name}`:string" for name in protocol.ARGUMENTS) + ">")
+    names = protocol.ARGUMENTS
+    captures = r"\n".join(f"${group}" for group in range(1, len(names) + 2))
+    parts = rf"split(regexp_replace(line, r'{_PLAIN_LINE}|(?s).++', '{captures}'), '\n')"
+    values = (f"if(p[{at}] = '', NULL, p[{at}]) AS `{name}`" for at, name in enumerate(names, 1))
+    plain = f"struct(p[0] AS key, struct({', '.join(values)}) AS value)"
+    general = _call("struct<" + ",".join(f"`{name}`:string" for name in names) + ">")
+    return _unpacked(log, _with(parts, "p", f"if(p[0] <> '', {plain}, {general})"))
 
 
 def decode_commands(log: DataFrame) -> DataFrame:
@@ -63,7 +89,7 @@ def decode_commands(log: DataFrame) -> DataFrame:
     confidential = f"e.name IN {protocol.sql_list(protocol.CONFIDENTIAL_ARGUMENTS)}"
     shown = f"if({confidential} AND e.value IS NOT NULL, '***', e.value)"
     return (
-        _split(log.select("seq", "line"), "map<string,string>")
+        _unpacked(log.select("seq", "line"), _call("map<string,string>"))
         .selectExpr("seq", "command", f"sort_array({entries}) AS entries")
         .selectExpr("seq", "command", f"{last_per_name} AS entries")
         .selectExpr(
@@ -76,56 +102,56 @@ def decode_commands(log: DataFrame) -> DataFrame:
     )
 
 
-def _required_arguments() -> Column:
-    """The sorted names of the arguments that the command needs; null for an unknown command."""
+def _required_bits() -> Column:
+    """The arguments that the command needs, as bits; null for an unknown command."""
     entries = (
-        f"'{name}', array{protocol.sql_list(sorted(command.required))}"
+        f"'{name}', {sum(_BIT[argument] for argument in command.required)}"
         for name, command in protocol.COMMANDS.items()
     )
     return F.expr(f"try_element_at(map({', '.join(entries)}), command)")
 
 
-def _typed(argument: str) -> Column:
+def _typed(argument: str) -> str:
     """The argument in its type; null if it is unusable or the command does not take it."""
-    text = F.expr(f"if(array_contains(required, '{argument}'), args.`{argument}`, NULL)")
+    value = f"args.`{argument}`"
     if argument in protocol.INTEGER_ARGUMENTS:
-        return parse_integer(text)
-    if argument in protocol.TIMESTAMP_ARGUMENTS:
-        return parse_timestamp(text)
-    return text
+        value = parse_integer(value)
+    elif argument in protocol.TIMESTAMP_ARGUMENTS:
+        value = parse_timestamp(value)
+    return f"if(required & {_BIT[argument]} > 0, {value}, NULL) AS `{argument}`"
 
 
 def parse_commands(log: DataFrame) -> DataFrame:
     """One row per line, with the command's required arguments as typed columns.
 
-    ``bad_arguments`` names, sorted, those that are missing, null or wrongly formatted, and
-    ``usable`` says that the command is known and has none. Callers and ranges are not checked.
+    ``other_login`` is the account that a command creates, befriends or names as speaker.
+    ``faults`` marks the arguments that are missing, null or wrongly formatted (``BAD_ARGUMENTS``
+    gives their names), and ``usable`` says that the command is known and has none. Callers and
+    ranges are not checked.
+    """
+    absent = " | ".join(f"if(a.`{name}` IS NULL, {bit}, 0)" for name, bit in _BIT.items())
+    columns = f"""
+        required & ({absent}) AS faults,
+        coalesce(a.login, a.login1) AS login,
+        a.password AS password,
+        a.secret AS secret,
+        coalesce(a.newlogin, a.login2, a.speakerlogin) AS other_login,
+        a.newpassword AS newpassword,
+        a.talk AS talk_id,
+        a.title AS title,
+        coalesce(a.start_timestamp, a.`timestamp`) AS start_ts,
+        a.end_timestamp AS end_ts,
+        a.room AS room,
+        coalesce(a.rating, a.initial_evaluation) AS grade,
+        a.`limit` AS row_limit,
+        a.`all` = '1' AS all_grades,
+        if(command = 'talk' AND a.eventname = '', NULL, coalesce(a.eventname, a.event)) AS event_id
     """
-    lacks = " ".join(f"WHEN '{name}' THEN `{name}` IS NULL" for name in protocol.ARGUMENTS)
-    calls = known_arguments(log).withColumn("required", _required_arguments())
-    typed = calls.withColumns({name: _typed(name) for name in protocol.ARGUMENTS})
-    return typed.selectExpr(
-        "seq",
-        "ingest_ts",
-        "command",
-        f"filter(required, name -> CASE name {lacks} END) AS bad_arguments",
-        "coalesce(login, login1) AS login",
-        "password",
-        "secret",
-        "newlogin",
-        "newpassword",
-        "speakerlogin",
-        "login2",
-        "talk AS talk_id",
-        "title",
-        "coalesce(start_timestamp, `timestamp`) AS start_ts",
-        "end_timestamp AS end_ts",
-        "room",
-        "coalesce(rating, initial_evaluation) AS grade",
-        "`limit` AS row_limit",
-        "`all` = '1' AS all_grades",
-        "if(command = 'talk' AND eventname = '', NULL, coalesce(eventname, event)) AS event_id",
-    ).selectExpr("*", "array_size(bad_arguments) <=> 0 AS usable")
+    typed = ", ".join(map(_typed, protocol.ARGUMENTS))
+    row = _with(f"struct({typed})", "a", f"struct({columns})")
+    calls = known_arguments(log).withColumn("required", _required_bits())
+    parsed = calls.selectExpr("seq", "ingest_ts", "command", f"inline(array({row}))")
+    return parsed.withColumn("usable", F.expr("faults <=> 0"))
 
 
 def typed_arguments(log: DataFrame) -> DataFrame:
@@ -138,7 +164,7 @@ def typed_arguments(log: DataFrame) -> DataFrame:
             "seq",
             "command",
             "usable AS passed",
-            "bad_arguments",
+            f"{BAD_ARGUMENTS} AS bad_arguments",
             *(f"if(usable, {name}, NULL) AS {name}" for name in values),
         )
     )

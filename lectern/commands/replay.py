@@ -53,7 +53,7 @@ class Replay:
     @cached_property
     def accounts(self) -> DataFrame:
         """The new accounts and the prior ones that the log names, with ``created_seq``."""
-        stored = self._stored("users", "login", "login", "newlogin", "speakerlogin", "login2")
+        stored = self._stored("users", "login", "login", "other_login")
         return materialize(build_accounts(self._commands, stored))
 
     @cached_property
@@ -95,7 +95,7 @@ class Replay:
     def user_calls(self) -> DataFrame:
         """Admitted calls that claim or befriend a login, with ``key`` and its ``created_seq``."""
         calls = self.admitted("organizer", "user", "friends")
-        return _with_creation(calls, "coalesce(newlogin, login2)", self.accounts, "login")
+        return _with_creation(calls, "other_login", self.accounts, "login")
 
     @cached_property
     def event_calls(self) -> DataFrame:
@@ -133,7 +133,7 @@ class Replay:
     def friend_requests(self) -> DataFrame:
         """Friend requests to accounts that existed by then."""
         calls = _effective(self.user_calls, "friends")
-        return calls.selectExpr("seq", "login AS sender", "login2 AS receiver")
+        return calls.selectExpr("seq", "login AS sender", "other_login AS receiver")
 
     @cached_property
     def friend_graph(self) -> friendships.MergedRequests:

@@ -54,13 +54,13 @@ def talk_attempts(calls: DataFrame, events: DataFrame, accounts: DataFrame) -> D
     windows = events.selectExpr(
         "event_id", "begin_ts AS event_begin", "end_ts AS event_end", "created_seq AS event_seq"
     )
-    speakers = accounts.selectExpr("login AS speakerlogin", "created_seq AS speaker_seq")
+    speakers = accounts.selectExpr("login AS other_login", "created_seq AS speaker_seq")
     return (
         calls.join(windows, "event_id", "left")
-        .join(speakers, "speakerlogin", "left")
+        .join(speakers, "other_login", "left")
         .selectExpr(
             *"seq ingest_ts command login talk_id title start_ts room grade".split(),
-            *"speakerlogin speaker_seq event_id event_seq".split(),
+            *"other_login speaker_seq event_id event_seq".split(),
             f"{_CASE_IF_NEW} AS case_if_new",
         )
     )
@@ -74,7 +74,7 @@ def entered_talks(attempts: DataFrame, stored: DataFrame | None = None) -> DataF
         "title",
         "start_ts",
         "room",
-        "coalesce(speakerlogin, login) AS speaker",
+        "coalesce(other_login, login) AS speaker",
         "event_id",
         "ingest_ts AS register_ts",
         "if(command = 'talk', 'accepted', 'proposed') AS status",

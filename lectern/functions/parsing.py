@@ -1,23 +1,22 @@
-"""Strict conversion of argument text. Anything outside the format becomes null."""
+"""Strict conversion of argument text, as SQL expressions. Text outside the format becomes null."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Spark's casts alone are too lenient: they accept a bare year and drop a zone offset.
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_TIMESTAMP = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d"
-    r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?)?\z"
-)
+_INTEGER = " *[+-]?[0-9]+ *"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = "([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]{1,6})?)?"
+
+
+def _cast_if_matching(text: str, pattern: str, kind: str) -> str:
+    return f"if({text} RLIKE '(?s)^{pattern}(?!.)', try_cast({text} AS {kind}), NULL)"
 
 
-def parse_integer(text: Column) -> Column:
+def parse_integer(text: str) -> str:
     """A 32-bit integer written in ASCII digits, with optional sign and surrounding spaces."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return _cast_if_matching(text, _INTEGER, "int")
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: str) -> str:
     """A real date ``YYYY-MM-DD``, optionally with ``HH:MM[:SS[.ffffff]]``, without a zone."""
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    return _cast_if_matching(text, f"{_DATE}([ T]{_TIME})?", "timestamp_ntz")

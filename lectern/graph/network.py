@@ -55,11 +55,3 @@ class Network:
             F.expr(f"min(login) AS {name}"), F.expr(f"count(*) AS {name}_size")
         )
         return join_summary(members, summary, "leader").drop("leader")
-
-
-def relabel(arcs: DataFrame, merge: DataFrame) -> DataFrame:
-    """Move both ends of every arc to their ``leader``."""
-    for end in ("src", "dst"):
-        leaders = merge.selectExpr(f"id AS {end}", "leader")
-        arcs = arcs.join(leaders, end).drop(end).withColumnRenamed("leader", end)
-    return arcs

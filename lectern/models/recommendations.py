@@ -1,9 +1,9 @@
 """Recommending talks.
 
-People are *tied* to events and speakers: they registered, a friend registered, the speaker is a
-friend, or they heard the speaker before. From earlier talks the model learns how often each kind
-of tie led to a visit, and how much *appeal* each speaker has. A talk's score is its appeal times
-the visit rate of the person's strongest tie to it, roughly the chance that they will come.
+People are *tied* to the events they registered for, and to the speakers who are their friends or
+whom they heard or liked before. From earlier talks the model learns how often each kind of tie
+led to a visit, and how much *appeal* each speaker has. A talk's score is its appeal times the
+visit rate of the person's strongest tie to it, roughly the chance that they will come.
 
 Behind any one tie, talks rank by appeal alone. A person's best talks are therefore among the
 best of each of their ties, and the exact top list needs no pairing of all people with all talks.
@@ -51,14 +51,15 @@ class Evidence:
     def before(cls, tables: Tables, start: Moment) -> Evidence:
         earlier = measures.accepted(tables.talks).filter(F.col("start_ts") < moment(start))
         earlier = earlier.select("talk_id", "event_id", "speaker")
-        contacts = union_all(
-            [tables.attendance.selectExpr("*", "1 AS visits"), tables.ratings.filter(GRADE_IN_RANGE)]
-        )
         experiences = materialize(
-            contacts.filter("user_id IS NOT NULL")
-            .groupBy("talk_id", F.expr("user_id AS login"))
-            .agg(F.expr("coalesce(max(visits), 0) AS visits"), F.expr("avg(grade) AS grade"))
+            measures.experiences(tables.attendance, tables.ratings.filter(GRADE_IN_RANGE))
             .join(earlier, "talk_id")
+            .selectExpr(
+                *earlier.columns,
+                "user_id AS login",
+                "int(came) AS visits",
+                "try_divide(points, grades) AS grade",
+            )
         )
         turnout = experiences.groupBy("talk_id").agg(
             F.expr("sum(visits) AS audience"), F.expr("avg(grade) AS grade")
@@ -69,28 +70,26 @@ class Evidence:
 
 def _ties(tables: Tables, experiences: DataFrame) -> DataFrame:
     participants = tables.users.filter("role = 'usr'").select("login")
-    friends = materialize(friends_of(tables.friendships).select("login", "friend"))
-    sign_ups = materialize(measures.sign_ups(tables.registrations))
-    friends_going = join_many(friends, sign_ups.toDF("friend", "event_id"), ["friend"])
-    event, speaker = ("'event' AS channel", "event_id AS anchor"), "'speaker' AS channel"
     signals = union_all(
         [
             participants.selectExpr("login", "'site' AS channel", "'' AS anchor"),
-            sign_ups.selectExpr("user_id AS login", *event, "true AS registered"),
-            friends_going.selectExpr("login", *event, "true AS by_friend"),
-            friends.selectExpr("login", speaker, "friend AS anchor", "true AS by_friend"),
+            tables.registrations.selectExpr(
+                "user_id AS login", "'event' AS channel", "event_id AS anchor", "true AS declared"
+            ),
+            friends_of(tables.friendships).selectExpr(
+                "login", "'speaker' AS channel", "friend AS anchor", "true AS declared"
+            ),
             experiences.selectExpr("login", _TALK_ANCHORS, "visits", "grade"),
         ]
     )
     kind = f"""CASE WHEN channel = 'site' THEN 'participant'
-                    WHEN max(registered) THEN 'registered'
-                    WHEN max(by_friend) THEN if(channel = 'event', 'friend_going', 'friend_speaks')
+                    WHEN max(declared) THEN if(channel = 'event', 'registered', 'friend')
                     WHEN channel = 'speaker' AND sum(visits) > 0
                         THEN if(avg(grade) >= {LIKED_GRADE}, 'liked', 'heard') END"""
     ties = signals.groupBy("login", *_ANCHOR).agg(
         F.expr(f"{kind} AS kind"), F.expr("coalesce(sum(visits), 0) AS visits")
     )
-    return ties.filter("kind IS NOT NULL").join(participants, "login", "left_semi")
+    return ties.filter("kind IS NOT NULL").join(participants, "login")
 
 
 def train(evidence: Evidence, folder: str) -> None:

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.models.common import title_words
-from lectern.operators.joins import union_all
-from lectern.reports.measures import accepted
+from lectern.reports import measures
 from lectern.schema import GRADE_IN_RANGE
 from lectern.sources.scratch import materialize, measure
 
@@ -43,13 +42,12 @@ def participant_segments(
     attended nor graded an accepted talk form segment 0; the others count from 1.
     """
     participants = users.filter("role = 'usr'").select("login")
-    programme = accepted(talks).select("talk_id", title_words().alias("words"))
-    contacts = union_all([attendance.selectExpr("*", "true AS came"), ratings.filter(GRADE_IN_RANGE)])
+    programme = measures.accepted(talks).select("talk_id", title_words().alias("words"))
     experiences, found = measure(
-        contacts.groupBy("talk_id", F.expr("user_id AS login"))
-        .agg(*map(F.expr, ("max(came) AS came", "count(grade) AS grades", "sum(grade) AS points")))
-        .join(participants, "login", "left_semi")
-        .join(programme, "talk_id", "left_semi"),
+        measures.experiences(attendance, ratings.filter(GRADE_IN_RANGE))
+        .withColumnRenamed("user_id", "login")
+        .join(participants, "login")
+        .join(programme.select("talk_id"), "talk_id"),
         rows="count(*)",
     )
     activity = experiences.groupBy("login").agg(
@@ -82,7 +80,9 @@ def _cluster(experiences: DataFrame, programme: DataFrame, segments: int, seed:
     ).fit(programme)
     topics = materialize(describing.transform(programme).select("talk_id", "topic"))
     taste = Summarizer.mean(F.col("topic"), F.expr(_WEIGHT)).alias("taste")
-    tastes = experiences.join(topics, "talk_id").groupBy("login").agg(taste)
+    # A partial mean is far larger than a row, so each person's rows are brought together first.
+    gathered = experiences.join(topics, "talk_id").hint("rebalance", "login")
+    tastes = gathered.groupBy("login").agg(taste)
     directions = Normalizer(inputCol="taste", outputCol="features").transform(tastes)
     profiles = materialize(directions.select("login", "features"))
     model = KMeans(k=segments, seed=seed, maxIter=15, tol=0.01).fit(profiles)

@@ -31,16 +31,15 @@ def common_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     Only the smaller set of a pair is listed and looked up in the larger, so a huge set costs its
     many partners nothing.
     """
-    sizes = materialize(sets.groupBy("owner").count())
-    sized = pairs.join(sizes.toDF("owner", "_owns"), "owner").join(sizes.toDF("other", "_others"), "other")
-    directed = sized.selectExpr(
-        *pairs.columns,
-        "if(_owns <= _others, owner, other) AS _smaller",
-        "if(_owns <= _others, other, owner) AS _larger",
+    sizes = materialize(sets.groupBy("owner").agg(F.expr("count(*) AS size")))
+    directed = _with_both(pairs, sizes).selectExpr(
+        *_PAIR,
+        "if(owner_size <= other_size, owner, other) AS smaller",
+        "if(owner_size <= other_size, other, owner) AS larger",
     )
-    listed = directed.join(sets.selectExpr("owner AS _smaller", "member"), "_smaller")
-    larger = sets.selectExpr("owner AS _larger", "member")
-    return listed.join(larger, ["_larger", "member"], "left_semi").drop("_smaller", "_larger")
+    listed = directed.join(sets.selectExpr("owner AS smaller", "member"), "smaller")
+    held = listed.join(sets.selectExpr("owner AS larger", "member"), ["larger", "member"])
+    return held.select(*_PAIR, "member")
 
 
 def top_overlaps(
@@ -58,33 +57,62 @@ def top_overlaps(
     """
     if min_shared < 1 or limit < 1:
         raise ValueError("min_shared and limit must be at least 1")
-    popular = sets.groupBy("member").agg(F.expr("count(*) AS owners"))
-    heavy, found = measure(popular.filter(f"owners > {LIGHT_MEMBER_OWNERS}"), members="count(*)")
-    sizes = sets.groupBy("owner").agg(F.expr("count(*) AS size" if jaccard else "min(0) AS size"))
-    if found["members"]:
-        heavy_sets = materialize(sets.join(heavy, "member"))
-        light_pairs = _pairs_through_members(sets.join(heavy, "member", "left_anti"))
-        families, widest = _families(heavy_sets)
-        pairs = _both_ways(_plus_heavy_overlap(light_pairs, heavy_sets, families, min_shared))
-        if widest >= min_shared:
-            wishes = _wishes(families.join(sizes, "owner"), limit, excluded)
-            by_family = _pairs_through_families(heavy_sets, materialize(wishes), min_shared)
-            pairs = pairs.unionByName(by_family).groupBy(*_PAIR).agg(F.expr("max(shared) AS shared"))
-    else:
-        pairs = _both_ways(_pairs_through_members(sets).filter(f"shared >= {min_shared}"))
+    owners = _owners(sets, limit, jaccard, excluded)
+    by_id = sets.withColumnRenamed("owner", "name").join(owners, "name").select("owner", "member")
+    pairs = _with_both(_candidates(by_id, owners, min_shared), owners.drop("wants"))
+    score = "shared / (owner_size + other_size - shared)" if jaccard else "shared"
+    scored = pairs.selectExpr(
+        "owner_name AS owner", "other_name AS other", "shared", f"{score} AS score"
+    )
     if excluded is not None:
-        pairs = pairs.join(excluded, _PAIR, "left_anti")
-    scored = _with_jaccard(pairs, sizes) if jaccard else pairs.selectExpr("*", "shared AS score")
+        scored = scored.join(excluded, _PAIR, "left_anti")
     return first_rows(scored, ["owner"], [F.desc("score"), "other"], limit)
 
 
-def _with_jaccard(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    sized = join_summary(join_summary(pairs, sizes, "owner"), sizes.toDF("other", "other_size"), "other")
-    return sized.selectExpr(*_PAIR, "shared", "shared / (size + other_size - shared) AS score")
+def _with_both(pairs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the ``facts`` about either set of a pair, as ``owner_<fact>`` and ``other_<fact>``."""
+    for side in _PAIR:
+        renamed = [side if name == "owner" else f"{side}_{name}" for name in facts.columns]
+        pairs = pairs.join(facts.toDF(*renamed), side, how)
+    return pairs
+
+
+def _owners(sets: DataFrame, limit: int, jaccard: bool, excluded: DataFrame | None) -> DataFrame:
+    """``owner, name, size, wants``, with ``owner`` now a number, as pairs of those are cheap.
+
+    ``size`` is 0 where the score ignores it. An owner ``wants`` enough candidates to fill its
+    list even after losing itself and its exclusions.
+    """
+    marks = sets.selectExpr("owner AS name", "true AS held")
+    if excluded is not None:
+        marks = marks.unionByName(excluded.selectExpr("owner AS name", "false AS held"))
+    counted = marks.groupBy("name").agg(
+        F.expr(f"count_if(held AND {jaccard}) AS size"),
+        F.expr(f"{limit} + 1 + count_if(NOT held) AS wants"),
+    )
+    return materialize(counted.withColumn("owner", F.monotonically_increasing_id()))
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, owner, other, other, owner) AS (owner, other)", "shared")
+def _candidates(sets: DataFrame, owners: DataFrame, min_shared: int) -> DataFrame:
+    """``owner, other, shared`` for ordered pairs that include everyone's best partners."""
+    popular = sets.groupBy("member").agg(F.expr("count(*) AS holders"))
+    heavy, found = measure(popular.filter(f"holders > {LIGHT_MEMBER_OWNERS}"), members="count(*)")
+    if not found["members"]:
+        return _both_ways(_pairs_through_members(sets), min_shared)
+    heavy_sets = materialize(sets.join(heavy, "member"))
+    families, found = measure(_families(heavy_sets), widest="max(width)")
+    light_pairs = _pairs_through_members(sets.join(heavy, "member", "left_anti"))
+    pairs = _both_ways(_plus_heavy(light_pairs, heavy_sets, families, min_shared), min_shared)
+    if found["widest"] < min_shared:
+        return pairs
+    wide = materialize(families.filter(f"width >= {min_shared}").join(owners, "owner"))
+    pairs = pairs.unionByName(_pairs_through_families(heavy_sets, wide, min_shared))
+    return pairs.groupBy(*_PAIR).agg(F.expr("max(shared) AS shared"))
+
+
+def _both_ways(pairs: DataFrame, min_shared: int) -> DataFrame:
+    ways = "stack(2, owner, other, other, owner) AS (owner, other)"
+    return pairs.filter(f"shared >= {min_shared}").selectExpr(ways, "shared")
 
 
 def _pairs_through_members(light_sets: DataFrame) -> DataFrame:
@@ -98,40 +126,25 @@ def _pairs_through_members(light_sets: DataFrame) -> DataFrame:
     )
 
 
-def _families(heavy_sets: DataFrame) -> tuple[DataFrame, int]:
-    """``owner, family, width``, and the greatest ``width`` (number of heavy members) of any set.
+def _families(heavy_sets: DataFrame) -> DataFrame:
+    """``owner, family, width``, where ``width`` is the number of heavy members.
 
     A family is named by a 128-bit digest of its members, so no set is gathered into one row.
     """
-    digest = "struct(bit_xor(xxhash64(1, member)) AS a, bit_xor(xxhash64(2, member)) AS b) AS family"
-    grouped = heavy_sets.groupBy("owner").agg(F.expr(digest), F.expr("count(*) AS width"))
-    families, found = measure(grouped, widest="max(width)")
-    return families, found["widest"]
+    digest = "struct(bit_xor(xxhash64(1, member)) AS a, bit_xor(xxhash64(2, member)) AS b)"
+    grouped = heavy_sets.groupBy("owner")
+    return grouped.agg(F.expr(f"{digest} AS family"), F.expr("count(*) AS width"))
 
 
-def _plus_heavy_overlap(
+def _plus_heavy(
     light_pairs: DataFrame, heavy_sets: DataFrame, families: DataFrame, min_shared: int
 ) -> DataFrame:
-    """The pairs that reach ``min_shared`` once their common heavy members are counted too."""
-    widths = families.select("owner", "width")
-    reachable = f"shared + least(coalesce(width, 0), coalesce(other_width, 0)) >= {min_shared}"
-    hopeful = materialize(
-        light_pairs.join(widths, "owner", "left")
-        .join(widths.toDF("other", "other_width"), "other", "left")
-        .filter(reachable)
-        .select(*_PAIR, "shared")
-    )
-    extra = common_members(hopeful.select(*_PAIR), heavy_sets).selectExpr(*_PAIR, "1L AS shared")
-    totals = hopeful.unionByName(extra).groupBy(*_PAIR).agg(F.expr("sum(shared) AS shared"))
-    return totals.filter(f"shared >= {min_shared}")
-
-
-def _wishes(owners: DataFrame, limit: int, excluded: DataFrame | None) -> DataFrame:
-    """Add how many candidates each owner ``wants``: enough to spare itself and its exclusions."""
-    if excluded is None:
-        return owners.selectExpr("*", f"{limit + 1}L AS wants")
-    counted = owners.join(excluded.groupBy("owner").count(), "owner", "left")
-    return counted.selectExpr(*owners.columns, f"{limit + 1} + coalesce(count, 0) AS wants")
+    """Add the common heavy members to ``shared``, for the pairs that could reach the minimum."""
+    at_most = "shared + least(coalesce(owner_width, 0), coalesce(other_width, 0))"
+    sized = _with_both(light_pairs, families.drop("family"), "left")
+    hopeful = materialize(sized.filter(f"{at_most} >= {min_shared}").select(*_PAIR, "shared"))
+    extra = common_members(hopeful, heavy_sets).selectExpr(*_PAIR, "1L AS shared")
+    return hopeful.unionByName(extra).groupBy(*_PAIR).agg(F.expr("sum(shared) AS shared"))
 
 
 def _pairs_through_families(heavy_sets: DataFrame, owners: DataFrame, min_shared: int) -> DataFrame:
@@ -140,23 +153,24 @@ def _pairs_through_families(heavy_sets: DataFrame, owners: DataFrame, min_shared
     For one family and one number of shared members, smaller sets score higher whoever asks. So
     there is one queue of candidates for each, and every set takes what it wants from the front.
     """
-    members = owners.select("owner", "family").join(heavy_sets, "owner")
-    family_sets = materialize(members.selectExpr("family AS owner", "member", "owners").distinct())
-    related = _overlaps_by_prefix(family_sets, min_shared).toDF("family", "other_family", "shared")
-    demand = materialize(owners.groupBy("family").agg(F.max("wants"), F.count("*")).toDF("family", "wants", "sets"))
-    offers = numbered(owners, ["family"], ["size", "owner"]).selectExpr(
-        "family AS other_family", "pos AS offer", "owner AS other", "size"
+    best_first = ["size", "name"]
+    members = owners.join(heavy_sets, "owner").selectExpr("family AS owner", "member", "holders")
+    related = _overlaps_by_prefix(materialize(members.distinct()), min_shared)
+    demand = owners.groupBy(F.expr("family AS owner")).agg(
+        F.expr("max(wants) AS wants"), F.expr("count(*) AS sets")
+    )
+    asked = _with_both(related, materialize(demand)).selectExpr(
+        "owner AS asking",
+        "other AS family",
+        "shared",
+        "explode(sequence(1L, least(owner_wants, other_sets))) AS pos",
     )
-    offered = (
-        related.join(demand.select("family", "wants"), "family")
-        .join(demand.selectExpr("family AS other_family", "sets"), "other_family")
-        .selectExpr("*", "explode(sequence(1L, least(wants, sets))) AS offer")
-        .join(offers, ["other_family", "offer"])
-        .select("family", "shared", "other", "size")
+    offered = asked.join(numbered(owners, ["family"], best_first), ["family", "pos"]).selectExpr(
+        "asking AS family", "shared", "owner AS other", *best_first
     )
-    queues = materialize(numbered(offered, ["family", "shared"], ["size", "other"]))
+    queues = materialize(numbered(offered, ["family", "shared"], best_first))
     lengths = queues.groupBy("family", "shared").agg(F.expr("count(*) AS length"))
-    taken = owners.join(lengths, "family").selectExpr(
+    taken = join_summary(owners, lengths, "family").selectExpr(
         "owner", "family", "shared", "explode(sequence(1L, least(wants, length))) AS pos"
     )
     paired = taken.join(queues, ["family", "shared", "pos"])
@@ -167,9 +181,9 @@ def _overlaps_by_prefix(sets: DataFrame, min_shared: int) -> DataFrame:
     """All ordered pairs of sets, each with itself too, that share at least ``min_shared``."""
     rarer = sets
     if min_shared > 1:
-        hottest = first_rows(sets, ["owner"], [F.desc("owners"), "member"], min_shared - 1)
+        hottest = first_rows(sets, ["owner"], [F.desc("holders"), "member"], min_shared - 1)
         rarer = sets.join(hottest, ["owner", "member"], "left_anti")
     rarer = materialize(rarer.select("owner", "member"))
-    candidates = join_many(rarer, rarer.toDF("other", "member"), ["member"]).select(*_PAIR).distinct()
-    shared = common_members(candidates, sets).groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
+    meeting = join_many(rarer, rarer.toDF("other", "member"), ["member"]).select(*_PAIR).distinct()
+    shared = common_members(meeting, sets).groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
     return shared.filter(f"shared >= {min_shared}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import join_summary
+from lectern.operators.joins import join_summary, union_all
 
 
 def accepted(talks: DataFrame) -> DataFrame:
@@ -43,17 +43,31 @@ def registered_people(registrations: DataFrame) -> DataFrame:
     return sign_ups(registrations).groupBy("event_id").agg(F.expr("count(*) AS registered"))
 
 
+def experiences(attendance: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per person and talk: whether they ``came`` or ``rated`` it, and ``grades`` and ``points``."""
+    contacts = union_all(
+        [
+            attendance.selectExpr("user_id", "talk_id", "true AS came"),
+            ratings.selectExpr("user_id", "talk_id", "false AS came", "grade"),
+        ]
+    )
+    named = contacts.filter("user_id IS NOT NULL AND talk_id IS NOT NULL")
+    return named.groupBy("user_id", "talk_id").agg(
+        F.expr("max(came) AS came"),
+        F.expr("NOT min(came) AS rated"),
+        F.expr("count(grade) AS grades"),
+        F.expr("sum(grade) AS points"),
+    )
+
+
 def attendee_grades(ratings: DataFrame, attendance: DataFrame, users: DataFrame) -> DataFrame:
     """``talk_id, grades, points`` over the ratings from the talk's attendees and from organizers."""
-    given = ratings.groupBy("user_id", "talk_id").agg(
-        F.expr("count(grade) AS grades"), F.expr("sum(grade) AS points")
-    )
-    present = visits(attendance).withColumn("was_there", F.lit(True))
     organizers = users.filter("role = 'org'").selectExpr("login AS user_id", "true AS organizes")
     return (
-        given.join(present, ["user_id", "talk_id"], "left")
+        experiences(attendance, ratings)
+        .filter("rated")
         .join(organizers, "user_id", "left")
-        .filter("was_there OR organizes")
+        .filter("came OR organizes")
         .groupBy("talk_id")
         .agg(F.expr("sum(grades) AS grades"), F.expr("sum(points) AS points"))
     )
@@ -62,7 +76,7 @@ def attendee_grades(ratings: DataFrame, attendance: DataFrame, users: DataFrame)
 def registered_visits(talks: DataFrame, registrations: DataFrame, attendance: DataFrame) -> DataFrame:
     """``user_id, talk_id, event_id``: the visits by people registered for the talk's event."""
     in_events = visits(attendance).join(talks.select("talk_id", "event_id"), "talk_id")
-    return join_summary(in_events, sign_ups(registrations), ["user_id", "event_id"], "left_semi")
+    return in_events.join(sign_ups(registrations), ["user_id", "event_id"])
 
 
 def with_absentees(talks: DataFrame, registrations: DataFrame, attendance: DataFrame) -> DataFrame:

@@ -116,11 +116,10 @@ def participant_activity(
         "count(*) AS events_registered",
         "sum(held) AS due",
     )
-    seen = join_summary(
-        measures.visits(attendance).join(programme, "talk_id"),
-        sign_ups.withColumn("signed_up", F.lit(True)),
-        ["user_id", "event_id"],
-        "left",
+    seen = (
+        measures.visits(attendance)
+        .join(programme, "talk_id")
+        .join(sign_ups.selectExpr("*", "true AS signed_up"), ["user_id", "event_id"], "left")
     )
     card = _side_by_side(
         users.selectExpr("login AS user_id", "role"),

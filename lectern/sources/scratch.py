@@ -57,15 +57,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def write_table(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist, and return the written table."""
     rows.write.save(path, "parquet")
-    return (spark or rows.sparkSession).read.load(path, "parquet", rows.schema)
+    return rows.sparkSession.read.load(path, "parquet", rows.schema)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, into an intermediate table of their own session or of ``spark``."""
-    return write_table(rows, f"{_scratch_parent(rows.sparkSession)}/scratch-{uuid4().hex}", spark)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into an intermediate table."""
+    return write_table(rows, f"{_scratch_parent(rows.sparkSession)}/scratch-{uuid4().hex}")
 
 
 def _observed(rows: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:

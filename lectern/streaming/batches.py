@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
 
 from lectern.schema import schema_of
 from lectern.sources.scratch import materialize, scratch_scope
@@ -25,26 +24,20 @@ def arriving(
     return reader.parquet(str(folder))
 
 
-def merge_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows that are read together into one row with their number of ``copies``.
+def first_seen(rows: DataFrame, key: str) -> DataFrame:
+    """The first row to arrive for each ``key``, where rows with the same key are copies.
 
-    Streaming deduplication and joins have no map-side step, so without this a flood of identical
-    rows would be shuffled to a single task.
+    Streaming deduplication has no map-side step, so a flood of copies would be shuffled to one
+    task. Copies that are read together are therefore merged first.
     """
     columns = rows.columns
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.Table.from_batches([batch]).group_by(columns, use_threads=False)
-            counted = groups.aggregate([([], "count_all")]).select([*columns, "count_all"])
-            yield from counted.rename_columns([*columns, "copies"]).to_batches()
+            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(merge, StructType([*rows.schema, StructField("copies", LongType())]))
-
-
-def first_seen(rows: DataFrame) -> DataFrame:
-    """Each distinct row without nulls, in the batch in which it first arrives."""
-    return merge_copies(rows.dropna()).drop("copies").dropDuplicates()
+    return rows.mapInArrow(merge, rows.schema).dropDuplicates([key])
 
 
 def added_up(store: Store, table: str, changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -52,7 +45,8 @@ def added_up(store: Store, table: str, changes: DataFrame, keys: list[str]) -> D
     if store.has(table):
         changes = changes.unionByName(store.read(table).select(*changes.columns))
     counters = [name for name in changes.columns if name not in keys]
-    return changes.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in counters))
+    sums = (F.expr(f"sum({name}) AS {name}") for name in counters)
+    return materialize(changes.groupBy(*keys).agg(*sums))
 
 
 def into_store(
@@ -67,9 +61,6 @@ def into_store(
     ``commit`` must pass the marks on to ``Store.commit``. They name the batch, so that one which
     Spark delivers again after a stop is recognized. Such a batch is still computed, since that
     is what rebuilds the stream's own state. The caller picks the trigger and starts the writer.
-
-    The batch is written down first and handed over in the job's own session. Its stateful steps
-    thus run once, and the commit has adaptive execution, which a stream's session turns off.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -80,7 +71,7 @@ def into_store(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(spark):
-            commit(store, materialize(batch, spark), last_batch=name)
+            commit(store, batch, last_batch=name)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return writer.option("checkpointLocation", str(checkpoint_folder))

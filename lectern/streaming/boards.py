@@ -1,10 +1,14 @@
 """Live figures per talk while check-ins, sign-ups and grades arrive in any order.
 
-Each stream uses Spark's state to turn its input into changes that count exactly once: a first
-check-in, or a grade meeting its check-in. Every batch adds its changes to per-talk counters in a
-store, so old input is never read again. A partner may arrive arbitrarily late, so there is no
-watermark; on a cluster, use the RocksDB state store. State is keyed by person as well as by talk
-or event, which spreads a hot talk. ``talks`` and ``users`` are fixed tables.
+Whether a row changes a figure depends on what came before for the same person: a check-in counts
+once, and a grade counts as an attendee's only after the check-in. The other row may come
+arbitrarily late, so nothing can expire, and a stream-stream join would keep the whole input on
+the executors. These jobs instead append what they have seen to a *ledger* table in their store.
+
+Every batch is aggregated, looks its own keys up in the ledger, and adds the resulting changes to
+per-talk counters. Ledger rows carry the day of their talk or event, and a batch reads only the
+days it concerns. Ledger, counters and board are published together. ``talks`` and ``users`` are
+fixed tables.
 """
 
 from __future__ import annotations
@@ -16,8 +20,34 @@ from pyspark.sql.streaming import DataStreamWriter
 from lectern.operators.joins import join_summary, union_all
 from lectern.operators.ordered import first_rows
 from lectern.reports.measures import accepted
+from lectern.sources.scratch import materialize, measure
 from lectern.sources.store import Store
-from lectern.streaming.batches import added_up, first_seen, into_store, merge_copies
+from lectern.streaming.batches import added_up, into_store
+
+_DAY = "unix_date(CAST(start_ts AS date))"
+_VISIT = ["talk_id", "user_id"]
+_SIGN_UP = ["event_id", "user_id"]
+
+
+def _recall(store: Store, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``batch`` with ``is_new`` true, and the ledger's rows for the same keys with it false."""
+    batch, found = measure(batch, days="collect_set(day_number)")
+    known = batch.selectExpr("*", "true AS is_new")
+    if not (store.has("ledger") and found["days"]):
+        return known
+    days = ", ".join(map(str, found["days"]))
+    earlier = store.read("ledger").filter(f"day_number IN ({days})").join(batch, keys, "left_semi")
+    return known.unionByName(earlier.selectExpr("*", "false AS is_new"))
+
+
+def _distinct(known: DataFrame) -> DataFrame:
+    """Each recalled row once. It ``is_new`` only if the ledger lacks it."""
+    grouped = known.groupBy(*known.drop("is_new").columns)
+    return materialize(grouped.agg(F.expr("min(is_new) AS is_new")))
+
+
+def _ledger_entries(known: DataFrame) -> dict[str, DataFrame]:
+    return {"ledger": known.filter("is_new").drop("is_new").sortWithinPartitions("day_number")}
 
 
 def stream_most_popular_talks(
@@ -28,17 +58,19 @@ def stream_most_popular_talks(
     limit: int = 10,
 ) -> DataStreamWriter:
     """Keep the table ``board``: each day's accepted talks with the most different attendees."""
-    days = accepted(talks).selectExpr("talk_id", "CAST(start_ts AS date) AS day")
+    programme = accepted(talks).selectExpr("talk_id", f"{_DAY} AS day_number")
 
-    def commit(store: Store, arrivals: DataFrame, **marks: str) -> None:
-        audiences = added_up(store, "audiences", arrivals, ["talk_id"])
-        order = [F.desc("attendees"), "talk_id"]
-        top = first_rows(audiences.join(days, "talk_id"), ["day"], order, limit)
+    def commit(store: Store, batch: DataFrame, **marks: str) -> None:
+        visits = _distinct(_recall(store, batch.distinct().join(programme, "talk_id"), _VISIT))
+        arrivals = visits.filter("is_new").selectExpr(
+            "date_from_unix_date(day_number) AS day", "talk_id", "1L AS attendees"
+        )
+        audiences = added_up(store, "audiences", arrivals, ["day", "talk_id"])
+        top = first_rows(audiences, ["day"], [F.desc("attendees"), "talk_id"], limit)
         board = top.select("day", "pos", "talk_id", "attendees")
-        store.commit({"audiences": audiences, "board": board}, **marks)
+        store.commit({"audiences": audiences, "board": board}, _ledger_entries(visits), **marks)
 
-    arrivals = first_seen(attendance).selectExpr("talk_id", "1L AS attendees")
-    return into_store(arrivals, store_folder, checkpoint_folder, commit)
+    return into_store(attendance.dropna(), store_folder, checkpoint_folder, commit)
 
 
 def stream_best_talks(
@@ -50,36 +82,49 @@ def stream_best_talks(
     checkpoint_folder: str,
 ) -> DataStreamWriter:
     """Keep the table ``scores``: the mean of all grades, and of attendees' and organizers'."""
+    programme = accepted(talks).selectExpr("talk_id", f"{_DAY} AS day_number")
     organizers = users.filter("role = 'org'").selectExpr("login AS user_id", "true AS organizes")
-    grades = merge_copies(ratings.filter("talk_id IS NOT NULL AND grade IS NOT NULL"))
-    witnessed = grades.join(first_seen(attendance), ["user_id", "talk_id"])
-    arrivals = union_all(
-        [grades.selectExpr("*", "false AS witnessed"), witnessed.selectExpr("*", "true AS witnessed")]
-    )
 
     def commit(store: Store, batch: DataFrame, **marks: str) -> None:
-        # An organizer's grade counts on arrival, and so must not count again with a check-in.
-        counts_now = "if(organizes, NOT witnessed, witnessed)"
-        changes = batch.join(organizers, "user_id", "left").selectExpr(
-            "talk_id",
-            "if(witnessed, 0, copies) AS grades",
-            "if(witnessed, 0, copies * grade) AS points",
-            f"if({counts_now}, copies, 0) AS attendee_grades",
-            f"if({counts_now}, copies * grade, 0) AS attendee_points",
+        contacts = batch.groupBy(*_VISIT).agg(
+            F.expr("max(grade IS NULL) AS came"),
+            F.expr("count(grade) AS grades"),
+            F.expr("sum(grade) AS points"),
         )
-        totals = added_up(store, "totals", changes, ["talk_id"])
-        scores = totals.join(accepted(talks), "talk_id", "left_semi").selectExpr(
+        known = _recall(store, contacts.join(programme, "talk_id"), _VISIT)
+        totals = added_up(store, "totals", _grade_changes(known, organizers), ["talk_id"])
+        scores = totals.selectExpr(
             "talk_id",
             "grades",
             "points / grades AS avg_grade",
             "attendee_grades",
             "try_divide(attendee_points, attendee_grades) AS attendee_avg",
         )
-        store.commit({"totals": totals, "scores": scores}, **marks)
+        store.commit({"totals": totals, "scores": scores}, _ledger_entries(known), **marks)
 
+    arrivals = union_all([ratings.filter("grade IS NOT NULL"), attendance.dropna()])
     return into_store(arrivals, store_folder, checkpoint_folder, commit)
 
 
+def _grade_changes(known: DataFrame, organizers: DataFrame) -> DataFrame:
+    """What each person and talk adds to the counters: its share now less its share before."""
+    states = known.groupBy(*_VISIT).agg(
+        F.expr("max(came) AS came"),
+        F.expr("max(came AND NOT is_new) AS came_before"),
+        F.expr("sum(grades) AS grades"),
+        F.expr("sum(points) AS points"),
+        F.expr("sum(if(is_new, 0, grades)) AS grades_before"),
+        F.expr("sum(if(is_new, 0, points)) AS points_before"),
+    )
+    changes = []
+    for name in ("grades", "points"):
+        now = f"if(organizes OR came, {name}, 0)"
+        before = f"if(organizes OR came_before, {name}_before, 0)"
+        changes += [f"{name} - {name}_before AS {name}", f"{now} - {before} AS attendee_{name}"]
+    graded = states.filter("grades > 0").join(organizers, "user_id", "left")
+    return graded.selectExpr("talk_id", *changes)
+
+
 def stream_absentee_count(
     registrations: DataFrame,
     attendance: DataFrame,
@@ -88,22 +133,25 @@ def stream_absentee_count(
     checkpoint_folder: str,
 ) -> DataStreamWriter:
     """Keep the table ``absentees``: the registered, present and absent of each accepted talk."""
-    programme = accepted(talks).filter("event_id IS NOT NULL").select("talk_id", "event_id")
-    sign_ups = first_seen(registrations)
-    kept = first_seen(attendance).join(programme, "talk_id").join(sign_ups, ["user_id", "event_id"])
-    arrivals = union_all([kept.select("event_id", "talk_id"), sign_ups.select("event_id")])
+    programme = accepted(talks).filter("event_id IS NOT NULL")
+    venues = programme.select("talk_id", "event_id")
+    opening_days = programme.groupBy("event_id").agg(F.expr(f"min({_DAY}) AS day_number"))
 
     def commit(store: Store, batch: DataFrame, **marks: str) -> None:
-        signed_up = batch.filter("talk_id IS NULL").selectExpr("event_id", "1L AS registered")
-        came = batch.filter("talk_id IS NOT NULL").selectExpr("talk_id", "1L AS present")
-        registered = added_up(store, "registered", signed_up, ["event_id"])
-        present = added_up(store, "present", came, ["talk_id"])
-        absentees = (
-            join_summary(programme, registered, "event_id", "left")
-            .join(present, "talk_id", "left")
-            .fillna(0)
-            .selectExpr("talk_id", "event_id", "registered", "present", "registered - present AS absent")
-        )
-        store.commit({"registered": registered, "present": present, "absentees": absentees}, **marks)
-
+        # A row without a talk is a sign-up; a check-in takes the event of its talk.
+        check_ins = batch.select(*_VISIT).join(venues, "talk_id")
+        contacts = batch.filter("talk_id IS NULL").unionByName(check_ins).distinct()
+        known = _distinct(_recall(store, join_summary(contacts, opening_days, "event_id"), _SIGN_UP))
+        sign_ups = known.filter("talk_id IS NULL").selectExpr(*_SIGN_UP, "is_new AS new_sign_up")
+        kept = known.filter("talk_id IS NOT NULL").join(sign_ups, _SIGN_UP)
+        joining = sign_ups.filter("new_sign_up").selectExpr("event_id", "1L AS registered")
+        coming = kept.filter("is_new OR new_sign_up").selectExpr("talk_id", "1L AS present")
+        registered = added_up(store, "registered", joining, ["event_id"])
+        present = added_up(store, "present", coming, ["talk_id"])
+        counts = venues.join(registered, "event_id", "left").join(present, "talk_id", "left")
+        absentees = counts.fillna(0).selectExpr("*", "registered - present AS absent")
+        boards = {"registered": registered, "present": present, "absentees": absentees}
+        store.commit(boards, _ledger_entries(known), **marks)
+
+    arrivals = union_all([registrations.dropna(), attendance.dropna()])
     return into_store(arrivals, store_folder, checkpoint_folder, commit)

@@ -14,7 +14,7 @@ from lectern.graph.friendships import (
     with_pair,
 )
 from lectern.operators.ordered import first_rows
-from lectern.sources.scratch import measure
+from lectern.sources.scratch import materialize, measure
 from lectern.sources.store import Store
 from lectern.streaming.batches import into_store
 
@@ -39,6 +39,7 @@ def stream_friendships(
 
 
 def _announce(store: Store, pairs: DataFrame, **marks: str) -> None:
+    pairs = materialize(pairs)
     to_self = pairs.filter("low = high").selectExpr("own_seq AS seq", "low AS sender", "high AS receiver")
     if store.has("self_requests"):
         to_self = to_self.unionByName(store.read("self_requests")).distinct()
