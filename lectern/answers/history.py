@@ -58,17 +58,19 @@ class History:
     @property
     def friends(self) -> DataFrame:
         completed = self._replay.friend_graph.new_friendships
-        return friends_of(self._since("friendships", completed.withColumnRenamed("completed_seq", "seq")))
+        return friends_of(
+            self._since("friendships", completed.withColumnRenamed("completed_seq", "seq"))
+        )
 
     @property
     def users(self) -> DataFrame:
         """Logins and roles. Neither ever changes, so they need no position."""
-        new = self._replay.accounts.filter(f"created_seq > {BEFORE_LOG}").select("login", "role")
+        new = self._replay.new_users.select("login", "role")
         prior = self._replay.prior
         return new if prior is None else new.unionByName(prior.users.select("login", "role"))
 
     def acceptance_changes(self, *columns: str) -> DataFrame:
-        """``accepted`` is 1 at each ``seq`` where a talk became accepted, and -1 where it ceased."""
+        """``accepted`` is 1 at the ``seq`` that starts an accepted period, and -1 at its end."""
         steps = "stack(2, from_seq, 1, to_seq, -1) AS (seq, accepted)"
         return self.accepted.selectExpr(*columns, steps).filter(f"seq < {END_OF_LOG}")
 
@@ -87,7 +89,10 @@ class History:
             "talk_id", f"coalesce(created_seq, {BEFORE_LOG}) AS from_seq", "status"
         )
         settings = sweep(
-            entered.unionByName(decided), ["talk_id"], ["from_seq"], following={"to_seq": "from_seq"}
+            entered.unionByName(decided),
+            ["talk_id"],
+            ["from_seq"],
+            following={"to_seq": "from_seq"},
         )
         return until_end_of_log(settings).join(self.talks.drop("status", "title"), "talk_id")
 

@@ -25,9 +25,9 @@ def answer_user_plan(history: History) -> DataFrame:
     )
     signed_up = (
         as_of_join(requests, history.registrations, ["user_id"])
-        .groupBy(*requests.columns, "event_id")
+        .groupBy(F.struct(*requests.columns).alias("request"), "event_id")
         .agg(F.expr("count(*) AS sign_ups"))
-        .selectExpr("*", f"{_LAST_MOMENT} AS range_end")
+        .selectExpr("request.*", "event_id", "sign_ups", f"{_LAST_MOMENT} AS range_end")
     )
     programme = history.accepted.select(*_VERSION, "event_id", "start_ts")
     plan = as_of_top(signed_up, programme, ["event_id"], _BY_START, "start_ts", copies="sign_ups")

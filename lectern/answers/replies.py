@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lectern.answers import listings, rankings
 from lectern.answers.history import History
-from lectern.commands.audit import command_outcomes
 from lectern.commands.protocol import READS, sql_list
 from lectern.commands.replay import Replay
 from lectern.functions.json_text import json_array, json_object, json_reply
@@ -39,36 +38,42 @@ _NOT_SENT = ("seq", "pos", "command", "avg_grade", "attendees")
 
 
 def command_replies(replay: Replay) -> DataFrame:
-    """``seq, status, row_count, reply``. Each read sees all earlier writes and no later one.
+    """``seq, status, row_count, reply`` in log order. A read sees exactly the earlier writes.
 
-    A reply is one value, so all rows of one answer meet in one task. For very large answers,
-    use the functions in ``ANSWERS``, which keep the rows apart.
+    A reply is one value, so the rows of one answer meet in one task, as the very last step. For
+    very large answers, use the functions in ``ANSWERS``, which keep the rows apart.
     """
-    outcomes = command_outcomes(replay)
-    kinds = replay.admitted(*READS).select("command").distinct().collect()
-    wanted = {ANSWERS[kind.command] for kind in kinds}
-    if wanted:
-        history = History(replay)
-        steps = {answer.__name__: partial(_rendered, answer, history) for answer in wanted}
-        answers = union_all(concurrently(outcomes.sparkSession, steps).values())
-        outcomes = outcomes.join(answers, "seq", "left")
-    else:
-        outcomes = outcomes.selectExpr("*", "0L AS row_count", "'[]' AS data")
-    has_data = f"status = 'OK' AND command IN {sql_list(READS)}"
-    data = F.expr(f"if({has_data}, coalesce(data, '[]'), NULL)")
-    return outcomes.select(
-        "seq",
-        "status",
-        F.expr(f"if({has_data}, coalesce(row_count, 0), NULL) AS row_count"),
-        json_reply(F.col("status"), data).alias("reply"),
+    has_data = f"status = 'OK' AND command IN {sql_list(READS)} AS has_data"
+    no_item = ("0L AS pos", "string(NULL) AS item")
+    heads = replay.outcomes.selectExpr("seq", "status", has_data, *no_item)
+    pieces = union_all([heads, *_all_items(replay)])
+    gathered = (
+        pieces.repartitionByRange("seq")
+        .groupBy("seq")
+        .agg(
+            F.expr("max(status) AS status"),
+            F.expr("if(max(has_data), count(item), NULL) AS row_count"),
+            json_array("item", "pos").alias("data"),
+        )
     )
+    reply = json_reply(F.col("status"), F.expr("if(row_count IS NULL, NULL, data)"))
+    return gathered.withColumn("reply", reply).drop("data").sortWithinPartitions("seq")
+
+
+def _all_items(replay: Replay) -> list[DataFrame]:
+    """The answers to the kinds of read commands that occur, worked out side by side."""
+    kinds = replay.admitted(*READS).select("command").distinct().collect()
+    if not kinds:
+        return []
+    history = History(replay)
+    wanted = (ANSWERS[kind.command] for kind in kinds)
+    steps = {answer.__name__: partial(_items, answer, history) for answer in wanted}
+    return list(concurrently(history.talks.sparkSession, steps).values())
 
 
-def _rendered(answer: Answer, history: History) -> DataFrame:
-    """``seq, row_count, data``: each non-empty answer as a JSON array."""
+def _items(answer: Answer, history: History) -> DataFrame:
+    """``seq, pos, item``: each row of each answer as a JSON object."""
     rows = answer(history)
     members = [name for name in rows.columns if name not in _NOT_SENT]
-    position = F.col("pos") if "pos" in rows.columns else F.lit(0)
-    items = rows.select("seq", position.alias("pos"), json_object(members).alias("item"))
-    data = json_array("item", "pos").alias("data")
-    return materialize(items.groupBy("seq").agg(F.expr("count(*) AS row_count"), data))
+    position = F.expr("pos" if "pos" in rows.columns else "0L AS pos")
+    return materialize(rows.select("seq", position, json_object(members).alias("item")))

@@ -30,7 +30,9 @@ SECRET_VARIABLE = "LECTERN_ORGANIZER_SECRET"
 
 def _secret() -> str:
     if SECRET_VARIABLE not in os.environ:
-        raise SystemExit(f"set {SECRET_VARIABLE} to the secret that organizer commands must present")
+        raise SystemExit(
+            f"set {SECRET_VARIABLE} to the secret that organizer commands must present"
+        )
     return os.environ[SECRET_VARIABLE]
 
 
@@ -42,7 +44,7 @@ def _take_in(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the commands of a log that a store has not seen yet."""
     store = ingest.ingest_log(spark, args.log, args.store, _secret())
-    print(f"version {store.version}, last seq {store.marks['last_seq']}")
+    print(f"version {store.version}, last seq {store.marks.get('last_seq')}")
 
 
 def _reply(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.commands.protocol import command_where
+from lectern.commands.protocol import open_to
 from lectern.operators.joins import join_summary, union_all
 from lectern.operators.ordered import earliest
 from lectern.schema import ROLES
@@ -92,11 +92,8 @@ def authorize(commands: DataFrame, accounts: DataFrame) -> DataFrame:
     A caller needs an account that was created earlier in the log, has the given password and
     has exactly a role the command allows: an organizer cannot act as a participant.
     """
-    needs_account = command_where(lambda command: command.roles)
-    role_fits = " OR ".join(
-        f"caller_role = '{role}' AND {command_where(lambda command, role=role: role in command.roles)}"
-        for role in ROLES
-    )
+    needs_account = open_to(*ROLES)
+    role_fits = " OR ".join(f"caller_role = '{role}' AND {open_to(role)}" for role in ROLES)
     authorized = f"""CASE WHEN command = 'organizer' THEN knows_secret
                           WHEN {needs_account} THEN coalesce({role_fits}, false)
                           ELSE true END"""

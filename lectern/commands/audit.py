@@ -1,59 +1,16 @@
-"""What became of each logged command, and why. No output here shows a credential."""
+"""Audits of a replayed log. No output here shows a credential."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.commands import protocol, talks
-from lectern.commands.decode import BAD_ARGUMENTS
+from lectern.commands.outcomes import CLAIMS_KEY, KEY_EXISTED, STATUS
 from lectern.commands.replay import Replay
 from lectern.functions.times import seconds_between
 from lectern.operators.joins import join_summary, union_all
 from lectern.operators.ordered import sweep
-from lectern.schema import GRADE_IN_RANGE
-
-_IS_CLAIM = "command IN ('organizer', 'user', 'event')"
-_EXISTED = "coalesce(created_seq < seq, false)"
-
-_REFUSAL = f"""CASE WHEN command IS NULL THEN 'malformed_line'
-                    WHEN NOT {protocol.IS_KNOWN} THEN 'unknown_command'
-                    WHEN NOT usable THEN 'bad_arguments: ' || array_join({BAD_ARGUMENTS}, ', ')
-                    WHEN NOT authorized THEN 'not_authorized' END"""
-
-_STATUS = """CASE WHEN error IS NULL THEN 'OK'
-                  WHEN error = 'unknown_command' THEN 'NOT IMPLEMENTED'
-                  ELSE 'ERROR' END"""
-
-
-def _key_errors(calls: DataFrame, missing: str) -> DataFrame:
-    error = f"""CASE WHEN {_IS_CLAIM} THEN if({_EXISTED}, 'duplicate_key', NULL)
-                     WHEN NOT {_EXISTED} THEN '{missing}'
-                     WHEN NOT {GRADE_IN_RANGE} THEN 'grade_out_of_range' END"""
-    return calls.selectExpr("seq", "command", f"{error} AS error")
-
-
-def command_outcomes(replay: Replay) -> DataFrame:
-    """One row per line: ``OK``, ``ERROR`` or ``NOT IMPLEMENTED``, and the reason for a failure.
-
-    Anyone can accept a talk by proposing its id again. Such a line succeeds, and is flagged with
-    the reason ``accepted_by_reproposal``.
-    """
-    admitted_write = f"command IN {protocol.sql_list(protocol.WRITES)} AND usable AND authorized"
-    note = "if(talk_case = 'i', 'accepted_by_reproposal', NULL) AS note"
-    others = replay.calls.filter(f"NOT ({admitted_write})")
-    verdicts = union_all(
-        [
-            others.selectExpr("seq", "command", f"{_REFUSAL} AS error"),
-            _key_errors(replay.user_calls, "unknown_user"),
-            _key_errors(replay.event_calls, "unknown_event"),
-            _key_errors(replay.audience_calls, "unknown_talk"),
-            replay.talk_cases.selectExpr("seq", "command", "error", note),
-        ]
-    )
-    return verdicts.selectExpr(
-        "seq", "command", f"{_STATUS} AS status", "coalesce(error, note) AS reason"
-    )
 
 
 def authorized_commands(replay: Replay) -> DataFrame:
@@ -63,12 +20,19 @@ def authorized_commands(replay: Replay) -> DataFrame:
 
 
 def organizers(replay: Replay) -> DataFrame:
-    """The organizer accounts, with the number of participants that each has ``enrolled``."""
-    enrolled = replay.accounts.groupBy(F.expr("created_by AS login")).count()
-    counted = replay.accounts.filter("role = 'org'").join(enrolled, "login", "left")
+    """The new organizer accounts, with the number of participants that each has ``enrolled``."""
+    enrolled = replay.new_users.groupBy(F.expr("created_by AS login")).count()
+    counted = replay.new_users.filter("role = 'org'").join(enrolled, "login", "left")
     return counted.selectExpr("login", "created_seq", "coalesce(count, 0) AS enrolled")
 
 
+def talk_command_cases(replay: Replay) -> DataFrame:
+    """The case (see ``lectern.commands.talks``) and status of each admitted command on a talk."""
+    return replay.talk_cases.selectExpr(
+        "seq", "command", "talk_id", "talk_case", f"{STATUS} AS status"
+    )
+
+
 def talk_decisions(replay: Replay, status: str) -> DataFrame:
     """The commands that set an existing talk to ``status``, and whether each had the last word."""
     decided = talks.decisions(replay.talk_cases)
@@ -79,16 +43,31 @@ def talk_decisions(replay: Replay, status: str) -> DataFrame:
     )
 
 
-def talk_command_cases(replay: Replay) -> DataFrame:
-    """The case (see ``lectern.commands.talks``) and status of each admitted command on a talk."""
-    return replay.talk_cases.selectExpr(
-        "seq", "command", "talk_id", "talk_case", f"{_STATUS} AS status"
+def talk_status_history(replay: Replay) -> DataFrame:
+    """One row per talk and unbroken period of one status; the last period has no ``to_seq``."""
+    settings = replay.talk_cases.filter("new_status IS NOT NULL").selectExpr(
+        "talk_id",
+        "new_status AS status",
+        "seq AS from_seq",
+        "ingest_ts AS from_ts",
+        "login AS changed_by",
+    )
+    compared = sweep(settings, ["talk_id"], ["from_seq"], previous={"before": "status"})
+    periods = sweep(
+        compared.filter("NOT status <=> before"),
+        ["talk_id"],
+        ["from_seq"],
+        totals={"version": "1"},
+        following={"to_seq": "from_seq"},
+    )
+    return periods.select(
+        "talk_id", "version", "status", "from_seq", "to_seq", "from_ts", "changed_by"
     )
 
 
 def duplicate_keys(replay: Replay) -> DataFrame:
     """The commands that failed because their login, event name or talk id was already taken."""
-    taken = f"{_IS_CLAIM} AND created_seq < seq"
+    taken = f"{CLAIMS_KEY} AND created_seq < seq"
     repeats = {
         "users": replay.user_calls.filter(taken),
         "conf_events": replay.event_calls.filter(taken),
@@ -126,7 +105,7 @@ def dangling_commands(replay: Replay) -> DataFrame:
         )
         for calls, argument, key, created in lookups
     )
-    return named.filter(f"NOT {_IS_CLAIM} AND NOT {_EXISTED}")
+    return named.filter(f"NOT {CLAIMS_KEY} AND NOT {KEY_EXISTED}")
 
 
 def proposal_decision_times(replay: Replay) -> DataFrame:
@@ -163,27 +142,25 @@ def failed_login_bursts(replay: Replay, max_gap: int = 600, min_failures: int =
     They point to guessed passwords or broken clients. Runs follow ingest time, not log order,
     and a successful command in between does not end one.
     """
+    # Failures within one slot of ``max_gap`` seconds always share a run, so they merge up front.
+    since_midnight = "hour(ingest_ts) * 3600 + minute(ingest_ts) * 60 + second(ingest_ts)"
+    slot = F.expr(f"struct(date(ingest_ts), ({since_midnight}) DIV {max_gap}) AS slot")
     failures = (
         replay.calls.filter("caller IS NOT NULL AND NOT authorized")
-        .groupBy("caller", F.expr("CAST(ingest_ts AS date) AS day"), _time_slot(max_gap))
+        .groupBy("caller", slot)
         .agg(*_span("ingest_ts", "ingest_ts"), F.expr("count(*) AS failures"))
+        .drop("slot")
     )
     spaced = sweep(failures, ["caller"], ["first_ts"], previous={"before": "last_ts"})
     spaced = spaced.withColumn("gap", seconds_between("before", "first_ts"))
-    bursts = sweep(spaced, ["caller"], ["first_ts"], totals={"burst": f"if(gap <= {max_gap}, 0, 1)"})
+    runs = sweep(spaced, ["caller"], ["first_ts"], totals={"run": f"if(gap <= {max_gap}, 0, 1)"})
     return (
-        bursts.groupBy("caller", "burst")
+        runs.groupBy("caller", "run")
         .agg(*_span("first_ts", "last_ts"), F.expr("sum(failures) AS failures"))
         .filter(f"failures >= {min_failures}")
-        .drop("burst")
+        .drop("run")
     )
 
 
-def _time_slot(seconds: int):
-    """Failures in one slot of this length always share a burst, so they are merged up front."""
-    since_midnight = "hour(ingest_ts) * 3600 + minute(ingest_ts) * 60 + second(ingest_ts)"
-    return F.expr(f"({since_midnight}) DIV {seconds} AS slot")
-
-
-def _span(first: str, last: str):
+def _span(first: str, last: str) -> tuple[Column, Column]:
     return F.expr(f"min({first}) AS first_ts"), F.expr(f"max({last}) AS last_ts")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lectern.commands import protocol
 from lectern.functions.parsing import parse_integer, parse_timestamp
-from lectern.operators.joins import spread
 
 # ``from_json`` would accept glued lines and nested values, so a pattern checks the shape first.
 # Its quantifiers are possessive: matching takes linear time and no stack on very long lines.
@@ -68,7 +67,7 @@ def _call(arguments_type: str) -> str:
 
 def _unpacked(log: DataFrame, call: str) -> DataFrame:
     """Filters are not pushed through a generator, so each line is parsed exactly once."""
-    return spread(log).selectExpr("*", f"inline(array({call})) AS (command, args)").drop("line")
+    return log.selectExpr("*", f"inline(array({call})) AS (command, args)").drop("line")
 
 
 def known_arguments(log: DataFrame) -> DataFrame:

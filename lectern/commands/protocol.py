@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 
@@ -63,9 +63,10 @@ def sql_list(names: Iterable[str]) -> str:
     return "(" + ", ".join(f"'{name}'" for name in names) + ")"
 
 
-def command_where(test: Callable[[Command], object]) -> str:
-    """A SQL condition that holds for the commands whose definition passes ``test``."""
-    return "command IN " + sql_list(name for name, command in COMMANDS.items() if test(command))
+def open_to(*roles: str) -> str:
+    """A SQL condition that holds for the commands that need an account of one of these roles."""
+    names = (name for name, command in COMMANDS.items() if set(roles) & set(command.roles))
+    return f"command IN {sql_list(names)}"
 
 
 IS_KNOWN = f"command IN {sql_list(COMMANDS)}"

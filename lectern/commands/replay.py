@@ -8,6 +8,7 @@ of steps: accounts, callers, events, talks, and then everything that points to t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from lectern.commands import talks
 from lectern.commands.accounts import authorize, build_accounts
 from lectern.commands.decode import parse_commands
+from lectern.commands.outcomes import line_outcomes
 from lectern.commands.protocol import sql_list
 from lectern.graph import friendships
 from lectern.operators.ordered import earliest
 from lectern.schema import BEFORE_LOG, COLUMNS, GRADE_IN_RANGE, Tables
 from lectern.sources.scratch import materialize
 
+_RATING = ("seq", "command", "login AS user_id", "talk_id", "grade")
+
 
 class Replay:
     """The effects of ``log`` (``seq, ingest_ts, line``) on the ``prior`` tables, or on none.
@@ -109,13 +113,28 @@ class Replay:
         calls = self.admitted("attendance", "evaluation")
         return _with_creation(calls, "talk_id", self.entered_talks, "talk_id")
 
+    @cached_property
+    def new_users(self) -> DataFrame:
+        return _new(self.accounts)
+
+    @cached_property
+    def new_events(self) -> DataFrame:
+        return _new(self.events)
+
+    @cached_property
+    def new_proposals(self) -> DataFrame:
+        return _new(self.entered_talks).filter("status = 'proposed'")
+
+    @cached_property
+    def initial_ratings(self) -> DataFrame:
+        """The organizer's grade from every successful ``talk``, even one that changes no talk."""
+        return self.talk_cases.filter("command = 'talk' AND error IS NULL").selectExpr(*_RATING)
+
     @cached_property
     def ratings(self) -> DataFrame:
-        """Participants' grades, and the organizer's grade from every successful ``talk``."""
-        columns = ("seq", "command", "login AS user_id", "talk_id", "grade")
+        """Participants' valid grades for talks that existed by then, and the initial ratings."""
         given = _effective(self.audience_calls, "evaluation").filter(GRADE_IN_RANGE)
-        initial = self.talk_cases.filter("command = 'talk' AND error IS NULL")
-        return given.selectExpr(*columns).unionByName(initial.selectExpr(*columns))
+        return given.selectExpr(*_RATING).unionByName(self.initial_ratings)
 
     @cached_property
     def registrations(self) -> DataFrame:
@@ -144,7 +163,9 @@ class Replay:
             )
         requests = materialize(self.friend_requests)
         pending = friendships.pending_requests(requests).drop("seq")
-        return friendships.MergedRequests(friendships.mutual_friendships(requests), pending, pending)
+        return friendships.MergedRequests(
+            friendships.mutual_friendships(requests), pending, pending
+        )
 
     @cached_property
     def undecided_talks(self) -> DataFrame:
@@ -158,28 +179,45 @@ class Replay:
         decided = talks.with_final_status(self.undecided_talks, self.talk_cases)
         return decided.select(*COLUMNS["talks"])
 
-    def additions(self) -> dict[str, DataFrame]:
-        """The rows that the log appends to the six tables that only grow."""
-        added = {
-            "users": _new(self.accounts),
-            "conf_events": _new(self.events),
-            "ratings": self.ratings,
-            "registrations": self.registrations,
-            "attendance": self.attendance,
-            "friendships": self.friend_graph.new_friendships,
-        }
-        return {name: rows.select(*COLUMNS[name]) for name, rows in added.items()}
-
-    def replacements(self) -> dict[str, DataFrame]:
-        """The new contents of the two tables whose rows can change or vanish."""
-        return {"talks": self.talks, "pending_requests": self.friend_graph.all_pending}
-
     def tables(self) -> Tables:
         """All eight tables after the log."""
-        grown = self.additions()
+        grown = {name: derive(self) for name, derive in ADDITIONS.items()}
         if self.prior is not None:
             grown = {name: getattr(self.prior, name).unionByName(grown[name]) for name in grown}
-        return Tables(**grown, **self.replacements())
+        return Tables(**grown, **{name: derive(self) for name, derive in REPLACEMENTS.items()})
+
+    def judge_lines(self) -> DataFrame:
+        """One row per line: ``OK``, ``ERROR`` or ``NOT IMPLEMENTED``, and why it failed.
+
+        Anyone can accept a talk by proposing its id again. Such a line succeeds, and is flagged
+        with the reason ``accepted_by_reproposal``.
+        """
+        keyed = {"user": self.user_calls, "event": self.event_calls, "talk": self.audience_calls}
+        return line_outcomes(self.calls, keyed, self.talk_cases)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """``judge_lines``, computed once for several readers."""
+        return materialize(self.judge_lines())
+
+
+Derivation = Callable[[Replay], DataFrame]
+
+# The rows that a log appends to the six tables that only grow.
+ADDITIONS: dict[str, Derivation] = {
+    "users": lambda replay: replay.new_users.drop("created_seq", "created_by"),
+    "conf_events": lambda replay: replay.new_events.drop("created_seq"),
+    "ratings": lambda replay: replay.ratings.drop("seq", "command"),
+    "registrations": lambda replay: replay.registrations.drop("seq"),
+    "attendance": lambda replay: replay.attendance.drop("seq"),
+    "friendships": lambda replay: replay.friend_graph.new_friendships.drop("completed_seq"),
+}
+
+# The new contents of the two tables whose rows can change or vanish.
+REPLACEMENTS: dict[str, Derivation] = {
+    "talks": lambda replay: replay.talks,
+    "pending_requests": lambda replay: replay.friend_graph.all_pending,
+}
 
 
 def _with_creation(calls: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:

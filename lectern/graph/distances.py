@@ -12,7 +12,9 @@ from lectern.reports.measures import accepted
 from lectern.sources.scratch import LoopState, materialize
 
 
-def hops_to_speaker(network: Network, users: DataFrame, talks: DataFrame, as_of: Moment) -> DataFrame:
+def hops_to_speaker(
+    network: Network, users: DataFrame, talks: DataFrame, as_of: Moment
+) -> DataFrame:
     """For every account, the nearest speaker of an accepted talk from ``as_of`` on.
 
     Of several at the same distance the smallest login is named. Both ``hops`` and
@@ -37,7 +39,9 @@ def nearest_source(network: Network, sources: DataFrame) -> DataFrame:
     )
     passages = marked.filter("friends = 2 AND is_source IS NULL").select("id")
     routes = _bridge_chains(network.arcs, passages)
-    labels = marked.filter("is_source").selectExpr("id", "0 AS hops", "id AS origin", "true AS changed")
+    labels = marked.filter("is_source").selectExpr(
+        "id", "0 AS hops", "id AS origin", "true AS changed"
+    )
     state, changed = LoopState(), True
     while changed:
         frontier = labels.filter("changed").selectExpr("id AS dst", "hops", "origin")
@@ -49,7 +53,9 @@ def nearest_source(network: Network, sources: DataFrame) -> DataFrame:
         labels, progress = state.save(best.select("id", "best.*"), changed="count_if(changed)")
         changed = progress["changed"]
     origins = network.people.selectExpr("id AS origin", "login AS source")
-    return labels.join(network.people, "id").join(origins, "origin").select("login", "hops", "source")
+    return labels.join(network.people, "id").join(origins, "origin").select(
+        "login", "hops", "source"
+    )
 
 
 def _bridge_chains(arcs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -61,7 +67,12 @@ def _bridge_chains(arcs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     ends = passages.selectExpr("id AS dst", "true AS is_passage")
     first_steps = arcs.join(ends, "dst", "left").selectExpr(
-        "src", "dst", "1 AS length", "dst AS second", "src AS penultimate", "is_passage IS NULL AS arrived"
+        "src",
+        "dst",
+        "1 AS length",
+        "dst AS second",
+        "src AS penultimate",
+        "is_passage IS NULL AS arrived",
     )
     state, open_before = LoopState(), None
     routes, progress = state.save(first_steps, open="count_if(NOT arrived)")
@@ -82,6 +93,7 @@ def _bridge_chains(arcs: DataFrame, passages: DataFrame) -> DataFrame:
             )
         )
         routes, progress = state.save(
-            routes.filter("arrived").unionByName(extended).hint("rebalance"), open="count_if(NOT arrived)"
+            routes.filter("arrived").unionByName(extended).hint("rebalance"),
+            open="count_if(NOT arrived)",
         )
     return routes.filter("arrived").select("src", "dst", "length")

@@ -21,7 +21,9 @@ PAIR = ["low", "high"]
 
 def with_pair(rows: DataFrame, one: str = "sender", other: str = "receiver") -> DataFrame:
     """Add the two logins in sorted order, so that both directions share the key ``PAIR``."""
-    return rows.selectExpr("*", f"least({one}, {other}) AS low", f"greatest({one}, {other}) AS high")
+    return rows.selectExpr(
+        "*", f"least({one}, {other}) AS low", f"greatest({one}, {other}) AS high"
+    )
 
 
 def friend_pairs(requests: DataFrame) -> DataFrame:
@@ -71,8 +73,8 @@ def friends_of(friendships: DataFrame, login: str | None = None) -> DataFrame:
     """``login, friend``: each friendship from both sides, or only the friends of ``login``."""
     if login is not None:
         friendships = friendships.filter(F.lit(login).isin(F.col("user1"), F.col("user2")))
-    sides = "array(struct(user1 AS login, user2 AS friend), struct(user2 AS login, user1 AS friend))"
-    both = f"inline(slice({sides}, 1, if(user1 = user2, 1, 2)))"
+    forth, back = "struct(user1, user2)", "struct(user2 AS user1, user1 AS user2)"
+    both = f"inline(if(user1 = user2, array({forth}), array({forth}, {back}))) AS (login, friend)"
     friends = friendships.selectExpr(both, "*").drop("user1", "user2")
     return friends if login is None else friends.filter(F.col("login") == login)
 

@@ -12,7 +12,9 @@ from lectern.operators.joins import union_all
 from lectern.sources.scratch import LoopState
 
 
-def friend_influence(network: Network, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
+def friend_influence(
+    network: Network, damping: float = 0.85, tolerance: float = 0.009
+) -> DataFrame:
     """``login, friends, influence``, each value within the relative ``tolerance`` of the exact one.
 
     A person's influence is ``1 - damping`` plus ``damping`` times what their friends pass on,

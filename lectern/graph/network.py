@@ -50,7 +50,9 @@ class Network:
                 "id", "coalesce(final, leader) AS leader"
             )
         placed = self.people.join(leaders, "id", "left")
-        members = materialize(placed.selectExpr("login", "friends", "coalesce(leader, id) AS leader"))
+        members = materialize(
+            placed.selectExpr("login", "friends", "coalesce(leader, id) AS leader")
+        )
         summary = members.groupBy("leader").agg(
             F.expr(f"min(login) AS {name}"), F.expr(f"count(*) AS {name}_size")
         )

@@ -34,8 +34,12 @@ def validated_load(tables: Mapping[str, DataFrame], store_folder: str) -> Store:
     with scratch_scope(spark):
         for tier in _parents_first(list(tables)):
             checks = {name: with_load_outcome(name, tables[name], loaded) for name in tier}
-            judged |= concurrently(spark, {name: partial(materialize, checks[name]) for name in tier})
-            loaded |= {name: judged[name].filter("outcome = 'loaded'").drop("outcome") for name in tier}
+            judged |= concurrently(
+                spark, {name: partial(materialize, checks[name]) for name in tier}
+            )
+            loaded |= {
+                name: judged[name].filter("outcome = 'loaded'").drop("outcome") for name in tier
+            }
         verdicts = union_all(_as_json(name, rows) for name, rows in judged.items())
         summary = verdicts.groupBy("table_name", "outcome").agg(F.expr("count(*) AS row_count"))
         audit = {"refused_rows": verdicts.filter("outcome <> 'loaded'"), "load_summary": summary}
@@ -52,4 +56,6 @@ def _parents_first(names: list[str]) -> list[list[str]]:
 
 def _as_json(name: str, judged: DataFrame) -> DataFrame:
     shown = [column for column in judged.columns if column not in ("pssw", "outcome")]
-    return judged.select(F.lit(name).alias("table_name"), "outcome", json_object(shown).alias("row"))
+    return judged.select(
+        F.lit(name).alias("table_name"), "outcome", json_object(shown).alias("row")
+    )

@@ -33,7 +33,9 @@ def all_proposals(talks: DataFrame) -> DataFrame:
 
 
 def _with_features(proposals: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="words", outputCol="wording", numFeatures=TITLE_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="wording", numFeatures=TITLE_BUCKETS, binary=True
+    )
     worded = hashing.transform(proposals.withColumn("words", common.title_words()))
     return common.with_features(worded, FEATURES, "wording")
 
@@ -42,7 +44,9 @@ def train(decided: DataFrame, folder: str) -> None:
     """Learn from accepted and rejected proposals, and save the model to a new folder."""
     examples = decided.selectExpr("*", "double(status = 'accepted') AS label")
     deviation = f"label - {common.mean_of(examples, 'label', 0.5)}D"
-    records = write_table(common.track_records(examples, "speaker", deviation), f"{folder}/speakers")
+    records = write_table(
+        common.track_records(examples, "speaker", deviation), f"{folder}/speakers"
+    )
     examples = common.with_effect(examples, records, "standing", own=deviation)
     common.fit_classifier(_with_features(examples), folder, penalty=0.01)
 

@@ -45,7 +45,9 @@ def talk_settings(talks: DataFrame, conf_events: DataFrame, registrations: DataF
 def train(past: DataFrame, folder: str) -> None:
     """Learn from ``talk_settings`` with their ``actual`` audience, and save to a new folder."""
     examples = common.with_features(past.selectExpr("*", "log1p(actual) AS label"), FEATURES)
-    model = LinearRegression(solver="normal", regParam=0.001).fit(common.with_blank_examples(examples))
+    model = LinearRegression(solver="normal", regParam=0.001).fit(
+        common.with_blank_examples(examples)
+    )
     draws = common.track_records(model.transform(examples), "speaker", "label - prediction")
     write_table(draws, f"{folder}/speakers")
     model.save(f"{folder}/estimator")
@@ -55,7 +57,9 @@ def predict(settings: DataFrame, folder: str) -> DataFrame:
     """Add the saved model's ``predicted`` audience to ``talk_settings``."""
     model = LinearRegressionModel.load(f"{folder}/estimator")
     draws = settings.sparkSession.read.parquet(f"{folder}/speakers")
-    scored = model.transform(common.with_features(common.with_effect(settings, draws, "draw"), FEATURES))
+    scored = model.transform(
+        common.with_features(common.with_effect(settings, draws, "draw"), FEATURES)
+    )
     audience = f"expm1(least(greatest(prediction + draw, 0), {_LARGEST_LOG_AUDIENCE})) AS predicted"
     return scored.selectExpr(*settings.columns, audience)
 
@@ -73,13 +77,17 @@ def backtest(
 
     The error is compared with that of always guessing the median audience so far.
     """
-    settings = talk_settings(talks, conf_events, registrations).filter(F.col("start_ts") < moment(end))
+    settings = talk_settings(talks, conf_events, registrations).filter(
+        F.col("start_ts") < moment(end)
+    )
     counted = settings.join(audience_sizes(attendance), "talk_id", "left")
-    outcomes = materialize(counted.selectExpr(*settings.columns, "coalesce(attendees, 0) AS actual"))
+    outcomes = materialize(
+        counted.selectExpr(*settings.columns, "coalesce(attendees, 0) AS actual")
+    )
     is_past = F.col("start_ts") < moment(start)
     past = outcomes.filter(is_past)
     train(past, folder)
-    median = past.selectExpr("coalesce(median(actual), 0)").collect()[0][0]
+    median = past.selectExpr("coalesce(median(actual), 0)").first()[0]
     predictions, errors = measure(
         predict(outcomes.filter(~is_past), folder).select("talk_id", "actual", "predicted"),
         mae="avg(abs(actual - predicted))",

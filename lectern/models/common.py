@@ -52,7 +52,9 @@ def track_records(rows: DataFrame, key: str, deviation: str) -> DataFrame:
     return rows.groupBy(key).agg(F.expr("count(*) AS seen"), F.expr(f"sum({deviation}) AS surplus"))
 
 
-def with_effect(rows: DataFrame, records: DataFrame, name: str, own: str | None = None) -> DataFrame:
+def with_effect(
+    rows: DataFrame, records: DataFrame, name: str, own: str | None = None
+) -> DataFrame:
     """Add the shrunken mean deviation of each row's key; 0 for a key without a record.
 
     For rows that are part of the record, ``own`` is their own deviation. It is left out, so that
@@ -66,7 +68,7 @@ def with_effect(rows: DataFrame, records: DataFrame, name: str, own: str | None
 
 
 def mean_of(rows: DataFrame, value: str, default: float) -> float:
-    mean = rows.selectExpr(f"avg({value})").collect()[0][0]
+    mean = rows.selectExpr(f"avg({value})").first()[0]
     return default if mean is None else mean
 
 
@@ -112,4 +114,4 @@ def area_under_curve(rows: DataFrame, is_positive: str) -> float | None:
     )
     ranked = sweep(levels, [], ["probability"], totals={"beaten": "negatives"})
     wins = "sum(positives * (beaten - negatives / 2))"
-    return ranked.selectExpr(f"try_divide({wins}, sum(positives) * sum(negatives))").collect()[0][0]
+    return ranked.selectExpr(f"try_divide({wins}, sum(positives) * sum(negatives))").first()[0]

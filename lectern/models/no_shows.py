@@ -48,7 +48,9 @@ def train(past: DataFrame, folder: str) -> None:
 
 def predict(booked: DataFrame, folder: str) -> DataFrame:
     """Add the saved model's ``probability`` of a no-show to ``bookings``."""
-    known = common.with_effect(booked, booked.sparkSession.read.parquet(f"{folder}/people"), "habit")
+    known = common.with_effect(
+        booked, booked.sparkSession.read.parquet(f"{folder}/people"), "habit"
+    )
     scored = common.with_probability(common.with_features(known, FEATURES), folder)
     return scored.select(*booked.columns, "probability")
 
@@ -69,4 +71,6 @@ def backtest(
     train(outcomes.filter(is_past), folder)
     scored = predict(outcomes.filter(~is_past), folder)
     predictions = materialize(scored.select("user_id", "event_id", "no_show", "probability"))
-    return common.report(predictions, {"auc": common.area_under_curve(predictions, "no_show")}, folder)
+    return common.report(
+        predictions, {"auc": common.area_under_curve(predictions, "no_show")}, folder
+    )

@@ -23,7 +23,8 @@ from lectern.operators.joins import join_many, join_summary, union_all
 from lectern.operators.ordered import first_rows
 from lectern.reports import measures
 from lectern.reports.cards import SPEAKER_CARD, with_card
-from lectern.schema import GRADE_IN_RANGE, Tables
+from lectern.schema import GRADE_IN_RANGE
+from lectern.sources.exports import Site
 from lectern.sources.scratch import materialize, write_table
 
 # From this mean grade on, a person is taken to like a speaker.
@@ -48,11 +49,11 @@ class Evidence:
     ties: DataFrame
 
     @classmethod
-    def before(cls, tables: Tables, start: Moment) -> Evidence:
-        earlier = measures.accepted(tables.talks).filter(F.col("start_ts") < moment(start))
+    def before(cls, site: Site, start: Moment) -> Evidence:
+        earlier = measures.accepted(site.talks).filter(F.col("start_ts") < moment(start))
         earlier = earlier.select("talk_id", "event_id", "speaker")
         experiences = materialize(
-            measures.experiences(tables.attendance, tables.ratings.filter(GRADE_IN_RANGE))
+            measures.experiences(site.attendance, site.ratings.filter(GRADE_IN_RANGE))
             .join(earlier, "talk_id")
             .selectExpr(
                 *earlier.columns,
@@ -65,18 +66,18 @@ class Evidence:
             F.expr("sum(visits) AS audience"), F.expr("avg(grade) AS grade")
         )
         talks = earlier.join(turnout, "talk_id", "left").fillna(0, ["audience"])
-        return cls(materialize(talks), materialize(_ties(tables, experiences)))
+        return cls(materialize(talks), materialize(_ties(site, experiences)))
 
 
-def _ties(tables: Tables, experiences: DataFrame) -> DataFrame:
-    participants = tables.users.filter("role = 'usr'").select("login")
+def _ties(site: Site, experiences: DataFrame) -> DataFrame:
+    participants = site.users.filter("role = 'usr'").select("login")
     signals = union_all(
         [
             participants.selectExpr("login", "'site' AS channel", "'' AS anchor"),
-            tables.registrations.selectExpr(
+            site.registrations.selectExpr(
                 "user_id AS login", "'event' AS channel", "event_id AS anchor", "true AS declared"
             ),
-            friends_of(tables.friendships).selectExpr(
+            friends_of(site.friendships).selectExpr(
                 "login", "'speaker' AS channel", "friend AS anchor", "true AS declared"
             ),
             experiences.selectExpr("login", _TALK_ANCHORS, "visits", "grade"),
@@ -106,7 +107,8 @@ def train(evidence: Evidence, folder: str) -> None:
     norms = venues.groupBy("venue").agg(
         F.expr("avg(log1p(audience)) AS usual_audience"), F.expr("avg(grade) AS usual_grade")
     )
-    merit = f"log1p(audience) - usual_audience + {APPEAL_PER_GRADE}D * coalesce(grade - usual_grade, 0)"
+    praise = f"{APPEAL_PER_GRADE}D * coalesce(grade - usual_grade, 0)"
+    merit = f"log1p(audience) - usual_audience + {praise}"
     records = common.track_records(join_summary(venues, norms, "venue"), "speaker", merit)
     records.write.parquet(f"{folder}/speakers")
 
@@ -131,24 +133,30 @@ def recommend(ties: DataFrame, candidates: DataFrame, folder: str, limit: int) -
     score = F.expr("max(coalesce(rate, if(kind = 'participant', 0.001D, 0.1D)) * appeal) AS score")
     scored = reached.groupBy("login", "talk_id").agg(score)
     top = first_rows(scored, ["login"], [F.desc("score"), "talk_id"], limit)
-    return with_card(top.select("login", "pos", "talk_id", "score"), candidates, SPEAKER_CARD, "score")
+    return with_card(
+        top.select("login", "pos", "talk_id", "score"), candidates, SPEAKER_CARD, "score"
+    )
 
 
-def backtest(tables: Tables, start: Moment, end: Moment, limit: int, folder: str) -> common.Backtest:
+def backtest(site: Site, start: Moment, end: Moment, limit: int, folder: str) -> common.Backtest:
     """Recommend the accepted talks of a period from earlier evidence, and write the result.
 
     ``hit_rate`` is the share of the participants who attended any of those talks that attended
     one recommended to them.
     """
-    evidence = Evidence.before(tables, start)
+    evidence = Evidence.before(site, start)
     train(evidence, folder)
-    candidates = measures.accepted(tables.talks).filter(starts_between(start, end))
-    advice = write_table(recommend(evidence.ties, candidates, folder, limit), f"{folder}/recommendations")
+    candidates = measures.accepted(site.talks).filter(starts_between(start, end))
+    advice = write_table(
+        recommend(evidence.ties, candidates, folder, limit), f"{folder}/recommendations"
+    )
     came = (
-        measures.visits(tables.attendance.join(candidates, "talk_id", "left_semi"))
-        .toDF("login", "talk")
-        .join(tables.users.filter("role = 'usr'"), "login", "left_semi")
+        site.attendance.join(candidates, "talk_id", "left_semi")
+        .selectExpr("user_id AS login", "talk_id AS talk")
+        .join(site.users.filter("role = 'usr'"), "login", "left_semi")
+    )
+    hits = came.join(advice, ["login", "talk"], "left").groupBy("login").agg(
+        F.expr("count(pos) AS hits")
     )
-    hits = came.join(advice, ["login", "talk"], "left").groupBy("login").agg(F.expr("count(pos) AS hits"))
-    hit_rate = hits.selectExpr("avg(int(hits > 0))").collect()[0][0]
+    hit_rate = hits.selectExpr("avg(int(hits > 0))").first()[0]
     return common.report(advice, {"hit_rate": hit_rate}, folder)

@@ -92,5 +92,7 @@ def _cluster(experiences: DataFrame, programme: DataFrame, segments: int, seed:
     telling = np.argsort(centres.mean(axis=0) - centres, axis=1)[:, :KEYWORDS]
     keywords = F.lit([", ".join(vocabulary[words]) for words in telling])
     return model.transform(profiles).select(
-        "login", F.expr("prediction + 1 AS segment"), keywords[F.col("prediction")].alias("keywords")
+        "login",
+        F.expr("prediction + 1 AS segment"),
+        keywords[F.col("prediction")].alias("keywords"),
     )

@@ -89,7 +89,7 @@ def as_of_top(
     if limits["uncut"]:
         ranked = numbered(_cut(matches, "_depth > 0", per, merged), per, merged.order)
     else:
-        ranked = first_rows(matches, per, merged.order, max(match.depth, 1))
+        ranked = _leading(matches, per, merged)
     return ranked.filter("row_limit <= 0 OR pos <= row_limit").drop("_depth")
 
 
@@ -147,8 +147,8 @@ def _descend(probes: DataFrame, versions: DataFrame, largest: int, match: _Match
         )
         offered = reached.withColumnRenamed("_batch", "_parent").join(materialize(batches), parent)
         kept = _cut(offered.filter(some_match), f"_depth > 0 AND {all_match}", batch, match)
-        reached, parent = materialize(kept.select(*versions.columns, "_batch")), [*match.keys, "_parent"]
-        probes = probes.drop("_parent")
+        reached = materialize(kept.select(*versions.columns, "_batch"))
+        probes, parent = probes.drop("_parent"), [*match.keys, "_parent"]
     return probes.join(reached, batch).drop("_batch")
 
 
@@ -156,5 +156,11 @@ def _cut(rows: DataFrame, where: str, group: Sequence[str], match: _Match) -> Da
     """Of the rows that meet ``where``, keep only each group's first ``_depth``."""
     if not match.depth:
         return rows
-    leading = first_rows(rows.filter(where), group, match.order, match.depth)
+    leading = _leading(rows.filter(where), group, match)
     return leading.filter("pos <= _depth").drop("pos").unionByName(rows.filter(f"NOT ({where})"))
+
+
+def _leading(rows: DataFrame, group: Sequence[str], match: _Match) -> DataFrame:
+    """Groups are packed into a struct, or Spark would leave them with their hot key's task."""
+    packed = rows.withColumn("_group", F.struct(*group) if len(group) > 1 else F.col(group[0]))
+    return first_rows(packed, ["_group"], match.order, max(match.depth, 1)).drop("_group")

@@ -56,6 +56,6 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if 2 * rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores)

@@ -92,12 +92,23 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFra
     """
     tagged = rows.selectExpr("*", "0 AS _slice", "monotonically_increasing_id() AS _tie")
     table, size = measure(tagged, rows="count(*)")
-    if size["rows"] <= single_task_rows(rows.sparkSession):
+    if not _has_oversized_key(table, keys, size["rows"]):
         return table, False
     ranged = table.repartitionByRange(*keys, *order, "_tie").drop("_tie")
     return materialize(ranged.withColumn("_slice", F.spark_partition_id())), True
 
 
+def _has_oversized_key(table: DataFrame, keys: Sequence[str], size: int) -> bool:
+    """Whether some key has more rows than a task would get anyway."""
+    spark = table.sparkSession
+    share = max(
+        single_task_rows(spark), size // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    if size <= share or not keys:
+        return size > share
+    return table.groupBy(*keys).count().agg(F.max("count")).first()[0] > share
+
+
 def _carries(
     sliced: DataFrame,
     keys: Sequence[str],

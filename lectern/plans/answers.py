@@ -6,61 +6,66 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lectern.answers import listings, rankings
 from lectern.answers.history import History
+from lectern.answers.replies import Answer
 from lectern.jobs.replies import reply_to_log
-from lectern.plans.log import replay_of
+from lectern.plans.log import LogJob
 from lectern.plans.settings import SAMPLE_SECRET
 from lectern.sources.exports import Export
 from lectern.sources.scratch import new_folder
 
 
+def _answered(spark: SparkSession, data_dir: str, answer: Answer) -> DataFrame:
+    return LogJob(spark, data_dir).write(answer.__name__, lambda replay: answer(History(replay)))
+
+
 def answer_user_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the requests for a participant's coming talks."""
-    return listings.answer_user_plan(History(replay_of(spark, data_dir)))
+    return _answered(spark, data_dir, listings.answer_user_plan)
 
 
 def answer_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the requests for a day's programme."""
-    return listings.answer_day_plan(History(replay_of(spark, data_dir)))
+    return _answered(spark, data_dir, listings.answer_day_plan)
 
 
 def answer_best_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the requests for the best-graded talks."""
-    return rankings.answer_best_talks(History(replay_of(spark, data_dir)))
+    return _answered(spark, data_dir, rankings.answer_best_talks)
 
 
 def answer_most_popular_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the requests for the best-attended talks."""
-    return rankings.answer_most_popular_talks(History(replay_of(spark, data_dir)))
+    return _answered(spark, data_dir, rankings.answer_most_popular_talks)
 
 
 def answer_attended_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the requests for the talks that the caller attended."""
-    return listings.answer_attended_talks(History(replay_of(spark, data_dir)))
+    return _answered(spark, data_dir, listings.answer_attended_talks)
 
 
 def answer_abandoned_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the requests for the most skipped talks."""
-    return rankings.answer_abandoned_talks(History(replay_of(spark, data_dir)))
+    return _answered(spark, data_dir, rankings.answer_abandoned_talks)
 
 
 def answer_recently_added_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the requests for the newest talks."""
-    return listings.answer_recently_added_talks(History(replay_of(spark, data_dir)))
+    return _answered(spark, data_dir, listings.answer_recently_added_talks)
 
 
 def answer_review_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the requests for open proposals and rejected talks."""
-    return listings.answer_review_lists(History(replay_of(spark, data_dir)))
+    return _answered(spark, data_dir, listings.answer_review_lists)
 
 
 def answer_friends_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the requests for talks by the caller's friends."""
-    return listings.answer_friends_talks(History(replay_of(spark, data_dir)))
+    return _answered(spark, data_dir, listings.answer_friends_talks)
 
 
 def answer_friends_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the requests for the caller's friends at an event."""
-    return listings.answer_friends_events(History(replay_of(spark, data_dir)))
+    return _answered(spark, data_dir, listings.answer_friends_events)
 
 
 def command_replies(spark: SparkSession, data_dir: str) -> DataFrame:

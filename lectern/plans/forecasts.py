@@ -16,7 +16,7 @@ from lectern.sources.scratch import new_folder
 def recommended_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five talks of the summer for every participant."""
     return recommendations.backtest(
-        Export(spark, data_dir).tables(),
+        Export(spark, data_dir),
         *settings.RECOMMENDATION_PERIOD,
         settings.RECOMMENDATIONS,
         new_folder(spark, "recommendation_model"),
@@ -30,7 +30,7 @@ def predict_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each person registered for a summer event stays away, and whether they did."""
+    """For each sign-up to a summer event, the chance of a no-show and whether it was one."""
     site = Export(spark, data_dir)
     return no_shows.backtest(
         site.registrations,

@@ -26,49 +26,49 @@ def pending_friend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friends_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's friends."""
-    return friendships.friends_of(Export(spark, data_dir).friend_pairs)
+    return friendships.friends_of(Export(spark, data_dir).friendships)
 
 
 def friends_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For everyone, the season's first ten talks that their friends give."""
     site = Export(spark, data_dir)
-    return social.friends_talks(site.friend_pairs, site.talks, *SEASON, PERSONAL_LIST_LENGTH)
+    return social.friends_talks(site.friendships, site.talks, *SEASON, PERSONAL_LIST_LENGTH)
 
 
 def friends_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """For everyone, which friends are registered for which events."""
     site = Export(spark, data_dir)
-    return social.friends_events(site.friend_pairs, site.registrations)
+    return social.friends_events(site.friendships, site.registrations)
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For everyone, up to five people with whom they share several friends."""
-    return social.friend_suggestions(Export(spark, data_dir).friend_pairs)
+    return social.friend_suggestions(Export(spark, data_dir).friendships)
 
 
 def attendance_with_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each talk's audience came with a friend."""
     site = Export(spark, data_dir)
-    return social.attendance_with_friends(site.talks, site.attendance, site.friend_pairs)
+    return social.attendance_with_friends(site.talks, site.attendance, site.friendships)
 
 
 def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of people joined by chains of friendships."""
-    return circles.friend_circles(Network.of(Export(spark, data_dir).friend_pairs))
+    return circles.friend_circles(Network.of(Export(spark, data_dir).friendships))
 
 
 def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close-knit communities within those circles."""
-    return communities.friend_communities(Network.of(Export(spark, data_dir).friend_pairs))
+    return communities.friend_communities(Network.of(Export(spark, data_dir).friendships))
 
 
 def friend_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central everyone is in the friend graph."""
-    return influence.friend_influence(Network.of(Export(spark, data_dir).friend_pairs))
+    return influence.friend_influence(Network.of(Export(spark, data_dir).friendships))
 
 
 def hops_to_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many introductions separate each account from the nearest upcoming speaker."""
     site = Export(spark, data_dir)
-    network = Network.of(site.friend_pairs)
+    network = Network.of(site.friendships)
     return distances.hops_to_speaker(network, site.users, site.talks, EXPORT_TIME)

@@ -8,8 +8,9 @@ from lectern.functions.times import moment
 from lectern.jobs.replies import write_json_lines, write_reply
 from lectern.plans.settings import CHART_LENGTH, EXPORT_TIME, FEATURED, SEASON
 from lectern.reports import rankings, sql_api
+from lectern.reports.cards import CARD
 from lectern.sources.exports import Export
-from lectern.sources.scratch import new_folder
+from lectern.sources.scratch import materialize, new_folder, scratch_scope
 
 _ROW_COUNTS = {
     "friends_of": "friends_of(:person)",
@@ -34,9 +35,10 @@ _VALUES = {
 def results_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ranking of skipped talks as JSON lines and its top as one reply; read it back."""
     site, folder = Export(spark, data_dir), new_folder(spark, "abandoned_talks")
-    ranking = rankings.abandoned_talks(site.talks, site.registrations, site.attendance)
-    write_json_lines(ranking, f"{folder}/rows")
-    write_reply(ranking, f"{folder}/reply", CHART_LENGTH)
+    with scratch_scope(spark):
+        talks = materialize(rankings.skipped_talks(site.talks, site.registrations, site.attendance))
+        write_json_lines(talks.selectExpr(*CARD, "number"), f"{folder}/rows")
+        write_reply(rankings.ranked(talks, "number", CHART_LENGTH), f"{folder}/reply")
     members = "talk string, start_timestamp string, title string, room string, number bigint"
     lines = spark.read.text(f"{folder}/rows")
     return lines.selectExpr(f"inline(array(from_json(value, '{members}')))", "value AS json")
@@ -44,7 +46,7 @@ def results_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the SQL functions and views, call each, and give its row count or its value."""
-    sql_api.publish(Export(spark, data_dir).tables())
+    sql_api.publish(Export(spark, data_dir))
     times = {"start": SEASON[0], "end": SEASON[1], "now": EXPORT_TIME, "day": FEATURED["day"]}
     arguments = FEATURED | {name: moment(time) for name, time in times.items()}
     calls = [f"SELECT '{name}', count(*) FROM {rows}" for name, rows in _ROW_COUNTS.items()]

@@ -2,130 +2,145 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.commands import audit, decode, talks
-from lectern.commands.replay import Replay
+from lectern.commands import audit, decode
+from lectern.commands.replay import Derivation, Replay
+from lectern.operators.joins import spread
 from lectern.plans.settings import SAMPLE_SECRET
+from lectern.reports import estimates
 from lectern.sources.exports import Export
-from lectern.sources.scratch import new_folder, write_table
+from lectern.sources.scratch import new_folder, scratch_scope, write_table
 
 
-def replay_of(spark: SparkSession, data_dir: str) -> Replay:
-    """The export's command log, applied to an empty site."""
-    return Replay(Export(spark, data_dir).command_log, SAMPLE_SECRET)
+class LogJob:
+    """Replays an export's command log on an empty site and writes one table from it."""
 
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self.log = spread(Export(spark, data_dir).command_log)
 
-def _written(rows: DataFrame, table: str) -> DataFrame:
-    return write_table(rows, new_folder(rows.sparkSession, table))
+    def write(self, table: str, derive: Derivation) -> DataFrame:
+        """The intermediate tables hold passwords, so they are removed before this returns."""
+        with scratch_scope(self._spark):
+            rows = derive(Replay(self.log, SAMPLE_SECRET))
+            return write_table(rows, new_folder(self._spark, table))
 
 
 def decode_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as a command name and its arguments."""
-    return decode.decode_commands(Export(spark, data_dir).command_log)
+    return decode.decode_commands(LogJob(spark, data_dir).log)
 
 
 def typed_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known command with its arguments checked and converted."""
-    return decode.typed_arguments(Export(spark, data_dir).command_log)
+    return decode.typed_arguments(LogJob(spark, data_dir).log)
+
+
+def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logins, talks and events that dominate the command log."""
+    return estimates.hot_keys(LogJob(spark, data_dir).log)
 
 
 def authorized_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each command's caller held the required role at that point."""
-    return audit.authorized_commands(replay_of(spark, data_dir))
+    return LogJob(spark, data_dir).write("authorizations", audit.authorized_commands)
 
 
 def ingest_organizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organizer accounts, each with the number of participants it went on to enrol."""
-    return audit.organizers(replay_of(spark, data_dir))
+    return LogJob(spark, data_dir).write("organizers", audit.organizers)
 
 
 def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the users table, and return it without its passwords."""
-    return _written(replay_of(spark, data_dir).accounts, "users").drop("pssw")
+    """The users table. Its passwords are written, but not returned."""
+    return LogJob(spark, data_dir).write("users", lambda replay: replay.new_users).drop("pssw")
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the events table."""
-    return _written(replay_of(spark, data_dir).events, "conf_events")
+    """The events table."""
+    return LogJob(spark, data_dir).write("conf_events", lambda replay: replay.new_events)
 
 
 def talk_command_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each talk, proposal and reject command does to the talk it names."""
-    return audit.talk_command_cases(replay_of(spark, data_dir))
+    return LogJob(spark, data_dir).write("talk_cases", audit.talk_command_cases)
 
 
 def ingest_talks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the talks table, each talk with its final status."""
-    return _written(replay_of(spark, data_dir).talks, "talks")
+    """The talks table, each talk with its final status."""
+    return LogJob(spark, data_dir).write("talks", lambda replay: replay.talks)
 
 
 def ingest_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The talks that participants proposed, as they were entered."""
-    return replay_of(spark, data_dir).entered_talks.filter("status = 'proposed'")
+    return LogJob(spark, data_dir).write("proposals", lambda replay: replay.new_proposals)
 
 
 def accept_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commands that accepted an existing talk."""
-    return audit.talk_decisions(replay_of(spark, data_dir), "accepted")
+    acceptances = partial(audit.talk_decisions, status="accepted")
+    return LogJob(spark, data_dir).write("acceptances", acceptances)
 
 
 def reject_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commands that rejected an existing talk."""
-    return audit.talk_decisions(replay_of(spark, data_dir), "rejected")
+    rejections = partial(audit.talk_decisions, status="rejected")
+    return LogJob(spark, data_dir).write("rejections", rejections)
 
 
 def talk_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the periods in which each talk had each status."""
-    history = talks.status_history(replay_of(spark, data_dir).talk_cases)
-    return _written(history, "talk_status_history")
+    """The periods in which each talk had each status."""
+    return LogJob(spark, data_dir).write("talk_status_history", audit.talk_status_history)
 
 
 def initial_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grades that organizers gave with their talk commands."""
-    return replay_of(spark, data_dir).ratings.filter("command = 'talk'").drop("command")
+    return LogJob(spark, data_dir).write("initial_ratings", lambda replay: replay.initial_ratings)
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ratings table."""
-    return _written(replay_of(spark, data_dir).ratings, "ratings")
+    """The ratings table."""
+    return LogJob(spark, data_dir).write("ratings", lambda replay: replay.ratings)
 
 
 def ingest_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the registrations table."""
-    return _written(replay_of(spark, data_dir).registrations, "registrations")
+    """The registrations table."""
+    return LogJob(spark, data_dir).write("registrations", lambda replay: replay.registrations)
 
 
 def ingest_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the attendance table."""
-    return _written(replay_of(spark, data_dir).attendance, "attendance")
+    """The attendance table."""
+    return LogJob(spark, data_dir).write("attendance", lambda replay: replay.attendance)
 
 
 def ingest_friend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the valid friend requests."""
-    return _written(replay_of(spark, data_dir).friend_requests, "friend_requests")
+    """The valid friend requests."""
+    return LogJob(spark, data_dir).write("friend_requests", lambda replay: replay.friend_requests)
 
 
 def command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the audit table with the status of every line."""
-    return _written(audit.command_outcomes(replay_of(spark, data_dir)), "outcomes")
+    """The audit table with the status of every line."""
+    return LogJob(spark, data_dir).write("outcomes", Replay.judge_lines)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commands that lost their login, event name or talk id to an earlier one."""
-    return audit.duplicate_keys(replay_of(spark, data_dir))
+    return LogJob(spark, data_dir).write("duplicate_keys", audit.duplicate_keys)
 
 
 def dangling_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commands that named something before it existed."""
-    return audit.dangling_commands(replay_of(spark, data_dir))
+    return LogJob(spark, data_dir).write("dangling_commands", audit.dangling_commands)
 
 
 def proposal_decision_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each proposal waited for its first decision, and who made it."""
-    return audit.proposal_decision_times(replay_of(spark, data_dir))
+    return LogJob(spark, data_dir).write("decision_times", audit.proposal_decision_times)
 
 
 def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of at least five refused commands under one login."""
-    return audit.failed_login_bursts(replay_of(spark, data_dir))
+    return LogJob(spark, data_dir).write("failed_login_bursts", audit.failed_login_bursts)

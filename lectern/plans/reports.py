@@ -115,7 +115,7 @@ def participant_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         site.registrations,
         site.attendance,
         site.ratings,
-        site.friend_pairs,
+        site.friendships,
         EXPORT_TIME,
     )
 
@@ -143,8 +143,3 @@ def approx_audience_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and peak audience sizes per month."""
     site = Export(spark, data_dir)
     return estimates.audience_quantiles(site.talks, site.attendance, EXPORT_TIME)
-
-
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logins, talks and events that dominate the command log."""
-    return estimates.hot_keys(Export(spark, data_dir).command_log)

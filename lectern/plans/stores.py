@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.commands import changes
 from lectern.jobs import ingest, loading
 from lectern.plans.settings import RESTORE_POINT, SAMPLE_SECRET
 from lectern.reports import quality
+from lectern.schema import TABLE_NAMES
 from lectern.sources.exports import Export
 from lectern.sources.scratch import new_folder
 from lectern.sources.store import Store
@@ -26,7 +28,8 @@ def replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store as it stood at the restore point of the command log."""
-    log_folder, store_folder = Export(spark, data_dir).path("command_log"), new_folder(spark, "store")
+    log_folder = Export(spark, data_dir).path("command_log")
+    store_folder = new_folder(spark, "store")
     store = ingest.restore_state(spark, log_folder, store_folder, SAMPLE_SECRET, RESTORE_POINT)
     return store.tables().stacked()
 
@@ -44,20 +47,21 @@ def apply_new_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.tables().stacked()
 
 
+def _merged(site: Export, tables: Sequence[str]) -> Store:
+    """A store with just these tables of the export, after its new commands."""
+    stored = {name: site.state(name) for name in tables if name in TABLE_NAMES}
+    store = Store(site.spark, new_folder(site.spark, "store")).commit(stored)
+    return ingest.ingest(store, site.new_commands, SAMPLE_SECRET, tables)
+
+
 def merge_talk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the new commands, and list the talks that they insert or update."""
-    site = Export(spark, data_dir)
-    reports = {"talk_changes": changes.talk_changes}
-    store = ingest.ingest(_imported(site), site.new_commands, SAMPLE_SECRET, reports)
-    return store.read("talk_changes")
+    """Merge the new commands into the talks, and list the talks inserted or updated."""
+    return _merged(Export(spark, data_dir), ingest.PROGRAMME).read("talk_changes")
 
 
 def merge_friend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the new commands, and list what they change in friendships and pending requests."""
-    site = Export(spark, data_dir)
-    reports = {"friend_changes": changes.friend_changes}
-    store = ingest.ingest(_imported(site), site.new_commands, SAMPLE_SECRET, reports)
-    return store.read("friend_changes")
+    """Merge the new commands into friendships and pending requests, and list the changes."""
+    return _merged(Export(spark, data_dir), ingest.FRIEND_GRAPH).read("friend_changes")
 
 
 def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,9 @@ def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported values that the schema does not allow."""
-    return quality.domain_violations(Export(spark, data_dir).exported_tables("users", "talks", "ratings"))
+    return quality.domain_violations(
+        Export(spark, data_dir).exported_tables("users", "talks", "ratings")
+    )
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:

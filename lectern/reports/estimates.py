@@ -27,7 +27,9 @@ def audience_sketches(attendance: DataFrame, talks: DataFrame) -> DataFrame:
 
     Rows made from different batches of check-ins can simply be stacked for ``audience_reach``.
     """
-    programme = accepted(talks).select("talk_id", "event_id", month_label("start_ts").alias("month"))
+    programme = accepted(talks).select(
+        "talk_id", "event_id", month_label("start_ts").alias("month")
+    )
     return (
         attendance.filter("user_id IS NOT NULL")
         .join(programme, "talk_id")
@@ -95,7 +97,10 @@ def hot_keys(log: DataFrame, share: float = 0.005) -> DataFrame:
         .selectExpr(mentions)
         .filter("key_value IS NOT NULL")
         .groupBy("kind")
-        .agg(F.expr(f"approx_top_k(key_value, {listed}, {tracked}) AS top"), F.expr("count(*) AS total"))
+        .agg(
+            F.expr(f"approx_top_k(key_value, {listed}, {tracked}) AS top"),
+            F.expr("count(*) AS total"),
+        )
         .selectExpr("kind", "inline(top) AS (key_value, mentions)", "total")
         .filter(f"mentions >= {0.75 * share}D * total")
     )

@@ -24,7 +24,8 @@ def only(rows: DataFrame, column: str, value: str | None) -> DataFrame:
 
 def visits(attendance: DataFrame) -> DataFrame:
     """``user_id, talk_id``: who was at which talk, once each."""
-    return attendance.filter("user_id IS NOT NULL AND talk_id IS NOT NULL").select("user_id", "talk_id").distinct()
+    named = attendance.filter("user_id IS NOT NULL AND talk_id IS NOT NULL")
+    return named.select("user_id", "talk_id").distinct()
 
 
 def sign_ups(registrations: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def experiences(attendance: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def attendee_grades(ratings: DataFrame, attendance: DataFrame, users: DataFrame) -> DataFrame:
-    """``talk_id, grades, points`` over the ratings from the talk's attendees and from organizers."""
+    """``talk_id, grades, points`` over the ratings from attendees and organizers."""
     organizers = users.filter("role = 'org'").selectExpr("login AS user_id", "true AS organizes")
     return (
         experiences(attendance, ratings)
@@ -73,7 +74,9 @@ def attendee_grades(ratings: DataFrame, attendance: DataFrame, users: DataFrame)
     )
 
 
-def registered_visits(talks: DataFrame, registrations: DataFrame, attendance: DataFrame) -> DataFrame:
+def registered_visits(
+    talks: DataFrame, registrations: DataFrame, attendance: DataFrame
+) -> DataFrame:
     """``user_id, talk_id, event_id``: the visits by people registered for the talk's event."""
     in_events = visits(attendance).join(talks.select("talk_id", "event_id"), "talk_id")
     return in_events.join(sign_ups(registrations), ["user_id", "event_id"])

@@ -72,7 +72,9 @@ def domain_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         broken |= {column: f"NOT ({rule})" for column, rule in ALLOWED_VALUES.get(name, {}).items()}
         if not broken:
             continue
-        checks = ", ".join(f"'{column}', {test}, string({column})" for column, test in broken.items())
+        checks = ", ".join(
+            f"'{column}', {test}, string({column})" for column, test in broken.items()
+        )
         login = next((column for column in ("login", "user_id") if column in COLUMNS[name]), "NULL")
         talk = "talk_id" if "talk_id" in COLUMNS[name] else "NULL"
         offending = rows.filter(" OR ".join(broken.values())).selectExpr(

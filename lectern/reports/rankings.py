@@ -18,7 +18,7 @@ from lectern.reports.measures import accepted
 _MEAN_GRADE = "try_divide(points, grades) AS avg_grade"
 
 
-def _ranked(scored_talks: DataFrame, score: str, limit: int) -> DataFrame:
+def ranked(scored_talks: DataFrame, score: str, limit: int) -> DataFrame:
     """Highest score first. A talk whose grades are all null has no mean, and leads."""
     cards = scored_talks.selectExpr(*CARD, score)
     ranked = first_rows(cards, [], [F.desc_nulls_first(score), "talk"], limit)
@@ -34,7 +34,7 @@ def best_talks_all(
 ) -> DataFrame:
     """The rated, accepted talks of a period by the mean of all their grades."""
     means = ratings.groupBy("talk_id").agg(F.expr("avg(grade) AS avg_grade"))
-    return _ranked(_programme(talks, start, end).join(means, "talk_id"), "avg_grade", limit)
+    return ranked(_programme(talks, start, end).join(means, "talk_id"), "avg_grade", limit)
 
 
 def best_talks_attendees(
@@ -48,7 +48,7 @@ def best_talks_attendees(
 ) -> DataFrame:
     """Like ``best_talks_all``, counting only grades from the talk's attendees and organizers."""
     means = measures.attendee_grades(ratings, attendance, users).selectExpr("talk_id", _MEAN_GRADE)
-    return _ranked(_programme(talks, start, end).join(means, "talk_id"), "avg_grade", limit)
+    return ranked(_programme(talks, start, end).join(means, "talk_id"), "avg_grade", limit)
 
 
 def most_popular_talks(
@@ -56,7 +56,7 @@ def most_popular_talks(
 ) -> DataFrame:
     """The attended, accepted talks of a period by their number of different attendees."""
     audiences = measures.audience_sizes(attendance)
-    return _ranked(_programme(talks, start, end).join(audiences, "talk_id"), "attendees", limit)
+    return ranked(_programme(talks, start, end).join(audiences, "talk_id"), "attendees", limit)
 
 
 def skipped_talks(talks: DataFrame, registrations: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def abandoned_talks(
     talks: DataFrame, registrations: DataFrame, attendance: DataFrame, limit: int = 0
 ) -> DataFrame:
     """``skipped_talks``, the most skipped first. Talks that nobody missed stay in the ranking."""
-    return _ranked(skipped_talks(talks, registrations, attendance), "number", limit)
+    return ranked(skipped_talks(talks, registrations, attendance), "number", limit)
 
 
 def best_talks_per_event(

@@ -35,7 +35,9 @@ def rejected_talks(talks: DataFrame, users: DataFrame, viewer: str | None = None
     """
     rejected = talks.filter("status = 'rejected'")
     participants = users.filter("role = 'usr'").selectExpr("login AS speaker")
-    for_organizers = rejected.selectExpr("'org' AS viewer_role", "string(NULL) AS viewer", *REVIEW_CARD)
+    for_organizers = rejected.selectExpr(
+        "'org' AS viewer_role", "string(NULL) AS viewer", *REVIEW_CARD
+    )
     for_speakers = rejected.join(participants, "speaker", "left_semi").selectExpr(
         "'usr' AS viewer_role", "speaker AS viewer", *REVIEW_CARD
     )

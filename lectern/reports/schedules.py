@@ -23,7 +23,9 @@ def earliest_per_login(followers: DataFrame, talks: DataFrame, key: str, limit:
     With a limit, only each key's own first talks can qualify, so the rest never join.
     """
     if limit > 0:
-        pairs = followers.join(first_rows(talks, [key], BY_START, limit).drop("pos").hint("rebalance"), key)
+        pairs = followers.join(
+            first_rows(talks, [key], BY_START, limit).drop("pos").hint("rebalance"), key
+        )
     else:
         pairs = join_many(talks, followers, [key])
     return first_rows(pairs, ["login"], BY_START, limit)
@@ -40,7 +42,9 @@ def user_plan(
 
     A repeated registration repeats its talks. A ``limit`` of 0 or less keeps all of them.
     """
-    followers = registrations.filter("user_id IS NOT NULL").selectExpr("user_id AS login", "event_id")
+    followers = registrations.filter("user_id IS NOT NULL").selectExpr(
+        "user_id AS login", "event_id"
+    )
     coming = accepted(talks).filter(F.col("start_ts") >= moment(as_of))
     programme = coming.filter("event_id IS NOT NULL").select("event_id", *BY_START, "title", "room")
     plan = earliest_per_login(only(followers, "login", login), programme, "event_id", limit)
@@ -49,7 +53,9 @@ def user_plan(
 
 def day_plan(talks: DataFrame, day: Moment | None = None) -> DataFrame:
     """The accepted talks of every day, or of one, by room (those without one last) and start."""
-    programme = accepted(talks).selectExpr("CAST(start_ts AS date) AS day", *BY_START, "title", "room")
+    programme = accepted(talks).selectExpr(
+        "CAST(start_ts AS date) AS day", *BY_START, "title", "room"
+    )
     if day is not None:
         programme = programme.filter(F.col("day") == moment(day).cast("date"))
     ordered = numbered(programme, ["day"], [F.asc_nulls_last("room"), *BY_START])
@@ -76,6 +82,8 @@ def schedule_clashes(talks: DataFrame) -> DataFrame:
         )
         booked = join_summary(programme, groups.filter("group_size > 1"), slot)
         clashes.append(
-            booked.selectExpr(f"'{kind}' AS kind", "talk_id", "start_ts", "group_size", "first_talk")
+            booked.selectExpr(
+                f"'{kind}' AS kind", "talk_id", "start_ts", "group_size", "first_talk"
+            )
         )
     return union_all(clashes)

@@ -125,9 +125,13 @@ def participant_activity(
         users.selectExpr("login AS user_id", "role"),
         "user_id",
         booked,
-        _summary(seen, "user_id", "count(*) AS talks_attended", "count_if(held AND signed_up) AS kept"),
+        _summary(
+            seen, "user_id", "count(*) AS talks_attended", "count_if(held AND signed_up) AS kept"
+        ),
         _summary(ratings, "user_id", "count(grade) AS grades_given"),
-        _summary(friends_of(friendships).selectExpr("login AS user_id"), "user_id", "count(*) AS friends"),
+        _summary(
+            friends_of(friendships).selectExpr("login AS user_id"), "user_id", "count(*) AS friends"
+        ),
     )
     return card.selectExpr(
         "user_id AS login",

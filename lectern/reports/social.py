@@ -45,7 +45,9 @@ def friends_events(
         "user_id AS friend", "event_id AS event"
     )
     friends = friends_of(friendships, login).select("login", "friend")
-    return join_many(friends, going, ["friend"]).selectExpr("login", "event", "friend AS friendlogin")
+    return join_many(friends, going, ["friend"]).selectExpr(
+        "login", "event", "friend AS friendlogin"
+    )
 
 
 def friend_suggestions(friendships: DataFrame, limit: int = 5, min_common: int = 2) -> DataFrame:
@@ -57,7 +59,9 @@ def friend_suggestions(friendships: DataFrame, limit: int = 5, min_common: int =
         limit,
         excluded=friends.selectExpr("login AS owner", "friend AS other"),
     )
-    return suggested.selectExpr("owner AS login", "pos", "other AS candidate", "shared AS common_friends")
+    return suggested.selectExpr(
+        "owner AS login", "pos", "other AS candidate", "shared AS common_friends"
+    )
 
 
 def _audiences(talks: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -78,14 +82,17 @@ def similar_talks(
 def attendance_with_friends(
     talks: DataFrame, attendance: DataFrame, friendships: DataFrame
 ) -> DataFrame:
-    """For every accepted talk, its attendees, those with a friend there, and the pairs of friends."""
+    """Each accepted talk's attendees, those with a friend there, and its pairs of friends."""
     audiences = _audiences(talks, attendance)
     pairs = friendships.filter("user1 <> user2").selectExpr("user1 AS owner", "user2 AS other")
     together = common_members(pairs, audiences.selectExpr("user_id AS owner", "talk_id AS member"))
     company = (
         together.selectExpr("member AS talk_id", "explode(array(owner, other)) AS user_id")
         .groupBy("talk_id")
-        .agg(F.expr("count(DISTINCT user_id) AS with_friend"), F.expr("count(*) DIV 2 AS friend_pairs"))
+        .agg(
+            F.expr("count(DISTINCT user_id) AS with_friend"),
+            F.expr("count(*) DIV 2 AS friend_pairs"),
+        )
     )
     sizes = audiences.groupBy("talk_id").agg(F.expr("count(*) AS attendees"))
     listed = accepted(talks).select("talk_id")

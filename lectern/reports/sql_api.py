@@ -1,6 +1,6 @@
 """The reports as functions and views for people who work in SQL.
 
-After ``publish(tables)`` a session can run, for example::
+After ``publish(site)`` a session can run, for example::
 
     SELECT * FROM user_plan('ann', TIMESTAMP_NTZ '2025-10-01') ORDER BY start_timestamp LIMIT 10
     SELECT * FROM best_talks(DATE '2025-01-01', DATE '2025-06-30', false) ORDER BY avg_grade DESC
@@ -12,18 +12,19 @@ All bodies are plain SQL, which the optimizer inlines: arguments reach the scans
 
 from __future__ import annotations
 
-from lectern.graph.friendships import friends_of
 from lectern.reports import measures
 from lectern.reports.cards import CARD, REVIEW_CARD, SPEAKER_CARD
 from lectern.reports.rankings import skipped_talks
-from lectern.schema import Tables
+from lectern.sources.exports import Site
 
 _PERIOD = "period_start TIMESTAMP_NTZ, period_end TIMESTAMP_NTZ"
 _IN_PERIOD = "start_timestamp BETWEEN period_start AND period_end"
 _CARD = "talk, start_timestamp, title, room"
+_FRIENDS = """SELECT if(user1 = person, user2, user1) AS friend
+              FROM lectern_friendships WHERE person IN (user1, user2)"""
 
 TABLE_FUNCTIONS = {
-    "friends_of(person STRING)": "SELECT friend FROM lectern_friends WHERE login = person",
+    "friends_of(person STRING)": _FRIENDS,
     "user_plan(person STRING, as_of TIMESTAMP_NTZ)": f"""
         SELECT user_id AS login, {_CARD}
         FROM lectern_programme JOIN lectern_registrations USING (event_id)
@@ -44,12 +45,12 @@ TABLE_FUNCTIONS = {
         WHERE user_id = person""",
     f"friends_talks(person STRING, {_PERIOD})": f"""
         SELECT talk, speakerlogin, start_timestamp, title, room
-        FROM lectern_programme JOIN lectern_friends ON speakerlogin = friend
-        WHERE login = person AND {_IN_PERIOD}""",
-    "friends_events(person STRING, event_name STRING)": """
-        SELECT login, event_id AS event, friend AS friendlogin
-        FROM lectern_friends JOIN lectern_registrations ON friend = user_id
-        WHERE login = person AND event_id = event_name""",
+        FROM lectern_programme JOIN ({_FRIENDS}) ON speakerlogin = friend
+        WHERE {_IN_PERIOD}""",
+    "friends_events(person STRING, event_name STRING)": f"""
+        SELECT person AS login, event_id AS event, friend AS friendlogin
+        FROM ({_FRIENDS}) JOIN lectern_registrations ON friend = user_id
+        WHERE event_id = event_name""",
 }
 
 SCALAR_FUNCTIONS = {
@@ -63,30 +64,30 @@ SCALAR_FUNCTIONS = {
 }
 
 
-def publish(tables: Tables) -> None:
-    """Define the functions and views over ``tables`` for the rest of their session.
+def publish(site: Site) -> None:
+    """Define the functions and views over a site's tables for the rest of the session.
 
     The views are ``abandoned_talks``, ``recently_added_talks`` and ``rejected_talks``. Views
     named ``lectern_...`` only serve the functions. No view exposes a password.
     """
-    talks, ratings, attendance = tables.talks, tables.ratings, tables.attendance
+    talks, ratings, attendance = site.talks, site.ratings, site.attendance
     everyone = ratings.groupBy("talk_id").avg("grade").toDF("talk_id", "avg_grade")
-    attendees = measures.attendee_grades(ratings, attendance, tables.users).selectExpr(
+    attendees = measures.attendee_grades(ratings, attendance, site.users).selectExpr(
         "talk_id", "try_divide(points, grades) AS avg_grade", "false AS from_everyone"
     )
-    skipped = skipped_talks(talks, tables.registrations, attendance)
+    skipped = skipped_talks(talks, site.registrations, attendance)
     listed = talks.filter("status <> 'rejected'")
     views = {
         "abandoned_talks": skipped.selectExpr(*CARD, "number"),
         "recently_added_talks": listed.selectExpr(*SPEAKER_CARD, "register_ts"),
         "rejected_talks": talks.filter("status = 'rejected'").selectExpr(*REVIEW_CARD),
         "lectern_programme": measures.accepted(talks).selectExpr(*SPEAKER_CARD, "event_id"),
-        "lectern_registrations": tables.registrations,
-        "lectern_sign_ups": measures.sign_ups(tables.registrations),
+        "lectern_registrations": site.registrations,
+        "lectern_sign_ups": measures.sign_ups(site.registrations),
         "lectern_attendance": attendance,
         "lectern_audiences": measures.audience_sizes(attendance),
         "lectern_grades": attendees.unionByName(everyone.selectExpr("*", "true AS from_everyone")),
-        "lectern_friends": friends_of(tables.friendships),
+        "lectern_friendships": site.friendships,
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
@@ -94,4 +95,6 @@ def publish(tables: Tables) -> None:
     for signature, query in TABLE_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {query}")
     for signature, value in SCALAR_FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS BIGINT RETURN ({value})")
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS BIGINT RETURN ({value})"
+        )

@@ -16,6 +16,12 @@ T = TypeVar("T")
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One batch of commands runs more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,7 +30,8 @@ TUNING = {
 
 def start_session(name: str = "lectern", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one with the recommended tuning plus ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})})
+    return builder.getOrCreate()
 
 
 def concurrently(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:

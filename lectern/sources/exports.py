@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.graph.friendships import friend_pairs, mutual_friendships, pending_requests
-from lectern.schema import Tables, schema_of
+from lectern.schema import COLUMNS, TABLE_NAMES, Tables, schema_of
 
 STATE_TABLES = (
     "users",
@@ -56,19 +56,20 @@ class Export:
         return {name: self.read(name) for name in names or STATE_TABLES}
 
     @cached_property
-    def friend_pairs(self) -> DataFrame:
-        """The friendships, for work that does not care who completed them."""
+    def friendships(self) -> DataFrame:
+        """Each pair of friends once. Reports do not care who completed it, which saves work."""
         return friend_pairs(self.friend_requests)
 
+    def state(self, table: str) -> DataFrame:
+        """One of the eight tables exactly as the site holds it, neither validated nor cleaned."""
+        derive = {"friendships": mutual_friendships, "pending_requests": pending_requests}
+        if table in derive:
+            return derive[table](self.friend_requests).select(*COLUMNS[table])
+        return self.read(table)
+
     def tables(self) -> Tables:
-        """The site's state as exported, neither validated nor cleaned."""
-        return Tables(
-            users=self.users,
-            conf_events=self.conf_events,
-            talks=self.talks,
-            ratings=self.ratings,
-            registrations=self.registrations,
-            attendance=self.attendance,
-            pending_requests=pending_requests(self.friend_requests).drop("seq"),
-            friendships=mutual_friendships(self.friend_requests).drop("completed_seq"),
-        )
+        return Tables(**{name: self.state(name) for name in TABLE_NAMES})
+
+
+# What reports over a whole site accept: a store's tables, or an export.
+Site = Tables | Export

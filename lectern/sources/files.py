@@ -24,7 +24,7 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def names(self) -> list[str]:
-        """The published entries, sorted. Like Spark, this skips names that start with _ or a dot."""
+        """The published entries, sorted. Names that start with _ or a dot are hidden."""
         if not self.has(""):
             return []
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._child("")))

@@ -141,7 +141,9 @@ def stream_absentee_count(
         # A row without a talk is a sign-up; a check-in takes the event of its talk.
         check_ins = batch.select(*_VISIT).join(venues, "talk_id")
         contacts = batch.filter("talk_id IS NULL").unionByName(check_ins).distinct()
-        known = _distinct(_recall(store, join_summary(contacts, opening_days, "event_id"), _SIGN_UP))
+        known = _distinct(
+            _recall(store, join_summary(contacts, opening_days, "event_id"), _SIGN_UP)
+        )
         sign_ups = known.filter("talk_id IS NULL").selectExpr(*_SIGN_UP, "is_new AS new_sign_up")
         kept = known.filter("talk_id IS NOT NULL").join(sign_ups, _SIGN_UP)
         joining = sign_ups.filter("new_sign_up").selectExpr("event_id", "1L AS registered")

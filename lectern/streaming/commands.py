@@ -54,7 +54,9 @@ def stream_command_traffic(
         F.expr(f"{label} AS command"),
         F.expr("if(faults > 0, 1L, 0L) AS bad_argument_lines"),
     )
-    new_lines = first_seen(lines, "seq").selectExpr("hour_start", "command", "1L AS lines", "bad_argument_lines")
+    new_lines = first_seen(lines, "seq").selectExpr(
+        "hour_start", "command", "1L AS lines", "bad_argument_lines"
+    )
 
     def commit(store: Store, changes: DataFrame, **marks: str) -> None:
         traffic = added_up(store, "traffic", changes, ["hour_start", "command"])

@@ -40,7 +40,9 @@ def stream_friendships(
 
 def _announce(store: Store, pairs: DataFrame, **marks: str) -> None:
     pairs = materialize(pairs)
-    to_self = pairs.filter("low = high").selectExpr("own_seq AS seq", "low AS sender", "high AS receiver")
+    to_self = pairs.filter("low = high").selectExpr(
+        "own_seq AS seq", "low AS sender", "high AS receiver"
+    )
     if store.has("self_requests"):
         to_self = to_self.unionByName(store.read("self_requests")).distinct()
     complete = completed_pairs(pairs.filter("low <> high")).unionByName(self_friendships(to_self))

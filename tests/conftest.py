@@ -43,7 +43,10 @@ def configure(spark):
 def as_if_large(configure):
     """Make a few rows take the paths that are meant for very many."""
     configure(
-        {"spark.lectern.singleTaskRows": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        {
+            "spark.lectern.singleTaskRows": "3",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
     )
 
 

@@ -129,7 +129,9 @@ class Site:
         caller = arguments.get(rule.caller_argument) if rule.roles else None
         allowed = name != "organizer" or arguments.get("secret") == SECRET
         if rule.roles:
-            allowed = any(self.users.get(caller) == (arguments.get("password"), r) for r in rule.roles)
+            allowed = any(
+                self.users.get(caller) == (arguments.get("password"), r) for r in rule.roles
+            )
         self.authorizations.append((seq, name, caller, allowed))
         values = {key: convert(key, arguments.get(key)) for key in rule.required}
         if not allowed or None in values.values():
@@ -141,7 +143,9 @@ class Site:
 
     def _claim(self, call, table, holders, key, value) -> bool:
         if key in holders:
-            self.duplicates.append((call.seq, call.name, table, key, self.created.get((table, key))))
+            self.duplicates.append(
+                (call.seq, call.name, table, key, self.created.get((table, key)))
+            )
             return False
         holders[key], self.created[table, key] = value, call.seq
         return True
@@ -156,7 +160,9 @@ class Site:
         pair = frozenset((sender, receiver))
         if (receiver, sender) in self.pending[pair]:
             self.friendships[pair] = (sender, receiver)
-        self.pending[pair] = [] if pair in self.friendships else [*self.pending[pair], (sender, receiver)]
+        self.pending[pair] = [] if pair in self.friendships else [
+            *self.pending[pair], (sender, receiver)
+        ]
 
     def _write_organizer(self, call):
         return self._claim(call, "users", self.users, call.newlogin, (call.newpassword, "org"))
@@ -172,7 +178,9 @@ class Site:
         self.cases.append((call.seq, call.name, call.talk, case, "OK" if succeeds else "ERROR"))
         if succeeds and case in "aeh" or case == "b":
             details = (call.title, call.start_timestamp, room, speaker, event, call.stamp)
-            self._claim(call, "talks", self.talks, call.talk, Talk(call.talk, *details, status, call.seq))
+            self._claim(
+                call, "talks", self.talks, call.talk, Talk(call.talk, *details, status, call.seq)
+            )
         if succeeds and case not in "dk":
             self.talks[call.talk].status = status
             self.statuses.append((call.talk, status, call.seq, call.stamp, call.login, case))
@@ -189,7 +197,9 @@ class Site:
         case = cases[call.talk in self.talks]
         if case == "f":
             self._knows(call, "conf_events", self.events, "eventname")
-        fits = self._knows(call, "users", self.users, "speakerlogin") if case in "ae" else case in "dg"
+        fits = case in "dg"
+        if case in "ae":
+            fits = self._knows(call, "users", self.users, "speakerlogin")
         succeeds = fits and 0 <= call.initial_evaluation <= 10
         if succeeds:
             self.ratings.append((call.login, call.talk, call.initial_evaluation))
@@ -235,7 +245,9 @@ class Site:
 
     def _read_user_plan(self, call):
         events = [e for user, e in self.registrations if user == call.login and e is not None]
-        coming = [t for t in self._accepted() for e in events if e == t.event and t.start >= call.stamp]
+        coming = [
+            t for t in self._accepted() for e in events if e == t.event and t.start >= call.stamp
+        ]
         return _ranked([(call.login, *talk.card) for talk in coming], call.limit)
 
     def _read_day_plan(self, call):
@@ -252,7 +264,9 @@ class Site:
         scored = []
         for talk in self._accepted(call):
             trusted = (self._audience(talk) | organizers) - {None}
-            given = [g for u, t, g in self.ratings if t == talk.id and (call.all == "1" or u in trusted)]
+            given = [
+                g for u, t, g in self.ratings if t == talk.id and (call.all == "1" or u in trusted)
+            ]
             grades = [grade for grade in given if grade is not None]
             if given:
                 scored.append((talk, sum(grades) / len(grades) if grades else None))
@@ -275,27 +289,36 @@ class Site:
 
     def _read_recently_added_talks(self, call):
         talks = [t for _, t in sorted(self.talks.items()) if t.status not in ("rejected", None)]
-        talks.sort(key=lambda talk: (talk.entered, talk.seq is not None, talk.seq or 0), reverse=True)
+        talks.sort(
+            key=lambda talk: (talk.entered, talk.seq is not None, talk.seq or 0), reverse=True
+        )
         return _ranked([talk.speaker_card for talk in talks], call.limit)
 
     def _read_rejected_talks(self, call):
         sees_all = self.users[call.login][1] == "org"
         rejected = [talk for talk in self.talks.values() if talk.status == "rejected"]
-        return [(call.name, *t.speaker_card[:4]) for t in rejected if sees_all or t.speaker == call.login]
+        visible = [talk for talk in rejected if sees_all or talk.speaker == call.login]
+        return [(call.name, *talk.speaker_card[:4]) for talk in visible]
 
     def _read_proposals(self, call):
-        return [(call.name, *t.speaker_card[:4]) for t in self.talks.values() if t.status == "proposed"]
+        return [
+            (call.name, *t.speaker_card[:4]) for t in self.talks.values() if t.status == "proposed"
+        ]
 
     def _are_friends(self, one, other) -> bool:
         return frozenset((one, other)) in self.friendships
 
     def _read_friends_talks(self, call):
-        talks = [talk for talk in self._accepted(call) if self._are_friends(call.login, talk.speaker)]
+        talks = [
+            talk for talk in self._accepted(call) if self._are_friends(call.login, talk.speaker)
+        ]
         return _ranked([talk.speaker_card for talk in talks], call.limit)
 
     def _read_friends_events(self, call):
         going = [user for user, event in self.registrations if event == call.event]
-        return [(call.login, call.event, user) for user in going if self._are_friends(call.login, user)]
+        return [
+            (call.login, call.event, user) for user in going if self._are_friends(call.login, user)
+        ]
 
 
 _CARD = "talk start_timestamp title room"

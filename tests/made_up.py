@@ -23,7 +23,9 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-ODD_NAMES = ["", "ann", "Ann", "ann ", "zo\u00eb", "zoe\u0308", 'o"k\\', "it's", "\U0001f3a4", "\uffee"]
+ODD_NAMES = [
+    "", "ann", "Ann", "ann ", "zo\u00eb", "zoe\u0308", 'o"k\\', "it's", "\U0001f3a4", "\uffee"
+]
 
 
 def arrow_table(table: str, rows) -> pa.Table:
@@ -129,7 +131,11 @@ def random_log(seed: int, length: int) -> list[tuple]:
             "eventname": pick([event] * 4 + ["", "late"]),
         }
         weighted = [
-            (2, "organizer", new | {"secret": pick([SECRET, SECRET, "no"]), "newlogin": pick(organizers)}),
+            (
+                2,
+                "organizer",
+                new | {"secret": pick([SECRET, SECRET, "no"]), "newlogin": pick(organizers)},
+            ),
             (5, "user", caller(organizers) | new | {"newlogin": pick(participants)}),
             (2, "event", caller(organizers) | period | {"eventname": event}),
             (9, "talk", caller(organizers) | described | entered),
@@ -138,7 +144,11 @@ def random_log(seed: int, length: int) -> list[tuple]:
             (7, "evaluation", caller(participants) | talk | {"rating": rng.randrange(-1, 12)}),
             (3, "register_user_for_event", caller(participants) | {"eventname": event}),
             (8, "attendance", caller(participants) | talk),
-            (9, "friends", caller(participants, "login1") | {"login2": pick(participants + ["o1"])}),
+            (
+                9,
+                "friends",
+                caller(participants, "login1") | {"login2": pick(participants + ["o1"])},
+            ),
             (2, "user_plan", limit | {"login": pick(participants)}),
             (1, "day_plan", {"timestamp": time()}),
             (3, "best_talks", period | limit | {"all": pick([1, "1", 0, 1.0, True])}),

@@ -14,13 +14,17 @@ def _chain(prefix, depth):
     """Each would-be organizer gives the next one's login to a participant first."""
     for n in range(depth):
         yield line("organizer", secret=SECRET, newlogin=f"{prefix}{n}", newpassword="p")
-        yield line("user", login=f"{prefix}{n}", password="p", newlogin=f"{prefix}{n + 1}", newpassword="p")
+        yield line(
+            "user", login=f"{prefix}{n}", password="p", newlogin=f"{prefix}{n + 1}", newpassword="p"
+        )
 
 
 def _replayed(spark, lines):
     log = as_log(lines)
     replay = Replay(made_up.frame(spark, "command_log", log), SECRET)
-    assert_same_rows(replay.accounts.select("login", "pssw", "role"), Site().run(log).tables()["users"])
+    assert_same_rows(
+        replay.accounts.select("login", "pssw", "role"), Site().run(log).tables()["users"]
+    )
     return replay
 
 

@@ -42,7 +42,9 @@ def _decoded(seq, text):
         return seq, False, None, None, None
     names = sorted(arguments)
     hidden = [name for name in CONFIDENTIAL_ARGUMENTS if arguments.get(name) is not None]
-    return seq, True, command, names, ["***" if name in hidden else arguments[name] for name in names]
+    return seq, True, command, names, [
+        "***" if name in hidden else arguments[name] for name in names
+    ]
 
 
 def _typed(seq, command, arguments):
@@ -82,7 +84,9 @@ def test_sample_lines_with_random_damage(spark, small_site):
     damaged = []
     for text in lines * 5:
         at = rng.randrange(len(text) + 1)
-        damaged.append(text[:at] + rng.choice(['"', "\\", "}", ",", " ", "1", ".", ""]) + text[at + 1 :])
+        damaged.append(
+            text[:at] + rng.choice(['"', "\\", "}", ",", " ", "1", ".", ""]) + text[at + 1 :]
+        )
     check_lines(spark, lines + damaged)
 
 

@@ -8,7 +8,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from lectern.commands import changes
 from lectern.jobs import ingest, loading
 from lectern.jobs.replies import ReplyFolder, reply_to_log
 from lectern.plans import interfaces, sql, stores
@@ -28,11 +27,13 @@ def resumed(spark, odd_site, tmp_path_factory):
     log = made_up.random_log(seed=8, length=700)
     commands = made_up.write_file(folder / "commands" / "1.parquet", "command_log", log + log[:20])
     before = loading.save_snapshot(Export(spark, odd_site).tables(), folder / "store")
-    reports = {"talk_changes": changes.talk_changes, "friend_changes": changes.friend_changes}
+    tables = (*ingest.WHOLE_SITE, "talk_changes", "friend_changes")
     replies = ReplyFolder(spark, folder / "replies")
-    after = ingest.ingest(before, spark.read.parquet(commands), SECRET, reports, replies.append)
+    after = ingest.ingest(before, spark.read.parquet(commands), SECRET, tables, replies.append)
     sites = {"old": Site(stored), "new": Site(stored).run(log)}
-    return SimpleNamespace(log=log, commands=commands, before=before, after=after, replies=replies, **sites)
+    return SimpleNamespace(
+        log=log, commands=commands, before=before, after=after, replies=replies, **sites
+    )
 
 
 def test_a_snapshot_loads_unchanged(resumed):
@@ -101,6 +102,20 @@ def test_the_sample_site_takes_its_new_commands(spark, small_site):
     assert_same_rows(stacked.groupBy("table_name").count(), sizes)
 
 
+def test_talks_and_friends_can_be_merged_on_their_own(spark, resumed, odd_site, tmp_path):
+    needed = ("users", "conf_events", "talks", "friend_requests")
+    tables = {name: table_rows(odd_site, name) for name in needed} | {"new_commands": resumed.log}
+    export = made_up.write_export(tmp_path, tables)
+    for merge in (stores.merge_talk_changes, stores.merge_friend_changes):
+        change_list = resumed.after.read(merge.__name__.removeprefix("merge_"))
+        assert_same_rows(merge(spark, export), change_list)
+
+
+def test_a_live_store_is_not_restored_over(spark, resumed):
+    with pytest.raises(ValueError, match="live store"):
+        ingest.restore_state(spark, resumed.commands, resumed.after.folder, SECRET, 100)
+
+
 def test_restoring_ignores_late_lines_behind_the_cut(spark, tmp_path):
     log = made_up.random_log(seed=5, length=400)
     point = DAY_ONE + timedelta(hours=30)
@@ -127,14 +142,18 @@ def test_loaded_tables_load_again_without_refusals(spark, odd_site, tmp_path):
     assert not any("pssw" in row for _, row in refused)
     loaded = {name: Store(spark, tmp_path / "first").read(name) for name in STATE_TABLES}
     second = loading.validated_load(loaded, tmp_path / "second")
-    assert_same_rows(second.read("load_summary"), first.read("load_summary").filter("outcome = 'loaded'"))
+    assert_same_rows(
+        second.read("load_summary"), first.read("load_summary").filter("outcome = 'loaded'")
+    )
 
 
 def test_results_survive_the_json_export(spark, odd_site):
     unlimited = sql.statements()["abandoned_talks"].replace("QUALIFY pos <= 100", "ORDER BY pos")
     ranking = run_sql(odd_site, unlimited)
     names = ranking.columns[1:]
-    objects = [{n: as_sent(n, value) for n, value in zip(names, row[1:])} for row in ranking.fetchall()]
+    objects = [
+        {n: as_sent(n, value) for n, value in zip(names, row[1:])} for row in ranking.fetchall()
+    ]
     exported = interfaces.results_to_json(spark, odd_site)
     found = [(*row[:-1], list(json.loads(row[-1]).items())) for row in rows_of(exported)]
     assert_same_rows(found, [(*item.values(), list(item.items())) for item in objects])

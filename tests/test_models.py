@@ -31,7 +31,9 @@ def _auc(labelled):
 
 
 def _assert_same_scores(one, other, *keys):
-    first, second = ({row[:-1]: row[-1] for row in rows_of(b.predictions, *keys)} for b in (one, other))
+    first, second = (
+        {row[:-1]: row[-1] for row in rows_of(b.predictions, *keys)} for b in (one, other)
+    )
     assert first == pytest.approx(second, rel=1e-6)
 
 
@@ -102,7 +104,9 @@ def test_proposal_acceptance(spark, large_site, tmp_path):
     assert result.metrics["auc"] >= 0.7
 
     opposite = "decode(status, 'accepted', 'rejected', 'rejected', 'accepted', status)"
-    swapped = talks.withColumn("status", F.expr(f"if(register_ts < '{TRAINING_END}', status, {opposite})"))
+    swapped = talks.withColumn(
+        "status", F.expr(f"if(register_ts < '{TRAINING_END}', status, {opposite})")
+    )
     blind = acceptance.backtest(swapped, TRAINING_END, tmp_path / "blind")
     _assert_same_scores(result, blind, "talk_id", "probability")
 
@@ -111,20 +115,28 @@ def test_recommendations(site, tmp_path):
     tables = site.tables()
     result = recommendations.backtest(tables, *RECOMMENDATION_PERIOD, 5, tmp_path / "model")
     lists = defaultdict(list)
-    for login, _, talk, score in sorted(rows_of(result.predictions, "login", "pos", "talk", "score")):
+    for login, _, talk, score in sorted(
+        rows_of(result.predictions, "login", "pos", "talk", "score")
+    ):
         lists[login].append((-score, talk))
     assert lists.keys() == {login for login, _, role in rows_of(site.users) if role == "usr"}
     assert all(len(dict(map(reversed, top))) == 5 and top == sorted(top) for top in lists.values())
     visits = """SELECT user_id, list(talk_id) FROM attendance JOIN talks USING (talk_id)
                 WHERE status = 'accepted' AND start_ts BETWEEN '2025-05-01' AND '2025-08-31'
                 GROUP BY user_id"""
-    came = {login: talks for login, talks in run_sql(site.folder, visits).fetchall() if login in lists}
+    came = {
+        login: talks for login, talks in run_sql(site.folder, visits).fetchall() if login in lists
+    }
     hits = [any(talk in talks for _, talk in lists[login]) for login, talks in came.items()]
     assert result.metrics["hit_rate"] == pytest.approx(np.mean(hits))
     assert np.mean(hits) >= 0.55
 
-    earlier = {name: _before_training_end(getattr(site, name), site) for name in ("attendance", "ratings")}
-    blind = recommendations.backtest(replace(tables, **earlier), *RECOMMENDATION_PERIOD, 5, tmp_path / "blind")
+    earlier = {
+        name: _before_training_end(getattr(site, name), site) for name in ("attendance", "ratings")
+    }
+    blind = recommendations.backtest(
+        replace(tables, **earlier), *RECOMMENDATION_PERIOD, 5, tmp_path / "blind"
+    )
     _assert_same_scores(result, blind, "login", "pos", "talk", "score")
 
 
@@ -137,10 +149,18 @@ def test_segments_separate_people_of_different_taste(spark):
     ]
     fans = [(f"{topic}-{n}", topic, n) for topic in topics for n in range(8)]
     attendance = [(login, f"{topic}{(n + k) % 4}") for login, topic, n in fans for k in range(3)]
-    users = [(login, "", "usr") for login, _, _ in fans] + [("idle", "", "usr"), ("desk", "", "org")]
-    rows = {"users": users, "talks": talks, "attendance": attendance, "ratings": [("db-0", "art1", 0)]}
-    found = participant_segments(*(made_up.frame(spark, *table) for table in rows.items()), segments=3)
-    groups = Counter((row.login.partition("-")[0], row.segment, row.keywords) for row in found.collect())
+    users = [(login, "", "usr") for login, _, _ in fans] + [
+        ("idle", "", "usr"), ("desk", "", "org")
+    ]
+    rows = {
+        "users": users, "talks": talks, "attendance": attendance, "ratings": [("db-0", "art1", 0)]
+    }
+    found = participant_segments(
+        *(made_up.frame(spark, *table) for table in rows.items()), segments=3
+    )
+    groups = Counter(
+        (row.login.partition("-")[0], row.segment, row.keywords) for row in found.collect()
+    )
     assert groups.pop(("idle", 0, "")) == 1
     assert sorted(segment for _, segment, _ in groups) == [1, 2, 3]
     assert all(topics[topic].split()[0] in keywords for topic, _, keywords in groups)

@@ -29,7 +29,9 @@ def test_sweep(spark, any_size):
     expected = []
     for key, at, value in rows:
         seen = sorted((other, v) for k, other, v in rows if k == key and v is not None)
-        before, after = [v for other, v in seen if other < at], [v for other, v in seen if other > at]
+        before, after = [v for other, v in seen if other < at], [
+            v for other, v in seen if other > at
+        ]
         total = sum(before) + (value or 0)
         expected.append((key, at, value, total, ([None] + before)[-1], (after + [None])[0]))
     swept = sweep(
@@ -100,15 +102,21 @@ def test_as_of_top(spark, any_size, monkeypatch):
         return sorted(rng.sample(range(100), 2))
 
     probes = [(rng.choice(keys), seq, rng.choice([0, 1, 1, 2, 4]), *span()) for seq in range(100)]
-    versions = [(rng.choice(keys), n, rng.randrange(9), rng.randrange(100), *span()) for n in range(300)]
+    versions = [
+        (rng.choice(keys), n, rng.randrange(9), rng.randrange(100), *span()) for n in range(300)
+    ]
     expected = []
     for key, seq, limit, low, high in probes:
         valid = [v for v in versions if key and v[0] == key and v[4] <= seq < v[5]]
         best = sorted((-score, item) for _, item, score, at, _, _ in valid if low <= at <= high)
         expected += [(seq, pos, item) for pos, (_, item) in enumerate(best[: limit or None], 1)]
     top = as_of.as_of_top(
-        spark.createDataFrame(probes, "key string, seq long, row_limit int, range_start int, range_end int"),
-        spark.createDataFrame(versions, "key string, item int, score int, at int, from_seq long, to_seq long"),
+        spark.createDataFrame(
+            probes, "key string, seq long, row_limit int, range_start int, range_end int"
+        ),
+        spark.createDataFrame(
+            versions, "key string, item int, score int, at int, from_seq long, to_seq long"
+        ),
         ["key"],
         [F.desc("score"), "item"],
         within="at",
@@ -117,13 +125,19 @@ def test_as_of_top(spark, any_size, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("min_shared", "jaccard", "light"), [(3, True, 10), (2, False, 10), (1, True, 1), (3, False, 45)]
+    ("min_shared", "jaccard", "light"), [
+        (3, True, 10), (2, False, 10), (1, True, 1), (3, False, 45)
+    ]
 )
 def test_top_overlaps_stay_exact_with_heavy_members(spark, monkeypatch, min_shared, jaccard, light):
     monkeypatch.setattr(overlap, "LIGHT_MEMBER_OWNERS", light)
     rng = random.Random(min_shared)
-    popularity = {f"m{n}": share for n, share in enumerate([0.95, 0.9, 0.7, 0.4, 0.3] + [0.06] * 40)}
-    sets = {f"s{n}": {m for m, share in popularity.items() if rng.random() < share} for n in range(60)}
+    popularity = {
+        f"m{n}": share for n, share in enumerate([0.95, 0.9, 0.7, 0.4, 0.3] + [0.06] * 40)
+    }
+    sets = {
+        f"s{n}": {m for m, share in popularity.items() if rng.random() < share} for n in range(60)
+    }
     excluded = {(a, b) for a in sets for b in sets if not jaccard and rng.random() < 0.3}
     expected = []
     for owner, members in sets.items():

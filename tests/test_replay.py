@@ -7,7 +7,7 @@ import pytest
 
 from lectern.answers.history import History
 from lectern.answers.replies import ANSWERS
-from lectern.commands import audit, talks
+from lectern.commands import audit
 from lectern.commands.replay import Replay
 from lectern.operators import as_of
 from tests import made_up
@@ -42,7 +42,7 @@ def test_tables(run):
 
 
 def test_outcomes(run):
-    outcomes = rows_of(audit.command_outcomes(run.replay))
+    outcomes = rows_of(run.replay.outcomes)
     assert_same_rows([row[:3] for row in outcomes], run.site.outcomes)
     assert all(reason for _, _, status, reason in outcomes if status == "ERROR")
     flagged = {seq for seq, _, _, reason in outcomes if reason == "accepted_by_reproposal"}
@@ -78,7 +78,7 @@ def test_status_history(crowded, as_if_large):
         ends = [row[1] for row in starts[1:]] + [None]
         for version, ((status, seq, stamp, login, _), end) in enumerate(zip(starts, ends), 1):
             expected.append((talk, version, status, seq, end, stamp, login))
-    assert_same_rows(talks.status_history(crowded.replay.talk_cases), expected)
+    assert_same_rows(audit.talk_status_history(crowded.replay), expected)
 
 
 def test_proposal_decision_times(run):

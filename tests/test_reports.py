@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from lectern.graph.friendships import friends_of
-from lectern.plans import interfaces, reports, settings, sql
+from lectern.plans import interfaces, log, reports, settings, sql
 from lectern.reports import quality, review, schedules, social, sql_api, turnout
 from lectern.sources.exports import Export
 from tests import made_up
@@ -29,9 +29,11 @@ def unlimited(folder, name, **wanted) -> list[tuple]:
 
 
 def test_one_person(site):
-    pairs, talks = site.friend_pairs, site.talks
+    pairs, talks = site.friendships, site.talks
     results = {
-        "user_plan": schedules.user_plan(site.registrations, talks, settings.EXPORT_TIME, 0, PERSON),
+        "user_plan": schedules.user_plan(
+            site.registrations, talks, settings.EXPORT_TIME, 0, PERSON
+        ),
         "attended_talks": schedules.attended_talks(site.attendance, talks, PERSON),
         "friends_of": friends_of(pairs, PERSON),
         "friends_talks": social.friends_talks(pairs, talks, *settings.SEASON, -1, PERSON),
@@ -46,7 +48,7 @@ def test_one_person(site):
 def test_one_day_event_or_talk(site):
     one_day = schedules.day_plan(site.talks, "2025-03-30 23:59")
     assert_same_rows(one_day, unlimited(site.folder, "day_plan", day=date(2025, 3, 30)))
-    going = social.friends_events(site.friend_pairs, site.registrations, event=EVENT)
+    going = social.friends_events(site.friendships, site.registrations, event=EVENT)
     assert_same_rows(going, unlimited(site.folder, "friends_events", event=EVENT))
     registered = turnout.registered_count(site.conf_events, site.registrations, EVENT)
     assert_same_rows(registered, unlimited(site.folder, "registered_count", event=EVENT))
@@ -56,7 +58,9 @@ def test_one_day_event_or_talk(site):
 
 def test_a_single_key_reaches_the_scan(site, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    assert "EqualTo(user_id,ann)" in final_plan(schedules.attended_talks(site.attendance, site.talks, "ann"))
+    assert "EqualTo(user_id,ann)" in final_plan(
+        schedules.attended_talks(site.attendance, site.talks, "ann")
+    )
 
 
 def test_the_viewers_role_decides_the_rejected_list(site):
@@ -100,8 +104,11 @@ def test_sql_objects_return_the_reports_rows(spark, site):
         found = spark.sql(f"SELECT * FROM {call}", args={"person": PERSON}).drop("login")
         assert_same_rows(found, [row[skipped:] for row in unlimited(site.folder, name, **wanted)])
     per_talk = "SELECT talk_id, event_id, absentee_count(event_id, talk_id) FROM {talks}"
-    assert_same_rows(spark.sql(per_talk, talks=site.talks), unlimited(site.folder, "absentee_count"))
-    assert rows_of(spark.sql("SELECT registered_count('none'), absentee_count(NULL, 't1')")) == [(0, 0)]
+    assert_same_rows(
+        spark.sql(per_talk, talks=site.talks), unlimited(site.folder, "absentee_count")
+    )
+    unknown = spark.sql("SELECT registered_count('none'), absentee_count(NULL, 't1')")
+    assert rows_of(unknown) == [(0, 0)]
 
 
 def test_the_featured_sql_calls(spark, small_site):
@@ -138,7 +145,8 @@ def test_estimated_most_popular_talks(spark, medium_site):
     counts = f"SELECT talk_id, count(DISTINCT user_id) FROM {_VISITS} GROUP BY 1"
     exact = dict(run_sql(medium_site, counts).fetchall())
     found = sorted(rows_of(reports.approx_most_popular_talks(spark, medium_site)))
-    assert [pos for pos, _, _ in sorted(found, key=lambda row: (-row[2], row[1]))] == [*range(1, 101)]
+    by_estimate = sorted(found, key=lambda row: (-row[2], row[1]))
+    assert [pos for pos, _, _ in by_estimate] == [*range(1, 101)]
     listed = {talk: exact.pop(talk) for _, talk, _ in found}
     assert {talk: estimate for _, talk, estimate in found} == pytest.approx(listed, rel=0.03)
     assert max(exact.values()) <= 1.06 * min(listed.values())
@@ -154,7 +162,9 @@ def test_estimated_audience_quantiles(spark, medium_site):
         group = sorted(size for other, size in sizes if month in (other, "all"))
         assert (talks, largest) == (len(group), group[-1])
         for q, value in zip((0.5, 0.9, 0.99), quantiles):
-            assert value in [v for at, v in enumerate(group, 1) if abs(at - q * talks) <= talks / 100 + 1]
+            assert value in [
+                v for at, v in enumerate(group, 1) if abs(at - q * talks) <= talks / 100 + 1
+            ]
 
 
 def test_hot_keys(spark, medium_site):
@@ -164,9 +174,11 @@ def test_hot_keys(spark, medium_site):
         _, arguments = decode(text) or (None, {})
         for kind, choices in names.items():
             counts[kind].update([arguments[n] for n in choices if arguments.get(n) is not None][:1])
-    found = {row[:2]: row[2:] for row in rows_of(reports.approx_hot_keys(spark, medium_site))}
+    found = {row[:2]: row[2:] for row in rows_of(log.approx_hot_keys(spark, medium_site))}
     for kind, mentions in counts.items():
-        assert all((kind, key) in found for key, n in mentions.items() if n >= mentions.total() / 200)
+        assert all(
+            (kind, key) in found for key, n in mentions.items() if n >= mentions.total() / 200
+        )
     for (kind, key), (estimate, total) in found.items():
         assert total == counts[kind].total()
         assert abs(estimate - counts[kind][key]) <= total / 400 <= counts[kind][key]

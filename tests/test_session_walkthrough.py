@@ -18,9 +18,8 @@ def _by(login, command, **arguments):
 
 def _talk(talk, speaker, start, room, grade, event):
     details = {"title": talk.upper(), "start_timestamp": f"2130-05-{start}", "room": room}
-    return _by(
-        "org", "talk", talk=talk, speakerlogin=speaker, initial_evaluation=grade, eventname=event, **details
-    )
+    links = {"talk": talk, "speakerlogin": speaker, "eventname": event}
+    return _by("org", "talk", initial_evaluation=grade, **links, **details)
 
 
 def _proposal(login, talk, start):

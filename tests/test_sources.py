@@ -16,7 +16,9 @@ from lectern.sources.store import Store
 from tests.support import assert_same_rows, rows_of
 
 
-def test_raw_lines_are_numbered_across_files_splits_and_runs(spark, tmp_path, configure, as_if_large):
+def test_raw_lines_are_numbered_across_files_splits_and_runs(
+    spark, tmp_path, configure, as_if_large
+):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
     raw, log = tmp_path / "raw files", tmp_path / "log"
     raw.mkdir()

@@ -93,14 +93,17 @@ def test_ingest_and_replies(spark, rig):
     assert_same_rows(rig.store.read("outcomes").drop("reason"), site.outcomes)
     assert rig.store.read("set_aside").count() == 40
     assert_replies(rows_of(ReplyFolder(spark, replies).read()), site)
-    written = [text for file in sorted(replies.glob("*/part-*")) for text in file.read_bytes().splitlines()]
+    written = [
+        text for file in sorted(replies.glob("*/part-*")) for text in file.read_bytes().splitlines()
+    ]
     assert [json.loads(text)["seq"] for text in written] == [seq for seq, _, _ in log]
 
 
 def test_friendships_are_announced_once_in_their_own_batch(rig, odd_site):
     requests = sorted(table_rows(odd_site, "friend_requests"))
     store = rig.feed(
-        lambda: stream_friendships(rig.stream("friend_requests"), *rig.targets), friend_requests=requests
+        lambda: stream_friendships(rig.stream("friend_requests"), *rig.targets),
+        friend_requests=requests,
     )
     expected = run_sql(odd_site, sql.statements()["mutual_friendships"]).fetchall()
     assert any(user1 == user2 for user1, user2, _ in expected)
@@ -117,12 +120,16 @@ def test_command_traffic(rig):
         required = COMMANDS[name].required if name in COMMANDS else ()
         label = name if name in COMMANDS or arguments is None else "(unknown)"
         is_bad = any(convert(key, arguments.get(key)) is None for key in required)
-        counts[stamp.replace(minute=0, second=0, microsecond=0), label].update(lines=1, bad=int(is_bad))
+        counts[stamp.replace(minute=0, second=0, microsecond=0), label].update(
+            lines=1, bad=int(is_bad)
+        )
     store = rig.feed(
         lambda: stream_command_traffic(rig.stream("new_commands"), *rig.targets),
         new_commands=log[:10] + log + log[190:260],
     )
-    assert_same_rows(store.read("traffic"), [(*key, n["lines"], n["bad"]) for key, n in counts.items()])
+    assert_same_rows(
+        store.read("traffic"), [(*key, n["lines"], n["bad"]) for key, n in counts.items()]
+    )
 
 
 def test_most_popular_talks(spark, rig, odd_site):
@@ -153,7 +160,8 @@ def test_best_talks(spark, rig, odd_site):
         WITH grades AS (
             SELECT talk_id, grade, user_id IN (SELECT login FROM users WHERE role = 'org')
                 OR user_id IN (SELECT user_id FROM attendance WHERE talk_id = r.talk_id) AS counts
-            FROM ratings r JOIN talks USING (talk_id) WHERE status = 'accepted' AND grade IS NOT NULL)
+            FROM ratings r JOIN talks USING (talk_id)
+            WHERE status = 'accepted' AND grade IS NOT NULL)
         SELECT talk_id, count(*), avg(grade), count(*) FILTER (counts), avg(grade) FILTER (counts)
         FROM grades GROUP BY talk_id"""
     assert_same_rows(store.read("scores"), run_sql(odd_site, scores).fetchall())
