@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lectern.commands.replay import Replay
 from lectern.commands.talks import decisions
+from lectern.concurrency import shared_step
 from lectern.graph.friendships import friends_of
 from lectern.operators.as_of import END_OF_LOG
 from lectern.operators.joins import union_all
@@ -22,14 +23,11 @@ class History:
     """The tables of a replay, prior rows included, as versions for ``lectern.operators.as_of``.
 
     ``ratings``, ``registrations``, ``attendance`` and ``friends`` hold from their ``from_seq``
-    on. ``periods`` has one row per talk and status it was given, with the talk's other columns
-    except its title.
+    to the end of the log. What several answers read is written down once, on first use.
     """
 
     def __init__(self, replay: Replay):
         self._replay = replay
-        self.talks = replay.undecided_talks
-        self.periods = materialize(self._periods())
 
     def requests(self, *commands: str) -> DataFrame:
         """The read commands of these names that are to be answered."""
@@ -39,6 +37,24 @@ class History:
         """The answer's leading columns, the ``card`` of its ``talk_id``, and its ``extra`` ones."""
         return with_card(answer, self.talks, card, *extra)
 
+    @property
+    def talks(self) -> DataFrame:
+        """Every talk with the columns that never change."""
+        return self._replay.undecided_talks.drop("status")
+
+    @shared_step
+    def periods(self) -> DataFrame:
+        """One version per talk and status it was given, with all its columns but the title."""
+        decided = decisions(self._replay.talk_cases).selectExpr(
+            "talk_id", "seq AS from_seq", "new_status AS status"
+        )
+        entered = self._replay.undecided_talks.selectExpr(
+            "talk_id", f"coalesce(created_seq, {BEFORE_LOG}) AS from_seq", "status"
+        )
+        settings = entered.unionByName(decided)
+        ended = sweep(settings, ["talk_id"], ["from_seq"], following={"to_seq": "from_seq"})
+        return materialize(until_end_of_log(ended).join(self.talks.drop("title"), "talk_id"))
+
     @property
     def accepted(self) -> DataFrame:
         return self.periods.filter("status = 'accepted'")
@@ -47,20 +63,18 @@ class History:
     def ratings(self) -> DataFrame:
         return self._since("ratings", self._replay.ratings.drop("command"))
 
-    @property
+    @shared_step
     def registrations(self) -> DataFrame:
-        return self._since("registrations", self._replay.registrations)
+        return self._since("registrations", materialize(self._replay.registrations))
 
-    @property
+    @shared_step
     def attendance(self) -> DataFrame:
-        return self._since("attendance", self._replay.attendance)
+        return self._since("attendance", materialize(self._replay.attendance))
 
-    @property
+    @shared_step
     def friends(self) -> DataFrame:
-        completed = self._replay.friend_graph.new_friendships
-        return friends_of(
-            self._since("friendships", completed.withColumnRenamed("completed_seq", "seq"))
-        )
+        completed = materialize(self._replay.friend_graph.new_friendships)
+        return friends_of(self._since("friendships", completed, position="completed_seq"))
 
     @property
     def users(self) -> DataFrame:
@@ -74,28 +88,13 @@ class History:
         steps = "stack(2, from_seq, 1, to_seq, -1) AS (seq, accepted)"
         return self.accepted.selectExpr(*columns, steps).filter(f"seq < {END_OF_LOG}")
 
-    def _since(self, table: str, new_rows: DataFrame) -> DataFrame:
-        rows = new_rows.withColumnRenamed("seq", "from_seq")
+    def _since(self, table: str, new_rows: DataFrame, position: str = "seq") -> DataFrame:
+        rows = new_rows.withColumnRenamed(position, "from_seq")
         if self._replay.prior is not None:
             stored = getattr(self._replay.prior, table)
             rows = rows.unionByName(stored.withColumn("from_seq", F.lit(BEFORE_LOG)))
         return rows.withColumn("to_seq", F.lit(END_OF_LOG))
 
-    def _periods(self) -> DataFrame:
-        decided = decisions(self._replay.talk_cases).selectExpr(
-            "talk_id", "seq AS from_seq", "new_status AS status"
-        )
-        entered = self.talks.selectExpr(
-            "talk_id", f"coalesce(created_seq, {BEFORE_LOG}) AS from_seq", "status"
-        )
-        settings = sweep(
-            entered.unionByName(decided),
-            ["talk_id"],
-            ["from_seq"],
-            following={"to_seq": "from_seq"},
-        )
-        return until_end_of_log(settings).join(self.talks.drop("status", "title"), "talk_id")
-
 
 def until_end_of_log(versions: DataFrame) -> DataFrame:
     """Let the versions without a successor hold for the rest of the log."""

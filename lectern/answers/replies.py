@@ -12,9 +12,9 @@ from lectern.answers import listings, rankings
 from lectern.answers.history import History
 from lectern.commands.protocol import READS, sql_list
 from lectern.commands.replay import Replay
+from lectern.concurrency import concurrently
 from lectern.functions.json_text import json_array, json_object, json_reply
 from lectern.operators.joins import union_all
-from lectern.session import concurrently
 from lectern.sources.scratch import materialize
 
 Answer = Callable[[History], DataFrame]
@@ -68,7 +68,7 @@ def _all_items(replay: Replay) -> list[DataFrame]:
     history = History(replay)
     wanted = (ANSWERS[kind.command] for kind in kinds)
     steps = {answer.__name__: partial(_items, answer, history) for answer in wanted}
-    return list(concurrently(history.talks.sparkSession, steps).values())
+    return list(concurrently(replay.calls.sparkSession, steps).values())
 
 
 def _items(answer: Answer, history: History) -> DataFrame:

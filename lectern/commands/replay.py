@@ -9,7 +9,6 @@ of steps: accounts, callers, events, talks, and then everything that points to t
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from lectern.commands.accounts import authorize, build_accounts
 from lectern.commands.decode import parse_commands
 from lectern.commands.outcomes import line_outcomes
 from lectern.commands.protocol import sql_list
+from lectern.concurrency import shared_step
 from lectern.graph import friendships
 from lectern.operators.ordered import earliest
 from lectern.schema import BEFORE_LOG, COLUMNS, GRADE_IN_RANGE, Tables
@@ -39,7 +39,7 @@ class Replay:
         self._secret = secret
         self.prior = prior
 
-    @cached_property
+    @shared_step
     def _commands(self) -> DataFrame:
         """The parsed log, clustered by command so that later steps skip what they do not need."""
         knows_secret = F.col("secret").eqNullSafe(self._secret)
@@ -54,13 +54,13 @@ class Replay:
         rows = getattr(self.prior, table).join(named.dropna().distinct(), key, "left_semi")
         return rows.withColumn("created_seq", F.lit(BEFORE_LOG))
 
-    @cached_property
+    @shared_step
     def accounts(self) -> DataFrame:
         """The new accounts and the prior ones that the log names, with ``created_seq``."""
         stored = self._stored("users", "login", "login", "other_login")
         return materialize(build_accounts(self._commands, stored))
 
-    @cached_property
+    @shared_step
     def calls(self) -> DataFrame:
         """Every line with its typed arguments, ``usable`` and ``authorized``; no credentials."""
         return authorize(self._commands, self.accounts)
@@ -69,7 +69,7 @@ class Replay:
         """The calls of the named commands whose arguments and caller are in order."""
         return self.calls.filter(f"command IN {sql_list(commands)} AND usable AND authorized")
 
-    @cached_property
+    @shared_step
     def events(self) -> DataFrame:
         """The new events and the prior ones that the log names, with ``created_seq``."""
         entries = self.admitted("event").selectExpr(
@@ -79,82 +79,82 @@ class Replay:
             entries = entries.unionByName(self._stored("conf_events", "event_id", "event_id"))
         return materialize(earliest(entries, "event_id", "created_seq"))
 
-    @cached_property
+    @shared_step
     def _talk_attempts(self) -> DataFrame:
         calls = self.admitted("talk", "proposal", "reject")
         return materialize(talks.talk_attempts(calls, self.events, self.accounts))
 
-    @cached_property
+    @shared_step
     def entered_talks(self) -> DataFrame:
         """The new talks and the prior ones that the log names, before any decision."""
         stored = self._stored("talks", "talk_id", "talk_id")
         return materialize(talks.entered_talks(self._talk_attempts, stored))
 
-    @cached_property
+    @shared_step
     def talk_cases(self) -> DataFrame:
         """Each admitted ``talk``, ``proposal`` and ``reject`` with its case and effect."""
         return talks.classify(self._talk_attempts, self.entered_talks)
 
-    @cached_property
+    @shared_step
     def user_calls(self) -> DataFrame:
         """Admitted calls that claim or befriend a login, with ``key`` and its ``created_seq``."""
         calls = self.admitted("organizer", "user", "friends")
         return _with_creation(calls, "other_login", self.accounts, "login")
 
-    @cached_property
+    @shared_step
     def event_calls(self) -> DataFrame:
         """Admitted calls that claim or join an event, with ``key`` and its ``created_seq``."""
         calls = self.admitted("event", "register_user_for_event")
         return _with_creation(calls, "event_id", self.events, "event_id")
 
-    @cached_property
+    @shared_step
     def audience_calls(self) -> DataFrame:
         """Admitted calls that attend or grade a talk, with ``key`` and its ``created_seq``."""
         calls = self.admitted("attendance", "evaluation")
         return _with_creation(calls, "talk_id", self.entered_talks, "talk_id")
 
-    @cached_property
+    @shared_step
     def new_users(self) -> DataFrame:
         return _new(self.accounts)
 
-    @cached_property
+    @shared_step
     def new_events(self) -> DataFrame:
         return _new(self.events)
 
-    @cached_property
+    @shared_step
     def new_proposals(self) -> DataFrame:
         return _new(self.entered_talks).filter("status = 'proposed'")
 
-    @cached_property
+    @shared_step
     def initial_ratings(self) -> DataFrame:
         """The organizer's grade from every successful ``talk``, even one that changes no talk."""
         return self.talk_cases.filter("command = 'talk' AND error IS NULL").selectExpr(*_RATING)
 
-    @cached_property
+    @shared_step
     def ratings(self) -> DataFrame:
         """Participants' valid grades for talks that existed by then, and the initial ratings."""
         given = _effective(self.audience_calls, "evaluation").filter(GRADE_IN_RANGE)
         return given.selectExpr(*_RATING).unionByName(self.initial_ratings)
 
-    @cached_property
+    @shared_step
     def registrations(self) -> DataFrame:
         """Sign-ups for events that existed by then."""
         calls = _effective(self.event_calls, "register_user_for_event")
         return calls.selectExpr("seq", "login AS user_id", "event_id")
 
-    @cached_property
+    @shared_step
     def attendance(self) -> DataFrame:
         """Check-ins at talks that existed by then, whatever their status."""
         calls = _effective(self.audience_calls, "attendance")
         return calls.selectExpr("seq", "login AS user_id", "talk_id")
 
-    @cached_property
+    @shared_step
     def friend_requests(self) -> DataFrame:
         """Friend requests to accounts that existed by then."""
         calls = _effective(self.user_calls, "friends")
         return calls.selectExpr("seq", "login AS sender", "other_login AS receiver")
 
-    @cached_property
+    @shared_step
     def friend_graph(self) -> friendships.MergedRequests:
         """The friendships that the log completes, and all requests still pending after it."""
         if self.prior is not None:
@@ -167,13 +167,13 @@ class Replay:
             friendships.mutual_friendships(requests), pending, pending
         )
 
-    @cached_property
+    @shared_step
     def undecided_talks(self) -> DataFrame:
         """All talks, prior and new, with the status they had before the log's decisions."""
         new = _new(self.entered_talks)
         return new if self.prior is None else self.prior.talks.unionByName(new)
 
-    @cached_property
+    @shared_step
     def talks(self) -> DataFrame:
         """All talks, prior and new, with the status they have after the log."""
         decided = talks.with_final_status(self.undecided_talks, self.talk_cases)
@@ -195,7 +195,7 @@ class Replay:
         keyed = {"user": self.user_calls, "event": self.event_calls, "talk": self.audience_calls}
         return line_outcomes(self.calls, keyed, self.talk_cases)
 
-    @cached_property
+    @shared_step
     def outcomes(self) -> DataFrame:
         """``judge_lines``, computed once for several readers."""
         return materialize(self.judge_lines())

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.concurrency import concurrently
 from lectern.functions.json_text import json_object
 from lectern.operators.joins import union_all
 from lectern.reports.quality import LINKS, with_load_outcome
 from lectern.schema import Tables
-from lectern.session import concurrently
 from lectern.sources.scratch import materialize, scratch_scope
 from lectern.sources.store import Store
 

@@ -13,6 +13,10 @@ Pairing all owners of a member is quadratic in that member's popularity, so it i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,11 +102,12 @@ def _candidates(sets: DataFrame, owners: DataFrame, min_shared: int) -> DataFram
     popular = sets.groupBy("member").agg(F.expr("count(*) AS holders"))
     heavy, found = measure(popular.filter(f"holders > {LIGHT_MEMBER_OWNERS}"), members="count(*)")
     if not found["members"]:
-        return _both_ways(_pairs_through_members(sets), min_shared)
+        return _both_ways(_pairs_through_members(sets, min_shared))
     heavy_sets = materialize(sets.join(heavy, "member"))
     families, found = measure(_families(heavy_sets), widest="max(width)")
-    light_pairs = _pairs_through_members(sets.join(heavy, "member", "left_anti"))
-    pairs = _both_ways(_plus_heavy(light_pairs, heavy_sets, families, min_shared), min_shared)
+    light_sets = sets.join(heavy, "member", "left_anti")
+    light_pairs = _pairs_through_members(materialize(light_sets), min_shared - found["widest"])
+    pairs = _both_ways(_plus_heavy(light_pairs, heavy_sets, families, min_shared))
     if found["widest"] < min_shared:
         return pairs
     wide = materialize(families.filter(f"width >= {min_shared}").join(owners, "owner"))
@@ -110,20 +115,38 @@ def _candidates(sets: DataFrame, owners: DataFrame, min_shared: int) -> DataFram
     return pairs.groupBy(*_PAIR).agg(F.expr("max(shared) AS shared"))
 
 
-def _both_ways(pairs: DataFrame, min_shared: int) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
     ways = "stack(2, owner, other, other, owner) AS (owner, other)"
-    return pairs.filter(f"shared >= {min_shared}").selectExpr(ways, "shared")
+    return pairs.selectExpr(ways, "shared")
+
+
+def _pairs_through_members(light_sets: DataFrame, at_least: int) -> DataFrame:
+    """Each pair of sets with ``at_least`` so many light members in common, once, and how many.
 
+    Most pairs share a single member. Rather than shuffle those, each set receives its partners
+    as one short list per member, and they are counted where the lists lie side by side.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, lists = batch.columns
+            pairs = pa.table([owners.take(pc.list_parent_indices(lists)), lists.flatten()], _PAIR)
+            counted = pairs.group_by(_PAIR, use_threads=False).aggregate([([], "count_all")])
+            # The first and the last owner may go on in another batch, so they keep everything.
+            unfinished = pc.field("owner").isin([owners[0].as_py(), owners[-1].as_py()])
+            kept = counted.filter(unfinished | (pc.field("count_all") >= at_least))
+            yield from kept.select([*_PAIR, "count_all"]).to_batches()
 
-def _pairs_through_members(light_sets: DataFrame) -> DataFrame:
-    """Each pair of sets with a light member in common, once, and the number of such members."""
     holders = light_sets.groupBy("member").agg(F.expr("sort_array(collect_list(owner)) AS owners"))
-    return (
-        holders.selectExpr("owners", "posexplode(owners) AS (earlier, other)")
-        .selectExpr("explode(slice(owners, 1, earlier)) AS owner", "other")
-        .groupBy(*_PAIR)
-        .agg(F.expr("count(*) AS shared"))
+    lists = holders.selectExpr("posexplode(owners) AS (earlier, owner)", "*").selectExpr(
+        "owner", "hash(member) AS tie", "slice(owners, 1, earlier) AS others"
+    )
+    arranged = lists.filter("size(others) > 0").repartitionByRange("owner", "tie").drop("tie")
+    counts = arranged.sortWithinPartitions("owner").mapInArrow(
+        count, "owner bigint, other bigint, count_all bigint"
     )
+    totals = counts.groupBy(*_PAIR).agg(F.expr("sum(count_all) AS shared"))
+    return totals.filter(f"shared >= {at_least}")
 
 
 def _families(heavy_sets: DataFrame) -> DataFrame:
@@ -144,7 +167,8 @@ def _plus_heavy(
     sized = _with_both(light_pairs, families.drop("family"), "left")
     hopeful = materialize(sized.filter(f"{at_most} >= {min_shared}").select(*_PAIR, "shared"))
     extra = common_members(hopeful, heavy_sets).selectExpr(*_PAIR, "1L AS shared")
-    return hopeful.unionByName(extra).groupBy(*_PAIR).agg(F.expr("sum(shared) AS shared"))
+    totals = hopeful.unionByName(extra).groupBy(*_PAIR).agg(F.expr("sum(shared) AS shared"))
+    return totals.filter(f"shared >= {min_shared}")
 
 
 def _pairs_through_families(heavy_sets: DataFrame, owners: DataFrame, min_shared: int) -> DataFrame:

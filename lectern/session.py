@@ -1,17 +1,11 @@
-"""Starting a Spark session, and running several of its jobs side by side."""
+"""Starting a Spark session that suits the library."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 # These settings help speed; no result depends on them.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
@@ -32,17 +26,3 @@ def start_session(name: str = "lectern", settings: Mapping[str, str] | None = No
     """The active session, or a new one with the recommended tuning plus ``settings``."""
     builder = SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})})
     return builder.getOrCreate()
-
-
-def concurrently(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Run independent steps at the same time and return their results by name.
-
-    Each step keeps the caller's job group, scheduler pool and scratch scope. If one fails, its
-    error is raised after the others have ended.
-    """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
-            for name, step in steps.items()
-        }
-    return {name: future.result() for name, future in running.items()}

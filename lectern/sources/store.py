@@ -21,8 +21,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lectern.concurrency import concurrently
 from lectern.schema import COLUMNS, TABLE_NAMES, Tables
-from lectern.session import concurrently
 from lectern.sources.files import Folder
 
 # This many appended parts of one generation are rewritten as one part of the next generation,
