@@ -59,8 +59,19 @@ def talk_attempts(calls: DataFrame, events: DataFrame, accounts: DataFrame) -> D
         calls.join(windows, "event_id", "left")
         .join(speakers, "other_login", "left")
         .selectExpr(
-            *"seq ingest_ts command login talk_id title start_ts room grade".split(),
-            *"other_login speaker_seq event_id event_seq".split(),
+            "seq",
+            "ingest_ts",
+            "command",
+            "login",
+            "talk_id",
+            "title",
+            "start_ts",
+            "room",
+            "grade",
+            "other_login",
+            "speaker_seq",
+            "event_id",
+            "event_seq",
             f"{_CASE_IF_NEW} AS case_if_new",
         )
     )

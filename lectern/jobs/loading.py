@@ -31,15 +31,15 @@ def validated_load(tables: Mapping[str, DataFrame], store_folder: str) -> Store:
     spark = tables["users"].sparkSession
     judged: dict[str, DataFrame] = {}
     loaded: dict[str, DataFrame] = {}
+
+    def judge(name: str) -> DataFrame:
+        return materialize(with_load_outcome(name, tables[name], loaded))
+
     with scratch_scope(spark):
         for tier in _parents_first(list(tables)):
-            checks = {name: with_load_outcome(name, tables[name], loaded) for name in tier}
-            judged |= concurrently(
-                spark, {name: partial(materialize, checks[name]) for name in tier}
-            )
-            loaded |= {
-                name: judged[name].filter("outcome = 'loaded'").drop("outcome") for name in tier
-            }
+            judged |= concurrently(spark, {name: partial(judge, name) for name in tier})
+            for name in tier:
+                loaded[name] = judged[name].filter("outcome = 'loaded'").drop("outcome")
         verdicts = union_all(_as_json(name, rows) for name, rows in judged.items())
         summary = verdicts.groupBy("table_name", "outcome").agg(F.expr("count(*) AS row_count"))
         audit = {"refused_rows": verdicts.filter("outcome <> 'loaded'"), "load_summary": summary}

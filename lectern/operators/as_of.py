@@ -74,8 +74,9 @@ def as_of_top(
     column that must lie between the probe's ``range_start`` and ``range_end``. ``copies`` names a
     probe column that says how many times each of its matches counts.
 
-    One ``seq`` may probe several keys, once each. ``order`` may use only version columns;
-    ``across_keys`` can merge the keys by probe columns too, if it keeps each key's own order.
+    One ``seq`` may probe several keys, once each. Their matches form one list, unless ``per``
+    names the keys too. ``order`` may use only version columns; ``across_keys`` can merge the
+    keys by probe columns as well, provided that it keeps each key's own order.
     """
     depth = F.expr(f"if(row_limit BETWEEN 1 AND {MAP_SIDE_LIMIT}, row_limit, 0)")
     probes, limits = measure(

@@ -23,7 +23,7 @@ MAP_SIDE_LIMIT = 1000
 
 def single_task_rows(spark: SparkSession) -> int:
     """How many rows are too few to be worth splitting: ``spark.lectern.singleTaskRows``."""
-    return int(spark.conf.get("spark.lectern.singleTaskRows", "200000"))
+    return int(spark.conf.get("spark.lectern.singleTaskRows", "100000"))
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:

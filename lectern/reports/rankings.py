@@ -86,6 +86,12 @@ def best_talks_per_event(
     best = first_rows(graded, ["event_id"], [F.desc("avg_grade"), "talk_id"], limit)
     audiences = measures.visits(attendance).groupBy("talk_id").count()
     return best.join(audiences, "talk_id", "left").selectExpr(
-        *"event_id pos talk_id title speaker avg_grade grades".split(),
+        "event_id",
+        "pos",
+        "talk_id",
+        "title",
+        "speaker",
+        "avg_grade",
+        "grades",
         "coalesce(count, 0) AS attendees",
     )
