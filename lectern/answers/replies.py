@@ -62,11 +62,8 @@ def command_replies(replay: Replay) -> DataFrame:
 
 def _all_items(replay: Replay) -> list[DataFrame]:
     """The answers to the kinds of read commands that occur, worked out side by side."""
-    kinds = replay.admitted(*READS).select("command").distinct().collect()
-    if not kinds:
-        return []
     history = History(replay)
-    wanted = (ANSWERS[kind.command] for kind in kinds)
+    wanted = (answer for command, answer in ANSWERS.items() if replay.contains(command))
     steps = {answer.__name__: partial(_items, answer, history) for answer in wanted}
     return list(concurrently(replay.calls.sparkSession, steps).values())
 

@@ -22,7 +22,7 @@ from lectern.concurrency import shared_step
 from lectern.graph import friendships
 from lectern.operators.ordered import earliest
 from lectern.schema import BEFORE_LOG, COLUMNS, GRADE_IN_RANGE, Tables
-from lectern.sources.scratch import materialize
+from lectern.sources.scratch import materialize, measure
 
 _RATING = ("seq", "command", "login AS user_id", "talk_id", "grade")
 
@@ -40,11 +40,20 @@ class Replay:
         self.prior = prior
 
     @shared_step
-    def _commands(self) -> DataFrame:
+    def _parsed(self) -> tuple[DataFrame, dict]:
         """The parsed log, clustered by command so that later steps skip what they do not need."""
         knows_secret = F.col("secret").eqNullSafe(self._secret)
         parsed = parse_commands(self._log).withColumn("knows_secret", knows_secret).drop("secret")
-        return materialize(parsed.sortWithinPartitions("command"))
+        usable_kinds = "collect_set(if(usable, command, NULL))"
+        return measure(parsed.sortWithinPartitions("command"), kinds=usable_kinds)
+
+    @property
+    def _commands(self) -> DataFrame:
+        return self._parsed[0]
+
+    def contains(self, *commands: str) -> bool:
+        """Whether the log holds one of these commands with usable arguments."""
+        return any(command in self._parsed[1]["kinds"] for command in commands)
 
     def _stored(self, table: str, key: str, *arguments: str) -> DataFrame | None:
         """The prior rows that the log names, so that a small batch shuffles little of the store."""
@@ -81,7 +90,7 @@ class Replay:
 
     @shared_step
     def _talk_attempts(self) -> DataFrame:
-        calls = self.admitted("talk", "proposal", "reject")
+        calls = self.admitted(*talks.TALK_COMMANDS)
         return materialize(talks.talk_attempts(calls, self.events, self.accounts))
 
     @shared_step

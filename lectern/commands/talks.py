@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from lectern.operators.ordered import earliest
 from lectern.schema import GRADE_IN_RANGE
 
+TALK_COMMANDS = ("talk", "proposal", "reject")
+
 _CASE_IF_NEW = """CASE WHEN command = 'proposal' THEN 'h'
                        WHEN command = 'reject' THEN 'k'
                        WHEN event_id IS NULL THEN 'e'

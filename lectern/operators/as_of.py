@@ -54,8 +54,8 @@ class _Match:
 
 def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every probe with every version of its key that was valid at its ``seq``."""
-    probes = materialize(probes.withColumn("_depth", F.lit(0)))
-    return _matches(probes, versions, _Match(list(keys))).drop("_depth")
+    probes, found = measure(probes.withColumn("_depth", F.lit(0)), probes="count(*)")
+    return _matches(probes, found["probes"], versions, _Match(list(keys))).drop("_depth")
 
 
 def as_of_top(
@@ -79,24 +79,29 @@ def as_of_top(
     keys by probe columns as well, provided that it keeps each key's own order.
     """
     depth = F.expr(f"if(row_limit BETWEEN 1 AND {MAP_SIDE_LIMIT}, row_limit, 0)")
-    probes, limits = measure(
-        probes.withColumn("_depth", depth), depth="max(_depth)", uncut="count_if(_depth = 0)"
+    probes, found = measure(
+        probes.withColumn("_depth", depth),
+        probes="count(*)",
+        depth="max(_depth)",
+        uncut="count_if(_depth = 0)",
     )
-    match = _Match(list(keys), within, order, limits["depth"] or 0)
-    matches = _matches(probes, versions, match)
+    match = _Match(list(keys), within, order, found["depth"] or 0)
+    matches = _matches(probes, found["probes"], versions, match)
     if copies is not None:
         matches = repeat_rows(matches, f"if(row_limit > 0, least({copies}, row_limit), {copies})")
     merged = replace(match, order=across_keys or order)
-    if limits["uncut"]:
+    if found["uncut"]:
         ranked = numbered(_cut(matches, "_depth > 0", per, merged), per, merged.order)
     else:
         ranked = _leading(matches, per, merged)
     return ranked.filter("row_limit <= 0 OR pos <= row_limit").drop("_depth")
 
 
-def _matches(probes: DataFrame, versions: DataFrame, match: _Match) -> DataFrame:
+def _matches(probes: DataFrame, count: int, versions: DataFrame, match: _Match) -> DataFrame:
     """All matches, except some that are known to lie beyond their probe's ``_depth``."""
-    crowded, largest = _crowded_keys(probes, versions, match.keys)
+    crowded, largest = None, None
+    if count > FAN_OUT:
+        crowded, largest = _crowded_keys(probes, versions, match.keys)
     if largest is None:
         return probes.join(versions, match.keys).filter(match.condition())
     plain = probes.join(crowded, match.keys, "left_anti").join(versions, match.keys)

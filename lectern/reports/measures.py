@@ -1,8 +1,8 @@
 """Per-talk and per-event figures on which several reports build.
 
 Check-ins, sign-ups and grades may repeat and may hold nulls. People are counted once each, a
-null user is nobody, and every grade counts as often as it was given. Each figure is aggregated
-before it meets the talks, so a hot talk or event never reaches one task as raw rows.
+null user is nobody, and every grade counts as often as it was given. Rows are grouped by
+person before they are grouped by talk or event, which spreads a hot one over all tasks.
 """
 
 from __future__ import annotations
@@ -74,21 +74,15 @@ def attendee_grades(ratings: DataFrame, attendance: DataFrame, users: DataFrame)
     )
 
 
-def registered_visits(
-    talks: DataFrame, registrations: DataFrame, attendance: DataFrame
-) -> DataFrame:
-    """``user_id, talk_id, event_id``: the visits by people registered for the talk's event."""
-    in_events = visits(attendance).join(talks.select("talk_id", "event_id"), "talk_id")
-    return in_events.join(sign_ups(registrations), ["user_id", "event_id"])
-
-
 def with_absentees(talks: DataFrame, registrations: DataFrame, attendance: DataFrame) -> DataFrame:
     """Add ``absent``: the people registered for the talk's event who did not come to the talk.
 
     It is the event's registrants less those of them who came, so talks are never paired with
     registrants and the work stays linear in the inputs.
     """
-    came = registered_visits(talks, registrations, attendance).groupBy("talk_id").count()
+    check_ins = attendance.join(talks.select("talk_id", "event_id"), "talk_id")
+    kept = join_summary(check_ins, sign_ups(registrations), ["user_id", "event_id"])
+    came = kept.groupBy("talk_id").agg(F.expr("count(DISTINCT user_id) AS came"))
     expected = join_summary(talks, registered_people(registrations), "event_id", "left")
-    absent = "coalesce(registered, 0) - coalesce(count, 0) AS absent"
+    absent = "coalesce(registered, 0) - coalesce(came, 0) AS absent"
     return expected.join(came, "talk_id", "left").selectExpr(*talks.columns, absent)

@@ -160,9 +160,9 @@ class Site:
         pair = frozenset((sender, receiver))
         if (receiver, sender) in self.pending[pair]:
             self.friendships[pair] = (sender, receiver)
-        self.pending[pair] = [] if pair in self.friendships else [
-            *self.pending[pair], (sender, receiver)
-        ]
+            self.pending[pair].clear()
+        elif pair not in self.friendships:
+            self.pending[pair].append((sender, receiver))
 
     def _write_organizer(self, call):
         return self._claim(call, "users", self.users, call.newlogin, (call.newpassword, "org"))

@@ -42,9 +42,8 @@ def _decoded(seq, text):
         return seq, False, None, None, None
     names = sorted(arguments)
     hidden = [name for name in CONFIDENTIAL_ARGUMENTS if arguments.get(name) is not None]
-    return seq, True, command, names, [
-        "***" if name in hidden else arguments[name] for name in names
-    ]
+    values = ["***" if name in hidden else arguments[name] for name in names]
+    return seq, True, command, names, values
 
 
 def _typed(seq, command, arguments):

@@ -111,6 +111,15 @@ def test_talks_and_friends_can_be_merged_on_their_own(spark, resumed, odd_site,
         assert_same_rows(merge(spark, export), change_list)
 
 
+def test_a_batch_of_check_ins_rewrites_no_table(spark, odd_site, tmp_path):
+    before = loading.save_snapshot(Export(spark, odd_site).tables(), tmp_path)
+    login = next(login for login, _, role in table_rows(odd_site, "users") if role == "usr")
+    log = made_up.as_log([made_up.line("attendance", login=login, password="pw", talk="t1")])
+    after = ingest.ingest(before, made_up.frame(spark, "command_log", log), SECRET)
+    assert after.read("attendance").count() == before.read("attendance").count() + 1
+    assert after.unused_parts() == []
+
+
 def test_a_live_store_is_not_restored_over(spark, resumed):
     with pytest.raises(ValueError, match="live store"):
         ingest.restore_state(spark, resumed.commands, resumed.after.folder, SECRET, 100)

@@ -115,9 +115,8 @@ def test_recommendations(site, tmp_path):
     tables = site.tables()
     result = recommendations.backtest(tables, *RECOMMENDATION_PERIOD, 5, tmp_path / "model")
     lists = defaultdict(list)
-    for login, _, talk, score in sorted(
-        rows_of(result.predictions, "login", "pos", "talk", "score")
-    ):
+    advice = rows_of(result.predictions, "login", "pos", "talk", "score")
+    for login, _, talk, score in sorted(advice):
         lists[login].append((-score, talk))
     assert lists.keys() == {login for login, _, role in rows_of(site.users) if role == "usr"}
     assert all(len(dict(map(reversed, top))) == 5 and top == sorted(top) for top in lists.values())

@@ -29,9 +29,8 @@ def test_sweep(spark, any_size):
     expected = []
     for key, at, value in rows:
         seen = sorted((other, v) for k, other, v in rows if k == key and v is not None)
-        before, after = [v for other, v in seen if other < at], [
-            v for other, v in seen if other > at
-        ]
+        before = [v for other, v in seen if other < at]
+        after = [v for other, v in seen if other > at]
         total = sum(before) + (value or 0)
         expected.append((key, at, value, total, ([None] + before)[-1], (after + [None])[0]))
     swept = sweep(
@@ -125,11 +124,11 @@ def test_as_of_top(spark, any_size, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("min_shared", "jaccard", "light"), [
-        (3, True, 10), (2, False, 10), (1, True, 1), (3, False, 45)
-    ]
+    ("min_shared", "jaccard", "light"),
+    [(3, True, 10), (2, False, 10), (1, True, 1), (3, False, 45), (3, True, 100)],
 )
-def test_top_overlaps_stay_exact_with_heavy_members(spark, monkeypatch, min_shared, jaccard, light):
+def test_top_overlaps_are_exact(spark, monkeypatch, configure, min_shared, jaccard, light):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(overlap, "LIGHT_MEMBER_OWNERS", light)
     rng = random.Random(min_shared)
     popularity = {

@@ -58,9 +58,8 @@ def test_one_day_event_or_talk(site):
 
 def test_a_single_key_reaches_the_scan(site, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    assert "EqualTo(user_id,ann)" in final_plan(
-        schedules.attended_talks(site.attendance, site.talks, "ann")
-    )
+    attended = schedules.attended_talks(site.attendance, site.talks, "ann")
+    assert "EqualTo(user_id,ann)" in final_plan(attended)
 
 
 def test_the_viewers_role_decides_the_rejected_list(site):
