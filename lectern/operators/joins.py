@@ -22,9 +22,12 @@ def join_summary(
     """Join ``rows``, where a key may be hot, to an aggregate over the same keys.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle.
-    An aggregate would pass on its own partitioning instead, so that is dropped first.
+    An aggregate would pass on its own partitioning instead. ``least(key, key)`` is still the
+    key, but hides that partitioning, and costs nothing if the summary ends up being broadcast.
     """
-    return rows.join(summary.hint("rebalance"), keys, how)
+    names = [keys] if isinstance(keys, str) else keys
+    opaque = summary.withColumns({key: F.expr(f"least({key}, {key})") for key in names})
+    return rows.join(opaque, keys, how)
 
 
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,9 +23,7 @@ def earliest_per_login(followers: DataFrame, talks: DataFrame, key: str, limit:
     With a limit, only each key's own first talks can qualify, so the rest never join.
     """
     if limit > 0:
-        pairs = followers.join(
-            first_rows(talks, [key], BY_START, limit).drop("pos").hint("rebalance"), key
-        )
+        pairs = join_summary(followers, first_rows(talks, [key], BY_START, limit).drop("pos"), key)
     else:
         pairs = join_many(talks, followers, [key])
     return first_rows(pairs, ["login"], BY_START, limit)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lectern.concurrency import concurrently
-from lectern.schema import COLUMNS, TABLE_NAMES, Tables
+from lectern.schema import COLUMNS, TABLE_NAMES, Tables, schema_of
 from lectern.sources.files import Folder
 
 # This many appended parts of one generation are rewritten as one part of the next generation,
@@ -66,16 +66,21 @@ class Store:
         return table in self._tables
 
     def read(self, table: str) -> DataFrame:
-        """A table with its recorded schema. A site table that was never written is empty."""
-        if self.has(table):
-            return self._read_parts(table, self._tables[table]["parts"])
-        if table not in COLUMNS:
+        """A table with the schema that was recorded when it was written."""
+        if not self.has(table):
             raise KeyError(f"version {self.version} of {self.folder} has no table {table!r}")
-        columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in COLUMNS[table].items()]
-        return self.spark.range(0).limit(0).selectExpr(*columns)
+        return self._read_parts(table, self._tables[table]["parts"])
 
     def tables(self) -> Tables:
-        return Tables(**{name: self.read(name) for name in TABLE_NAMES})
+        """The site's eight tables in their declared schemas. One never written is empty."""
+
+        def declared(table: str) -> DataFrame:
+            if self.has(table):
+                return self._read_parts(table, self._tables[table]["parts"], schema_of(table))
+            columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in COLUMNS[table].items()]
+            return self.spark.range(0).limit(0).selectExpr(*columns)
+
+        return Tables(**{name: declared(name) for name in TABLE_NAMES})
 
     def commit(
         self,
@@ -103,10 +108,10 @@ class Store:
         )
         return [f"{self.folder}/{path}" for path in written if path not in used]
 
-    def _read_parts(self, table: str, parts: list[dict]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table]["schema"])
+    def _read_parts(self, table: str, parts: list[dict], schema: str | None = None) -> DataFrame:
+        recorded = StructType.fromJson(self._tables[table]["schema"])
         paths = [f"{self.folder}/{part['path']}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema or recorded).parquet(*paths)
 
     def _write(self, table: str, rows: DataFrame, kept: tuple = (), generation: int = 0) -> dict:
         path = f"tables/{table}/{uuid4().hex}"
