@@ -39,7 +39,7 @@ def answer_day_plan(history: History) -> DataFrame:
     day = "CAST(start_ts AS date) AS day"
     requests = history.requests("day_plan").selectExpr("seq", day, "0 AS row_limit")
     programme = history.accepted.selectExpr(*_VERSION, day, "room", "start_ts")
-    plan = as_of_top(requests, programme, ["day"], [F.asc_nulls_last("room"), *_BY_START])
+    plan = as_of_top(requests, programme, ["day"], ["room IS NULL", "room", *_BY_START])
     return history.with_card(plan.select("seq", "pos", "talk_id"), CARD)
 
 
@@ -59,7 +59,9 @@ def answer_recently_added_talks(history: History) -> DataFrame:
     talks = history.periods.selectExpr(
         *_VERSION, "register_ts", "created_seq", "status = 'rejected' AS rejected"
     )
-    newest_first = [F.desc("register_ts"), F.desc("created_seq"), "talk_id"]
+    newest_first = [
+        f"{_LAST_MOMENT} - register_ts", "created_seq IS NULL", "-created_seq", "talk_id"
+    ]
     recent = as_of_top(requests, talks, ["rejected"], newest_first)
     return history.with_card(recent.select("seq", "pos", "talk_id"), SPEAKER_CARD)
 

@@ -12,7 +12,7 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lectern.jobs import ingest, loading, replies
 from lectern.plans.catalog import standard_plans
@@ -93,7 +93,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         _deliver(plans[args.plan](spark, args.export), args.output)
 
 
-def _deliver(result, output: str | None) -> None:
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output is None:
         result.show(truncate=60)
     else:
@@ -129,8 +129,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.job == "plans":
-        for name, plan in standard_plans().items():
-            print(f"{name:28} {inspect.getdoc(plan)}")
+        plans = standard_plans().items()
+        print("\n".join(f"{name:28} {inspect.getdoc(plan)}" for name, plan in plans))
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lectern").setLevel(logging.INFO)

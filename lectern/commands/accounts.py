@@ -9,16 +9,17 @@ Once the contests are settled, the accounts follow from one join and one aggrega
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lectern.commands.protocol import open_to
+from lectern.functions.conditions import is_among
 from lectern.operators.joins import join_summary, union_all
 from lectern.operators.ordered import earliest
 from lectern.schema import ROLES
 from lectern.sources.scratch import materialize
 
-# Contests are rare. At most this many are settled by walking through them in log order.
+# Contests are rare. At most this many at a time are settled by walking through them in log order.
 SEQUENTIAL_CONTESTS = 10_000
 
 
@@ -59,31 +60,33 @@ def _without_beaten_sponsors(enrolments: DataFrame, contests: DataFrame) -> Data
     """Drop the enrolments of would-be organizers who lost their own login.
 
     Claims are named by their seq. A ``rival`` is beaten if a ``sponsor`` contesting it stands,
-    and a sponsor always precedes its rival. While there are many contests, each pass settles
-    those whose sponsor nobody contests.
+    and a sponsor always precedes its rival. Each pass settles the earliest contests, however
+    deeply they depend on each other, and all whose sponsor nobody contests, however many.
     """
-    beaten_early = []
+    settled = []
     while True:
-        rest = contests.orderBy("rival").limit(SEQUENTIAL_CONTESTS + 1).collect()
-        if len(rest) <= SEQUENTIAL_CONTESTS:
+        first = contests.orderBy("rival").limit(SEQUENTIAL_CONTESTS).collect()
+        beaten = _beaten_rivals(first)
+        if len(first) < SEQUENTIAL_CONTESTS:
             break
         contested = contests.selectExpr("rival AS sponsor").distinct()
         won = join_summary(contests, contested, "sponsor", "left_anti")
+        won = won.unionByName(contests.filter(is_among("rival", beaten)))
         losers = materialize(won.select("rival").distinct())
-        beaten_early.append(losers.toDF("sponsor"))
-        open_contests = contests.join(losers, "rival", "left_anti")
-        contests = materialize(
-            open_contests.join(beaten_early[-1], "sponsor", "left_anti").distinct()
-        )
-    if beaten_early:
-        enrolments = enrolments.join(union_all(beaten_early), "sponsor", "left_anti")
-    beaten: set[int] = set()
-    for contest in rest:
+        settled.append(losers.toDF("sponsor"))
+        undecided = contests.join(losers, "rival", "left_anti")
+        contests = materialize(undecided.join(settled[-1], "sponsor", "left_anti").distinct())
+    if settled:
+        enrolments = enrolments.join(union_all(settled), "sponsor", "left_anti")
+    return enrolments.filter(f"NOT {is_among('sponsor', beaten)}")
+
+
+def _beaten_rivals(contests_in_order: list[Row]) -> set[int]:
+    beaten = set()
+    for contest in contests_in_order:
         if contest.sponsor not in beaten:
             beaten.add(contest.rival)
-    if beaten:
-        enrolments = enrolments.filter(f"sponsor NOT IN ({', '.join(map(str, sorted(beaten)))})")
-    return enrolments
+    return beaten
 
 
 def authorize(commands: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -33,6 +33,9 @@ LIKED_GRADE = 7
 # How much one grade point above average adds to the logarithm of a speaker's appeal.
 APPEAL_PER_GRADE = 0.05
 
+# The visit rates assumed for a kind of tie that no earlier talk has put to the test.
+UNTESTED_RATE = "if(kind = 'participant', 0.001D, 0.1D)"
+
 _ANCHOR = ["channel", "anchor"]
 _TALK_ANCHORS = "stack(3, 'event', event_id, 'speaker', speaker, 'site', '') AS (channel, anchor)"
 
@@ -99,7 +102,8 @@ def train(evidence: Evidence, folder: str) -> None:
     offered = talks.selectExpr(_TALK_ANCHORS).groupBy(*_ANCHOR).agg(F.expr("count(*) AS talks"))
     # The visit that founded a tie says nothing about what the tie leads to.
     founding = "int(kind IN ('liked', 'heard'))"
-    rate = f"(sum(visits - {founding}) + 1) / (sum(double(talks - {founding})) + 10) AS rate"
+    chances = f"sum(double(talks - {founding})) + 1 / {UNTESTED_RATE}"
+    rate = f"(sum(visits - {founding}) + 1) / ({chances}) AS rate"
     rates = join_summary(evidence.ties, offered, _ANCHOR).groupBy("kind").agg(F.expr(rate))
     rates.write.parquet(f"{folder}/rates")
 
@@ -130,7 +134,7 @@ def recommend(ties: DataFrame, candidates: DataFrame, folder: str, limit: int) -
         reached = join_summary(weighted, best, _ANCHOR)
     else:
         reached = join_many(offers, weighted, _ANCHOR)
-    score = F.expr("max(coalesce(rate, if(kind = 'participant', 0.001D, 0.1D)) * appeal) AS score")
+    score = F.expr(f"max(coalesce(rate, {UNTESTED_RATE}) * appeal) AS score")
     scored = reached.groupBy("login", "talk_id").agg(score)
     top = first_rows(scored, ["login"], [F.desc("score"), "talk_id"], limit)
     return with_card(
@@ -155,8 +159,6 @@ def backtest(site: Site, start: Moment, end: Moment, limit: int, folder: str) ->
         .selectExpr("user_id AS login", "talk_id AS talk")
         .join(site.users.filter("role = 'usr'"), "login", "left_semi")
     )
-    hits = came.join(advice, ["login", "talk"], "left").groupBy("login").agg(
-        F.expr("count(pos) AS hits")
-    )
-    hit_rate = hits.selectExpr("avg(int(hits > 0))").first()[0]
+    hits = came.join(advice, ["login", "talk"], "left").groupBy("login").agg(F.count("pos"))
+    hit_rate = hits.toDF("login", "hits").selectExpr("avg(int(hits > 0))").first()[0]
     return common.report(advice, {"hit_rate": hit_rate}, folder)

@@ -2,29 +2,31 @@
 
 A *probe* has a ``seq``. A *version* is valid for ``from_seq <= seq < to_seq``. For most keys an
 equi-join with that condition is all it takes. But where a key has many probes and many versions
-(the hot event, or a ranking of all talks), comparing every pair would be quadratic, even though
-each probe may want only ten rows.
-
-The probes of such a *crowded* key are therefore split into ``FAN_OUT`` batches of similar
-probes, each batch again, and so on. Versions are handed down this tree one level at a time. A
-batch receives only the versions that some probe in it could match, and of those that all its
-probes match, only as many as its largest limit asks for. Each version thus meets at most
-``FAN_OUT`` rows per batch it has reached, and the result is exact.
+(the hot event, or a ranking of all accepted talks), comparing every pair would be quadratic, even
+though each probe may want only ten rows.
+
+The probes of such a *crowded* key are therefore split into a few dozen batches of similar
+probes, each batch again, and so on. Versions are handed down this tree one level at a time, and a
+batch receives only those that some probe in it could match. If its largest limit is k, and k
+versions match all of its probes, then nothing ranked behind those k is handed down either. A
+version is never compared with more than the children of a batch it has reached, and the result
+is exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from itertools import cycle
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import repeat_rows, union_all
-from lectern.operators.ordered import MAP_SIDE_LIMIT, Order, first_rows, numbered, single_task_rows
+from lectern.operators.ordered import MAP_SIDE_LIMIT, first_rows, numbered, single_task_rows
 from lectern.sources.scratch import materialize, measure
 
+# The most probes in a batch at the lowest level, and roughly the number of children per batch.
 FAN_OUT = 32
 
 # The ``to_seq`` of a version that nothing has replaced.
@@ -36,8 +38,9 @@ class _Match:
     """How probes meet versions. ``depth`` is the largest limit by which versions may be cut."""
 
     keys: list[str]
+    probe_count: int
     within: str | None = None
-    order: Order = ()
+    order: Sequence[str] = ()
     depth: int = 0
 
     def condition(self, early: str = "", late: str = "") -> str:
@@ -51,56 +54,61 @@ class _Match:
     def axes(self) -> list[str]:
         return ["seq"] if self.within is None else ["seq", "range_start", "range_end"]
 
+    @property
+    def rank(self) -> str:
+        return f"struct({', '.join(self.order)})"
+
 
 def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every probe with every version of its key that was valid at its ``seq``."""
     probes, found = measure(probes.withColumn("_depth", F.lit(0)), probes="count(*)")
-    return _matches(probes, found["probes"], versions, _Match(list(keys))).drop("_depth")
+    return _matches(probes, versions, _Match(list(keys), found["probes"])).drop("_depth")
 
 
 def as_of_top(
     probes: DataFrame,
     versions: DataFrame,
     keys: Sequence[str],
-    order: Order,
+    order: Sequence[str],
     within: str | None = None,
     copies: str | None = None,
     per: Sequence[str] = ("seq",),
-    across_keys: Order | None = None,
+    across_keys: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The first ``row_limit`` matches of each ``seq`` by ``order``, with their ``pos``.
+    """The first ``row_limit`` matches of each ``seq``, with their ``pos``.
 
+    ``order`` lists SQL expressions over version columns, all ascending with nulls first.
     ``row_limit`` is a probe column; 0 or less keeps all matches. ``within`` names a version
     column that must lie between the probe's ``range_start`` and ``range_end``. ``copies`` names a
     probe column that says how many times each of its matches counts.
 
     One ``seq`` may probe several keys, once each. Their matches form one list, unless ``per``
-    names the keys too. ``order`` may use only version columns; ``across_keys`` can merge the
-    keys by probe columns as well, provided that it keeps each key's own order.
+    names the keys too. ``across_keys`` replaces ``order`` for that list and may use probe
+    columns, provided that it keeps each key's own order.
     """
     depth = F.expr(f"if(row_limit BETWEEN 1 AND {MAP_SIDE_LIMIT}, row_limit, 0)")
     probes, found = measure(
         probes.withColumn("_depth", depth),
         probes="count(*)",
-        depth="max(_depth)",
+        depth="coalesce(max(_depth), 0)",
         uncut="count_if(_depth = 0)",
     )
-    match = _Match(list(keys), within, order, found["depth"] or 0)
-    matches = _matches(probes, found["probes"], versions, match)
+    match = _Match(list(keys), found["probes"], within, order, found["depth"])
+    matches = _matches(probes, versions, match)
     if copies is not None:
         matches = repeat_rows(matches, f"if(row_limit > 0, least({copies}, row_limit), {copies})")
-    merged = replace(match, order=across_keys or order)
+    list_order = across_keys or order
+    ranked = _leading(matches, per, list_order, match.depth)
     if found["uncut"]:
-        ranked = numbered(_cut(matches, "_depth > 0", per, merged), per, merged.order)
-    else:
-        ranked = _leading(matches, per, merged)
-    return ranked.filter("row_limit <= 0 OR pos <= row_limit").drop("_depth")
+        long_lists = numbered(matches.filter("_depth = 0"), per, list(map(F.expr, list_order)))
+        ranked = ranked.unionByName(long_lists.filter("row_limit <= 0 OR pos <= row_limit"))
+    return ranked.drop("_depth")
 
 
-def _matches(probes: DataFrame, count: int, versions: DataFrame, match: _Match) -> DataFrame:
+def _matches(probes: DataFrame, versions: DataFrame, match: _Match) -> DataFrame:
     """All matches, except some that are known to lie beyond their probe's ``_depth``."""
     crowded, largest = None, None
-    if count > FAN_OUT:
+    if match.probe_count > FAN_OUT:
         crowded, largest = _crowded_keys(probes, versions, match.keys)
     if largest is None:
         return probes.join(versions, match.keys).filter(match.condition())
@@ -131,42 +139,52 @@ def _crowded_keys(
 
 
 def _descend(probes: DataFrame, versions: DataFrame, largest: int, match: _Match) -> DataFrame:
-    """Pair each probe with the versions that reach its batch at the lowest level of the tree."""
+    """Pair each probe with the versions that reach its batch at the lowest level of the tree.
+
+    Every level cuts the batches along each axis in turn, so that they are narrow in all of them.
+    """
+    ways = math.ceil(FAN_OUT ** (1 / len(match.axes)))
     sizes = [FAN_OUT]
-    while sizes[-1] * FAN_OUT < largest:
-        sizes.append(sizes[-1] * FAN_OUT)
+    while sizes[-1] * ways < largest:
+        sizes.append(sizes[-1] * ways)
     batch = [*match.keys, "_batch"]
-    bounds = [f"{edge}({axis}) AS _{edge}_{axis}" for axis in match.axes for edge in ("min", "max")]
-    some_match, all_match = match.condition("_max_", "_min_"), match.condition("_min_", "_max_")
-
     # Probes that allow no cut get a tree of their own, so that they do not spoil the others'.
     probes = probes.withColumn("_batch", F.expr("if(_depth > 0, 0L, 1L)"))
-    reached, parent = versions, match.keys
-    for size, axis in zip(reversed(sizes), cycle(match.axes)):
-        probes = numbered(probes, batch, [axis, "seq"], "_place").selectExpr(
-            "* EXCEPT (_batch, _place)",
-            "_batch AS _parent",
-            f"_batch * {FAN_OUT} + (_place - 1) DIV {size} AS _batch",
-        )
-        batches = probes.groupBy(*batch, "_parent").agg(
-            *map(F.expr, bounds), F.expr("max(_depth) AS _depth")
-        )
-        offered = reached.withColumnRenamed("_batch", "_parent").join(materialize(batches), parent)
-        kept = _cut(offered.filter(some_match), f"_depth > 0 AND {all_match}", batch, match)
+    reached = versions
+    while sizes:
+        probes = probes.withColumn("_parent", F.col("_batch"))
+        for axis in match.axes[: len(sizes)]:
+            child = F.expr(f"_batch * {ways} + (_place - 1) DIV {sizes.pop()}")
+            placed = numbered(probes, batch, [axis, "seq"], "_place")
+            probes = placed.withColumn("_batch", child).drop("_place")
+        kept = _hand_down(reached.withColumnRenamed("_batch", "_parent"), probes, match)
         reached = materialize(kept.select(*versions.columns, "_batch"))
-        probes, parent = probes.drop("_parent"), [*match.keys, "_parent"]
-    return probes.join(reached, batch).drop("_batch")
+    return probes.join(reached, batch).drop("_batch", "_parent")
 
 
-def _cut(rows: DataFrame, where: str, group: Sequence[str], match: _Match) -> DataFrame:
-    """Of the rows that meet ``where``, keep only each group's first ``_depth``."""
+def _hand_down(versions: DataFrame, probes: DataFrame, match: _Match) -> DataFrame:
+    """The versions that each ``_batch`` needs of its ``_parent``'s (at the top: its key's)."""
+    batch = [*match.keys, "_batch"]
+    parent = [*match.keys, "_parent"] if "_parent" in versions.columns else match.keys
+    bounds = [f"{edge}({axis}) AS _{edge}_{axis}" for axis in match.axes for edge in ("min", "max")]
+    summaries = map(F.expr, [*bounds, "max(_depth) AS _depth"])
+    batches = materialize(probes.groupBy(*batch, "_parent").agg(*summaries))
+    wanted_by_some = match.condition("_max_", "_min_")
     if not match.depth:
-        return rows
-    leading = _leading(rows.filter(where), group, match)
-    return leading.filter("pos <= _depth").drop("pos").unionByName(rows.filter(f"NOT ({where})"))
+        return versions.join(batches, parent).filter(wanted_by_some)
+    seen_by_all = versions.join(batches, parent).filter(match.condition("_min_", "_max_"))
+    last_needed = _leading(seen_by_all, batch, match.order, match.depth).filter("pos = _depth")
+    bars = last_needed.selectExpr(*batch, f"{match.rank} AS _bar")
+    offered = versions.join(materialize(batches.join(bars, batch, "left")), parent)
+    return offered.filter(f"{wanted_by_some} AND (_bar IS NULL OR {match.rank} <= _bar)")
 
 
-def _leading(rows: DataFrame, group: Sequence[str], match: _Match) -> DataFrame:
-    """Groups are packed into a struct, or Spark would leave them with their hot key's task."""
+def _leading(rows: DataFrame, group: Sequence[str], order: Sequence[str], depth: int) -> DataFrame:
+    """The first ``_depth`` rows of each group, which is at most ``depth``, with their ``pos``.
+
+    Groups are packed into a struct, or Spark would leave them all with their hot key's task.
+    """
     packed = rows.withColumn("_group", F.struct(*group) if len(group) > 1 else F.col(group[0]))
-    return first_rows(packed, ["_group"], match.order, max(match.depth, 1)).drop("_group")
+    limited = packed.filter("_depth > 0")
+    first = first_rows(limited, ["_group"], list(map(F.expr, order)), max(depth, 1))
+    return first.filter("pos <= _depth").drop("_group")

@@ -27,10 +27,13 @@ _ROW_COUNTS = {
     "rejected_talks": "rejected_talks",
 }
 _VALUES = {
-    "registered_count": "registered_count(:event)",
-    "absentee_count": "absentee_count(:event, :talk)",
+    "registered_count": "registered_count(event_id)",
+    "absentee_count": "absentee_count(event_id, :talk)",
 }
 
+# Scalar functions are applied to a row. With only constants, Spark would plan a nested-loop join.
+_EVENT_ROW = "(SELECT DISTINCT event_id FROM lectern_registrations WHERE event_id = :event)"
+
 
 def results_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ranking of skipped talks as JSON lines and its top as one reply; read it back."""
@@ -50,5 +53,8 @@ def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     times = {"start": SEASON[0], "end": SEASON[1], "now": EXPORT_TIME, "day": FEATURED["day"]}
     arguments = FEATURED | {name: moment(time) for name, time in times.items()}
     calls = [f"SELECT '{name}', count(*) FROM {rows}" for name, rows in _ROW_COUNTS.items()]
-    calls += [f"SELECT '{name}', {value}" for name, value in _VALUES.items()]
+    calls += [
+        f"SELECT '{name}', coalesce(max({value}), 0) FROM {_EVENT_ROW}"
+        for name, value in _VALUES.items()
+    ]
     return spark.sql(" UNION ALL ".join(calls), args=arguments).toDF("call_name", "result")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lectern.functions.conditions import is_among
 from lectern.operators.joins import join_summary, union_all
 from lectern.operators.ordered import first_rows
 from lectern.reports.measures import accepted
@@ -33,10 +34,10 @@ def _recall(store: Store, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The ``batch`` with ``is_new`` true, and the ledger's rows for the same keys with it false."""
     batch, found = measure(batch, days="collect_set(day_number)")
     known = batch.selectExpr("*", "true AS is_new")
-    if not (store.has("ledger") and found["days"]):
+    if not store.has("ledger"):
         return known
-    days = ", ".join(map(str, found["days"]))
-    earlier = store.read("ledger").filter(f"day_number IN ({days})").join(batch, keys, "left_semi")
+    same_days = store.read("ledger").filter(is_among("day_number", found["days"]))
+    earlier = same_days.join(batch, keys, "left_semi")
     return known.unionByName(earlier.selectExpr("*", "false AS is_new"))
 
 

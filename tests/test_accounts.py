@@ -31,6 +31,8 @@ def _replayed(spark, lines):
 def test_a_deep_chain_of_contests(spark):
     replay = _replayed(spark, _chain("o", 500))
     assert_same_rows(audit.organizers(replay), [(f"o{n}", 2 * n + 1, 1) for n in range(0, 500, 2)])
+    sponsors = [(f"o{n + 1}", f"o{n}") for n in range(0, 500, 2)]
+    assert_same_rows(replay.new_users.select("login", "created_by").dropna(), sponsors)
 
 
 @pytest.mark.parametrize("sequential", [1, 4])

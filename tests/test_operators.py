@@ -117,7 +117,7 @@ def test_as_of_top(spark, any_size, monkeypatch):
             versions, "key string, item int, score int, at int, from_seq long, to_seq long"
         ),
         ["key"],
-        [F.desc("score"), "item"],
+        ["-score", "item"],
         within="at",
     )
     assert_same_rows(top.select("seq", "pos", "item"), expected)
