@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators.ordered import earliest
 from lectern.schema import GRADE_IN_RANGE
+from lectern.sources.scratch import materialize
 
 TALK_COMMANDS = ("talk", "proposal", "reject")
 
@@ -117,9 +118,9 @@ def decisions(cases: DataFrame) -> DataFrame:
 def with_final_status(talks: DataFrame, cases: DataFrame) -> DataFrame:
     """Set each talk's ``status`` by its last decision, keeping the former as ``old_status``."""
     accepted = F.expr("max_by(new_status = 'accepted', seq) AS accepted")
-    last = decisions(cases).groupBy("talk_id").agg(accepted)
+    # With its size known, a small batch of decisions causes no shuffle of all stored talks.
+    last = materialize(decisions(cases).groupBy("talk_id").agg(accepted))
     status = "CASE accepted WHEN true THEN 'accepted' WHEN false THEN 'rejected' ELSE status END"
     decided = talks.join(last, "talk_id", "left")
-    return decided.withColumns({"status": F.expr(status), "old_status": F.col("status")}).drop(
-        "accepted"
-    )
+    updated = decided.withColumns({"status": F.expr(status), "old_status": F.col("status")})
+    return updated.drop("accepted")

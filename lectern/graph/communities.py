@@ -9,6 +9,9 @@ from lectern.graph.network import Network
 from lectern.operators.joins import join_summary
 from lectern.sources.scratch import LoopState, materialize
 
+# A change of modularity this small comes from the order of summation.
+_NOISE = 1e-9
+
 
 def friend_communities(network: Network, min_gain: float = 0.005) -> DataFrame:
     """``login, friends, community, community_size``. A community is named by its smallest login.
@@ -33,9 +36,9 @@ def friend_communities(network: Network, min_gain: float = 0.005) -> DataFrame:
         merge = materialize(_merge(links, total))
         links, result = state.save(_links(links, merge), modularity=modularity)
         gain, best = result["modularity"] - best, result["modularity"]
-        if gain > 1e-9:
+        if gain > _NOISE:
             merges.append(merge)
-        if gain < max(min_gain, 1e-9):
+        if gain < max(min_gain, _NOISE):
             return network.groups(merges, "community")
 
 

@@ -53,9 +53,8 @@ def nearest_source(network: Network, sources: DataFrame) -> DataFrame:
         labels, progress = state.save(best.select("id", "best.*"), changed="count_if(changed)")
         changed = progress["changed"]
     origins = network.people.selectExpr("id AS origin", "login AS source")
-    return labels.join(network.people, "id").join(origins, "origin").select(
-        "login", "hops", "source"
-    )
+    named = labels.join(network.people, "id").join(origins, "origin")
+    return named.select("login", "hops", "source")
 
 
 def _bridge_chains(arcs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -63,7 +62,8 @@ def _bridge_chains(arcs: DataFrame, passages: DataFrame) -> DataFrame:
 
     A passage has exactly two neighbours. A route that ends in one continues with that vertex's
     own route in the same direction, so its length doubles with each pass. Routes on a closed
-    ring of passages never arrive; a pass in which none arrives leaves only those.
+    ring of passages never arrive; a pass in which none arrives leaves only those. A route's
+    ``second`` and ``penultimate`` vertices tell the way onward from the way back.
     """
     ends = passages.selectExpr("id AS dst", "true AS is_passage")
     first_steps = arcs.join(ends, "dst", "left").selectExpr(

@@ -24,7 +24,7 @@ def friend_influence(
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
     base = 1 - damping
-    mean_degree = max(network.arc_count, 1) / max(network.people.count(), 1)
+    mean_degree = max(network.arc_count, 1) / max(network.head_count, 1)
     guess = f"{base}D + {damping / mean_degree}D * friends"
     scores = network.people.selectExpr("id", "friends", f"{guess} AS score", "0D AS before")
     state = LoopState()

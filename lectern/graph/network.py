@@ -24,6 +24,7 @@ class Network:
 
     people: DataFrame
     arcs: DataFrame
+    head_count: int
     arc_count: int
 
     @classmethod
@@ -31,11 +32,10 @@ class Network:
         friends = friends_of(friendships.filter("user1 <> user2")).select("login", "friend")
         friends, size = measure(friends, arcs="count(*)")
         degrees = friends.groupBy("login").agg(F.expr("count(*) AS friends"))
-        people = materialize(numbered(degrees, [], ["login"], "id"))
-        arcs = friends.join(people.selectExpr("login", "id AS src"), "login").join(
-            people.selectExpr("login AS friend", "id AS dst"), "friend"
-        )
-        return cls(people, materialize(arcs.select("src", "dst")), size["arcs"])
+        people, found = measure(numbered(degrees, [], ["login"], "id"), people="count(*)")
+        arcs = friends.join(people.selectExpr("login", "id AS src"), "login")
+        arcs = arcs.join(people.selectExpr("login AS friend", "id AS dst"), "friend")
+        return cls(people, materialize(arcs.select("src", "dst")), found["people"], size["arcs"])
 
     def groups(self, merges: list[DataFrame], name: str) -> DataFrame:
         """``people`` with the group they end in, named by its smallest login, and its size.

@@ -15,7 +15,7 @@ from lectern.functions.times import Moment, moment
 from lectern.models import common
 from lectern.operators.joins import join_summary
 from lectern.reports.measures import accepted, audience_sizes, registered_people
-from lectern.sources.scratch import materialize, measure, write_table
+from lectern.sources.scratch import materialize, measure
 
 FEATURES = {
     "in_event": "event_id IS NOT NULL",
@@ -45,11 +45,10 @@ def talk_settings(talks: DataFrame, conf_events: DataFrame, registrations: DataF
 def train(past: DataFrame, folder: str) -> None:
     """Learn from ``talk_settings`` with their ``actual`` audience, and save to a new folder."""
     examples = common.with_features(past.selectExpr("*", "log1p(actual) AS label"), FEATURES)
-    model = LinearRegression(solver="normal", regParam=0.001).fit(
-        common.with_blank_examples(examples)
-    )
+    estimator = LinearRegression(solver="normal", regParam=0.001)
+    model = estimator.fit(common.with_blank_examples(examples))
     draws = common.track_records(model.transform(examples), "speaker", "label - prediction")
-    write_table(draws, f"{folder}/speakers")
+    draws.write.parquet(f"{folder}/speakers")
     model.save(f"{folder}/estimator")
 
 
@@ -57,9 +56,8 @@ def predict(settings: DataFrame, folder: str) -> DataFrame:
     """Add the saved model's ``predicted`` audience to ``talk_settings``."""
     model = LinearRegressionModel.load(f"{folder}/estimator")
     draws = settings.sparkSession.read.parquet(f"{folder}/speakers")
-    scored = model.transform(
-        common.with_features(common.with_effect(settings, draws, "draw"), FEATURES)
-    )
+    described = common.with_features(common.with_effect(settings, draws, "draw"), FEATURES)
+    scored = model.transform(described)
     audience = f"expm1(least(greatest(prediction + draw, 0), {_LARGEST_LOG_AUDIENCE})) AS predicted"
     return scored.selectExpr(*settings.columns, audience)
 

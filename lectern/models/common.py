@@ -68,6 +68,7 @@ def with_effect(
 
 
 def mean_of(rows: DataFrame, value: str, default: float) -> float:
+    """The mean of a SQL expression, or ``default`` if there are no rows."""
     mean = rows.selectExpr(f"avg({value})").first()[0]
     return default if mean is None else mean
 

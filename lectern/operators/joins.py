@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How many rows of one key stay together when a crowded key is split.
 ROWS_PER_SALT = 1024
 
 
@@ -54,11 +55,3 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     copies = f"explode(sequence(1L, least(_left, {ROWS_PER_SALT}L)))"
     chunked = rows.withColumn("_left", F.expr(chunks))
     return chunked.withColumn("_copy", F.expr(copies)).drop("_left", "_copy")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for costly per-row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)

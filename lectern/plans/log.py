@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lectern.commands import audit, decode
 from lectern.commands.replay import Derivation, Replay
-from lectern.operators.joins import spread
+from lectern.operators.partitions import spread
 from lectern.plans.settings import SAMPLE_SECRET
 from lectern.reports import estimates
 from lectern.sources.exports import Export

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[4]",
         "spark.driver.memory": "2g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.stage.maxConsecutiveAttempts": "50",
+        "spark.buffer.pageSize": "1m",
         # A zone with daylight saving shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "Europe/Warsaw",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
