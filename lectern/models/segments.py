@@ -8,9 +8,8 @@ less. K-means groups the profiles by direction, so it is taste that counts and n
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Normalizer
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,9 @@ from lectern.sources.scratch import materialize, measure
 VOCABULARY_SIZE = 512
 KEYWORDS = 5
 
+# A word in more than this share of the titles, and in more than this many, is filler.
+FILLER_SHARE, FILLER_TITLES = 0.04, 50
+
 # An ungraded talk weighs as much as one with the middle grade.
 _WEIGHT = "(coalesce(points / nullif(grades, 0), 5) + 1) / 6"
 
@@ -55,8 +57,10 @@ def participant_segments(
         F.expr("sum(grades) AS grades_given"),
         F.expr("try_divide(sum(points), sum(grades)) AS avg_grade"),
     )
-    if found["rows"] and not programme.filter("size(words) > 0").isEmpty():
-        activity = activity.join(_cluster(experiences, programme, segments, seed), "login")
+    counter = _word_counter(programme)
+    if found["rows"] and counter.vocabulary:
+        grouped = _cluster(experiences, programme, counter, segments, seed)
+        activity = activity.join(grouped, "login")
     else:
         activity = activity.selectExpr("*", "1 AS segment", "'' AS keywords")
     return participants.join(activity, "login", "left").selectExpr(
@@ -69,16 +73,27 @@ def participant_segments(
     )
 
 
-def _cluster(experiences: DataFrame, programme: DataFrame, segments: int, seed: int) -> DataFrame:
+def _word_counter(programme: DataFrame) -> CountVectorizerModel:
+    """Counts the words that can mark a topic: neither filler nor peculiar to one title."""
+    filler = max(FILLER_TITLES, FILLER_SHARE * programme.count())
+    counter = CountVectorizer(
+        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=filler
+    )
+    return counter.fit(programme)
+
+
+def _cluster(
+    experiences: DataFrame,
+    programme: DataFrame,
+    counter: CountVectorizerModel,
+    segments: int,
+    seed: int,
+) -> DataFrame:
     """``login, segment, keywords`` for everyone with an experience."""
-    describing = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="topic"),
-        ]
-    ).fit(programme)
-    topics = materialize(describing.transform(programme).select("talk_id", "topic"))
+    counted = counter.transform(programme)
+    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
+    described = Normalizer(inputCol="weights", outputCol="topic").transform(weighted)
+    topics = materialize(described.select("talk_id", "topic"))
     taste = Summarizer.mean(F.col("topic"), F.expr(_WEIGHT)).alias("taste")
     # A partial mean is far larger than a row, so each person's rows are brought together first.
     gathered = experiences.join(topics, "talk_id").hint("rebalance", "login")
@@ -87,7 +102,7 @@ def _cluster(experiences: DataFrame, programme: DataFrame, segments: int, seed:
     profiles = materialize(directions.select("login", "features"))
     model = KMeans(k=segments, seed=seed, maxIter=15, tol=0.01).fit(profiles)
 
-    vocabulary = np.array(describing.stages[0].vocabulary)
+    vocabulary = np.array(counter.vocabulary)
     centres = np.array(model.clusterCenters())
     telling = np.argsort(centres.mean(axis=0) - centres, axis=1)[:, :KEYWORDS]
     keywords = F.lit([", ".join(vocabulary[words]) for words in telling])

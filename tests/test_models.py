@@ -165,6 +165,13 @@ def test_segments_separate_people_of_different_taste(spark):
     assert all(topics[topic].split()[0] in keywords for topic, _, keywords in groups)
 
 
+@pytest.mark.parametrize("talks", [[], [("t", "", DAY_ONE, 1, "s", None, DAY_ONE, "accepted")]])
+def test_segments_without_usable_titles(spark, talks):
+    rows = {"users": [("ann", "", "usr")], "talks": talks, "attendance": [("ann", "t")]}
+    frames = [made_up.frame(spark, *table) for table in (rows | {"ratings": []}).items()]
+    assert rows_of(participant_segments(*frames), "login", "segment") == [("ann", len(talks))]
+
+
 @pytest.mark.parametrize(
     "plan",
     [
