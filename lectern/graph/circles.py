@@ -3,46 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lectern.graph.network import Network
-from lectern.operators.joins import join_summary
-from lectern.sources.scratch import LoopState, materialize
+from lectern.operators.contraction import contract
 
 
 def friend_circles(network: Network) -> DataFrame:
-    """``login, circle, circle_size``. A circle is named by its smallest login.
-
-    Each pass merges vertices around local minima of a fresh hash (randomised contraction:
-    Boegeholz, Brand and Todor, ICDE 2020). The graph shrinks by a constant factor per pass
-    whatever its shape, so long chains need only logarithmically many passes.
-    """
-    merges = []
-    state = LoopState()
-    arcs, remaining = network.arcs, network.arc_count
-    while remaining:
-        merges.append(materialize(_leaders(arcs, seed=len(merges))))
-        between = _relabel(arcs, merges[-1]).filter("src <> dst").distinct()
-        arcs, size = state.save(between, arcs="count(*)")
-        remaining = size["arcs"]
+    """``login, circle, circle_size``. A circle is named by its smallest login."""
+    merges, _ = contract(network.arcs, network.arc_count)
     return network.groups(merges, "circle").drop("friends")
-
-
-def _leaders(arcs: DataFrame, seed: int) -> DataFrame:
-    """``id, leader``. Each vertex picks its neighbour with the smallest hash.
-
-    Its leader is that pick or the pick's own pick, whichever hashes lower. The second step lets
-    a hub and all its followers merge at once.
-    """
-    pick = F.expr(f"min_by(dst, xxhash64({seed}, dst))")
-    picks = arcs.groupBy("src").agg(pick).toDF("id", "pick")
-    leader = f"if(xxhash64({seed}, pick) < xxhash64({seed}, onward), pick, onward) AS leader"
-    return join_summary(picks, picks.toDF("pick", "onward"), "pick").selectExpr("id", leader)
-
-
-def _relabel(arcs: DataFrame, merge: DataFrame) -> DataFrame:
-    """Move both ends of every arc to their leader."""
-    for end in ("src", "dst"):
-        leaders = merge.selectExpr(f"id AS {end}", "leader")
-        arcs = arcs.join(leaders, end).drop(end).withColumnRenamed("leader", end)
-    return arcs

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.graph.friendships import friends_of
+from lectern.operators.contraction import compose
 from lectern.operators.joins import join_summary
 from lectern.operators.ordered import numbered
 from lectern.sources.scratch import materialize, measure
@@ -41,14 +42,9 @@ class Network:
         """``people`` with the group they end in, named by its smallest login, and its size.
 
         Each of the successive ``merges`` maps an ``id`` to a ``leader``, which is an id of the
-        next. They are composed from the last, which is the smallest.
+        next.
         """
-        leaders = self.people.selectExpr("id", "id AS leader").limit(0)
-        for merge in reversed(merges):
-            onward = leaders.selectExpr("id AS leader", "leader AS final")
-            leaders = merge.join(onward, "leader", "left").selectExpr(
-                "id", "coalesce(final, leader) AS leader"
-            )
+        leaders = compose(merges or [self.people.selectExpr("id", "id AS leader")])
         placed = self.people.join(leaders, "id", "left")
         members = materialize(
             placed.selectExpr("login", "friends", "coalesce(leader, id) AS leader")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.sources.scratch import measure
+
 # How many rows of one key stay together when a crowded key is split.
 ROWS_PER_SALT = 1024
 
@@ -31,6 +33,18 @@ def join_summary(
     return rows.join(opaque, keys, how)
 
 
+def side_table(rows: DataFrame, extra_bytes: str = "0") -> DataFrame:
+    """Write down rows that a much larger table will be joined to, and measure them.
+
+    They are marked for broadcast if they take at most ``spark.lectern.broadcastBytes``. Beyond
+    that the join shuffles, and adaptive execution splits its hot keys. ``extra_bytes`` is a SQL
+    expression for what a row holds in strings and arrays.
+    """
+    limit = int(rows.sparkSession.conf.get("spark.lectern.broadcastBytes", str(32 << 20)))
+    table, size = measure(rows, bytes=f"sum({8 * len(rows.columns) + 16}L + {extra_bytes})")
+    return F.broadcast(table) if (size["bytes"] or 0) <= limit else table
+
+
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 
