@@ -104,6 +104,13 @@ def map_groups(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(compute, schema)
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that clashes with none of the caller's."""
+    while name in map(str.lower, rows.columns):
+        name += "_"
+    return name
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if the name holds a dot."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -8,10 +8,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.llm import quality_classifier, quality_rules, tokenization
+from lectern.llm import (
+    main_text,
+    mixing,
+    neighbours,
+    quality_classifier,
+    quality_rules,
+    similarity_join,
+    substring_dedup,
+    tokenization,
+    url_filter,
+    web_archive,
+)
+from lectern.llm.url_filter import Rule
+from lectern.sources.scratch import new_folder
 
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 SIZE_CLASS = "floor(log2(1 + coalesce(octet_length(text), 0)))"
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +64,47 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     encoded = tokenization.encode(docs, tokenization.load_model(), verify=True)
     return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(embeddings)
+    return neighbours.search(index, embeddings.filter("vec_id % 100 = 0"), k=10)
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document less the long paragraphs and passages that an earlier one has too."""
+    docs = read_table(spark, data_dir, "documents")
+    return substring_dedup.remove_repeats(docs.select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, main_text.fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and how many documents it is similar to."""
+    return similarity_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC in the shared folder, and list what the archives then hold."""
+    folder = new_folder(spark, "archive")
+    web_archive.archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return web_archive.read_manifest(spark, folder)
+
+
+def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document stands in a mixture that weighs sources by the root of their size."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.schedule(docs, mixing.tempered_recipe(docs))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, and otherwise by its host's reputation."""
+    judged = url_filter.filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")

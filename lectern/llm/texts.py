@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lectern.llm.arrays import GOLDEN, from_binary, offsets_of, owners, ranges, scramble, sums
 
@@ -76,6 +77,24 @@ class Texts:
         return Spans(start, end, np.searchsorted(start, self.offsets))
 
 
+class Stretches(NamedTuple):
+    """Half-open ranges of a batch's words, the text that each is in, and their signed hashes."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    hashes: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Stretches:
+        return Stretches(*(column[chosen] for column in self))
+
+    def listed(self, hashes: np.ndarray, offsets: np.ndarray) -> Stretches:
+        """Those whose hash is in their own text's segment of ``hashes``."""
+        own = self.hashes.view(np.uint64) + self.text.view(np.uint64) * GOLDEN
+        wanted = hashes.view(np.uint64) + owners(offsets).view(np.uint64) * GOLDEN
+        return self.take(pc.is_in(own, pa.array(wanted)).to_numpy(zero_copy_only=False))
+
+
 class Windows(NamedTuple):
     """Hashes of runs of words, the first word of each, and their offsets by segment."""
 
