@@ -33,16 +33,23 @@ def join_summary(
     return rows.join(opaque, keys, how)
 
 
+def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
+    """Mark a table for broadcast if its measured bytes are at most ``spark.lectern.broadcastBytes``.
+
+    Beyond that a join with it shuffles, and adaptive execution splits the hot keys.
+    """
+    limit = int(table.sparkSession.conf.get("spark.lectern.broadcastBytes", str(32 << 20)))
+    return F.broadcast(table) if size <= limit else table
+
+
 def side_table(rows: DataFrame, extra_bytes: str = "0") -> DataFrame:
-    """Write down rows that a much larger table will be joined to, and measure them.
+    """Write down rows that a much larger table will be joined to, and ``broadcast_if_small``.
 
-    They are marked for broadcast if they take at most ``spark.lectern.broadcastBytes``. Beyond
-    that the join shuffles, and adaptive execution splits its hot keys. ``extra_bytes`` is a SQL
-    expression for what a row holds in strings and arrays.
+    ``extra_bytes`` is a SQL expression for what a row holds in strings and arrays.
     """
-    limit = int(rows.sparkSession.conf.get("spark.lectern.broadcastBytes", str(32 << 20)))
-    table, size = measure(rows, bytes=f"sum({8 * len(rows.columns) + 16}L + {extra_bytes})")
-    return F.broadcast(table) if (size["bytes"] or 0) <= limit else table
+    row_bytes = f"{8 * len(rows.columns) + 16}L + coalesce({extra_bytes}, 0)"
+    table, size = measure(rows, bytes=f"coalesce(sum({row_bytes}), 0)")
+    return broadcast_if_small(table, size["bytes"])
 
 
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
