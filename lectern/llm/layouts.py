@@ -41,6 +41,8 @@ class _Layout:
         self.named = random.choice([0, 0.6, 1, 1])
 
     def page(self) -> str:
+        if self._chance(0.03):
+            return self._wrapped(self._words(40, MAIN) if self._chance(0.4) else self._article())
         column = self._some(self._notice, self._menu, chance=0.2) + self._article()
         column += self._some(self._comments, self._form, self._notice, self._sidebar, chance=0.3)
         column = self._part("main", column) if self._chance(0.4) else self._wrapped(column)
@@ -56,6 +58,8 @@ class _Layout:
         return self._wrapped(body)
 
     def _article(self) -> str:
+        if self.semantic + self.named >= 1 and self._chance(0.05):
+            return self._part("article", "")
         blocks = [self._content() for _ in range(self._size(5, 1.0))]
         if self._chance(0.1):
             blocks = [self._words(30, MAIN) + "<br>" for _ in blocks]

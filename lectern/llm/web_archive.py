@@ -27,12 +27,8 @@ def archive_pages(
     left out. Rows with a null id, and all rows that share a smallest id, are responses. Other
     columns are ignored, and an empty table leaves an empty folder.
     """
-    rows = pages.selectExpr(
-        "page_id",
-        "url",
-        "CAST(coalesce(html, '') AS binary) AS payload",
-        "unhex(sha2(payload, 256)) AS content",
-    )
+    rows = pages.selectExpr("page_id", "url", "CAST(coalesce(html, '') AS binary) AS payload")
+    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     eligible = rows.filter(F.length("payload") >= min_revisit_bytes)
     spread = eligible.groupBy("content").agg(
         F.expr("min(page_id) AS original"), F.expr("max(page_id) AS last")
