@@ -20,7 +20,7 @@ from lectern.llm.arrays import from_binary, owners, scramble, to_binary
 from lectern.llm.batches import Columns, map_groups
 from lectern.llm.components import smallest_connected
 from lectern.llm.minhash import repetitions, signatures
-from lectern.operators.joins import side_table, union_all
+from lectern.operators.joins import broadcast_if_small, side_table, union_all
 from lectern.operators.ordered import single_task_rows
 from lectern.sources.scratch import measure
 
@@ -33,6 +33,7 @@ LEAF_SETS = 256
 # Splitting stops once a bucket's mean similarity reaches this share of the threshold.
 DENSE = 0.9
 _DENSITY_TOKENS = 48
+_MEMBER_BYTES = 32
 
 
 def embed(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -60,15 +61,17 @@ def candidate_edges(sets: DataFrame, threshold: float, recall: float) -> DataFra
     leaf_sets = min(LEAF_SETS, single_task_rows(sets.sparkSession))
     roots = F.expr(f"explode(sequence(1, {runs_needed(threshold, recall)}))")
     frontier = sets.withColumn("bucket", roots)
-    leaves, unsplit = [], []
+    leaves, unsplit, leaf_rows = [], [], 0
     for _ in range(MAX_DEPTH):
         children = _split(frontier, _branches(threshold), leaf_sets)
-        members, found = measure(children, crowded=f"count_if(size > {leaf_sets})")
+        members, found = measure(children, all="count(*)", crowded=f"count_if(size > {leaf_sets})")
         leaves.append(members.filter(f"size <= {leaf_sets}"))
+        leaf_rows += found["all"] - found["crowded"]
         if not found["crowded"]:
             break
         crowded = members.filter(f"size > {leaf_sets}")
-        likeness = _mean_similarity(crowded.join(sets, "node"))
+        lookup = broadcast_if_small(crowded, _MEMBER_BYTES * found["crowded"])
+        likeness = _mean_similarity(sets.join(lookup, "node"))
         is_dense = f"similarity >= {DENSE * threshold}D"
         likeness, found = measure(likeness, sparse=f"count_if(NOT {is_dense})")
         unsplit.append(crowded.join(likeness.filter(is_dense), "bucket", "left_semi"))
@@ -81,8 +84,9 @@ def candidate_edges(sets: DataFrame, threshold: float, recall: float) -> DataFra
 
     # Four standard errors of the estimate below the threshold: the exact check comes later.
     cutoff = threshold - 4 * np.sqrt(threshold * (1 - threshold) / TOKENS)
+    lookup = broadcast_if_small(union_all(leaves), _MEMBER_BYTES * leaf_rows)
     searched = map_groups(
-        union_all(leaves).join(sets, "node").select("bucket", "node", "tokens"),
+        sets.join(lookup, "node").select("bucket", "node", "tokens"),
         partial(_brute_force, cutoff),
         "node long, other long",
     )

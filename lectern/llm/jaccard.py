@@ -40,15 +40,16 @@ def shingle_sets(hashes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 def link_groups(
     members: DataFrame, sets: DataFrame, threshold: float, count_links: bool
 ) -> DataFrame:
-    """Link the ``members (group, node)`` whose ``sets (node, copies, shingles)`` are similar.
+    """Link the ``members (group, node, copies)`` whose ``sets (node, shingles)`` are similar.
 
-    Both should be written tables. The result has rows ``node, other, links`` whose pairs connect
+    ``sets`` may repeat rows. The result has rows ``node, other, links`` whose pairs connect
     exactly the nodes that links connect. With ``count_links``, a node's ``links`` add up to the
     ``copies`` of all its partners; without, more members can skip comparison.
     """
     block_sets = min(BLOCK_SETS, single_task_rows(members.sparkSession))
     load = f"greatest(1 / {block_sets}, size(shingles) / {BLOCK_SHINGLES})"
-    rows = members.join(sets, "node").withColumn("load", F.expr(load))
+    sets = materialize(sets.dropDuplicates(["node"]).withColumn("load", F.expr(load)))
+    rows = sets.join(side_table(members), "node")
     loads = rows.groupBy("group").agg(F.expr("sum(load) AS blocks"))
     crowded, found = measure(loads.filter("blocks > 1").select("group"), groups="count(*)")
     whole = rows.join(crowded, "group", "left_anti")

@@ -51,8 +51,8 @@ def repeated_paragraphs(rows: DataFrame, likeness: Likeness, recall: float) -> D
     wanted = members.groupBy(F.expr("node AS hash")).agg(F.expr("min(id) AS id"))
     texts = rows.join(lists_by_document(wanted), "id").select("text", "hashes")
     sets = map_pieces(texts, partial(_shingle, likeness), "node long, shingles array<long>")
-    sets = materialize(sets.dropDuplicates(["node"]).withColumn("copies", F.expr("1L")))
-    links = link_groups(members.drop("id"), sets, likeness.threshold, count_links=False)
+    single = members.selectExpr("group", "node", "1L AS copies")
+    links = link_groups(single, sets, likeness.threshold, count_links=False)
 
     clusters = side_table(connected_components(links).toDF("hash", "cluster"))
     clustered = paragraphs.join(clusters, "hash", "left")

@@ -48,8 +48,8 @@ def similar_documents(
     edges = candidate_edges(texts.select("node", "tokens"), threshold, recall)
     groups = connected_components(edges).toDF("node", "group")
     candidates = materialize(groups.join(texts.drop("tokens"), "node"))
-    sets = _sets_of(candidates, rows, width)
-    links = materialize(link_groups(candidates.select("group", "node"), sets, threshold, count_links))
+    members, sets = candidates.drop("holder"), _sets_of(candidates, rows, width)
+    links = materialize(link_groups(members, sets, threshold, count_links))
 
     found = side_table(_classes(texts.drop("tokens"), links), "octet_length(string(class_id))")
     worded = embedded.filter("node IS NOT NULL").join(found, "node", "left")
@@ -69,11 +69,10 @@ def keep_one_per_class(docs: DataFrame, classes: DataFrame, key: str = "doc_id")
 
 
 def _sets_of(candidates: DataFrame, rows: DataFrame, width: int) -> DataFrame:
-    """``node, copies, shingles`` for the candidates, from one document each."""
+    """``node, shingles`` for the candidates, from one document each."""
     holders = side_table(candidates.select("holder"), "octet_length(string(holder))")
     texts = rows.join(holders, F.expr("id <=> holder"), "left_semi").select("text")
-    sets = map_pieces(texts, partial(_shingle, width), "node long, shingles array<long>")
-    return materialize(sets.dropDuplicates(["node"]).join(candidates.select("node", "copies"), "node"))
+    return map_pieces(texts, partial(_shingle, width), "node long, shingles array<long>")
 
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
