@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +28,12 @@ def start_session(name: str = "lectern", settings: Mapping[str, str] | None = No
     """The active session, or a new one with the recommended tuning plus ``settings``."""
     builder = SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})})
     return builder.getOrCreate()
+
+
+def reach_workers(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import the library from where the caller did."""
+    environment = spark.sparkContext.environment
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    root = str(Path(__file__).resolve().parents[1])
+    if spark.sparkContext.master.startswith("local") and root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
