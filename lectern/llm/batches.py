@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lectern.llm.arrays import offsets_of, runs
+from lectern.session import reach_workers
 
 # A kernel takes Arrow columns and returns NumPy or Arrow columns by name.
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -24,15 +23,6 @@ Kernel = Callable[..., Columns]
 PIECE_BYTES = 1 << 19
 
 
-def reach_workers(spark: SparkSession) -> None:
-    """Let the Python workers of a local session import the library from where the caller did."""
-    environment = spark.sparkContext.environment
-    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    root = str(Path(__file__).resolve().parents[2])
-    if spark.sparkContext.master.startswith("local") and root not in known:
-        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
-
-
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

@@ -15,19 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.arrays import from_lists, offsets_of, owners, runs, sums, to_lists
+from lectern.llm.arrays import from_lists, offsets_of, sums, to_lists
 from lectern.llm.batches import Columns, map_groups
 from lectern.llm.components import smallest_connected
 from lectern.llm.texts import repeats
 from lectern.operators.joins import join_summary, side_table, union_all
 from lectern.operators.ordered import first_rows, single_task_rows
+from lectern.operators.tiles import shared_counts
 from lectern.sources.scratch import materialize, measure
 
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 500_000
 # Any centre gives exact results, so a few members are enough to vote on it.
 VOTERS = 31
-_MATRIX_COLUMNS = 4096
 _ROUNDING = 1e-9
 
 
@@ -131,8 +131,8 @@ def _compare_tiles(
     for first, last in zip(tiles, tiles[1:]):
         bounds = offsets[first : last + 1]
         left, right = np.flatnonzero(side[first:last] <= 0), np.flatnonzero(side[first:last] >= 0)
-        common = _overlaps(shingles[bounds[0] : bounds[-1]], bounds, left, right)
         sizes = np.diff(bounds)
+        common = shared_counts(shingles[bounds[0] : bounds[-1]], sizes, left, right)
         linked = common / (sizes[left, None] + sizes[right] - common) >= threshold
         if not side[first]:
             linked = np.triu(linked, 1)
@@ -142,20 +142,3 @@ def _compare_tiles(
         other[first:last] = node[first + smallest_connected(left[row], right[column], last - first)]
     found = links > 0
     return {"node": node[found], "other": other[found], "links": links[found]}
-
-
-def _overlaps(
-    shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """How many shingles each left set shares with each right one, as a matrix product."""
-    order = np.argsort(shingles)
-    holders = np.diff(runs(shingles[order]))
-    member = owners(offsets)[order[np.repeat(holders > 1, holders)]]
-    columns = offsets_of(holders[holders > 1])
-    common = np.zeros((len(left), len(right)))
-    for start in range(0, len(columns) - 1, _MATRIX_COLUMNS):
-        chunk = columns[start : start + _MATRIX_COLUMNS + 1]
-        holds = np.zeros((len(offsets) - 1, len(chunk) - 1), np.float32)
-        holds[member[chunk[0] : chunk[-1]], owners(chunk)] = 1
-        common += holds[left] @ holds[right].T
-    return common

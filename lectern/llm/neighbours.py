@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.arrays import from_lists, offsets_of, owners, ranges, runs, scramble
-from lectern.llm.batches import arrow_schema, reach_workers, to_batch
+from lectern.llm.batches import arrow_schema, to_batch
 from lectern.llm.hnsw import WAVE, Beams, Graph
 from lectern.operators.ordered import first_rows
+from lectern.session import reach_workers
 from lectern.sources.scratch import materialize, measure
 
 # Equal vectors share a node: node i stands for the ids from id_offsets[i] on.

@@ -21,8 +21,8 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from lectern.llm.batches import reach_workers
 from lectern.llm.warc_format import BLANK_LINE, encode_record, read_records
+from lectern.session import reach_workers
 
 # The columns that hold one WARC field each.
 FIELDS = {
