@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from lectern.commands import protocol
 from lectern.functions.parsing import parse_integer, parse_timestamp
 
-# ``from_json`` would accept glued lines and nested values, so a pattern checks the shape first.
-# Its quantifiers are possessive: matching takes linear time and no stack on very long lines.
+# ``from_json`` would accept glued lines and nested values, respell numbers and refuse long names,
+# so patterns check a line's shape and cut it up. Their quantifiers are possessive: matching takes
+# linear time and no stack on very long lines.
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_UNCLOSED_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_STRING = f'{_UNCLOSED_STRING}"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
 
@@ -30,13 +32,14 @@ def _members(value: str) -> str:
 _ARGUMENTS = rf"\{{{_SPACE}(?:{_members(f'{_STRING}|{_NUMBER}|true|false|null')})?+\}}"
 _WELL_FORMED = rf"\A{_SPACE}\{{{_SPACE}{_members(_ARGUMENTS)}\}}{_SPACE}\z"
 
-# ``from_json`` respells numbers (1e1 becomes 10.0), so lines that may hold one get them quoted.
-_MAY_BE_RESPELLED = rf":{_SPACE}(?:-0|-?+\d++[.eE]|-?+\d{{19}})"
-_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
+# In a well-formed line: a command with its arguments, and a name or value within that. A string
+# keeps its opening quote, which tells it from null.
+_MEMBER = rf'{_STRING}[^{{]++(?:{_STRING}|[^"}}]++)*+'
+_TOKEN = rf'({_UNCLOSED_STRING}|[\w.+-]++)"?+'
 
 # Nearly all lines are plain: one command with known arguments, each a whole number or non-empty
 # text without escapes. One pattern with a group per argument reads those several times faster
-# than the JSON parser. A group that matches again keeps its last value.
+# than cutting them up. A group that matches again keeps its last value.
 _PLAIN_VALUE = r'"?+((?<=")[^"\\\x00-\x1f]++(?=")|(?<!")(?:0|[1-9]\d*+)(?!"))"?+'
 _PLAIN_MEMBER = '"(?:' + "|".join(f'{name}": ?+{_PLAIN_VALUE}' for name in protocol.ARGUMENTS) + ")"
 _PLAIN_LINE = rf'\A\{{"(\w++)": ?+\{{(?:{_PLAIN_MEMBER}(?:, ?+(?=")|(?=\}})))*+\}}\}}\z'
@@ -56,13 +59,27 @@ def _with(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _call(arguments_type: str) -> str:
-    """SQL for the struct of a line's command and arguments; null if the line is malformed."""
-    quoted = f"""regexp_replace(line, r'{_NEXT_NUMBER}', '$1"$2"')"""
-    verbatim = f"if(line RLIKE r'{_MAY_BE_RESPELLED}', {quoted}, line)"
-    members = f"map_entries(from_json({verbatim}, 'map<string,{arguments_type}>'))"
-    last_of_first = _with(members, "m", "element_at(filter(m, e -> e.key = m[0].key), -1)")
-    return f"if(line RLIKE r'{_WELL_FORMED}', {last_of_first}, NULL)"
+def _text(token: str) -> str:
+    """SQL for what a ``_TOKEN`` says. The JSON parser only resolves escapes, at any length."""
+    unlimited = f"map('maxStringLen', '{2**31 - 1}')"
+    unescaped = f"""from_json('[' || {token} || '"]', 'array<string>', {unlimited})[0]"""
+    return rf"""CASE WHEN contains({token}, '\\') THEN {unescaped}
+                     WHEN startswith({token}, '"') THEN substring({token}, 2)
+                     WHEN {token} <> 'null' THEN {token} END"""
+
+
+def _call(arguments: str) -> str:
+    """SQL for the struct of a line's command and arguments; null if the line is malformed.
+
+    ``arguments`` makes them from ``given``, an array of ``name, place, value``, the last first.
+    """
+    tokens = f"transform(regexp_extract_all(member, r'{_TOKEN}'), token -> {_text('token')})"
+    members = f"transform(regexp_extract_all(line, r'{_MEMBER}', 0), member -> {tokens})"
+    last_of_first = _with(members, "m", "element_at(filter(m, c -> c[0] = m[0][0]), -1)")
+    pair = "struct(c[place] AS name, place, c[place + 1] AS value)"
+    given = f"transform(array_remove(sequence(size(c) - 2, -1, -2), -1), place -> {pair})"
+    call = f"struct(c[0] AS key, {_with(given, 'given', arguments)} AS value)"
+    return f"if(line RLIKE r'{_WELL_FORMED}', {_with(last_of_first, 'c', call)}, NULL)"
 
 
 def _unpacked(log: DataFrame, call: str) -> DataFrame:
@@ -77,19 +94,19 @@ def known_arguments(log: DataFrame) -> DataFrame:
     parts = rf"split(regexp_replace(line, r'{_PLAIN_LINE}|(?s).++', '{captures}'), '\n')"
     values = (f"if(p[{at}] = '', NULL, p[{at}]) AS `{name}`" for at, name in enumerate(names, 1))
     plain = f"struct(p[0] AS key, struct({', '.join(values)}) AS value)"
-    general = _call("struct<" + ",".join(f"`{name}`:string" for name in names) + ">")
+    last = "get(given, int(array_position(given.name, '{0}')) - 1).value AS `{0}`"
+    general = _call(f"struct({', '.join(map(last.format, names))})")
     return _unpacked(log, _with(parts, "p", f"if(p[0] <> '', {plain}, {general})"))
 
 
 def decode_commands(log: DataFrame) -> DataFrame:
     """Each line's command and all its arguments, sorted by name, with credentials masked."""
-    entries = "transform(map_entries(args), (e, i) -> struct(e.key AS name, i, e.value AS value))"
     last_per_name = "filter(entries, (e, i) -> NOT e.name <=> get(entries, i + 1).name)"
     confidential = f"e.name IN {protocol.sql_list(protocol.CONFIDENTIAL_ARGUMENTS)}"
     shown = f"if({confidential} AND e.value IS NOT NULL, '***', e.value)"
     return (
-        _unpacked(log.select("seq", "line"), _call("map<string,string>"))
-        .selectExpr("seq", "command", f"sort_array({entries}) AS entries")
+        _unpacked(log.select("seq", "line"), _call("sort_array(given)"))
+        .withColumnRenamed("args", "entries")
         .selectExpr("seq", "command", f"{last_per_name} AS entries")
         .selectExpr(
             "seq",

@@ -13,9 +13,44 @@ from dataclasses import astuple, dataclass
 from datetime import datetime
 from types import SimpleNamespace
 
-from lectern.commands.protocol import COMMANDS, INTEGER_ARGUMENTS, READS
 from tests.made_up import SECRET
 
+# The protocol as the service documents it: command, caller roles, further arguments.
+_PROTOCOL = """
+    open                     -
+    organizer                -        secret newlogin newpassword
+    user                     org      newlogin newpassword
+    event                    org      eventname start_timestamp end_timestamp
+    talk  org  speakerlogin talk title start_timestamp room initial_evaluation eventname
+    proposal                 usr      talk title start_timestamp
+    reject                   org      talk
+    evaluation               usr      talk rating
+    register_user_for_event  usr      eventname
+    attendance               usr      talk
+    friends                  usr      login2
+    user_plan                -        login limit
+    day_plan                 -        timestamp
+    best_talks               -        start_timestamp end_timestamp limit all
+    most_popular_talks       -        start_timestamp end_timestamp limit
+    attended_talks           usr
+    abandoned_talks          org      limit
+    recently_added_talks     -        limit
+    rejected_talks           usr,org
+    proposals                org
+    friends_talks            usr      start_timestamp end_timestamp limit
+    friends_events           usr      event
+"""
+
+
+def _rule(name, callers, *arguments):
+    roles = [] if callers == "-" else callers.split(",")
+    caller = "login1" if name == "friends" else "login"
+    required = [caller, "password", *arguments] if roles else arguments
+    return name, SimpleNamespace(roles=roles, caller_argument=caller, required=required)
+
+
+COMMANDS = dict(_rule(*row.split()) for row in _PROTOCOL.strip().splitlines())
+
 
 class _Members(list):
     """A JSON object as its list of members, with repeated names kept."""
@@ -45,7 +80,7 @@ def convert(name: str, text: str | None):
     """The typed value of an argument, or ``None`` if it is unusable."""
     if text is None:
         return None
-    if name in INTEGER_ARGUMENTS:
+    if name in ("room", "initial_evaluation", "rating", "limit"):
         fits = re.fullmatch(" *[+-]?[0-9]+ *", text) and -(2**31) <= int(text) < 2**31
         return int(text) if fits else None
     if not name.endswith("timestamp"):
@@ -97,6 +132,7 @@ class Site:
             self._ask(sender, receiver)
         self.outcomes, self.authorizations, self.cases, self.statuses = [], [], [], []
         self.duplicates, self._too_early, self.created = [], [], {}
+        self.succeeded = defaultdict(list)
         self.answers: dict[str, dict[int, list]] = defaultdict(dict)
 
     def run(self, log) -> Site:
@@ -137,9 +173,12 @@ class Site:
         if not allowed or None in values.values():
             return False
         call = SimpleNamespace(seq=seq, stamp=stamp, name=name, **values)
-        if name in READS:
+        if hasattr(self, f"_read_{name}"):
             self.answers[name][seq] = getattr(self, f"_read_{name}")(call)
-        return name in READS or name == "open" or getattr(self, f"_write_{name}")(call)
+        elif name != "open" and not getattr(self, f"_write_{name}")(call):
+            return False
+        self.succeeded[name].append(call)
+        return True
 
     def _claim(self, call, table, holders, key, value) -> bool:
         if key in holders:

@@ -3,14 +3,16 @@
 import json
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lectern.commands.decode import decode_commands, typed_arguments
-from lectern.commands.protocol import COMMANDS, CONFIDENTIAL_ARGUMENTS
+from lectern.commands.replay import Replay
 from tests import line_by_line, made_up
-from tests.made_up import as_log, line
-from tests.support import assert_same_rows, final_plan, table_rows
+from tests.line_by_line import COMMANDS
+from tests.made_up import SECRET, as_log, line
+from tests.support import assert_same_rows, final_plan, rows_of, table_rows
 
 ODD_LINES = [
     *["", " ", "null", "[]", "{}", "{", '{"a":1}', '{"a":null}', '{"a":[]}', '[{"a":{}}]'],
@@ -41,7 +43,8 @@ def _decoded(seq, text):
     if command is None:
         return seq, False, None, None, None
     names = sorted(arguments)
-    hidden = [name for name in CONFIDENTIAL_ARGUMENTS if arguments.get(name) is not None]
+    confidential = "password", "newpassword", "secret"
+    hidden = [name for name in confidential if arguments.get(name) is not None]
     values = ["***" if name in hidden else arguments[name] for name in names]
     return seq, True, command, names, values
 
@@ -72,6 +75,39 @@ def test_odd_lines(spark):
     check_lines(spark, ODD_LINES)
 
 
+def test_every_command_needs_exactly_its_arguments(spark):
+    def usable(name):
+        return "2025-01-01" if name.endswith("timestamp") else "1"
+
+    lines = [
+        line(command, **{name: usable(name) for name in rule.required if name != missing})
+        for command, rule in COMMANDS.items()
+        for missing in (None, *rule.required)
+    ]
+    check_lines(spark, lines)
+
+
+def test_names_of_any_length(spark):
+    names = ["n" * 60_000, "\u00e9" * 60_000]
+    ignored = [line("day_plan", timestamp="2025-01-01", **{name: 1}) for name in names]
+    check_lines(spark, ignored + [line(name) for name in names])
+
+
+@pytest.mark.parametrize("ending", ["", "\n"], ids=["plain", "escaped"])
+def test_strings_of_any_length(spark, tmp_path, ending):
+    title, ann = "t" * 20_000_001 + ending, {"login": "ann", "password": "pw"}
+    lines = [
+        line("organizer", secret=SECRET, newlogin="org", newpassword="pw", **{"n" * 60_000: 1}),
+        line("user", login="org", password="pw", newlogin="ann", newpassword="pw"),
+        line("proposal", **ann, talk="t", title=title, start_timestamp="2025-01-01"),
+    ]
+    log = spark.read.parquet(made_up.write_file(tmp_path / "log", "command_log", as_log(lines)))
+    decoded = decode_commands(log).filter("seq = 3").selectExpr("length(arg_values[4])")
+    assert rows_of(decoded) == [(len(title),)]
+    assert rows_of(typed_arguments(log), "passed") == [(True,)] * 3
+    assert rows_of(Replay(log, SECRET).talks.selectExpr("length(title)")) == [(len(title),)]
+
+
 def test_number_and_time_formats(spark):
     limits = [line("recently_added_talks", limit=value) for value in INTEGERS]
     check_lines(spark, limits + [line("day_plan", timestamp=value) for value in TIMES])
