@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lectern.commands.protocol import open_to
 from lectern.functions.conditions import is_among
-from lectern.operators.joins import join_summary, union_all
+from lectern.operators.joins import join_optional, join_summary, union_all
 from lectern.operators.ordered import earliest
 from lectern.schema import ROLES
 from lectern.sources.scratch import materialize
@@ -101,9 +101,9 @@ def authorize(commands: DataFrame, accounts: DataFrame) -> DataFrame:
                           WHEN {needs_account} THEN coalesce({role_fits}, false)
                           ELSE true END"""
     holders = accounts.selectExpr("login AS caller", "pssw", "role", "created_seq")
+    named = commands.withColumn("caller", F.expr(f"if({needs_account}, login, NULL)"))
     return (
-        commands.withColumn("caller", F.expr(f"if({needs_account}, login, NULL)"))
-        .join(holders, "caller", "left")
+        join_optional(named, holders, "caller", spread="seq")
         .withColumn("caller_role", F.expr("if(password = pssw AND created_seq < seq, role, NULL)"))
         .withColumn("authorized", F.expr(authorized))
         .drop("password", "newpassword", "knows_secret", "pssw", "role", "created_seq")

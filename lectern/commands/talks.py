@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.operators.joins import hide_partitioning, join_optional
 from lectern.operators.ordered import earliest
 from lectern.schema import GRADE_IN_RANGE
 from lectern.sources.scratch import materialize
@@ -58,9 +59,9 @@ def talk_attempts(calls: DataFrame, events: DataFrame, accounts: DataFrame) -> D
         "event_id", "begin_ts AS event_begin", "end_ts AS event_end", "created_seq AS event_seq"
     )
     speakers = accounts.selectExpr("login AS other_login", "created_seq AS speaker_seq")
+    placed = join_optional(calls, windows, "event_id", spread="seq")
     return (
-        calls.join(windows, "event_id", "left")
-        .join(speakers, "other_login", "left")
+        join_optional(placed, speakers, "other_login", spread="seq")
         .selectExpr(
             "seq",
             "ingest_ts",
@@ -102,8 +103,9 @@ def entered_talks(attempts: DataFrame, stored: DataFrame | None = None) -> DataF
 def classify(attempts: DataFrame, entered: DataFrame) -> DataFrame:
     """Add ``talk_case``, the ``error`` of a failed command and the ``new_status`` it sets."""
     talk_case = f"if(created_seq < seq, {_CASE_IF_KNOWN}, case_if_new)"
+    dated = attempts.join(entered.select("talk_id", "created_seq"), "talk_id", "left")
     return (
-        attempts.join(entered.select("talk_id", "created_seq"), "talk_id", "left")
+        hide_partitioning(dated, "talk_id")
         .withColumn("talk_case", F.expr(talk_case))
         .withColumn("error", F.expr(_error("talk_case")))
         .withColumn("new_status", F.expr(_NEW_STATUS))

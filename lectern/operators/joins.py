@@ -19,18 +19,32 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def hide_partitioning(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep the steps before and after from sharing one shuffle on these keys.
+
+    Adaptive execution splits a skewed join only if the join has its shuffles to itself.
+    ``least(key, key)`` is still the key, but the optimizer does not see that.
+    """
+    return rows.withColumns({key: F.expr(f"least({key}, {key})") for key in keys})
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, where a key may be hot, to an aggregate over the same keys.
+    """Join ``rows``, where a key may be hot, to an aggregate over the same keys."""
+    names = [keys] if isinstance(keys, str) else keys
+    return rows.join(hide_partitioning(summary, *names), keys, how)
+
 
-    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle.
-    An aggregate would pass on its own partitioning instead. ``least(key, key)`` is still the
-    key, but hides that partitioning, and costs nothing if the summary ends up being broadcast.
+def join_optional(rows: DataFrame, parents: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left join on a text key that many rows lack.
+
+    A shuffle would send all those to one task, so they travel under ``spread``, a SQL expression
+    that differs between rows, and still match nothing.
     """
-    names = [keys] if isinstance(keys, str) else keys
-    opaque = summary.withColumns({key: F.expr(f"least({key}, {key})") for key in names})
-    return rows.join(opaque, keys, how)
+    matches = f"coalesce({key}, string({spread})) = _parent_key AND {key} IS NOT NULL"
+    joined = rows.join(parents.withColumnRenamed(key, "_parent_key"), F.expr(matches), "left")
+    return joined.drop("_parent_key")
 
 
 def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.sources.scratch import materialize, measure
+from lectern.sources.scratch import materialize, stored_and_counted
 
 Order = Sequence[Column | str]
 
@@ -38,9 +38,15 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -
     return ranked.filter(f"pos <= {limit}").withColumn("pos", F.expr("CAST(pos AS bigint)"))
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "pos") -> DataFrame:
+def numbered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str = "pos",
+    at_most: int | None = None,
+) -> DataFrame:
     """Add each row's position within its key, counted from 1."""
-    return sweep(rows, keys, order, totals={name: "1"})
+    return sweep(rows, keys, order, totals={name: "1"}, at_most=at_most)
 
 
 def earliest(rows: DataFrame, key: str, position: str) -> DataFrame:
@@ -58,15 +64,17 @@ def sweep(
     totals: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Go through each key's rows in order and add columns, each given as name and SQL expression.
 
     ``totals`` are running sums of non-null values, the row itself included. ``previous`` and
     ``following`` give the nearest non-null value in an earlier or a later row; with these two,
-    ``order`` must be plain column names.
+    ``order`` must be plain column names. A caller who knows that no key has more than ``at_most``
+    rows spares the pass that would find out.
     """
     totals, previous, following = totals or {}, previous or {}, following or {}
-    sliced, is_cut = _slices(rows, keys, order)
+    sliced, is_cut = _slices(rows, keys, order, at_most)
     inside = Window.partitionBy("_slice", *keys).orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = {name: F.expr(f"sum({sql})").over(so_far) for name, sql in totals.items()}
@@ -84,17 +92,22 @@ def sweep(
     return swept.select(*dict.fromkeys([*rows.columns, *added]))
 
 
-def _slices(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, bool]:
+def _slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, at_most: int | None
+) -> tuple[DataFrame, bool]:
     """The rows with a ``_slice`` number that rises along the order, and whether there are several.
 
     Range boundaries come from a sample, so the slices are written down before they are used.
     ``_tie`` lets a cut fall between equal rows.
     """
-    tagged = rows.selectExpr("*", "0 AS _slice", "monotonically_increasing_id() AS _tie")
-    table, size = measure(tagged, rows="count(*)")
-    if not _has_oversized_key(table, keys, size["rows"]):
+    table = rows.withColumn("_slice", F.lit(0))
+    if at_most is not None and at_most <= single_task_rows(rows.sparkSession):
+        return table, False
+    table, size = stored_and_counted(table)
+    if not _has_oversized_key(table, keys, size):
         return table, False
-    ranged = table.repartitionByRange(*keys, *order, "_tie").drop("_tie")
+    tagged = table.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = tagged.repartitionByRange(*keys, *order, "_tie").drop("_tie")
     return materialize(ranged.withColumn("_slice", F.spark_partition_id())), True
 
 

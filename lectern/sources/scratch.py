@@ -8,9 +8,10 @@ the optimizer the result's real size, so that only what is really small gets bro
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 from uuid import uuid4
 
@@ -63,21 +64,50 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.load(path, "parquet", rows.schema)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into an intermediate table."""
-    return write_table(rows, f"{_scratch_parent(rows.sparkSession)}/scratch-{uuid4().hex}")
+def freeing_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function of ``(spark, ...)`` write its result down and remove its other tables."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with scratch_scope(spark):
+            return write_table(job(spark, *arguments, **options), new_folder(spark, job.__name__))
 
+    return run
 
-def _observed(rows: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:
+
+def _write_measured(
+    rows: DataFrame, path: str, aggregates: dict[str, str]
+) -> tuple[DataFrame, dict[str, Any]]:
+    if not aggregates:
+        return write_table(rows, path), {}
     observation = Observation()
     columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
-    return rows.observe(observation, *columns), observation
+    return write_table(rows.observe(observation, *columns), path), observation.get
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into an intermediate table."""
+    return measure(rows)[0]
 
 
 def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate SQL aggregates over the rows in the same pass."""
-    watched, observation = _observed(rows, aggregates)
-    return materialize(watched), observation.get
+    path = f"{_scratch_parent(rows.sparkSession)}/scratch-{uuid4().hex}"
+    return _write_measured(rows, path, aggregates)
+
+
+def stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``rows`` in a form that is cheap to read again, and their number.
+
+    What only filters and projects one table in files is not written a second time.
+    """
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Filter", "Project"):
+        step = step.child()
+    if step.nodeName() == "LogicalRelation":
+        return rows, rows.count()
+    table, found = measure(rows, rows="count(*)")
+    return table, found["rows"]
 
 
 class LoopState:
@@ -90,9 +120,8 @@ class LoopState:
         """Like ``measure``. The table returned by the previous call can no longer be read."""
         spark = rows.sparkSession
         folder = OwnFolder(spark, _scratch_parent(spark))
-        watched, observation = _observed(rows, aggregates)
-        table = write_table(watched, folder.path)
+        saved = _write_measured(rows, folder.path, aggregates)
         if self._folder is not None:
             self._folder.remove()
         self._folder = folder
-        return table, observation.get
+        return saved

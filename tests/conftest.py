@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyarrow.dataset import dataset
 
 from lectern.session import start_session
+from lectern.sources import scratch
 from tests import made_up
 
 
@@ -52,19 +55,39 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def scratch_sizes(monkeypatch):
+    """The number of rows of every intermediate table that is written during a test."""
+    sizes, write_table = [], scratch.write_table
+
+    def counting(rows, path):
+        table = write_table(rows, path)
+        sizes.append(dataset(urlparse(path).path).count_rows())
+        return table
+
+    monkeypatch.setattr(scratch, "write_table", counting)
+    return sizes
+
+
+def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample exports")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_site() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_site() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_site() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
