@@ -7,8 +7,8 @@ Pairing all owners of a member is quadratic in that member's popularity, so it i
 * Sets with the same heavy members form a *family*, and only families are compared. Sets that
   share nothing but heavy members differ only in size and name, so just the first few of a family
   can enter anyone's top list.
-* Two families that share ``n`` members share one outside their ``n - 1`` most popular (prefix
-  filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006), so the very hottest members pair nothing.
+* Each family learns only of the families that can enter its top lists
+  (``lectern.operators.families``).
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import join_many, join_summary
+from lectern.operators.families import related_families
+from lectern.operators.joins import join_summary
 from lectern.operators.ordered import first_rows, numbered
 from lectern.sources.scratch import materialize, measure
 
@@ -100,7 +101,9 @@ def _owners(sets: DataFrame, limit: int, jaccard: bool, excluded: DataFrame | No
 def _candidates(sets: DataFrame, owners: DataFrame, min_shared: int) -> DataFrame:
     """``owner, other, shared`` for ordered pairs that include everyone's best partners."""
     popular = sets.groupBy("member").agg(F.expr("count(*) AS holders"))
-    heavy, found = measure(popular.filter(f"holders > {LIGHT_MEMBER_OWNERS}"), members="count(*)")
+    heavy = popular.filter(f"holders > {LIGHT_MEMBER_OWNERS}")
+    heavy = heavy.withColumn("number", F.monotonically_increasing_id())
+    heavy, found = measure(heavy, members="count(*)")
     if not found["members"]:
         return _both_ways(_pairs_through_members(sets, min_shared))
     heavy_sets = materialize(sets.join(heavy, "member"))
@@ -178,12 +181,19 @@ def _pairs_through_families(heavy_sets: DataFrame, owners: DataFrame, min_shared
     there is one queue of candidates for each, and every set takes what it wants from the front.
     """
     best_first = ["size", "name"]
-    members = owners.join(heavy_sets, "owner").selectExpr("family AS owner", "member", "holders")
-    related = _overlaps_by_prefix(materialize(members.distinct()), min_shared)
-    demand = owners.groupBy(F.expr("family AS owner")).agg(
-        F.expr("max(wants) AS wants"), F.expr("count(*) AS sets")
+    demand = materialize(
+        owners.groupBy("family").agg(
+            F.expr("min(struct(size, name, owner)) AS best"),
+            F.expr("max(size) AS largest"),
+            F.expr("max(wants) AS wants"),
+            F.expr("count(*) AS sets"),
+        )
     )
-    asked = _with_both(related, materialize(demand)).selectExpr(
+    leaders = demand.select("family", "best.*", "largest", "wants")
+    rarest_first = F.expr("sort_array(collect_list(struct(holders, number))).number AS members")
+    families = leaders.join(heavy_sets, "owner").groupBy(*leaders.columns).agg(rarest_first)
+    related = related_families(families.drop("owner"), min_shared)
+    asked = _with_both(related, demand.selectExpr("family AS owner", "wants", "sets")).selectExpr(
         "owner AS asking",
         "other AS family",
         "shared",
@@ -199,15 +209,3 @@ def _pairs_through_families(heavy_sets: DataFrame, owners: DataFrame, min_shared
     )
     paired = taken.join(queues, ["family", "shared", "pos"])
     return paired.filter("owner <> other").select(*_PAIR, "shared")
-
-
-def _overlaps_by_prefix(sets: DataFrame, min_shared: int) -> DataFrame:
-    """All ordered pairs of sets, each with itself too, that share at least ``min_shared``."""
-    rarer = sets
-    if min_shared > 1:
-        hottest = first_rows(sets, ["owner"], [F.desc("holders"), "member"], min_shared - 1)
-        rarer = sets.join(hottest, ["owner", "member"], "left_anti")
-    rarer = materialize(rarer.select("owner", "member"))
-    meeting = join_many(rarer, rarer.toDF("other", "member"), ["member"]).select(*_PAIR).distinct()
-    shared = common_members(meeting, sets).groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
-    return shared.filter(f"shared >= {min_shared}")
