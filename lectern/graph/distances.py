@@ -9,7 +9,10 @@ from lectern.functions.times import Moment, moment
 from lectern.graph.network import Network
 from lectern.operators.joins import union_all
 from lectern.reports.measures import accepted
-from lectern.sources.scratch import LoopState, materialize
+from lectern.sources.scratch import LoopState, materialize, measure
+
+# After this many passes, what has been settled is taken out of the search.
+PASSES_PER_PRUNING = 8
 
 
 def hops_to_speaker(
@@ -32,31 +35,46 @@ def nearest_source(network: Network, sources: DataFrame) -> DataFrame:
     """``login, hops, source`` for the people connected to one of the distinct ``sources``.
 
     Labels spread from those that changed in the last pass until none improves. Chains are
-    bridged beforehand, so the number of passes depends only on the junctions along a path.
+    bridged beforehand, so the number of passes depends only on the junctions along a path. A
+    pass writes only its frontier, and settled people and the routes to them are set aside now and
+    then, so a long tail costs no more than its own size.
     """
     marked = materialize(
         network.people.join(sources.selectExpr("login", "true AS is_source"), "login", "left")
     )
     passages = marked.filter("friends = 2 AND is_source IS NULL").select("id")
     routes = _bridge_chains(network.arcs, passages)
-    labels = marked.filter("is_source").selectExpr(
-        "id", "0 AS hops", "id AS origin", "true AS changed"
-    )
-    state, changed = LoopState(), True
-    while changed:
-        frontier = labels.filter("changed").selectExpr("id AS dst", "hops", "origin")
-        offers = routes.join(frontier, "dst").selectExpr(
-            "src AS id", "hops + length AS hops", "origin", "true AS changed"
-        )
-        candidates = union_all([offers, labels.withColumn("changed", F.lit(False))])
-        best = candidates.groupBy("id").agg(F.expr("min(struct(hops, origin, changed)) AS best"))
-        labels, progress = state.save(best.select("id", "best.*"), changed="count_if(changed)")
-        changed = progress["changed"]
+    frontier = marked.filter("is_source").selectExpr("id", "struct(0 AS hops, id AS origin) AS label")
+    settled, recent, pruned = [], [frontier], LoopState()
+    while True:
+        frontier, found = measure(_improvements(frontier, routes, recent), nearest="min(label.hops)")
+        if found["nearest"] is None:
+            break
+        recent.append(frontier)
+        if len(recent) > PASSES_PER_PRUNING:
+            # Every later offer is longer than the frontier's shortest label.
+            labels, is_final = materialize(_best(union_all(recent))), f"label.hops <= {found['nearest']}"
+            settled.append(labels.filter(is_final))
+            recent = [labels.filter(f"NOT {is_final}")]
+            routes, _ = pruned.save(routes.join(settled[-1], F.expr("src = id"), "left_anti"))
+    labels = union_all([*settled, _best(union_all(recent))]).select("id", "label.*")
     origins = network.people.selectExpr("id AS origin", "login AS source")
     named = labels.join(network.people, "id").join(origins, "origin")
     return named.select("login", "hops", "source")
 
 
+def _best(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("id").agg(F.expr("min(label) AS label"))
+
+
+def _improvements(frontier: DataFrame, routes: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """The best label that the frontier offers each person, if it beats all their known ones."""
+    offer = "struct(label.hops + length AS hops, label.origin AS origin) AS label"
+    offers = _best(routes.join(frontier, F.expr("dst = id")).selectExpr("src AS id", offer))
+    held = union_all(known).toDF("holder", "held")
+    return offers.join(held, F.expr("id = holder AND held <= label"), "left_anti")
+
+
 def _bridge_chains(arcs: DataFrame, passages: DataFrame) -> DataFrame:
     """``src, dst, length``: every arc, extended through ``passages`` to the next junction.
 

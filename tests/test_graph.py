@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from lectern.graph import distances
 from lectern.graph.circles import friend_circles
 from lectern.graph.communities import friend_communities
 from lectern.graph.distances import hops_to_speaker
@@ -119,3 +120,14 @@ def test_a_site_without_friendships(spark):
     empty = _network(spark, [("loner", "loner")])
     for algorithm in (friend_circles, friend_communities, friend_influence):
         assert algorithm(empty).isEmpty()
+
+
+def test_late_passes_along_a_ladder_write_only_their_frontier(spark, monkeypatch, scratch_sizes):
+    monkeypatch.setattr(distances, "PASSES_PER_PRUNING", 3)
+    rails = [[f"{side}{n}" for n in range(10)] for side in "lr"]
+    edges = [*pairwise(rails[0]), *pairwise(rails[1]), *zip(*rails)]
+    network = _network(spark, edges + [("l0", f"fan{n}") for n in range(200)])
+    found = distances.nearest_source(network, spark.createDataFrame([("l0",)], "login string"))
+    expected = [(login, n + side) for side in (0, 1) for n, login in enumerate(rails[side])]
+    assert_same_rows(found.filter("login NOT LIKE 'fan%'").drop("source"), expected)
+    assert max(scratch_sizes[-8:]) < 50
