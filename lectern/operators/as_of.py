@@ -18,13 +18,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import repeat_rows, union_all
+from lectern.operators.joins import join_summary, repeat_rows, union_all
 from lectern.operators.ordered import MAP_SIDE_LIMIT, first_rows, numbered, single_task_rows
-from lectern.sources.scratch import materialize, measure
+from lectern.sources.scratch import materialize, measure, stored_and_counted
 
 # The most probes in a batch at the lowest level, and roughly the number of children per batch.
 FAN_OUT = 32
@@ -32,6 +33,8 @@ FAN_OUT = 32
 # The ``to_seq`` of a version that nothing has replaced.
 END_OF_LOG = 2**63 - 1
 
+_IS_SHORT = f"(_depth BETWEEN 1 AND {MAP_SIDE_LIMIT})"
+
 
 @dataclass(frozen=True)
 class _Match:
@@ -61,8 +64,8 @@ class _Match:
 
 def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every probe with every version of its key that was valid at its ``seq``."""
-    probes, found = measure(probes.withColumn("_depth", F.lit(0)), probes="count(*)")
-    return _matches(probes, versions, _Match(list(keys), found["probes"])).drop("_depth")
+    probes, count = stored_and_counted(probes.withColumn("_depth", F.lit(0)))
+    return _matches(probes, versions, _Match(list(keys), count)).drop("_depth")
 
 
 def as_of_top(
@@ -79,30 +82,72 @@ def as_of_top(
 
     ``order`` lists SQL expressions over version columns, all ascending with nulls first.
     ``row_limit`` is a probe column; 0 or less keeps all matches. ``within`` names a version
-    column that must lie between the probe's ``range_start`` and ``range_end``. ``copies`` names a
-    probe column that says how many times each of its matches counts.
+    column that must lie between the probe's ``range_start`` and ``range_end``. ``copies`` is a
+    SQL expression for how many times a match counts.
 
     One ``seq`` may probe several keys, once each. Their matches form one list, unless ``per``
     names the keys too. ``across_keys`` replaces ``order`` for that list and may use probe
     columns, provided that it keeps each key's own order.
     """
-    depth = F.expr(f"if(row_limit BETWEEN 1 AND {MAP_SIDE_LIMIT}, row_limit, 0)")
     probes, found = measure(
-        probes.withColumn("_depth", depth),
+        probes.withColumn("_depth", F.expr("greatest(row_limit, 0)")),
         probes="count(*)",
         depth="coalesce(max(_depth), 0)",
-        uncut="count_if(_depth = 0)",
+        short_depth=f"coalesce(max(if({_IS_SHORT}, _depth, 1)), 1)",
+        long_lists=f"count_if(NOT {_IS_SHORT})",
     )
     match = _Match(list(keys), found["probes"], within, order, found["depth"])
     matches = _matches(probes, versions, match)
     if copies is not None:
         matches = repeat_rows(matches, f"if(row_limit > 0, least({copies}, row_limit), {copies})")
     list_order = across_keys or order
-    ranked = _leading(matches, per, list_order, match.depth)
-    if found["uncut"]:
-        long_lists = numbered(matches.filter("_depth = 0"), per, list(map(F.expr, list_order)))
-        ranked = ranked.unionByName(long_lists.filter("row_limit <= 0 OR pos <= row_limit"))
-    return ranked.drop("_depth")
+    ranked = _leading(matches.filter(_IS_SHORT), per, list_order, found["short_depth"])
+    if found["long_lists"]:
+        long_lists = matches.filter(f"NOT {_IS_SHORT}")
+        ranked = ranked.unionByName(numbered(long_lists, per, list(map(F.expr, list_order))))
+    return ranked.filter("_depth = 0 OR pos <= _depth").drop("_depth")
+
+
+class Routes(NamedTuple):
+    """Probes and versions that meet on ``keys``, each match counting ``copies`` times."""
+
+    probes: DataFrame
+    versions: DataFrame
+    keys: tuple[str, ...] = ("_at_home", "_place_name")
+    copies: str = "_sent * _fetched"
+
+
+def through_links(
+    probes: DataFrame, links: DataFrame, versions: DataFrame, near: str, far: str
+) -> Routes:
+    """Let the probes of a ``near`` key meet the versions of the ``far`` keys it is linked to.
+
+    ``links`` are versions too, with both keys and a number of ``copies``. Along each link travels
+    whichever side is smaller: the probes are sent to the far key, or the versions are fetched
+    once, cut to the time that the link holds. So neither someone who has many links and asks
+    often, nor a far key with many versions that many are linked to, multiplies rows.
+    """
+    probes = materialize(probes)
+    asked = probes.groupBy(near).agg(F.expr("count(*) AS _asked"))
+    offered = versions.groupBy(far).agg(F.expr("count(*) AS _offered"))
+    used = join_summary(join_summary(links, asked, near), offered, far)
+    fetches = "_asked > _offered * copies AS _at_home"
+    used = materialize(used.selectExpr(near, far, "from_seq", "to_seq", "copies", fetches))
+
+    sent = as_of_join(probes, used.filter("NOT _at_home"), [near])
+    spans = used.filter("_at_home").withColumnsRenamed({"from_seq": "_from", "to_seq": "_to"})
+    cut = {"from_seq": F.greatest("from_seq", "_from"), "to_seq": F.least("to_seq", "_to")}
+    fetched = spans.join(versions, far).withColumns(cut).filter("from_seq < to_seq")
+    home = "true AS _at_home", f"{near} AS _place_name"
+    away = "false AS _at_home", f"{far} AS _place_name"
+    return Routes(
+        probes.selectExpr("*", *home, "1L AS _sent").union(
+            sent.selectExpr(*probes.columns, *away, "copies")
+        ),
+        versions.selectExpr("*", *away, "1L AS _fetched").union(
+            fetched.selectExpr(*versions.columns, *home, "copies")
+        ),
+    )
 
 
 def _matches(probes: DataFrame, versions: DataFrame, match: _Match) -> DataFrame:
@@ -148,15 +193,18 @@ def _descend(probes: DataFrame, versions: DataFrame, largest: int, match: _Match
     while sizes[-1] * ways < largest:
         sizes.append(sizes[-1] * ways)
     batch = [*match.keys, "_batch"]
-    # Probes that allow no cut get a tree of their own, so that they do not spoil the others'.
-    probes = probes.withColumn("_batch", F.expr("if(_depth > 0, 0L, 1L)"))
+    # Limits of each order of magnitude get a tree of their own, so that one long list does not
+    # keep the versions of many short ones from being cut.
+    magnitude = f"if(_depth > 0, floor(log({FAN_OUT}, _depth)) + 1, 0L)"
+    probes = probes.withColumn("_batch", F.expr(magnitude))
     reached = versions
     while sizes:
         probes = probes.withColumn("_parent", F.col("_batch"))
         for axis in match.axes[: len(sizes)]:
-            child = F.expr(f"_batch * {ways} + (_place - 1) DIV {sizes.pop()}")
-            placed = numbered(probes, batch, [axis, "seq"], "_place")
-            probes = placed.withColumn("_batch", child).drop("_place")
+            child = F.expr(f"_batch * {ways} + (_place - 1) DIV {sizes[-1]}")
+            placed = numbered(probes, batch, [axis, "seq"], "_place", at_most=largest)
+            probes, largest = placed.withColumn("_batch", child).drop("_place"), sizes.pop()
+        probes = materialize(probes)
         kept = _hand_down(reached.withColumnRenamed("_batch", "_parent"), probes, match)
         reached = materialize(kept.select(*versions.columns, "_batch"))
     return probes.join(reached, batch).drop("_batch", "_parent")
@@ -172,19 +220,33 @@ def _hand_down(versions: DataFrame, probes: DataFrame, match: _Match) -> DataFra
     wanted_by_some = match.condition("_max_", "_min_")
     if not match.depth:
         return versions.join(batches, parent).filter(wanted_by_some)
-    seen_by_all = versions.join(batches, parent).filter(match.condition("_min_", "_max_"))
-    last_needed = _leading(seen_by_all, batch, match.order, match.depth).filter("pos = _depth")
-    bars = last_needed.selectExpr(*batch, f"{match.rank} AS _bar")
+    limited = batches.filter("_depth > 0")
+    seen_by_all = versions.join(limited, parent).filter(match.condition("_min_", "_max_"))
+    bars = _bars(seen_by_all, batch, match)
     offered = versions.join(materialize(batches.join(bars, batch, "left")), parent)
     return offered.filter(f"{wanted_by_some} AND (_bar IS NULL OR {match.rank} <= _bar)")
 
 
-def _leading(rows: DataFrame, group: Sequence[str], order: Sequence[str], depth: int) -> DataFrame:
-    """The first ``_depth`` rows of each group, which is at most ``depth``, with their ``pos``.
+def _bars(seen_by_all: DataFrame, batch: list[str], match: _Match) -> DataFrame:
+    """For each batch, a rank ``_bar`` that ``_depth`` of the versions seen by all of it reach.
+
+    Spark trims only short lists before the shuffle. For a longer one, the versions are dealt into
+    lots with room for twice as many, and the bar is taken from the leaders of all lots.
+    """
+    if match.depth <= MAP_SIDE_LIMIT:
+        leaders = _leading(seen_by_all, batch, match.order, match.depth)
+    else:
+        lots = f"if({_IS_SHORT}, 1, ceil(2D * _depth / {MAP_SIDE_LIMIT}))"
+        dealt = seen_by_all.withColumn("_lot", F.expr(f"pmod(xxhash64({match.rank}), {lots})"))
+        best = _leading(dealt, [*batch, "_lot"], match.order, MAP_SIDE_LIMIT)
+        leaders = numbered(best.filter("pos <= _depth"), batch, list(map(F.expr, match.order)))
+    return leaders.filter("pos = _depth").selectExpr(*batch, f"{match.rank} AS _bar")
+
+
+def _leading(rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, with their ``pos``.
 
     Groups are packed into a struct, or Spark would leave them all with their hot key's task.
     """
     packed = rows.withColumn("_group", F.struct(*group) if len(group) > 1 else F.col(group[0]))
-    limited = packed.filter("_depth > 0")
-    first = first_rows(limited, ["_group"], list(map(F.expr, order)), max(depth, 1))
-    return first.filter("pos <= _depth").drop("_group")
+    return first_rows(packed, ["_group"], list(map(F.expr, order)), limit).drop("_group")

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.operators import as_of, joins, overlap
+from lectern.operators import as_of, families, joins, overlap
 from lectern.operators.ordered import MAP_SIDE_LIMIT, first_rows, numbered, sweep
 from tests.support import assert_same_rows, final_plan
 
@@ -92,7 +92,40 @@ def test_join_many_and_repeat_rows(spark, monkeypatch):
     assert_same_rows(joins.repeat_rows(counts, "n"), [row for row in right for _ in range(row[1])])
 
 
-def test_as_of_top(spark, any_size, monkeypatch):
+def test_rows_without_a_key_are_spread_and_match_nothing(spark, configure, as_if_large):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(100).selectExpr("id", "if(id = 0, '7', NULL) AS key")
+    parents = spark.range(100).selectExpr("string(id) AS key", "id AS parent")
+    joined = joins.join_optional(rows, parents, "key", spread="id")
+    assert_same_rows(joined, [(0, "7", 7), *((n, None, None) for n in range(1, 100))])
+    assert len({row[-1] for row in joined.select("*", F.spark_partition_id()).collect()}) == 4
+
+
+def test_a_side_table_is_broadcast_only_while_it_is_small(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.lectern.broadcastBytes": "999"})
+    for size, join in ((10, "BroadcastHashJoin"), (100, "SortMergeJoin")):
+        assert join in final_plan(spark.range(500).join(joins.side_table(spark.range(size)), "id"))
+
+
+def test_a_stored_table_is_not_written_again_to_be_numbered(spark, tmp_path, scratch_sizes):
+    spark.range(5).write.parquet(str(tmp_path / "table"))
+    even = spark.read.parquet(str(tmp_path / "table")).filter("id % 2 = 0")
+    assert_same_rows(numbered(even, [], ["id"]), [(0, 1), (2, 2), (4, 3)])
+    assert scratch_sizes == []
+
+
+@pytest.mark.parametrize("limit", [MAP_SIDE_LIMIT, MAP_SIDE_LIMIT + 1])
+def test_any_limit_keeps_versions_from_being_handed_down(spark, scratch_sizes, limit):
+    probes = spark.range(100).selectExpr("1 AS key", "id AS seq", f"{limit} AS row_limit")
+    versions = spark.range(20_000).selectExpr("1 AS key", "id", "0L AS from_seq", "999L AS to_seq")
+    top = as_of.as_of_top(probes, versions, ["key"], ["id"])
+    assert_same_rows(top.groupBy(F.expr("pos = id + 1")).count(), [(True, 100 * limit)])
+    assert max(scratch_sizes) <= 1.1 * 100 * limit
+
+
+@pytest.mark.parametrize("short_limit", [MAP_SIDE_LIMIT, 2])
+def test_as_of_top(spark, any_size, monkeypatch, short_limit):
+    monkeypatch.setattr(as_of, "MAP_SIDE_LIMIT", short_limit)
     monkeypatch.setattr(as_of, "FAN_OUT", 3)
     rng = random.Random(7)
     keys = ["hot"] * 20 + ["cold", None]
@@ -130,6 +163,7 @@ def test_as_of_top(spark, any_size, monkeypatch):
 def test_top_overlaps_are_exact(spark, monkeypatch, configure, min_shared, jaccard, light):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(overlap, "LIGHT_MEMBER_OWNERS", light)
+    monkeypatch.setattr(families, "BLOCK_FAMILIES", 12)
     rng = random.Random(min_shared)
     popularity = {
         f"m{n}": share for n, share in enumerate([0.95, 0.9, 0.7, 0.4, 0.3] + [0.06] * 40)
@@ -157,3 +191,12 @@ def test_top_overlaps_are_exact(spark, monkeypatch, configure, min_shared, jacca
         spark.createDataFrame(sorted(excluded), "owner string, other string") if excluded else None,
     )
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("count", [800, 1600])
+def test_a_family_learns_of_few_others_however_many_overlap(spark, count):
+    rng = random.Random(1)
+    sets = [sorted(rng.sample(range(16), rng.randint(5, 11))) for _ in range(count)]
+    rows = [(n, members, len(members), str(n), len(members), 6) for n, members in enumerate(sets)]
+    columns = ["family", "members", "size", "name", "largest", "wants"]
+    assert families.related_families(spark.createDataFrame(rows, columns), 3).count() < 25 * count
