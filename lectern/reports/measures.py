@@ -61,17 +61,16 @@ def experiences(attendance: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def attendee_grades(ratings: DataFrame, attendance: DataFrame, users: DataFrame) -> DataFrame:
-    """``talk_id, grades, points`` over the ratings from attendees and organizers."""
+def of_talks(rows: DataFrame, talks: DataFrame) -> DataFrame:
+    """The check-ins or ratings of some talks, so that no others have to be grouped."""
+    return rows.join(talks.select("talk_id"), "talk_id", "left_semi")
+
+
+def witnessed(ratings: DataFrame, attendance: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``experiences`` of those whose grades are trusted: attendees and organizers."""
     organizers = users.filter("role = 'org'").selectExpr("login AS user_id", "true AS organizes")
-    return (
-        experiences(attendance, ratings)
-        .filter("rated")
-        .join(organizers, "user_id", "left")
-        .filter("came OR organizes")
-        .groupBy("talk_id")
-        .agg(F.expr("sum(grades) AS grades"), F.expr("sum(points) AS points"))
-    )
+    everyone = experiences(attendance, ratings).join(organizers, "user_id", "left")
+    return everyone.filter("came OR organizes").drop("organizes")
 
 
 def with_absentees(talks: DataFrame, registrations: DataFrame, attendance: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import union_all
+from lectern.operators.joins import join_optional, side_table, union_all
 from lectern.schema import COLUMNS, GRADE_IN_RANGE, ROLES, STATUSES
 
 
@@ -127,7 +127,7 @@ def with_load_outcome(name: str, rows: DataFrame, parents: Mapping[str, DataFram
     bad_value = [f"{column} IS NULL" for column in REQUIRED.get(name, ())]
     bad_value += [f"NOT ({rule})" for rule in ALLOWED_VALUES.get(name, {}).values()]
     missing_parent = []
-    linked = rows
+    linked, spread = rows, f"xxhash64({', '.join(rows.columns)})"
     for link in LINKS:
         if link.table == name:
             found = f"_has_{link.column}"
@@ -135,7 +135,7 @@ def with_load_outcome(name: str, rows: DataFrame, parents: Mapping[str, DataFram
             keys = parents[link.parent].selectExpr(
                 f"{KEYS[link.parent]} AS {link.column}", f"true AS {found}", *window
             )
-            linked = linked.join(keys, link.column, "left")
+            linked = join_optional(linked, keys, link.column, spread)
             missing_parent.append(f"{link.column} IS NOT NULL AND {found} IS NULL")
     rules = {
         "bad_value": bad_value,
@@ -146,3 +146,15 @@ def with_load_outcome(name: str, rows: DataFrame, parents: Mapping[str, DataFram
         f"WHEN {' OR '.join(tests)} THEN '{outcome}'" for outcome, tests in rules.items() if tests
     )
     return linked.selectExpr(*rows.columns, f"CASE {branches} ELSE 'loaded' END AS outcome")
+
+
+def with_first_claims(name: str, judged: DataFrame) -> DataFrame:
+    """Leave each key to the loadable row with the smallest ``place``; later ones are refused as
+    ``duplicate_key``. ``judged`` is a written result of ``with_load_outcome``."""
+    key = KEYS[name]
+    claims = judged.filter("outcome = 'loaded'").groupBy(key)
+    claims = claims.agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS claims"))
+    contested = side_table(claims.filter("claims > 1"), f"length({key} || string(first_place))")
+    outcome = "if(outcome = 'loaded' AND place > first_place, 'duplicate_key', outcome)"
+    settled = judged.join(contested, key, "left").withColumn("outcome", F.expr(outcome))
+    return settled.select(*judged.columns)

@@ -13,9 +13,9 @@ from lectern.functions.times import Moment, starts_between
 from lectern.operators.ordered import first_rows
 from lectern.reports import measures
 from lectern.reports.cards import CARD
-from lectern.reports.measures import accepted
+from lectern.reports.measures import accepted, of_talks
 
-_MEAN_GRADE = "try_divide(points, grades) AS avg_grade"
+_MEAN_GRADE = "try_divide(sum(points), sum(grades)) AS avg_grade"
 
 
 def ranked(scored_talks: DataFrame, score: str, limit: int) -> DataFrame:
@@ -47,16 +47,19 @@ def best_talks_attendees(
     limit: int = 0,
 ) -> DataFrame:
     """Like ``best_talks_all``, counting only grades from the talk's attendees and organizers."""
-    means = measures.attendee_grades(ratings, attendance, users).selectExpr("talk_id", _MEAN_GRADE)
-    return ranked(_programme(talks, start, end).join(means, "talk_id"), "avg_grade", limit)
+    programme = _programme(talks, start, end)
+    trusted = measures.witnessed(of_talks(ratings, programme), of_talks(attendance, programme), users)
+    means = trusted.filter("rated").groupBy("talk_id").agg(F.expr(_MEAN_GRADE))
+    return ranked(programme.join(means, "talk_id"), "avg_grade", limit)
 
 
 def most_popular_talks(
     talks: DataFrame, attendance: DataFrame, start: Moment, end: Moment, limit: int = 0
 ) -> DataFrame:
     """The attended, accepted talks of a period by their number of different attendees."""
-    audiences = measures.audience_sizes(attendance)
-    return ranked(_programme(talks, start, end).join(audiences, "talk_id"), "attendees", limit)
+    programme = _programme(talks, start, end)
+    audiences = measures.audience_sizes(of_talks(attendance, programme))
+    return ranked(programme.join(audiences, "talk_id"), "attendees", limit)
 
 
 def skipped_talks(talks: DataFrame, registrations: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -76,22 +79,11 @@ def best_talks_per_event(
     talks: DataFrame, ratings: DataFrame, attendance: DataFrame, users: DataFrame, limit: int = 3
 ) -> DataFrame:
     """Each event's best talks by the grades of attendees and organizers, with their turnout."""
-    grades = measures.attendee_grades(ratings, attendance, users).filter("grades > 0")
-    graded = (
-        accepted(talks)
-        .filter("event_id IS NOT NULL")
-        .join(grades, "talk_id")
-        .selectExpr("event_id", "talk_id", "title", "speaker", _MEAN_GRADE, "grades")
+    programme = accepted(talks).filter("event_id IS NOT NULL")
+    trusted = measures.witnessed(ratings, attendance, users).groupBy("talk_id")
+    figures = trusted.agg(
+        F.expr(_MEAN_GRADE), F.expr("sum(grades) AS grades"), F.expr("count_if(came) AS attendees")
     )
+    graded = programme.join(figures.filter("grades > 0"), "talk_id")
     best = first_rows(graded, ["event_id"], [F.desc("avg_grade"), "talk_id"], limit)
-    audiences = measures.visits(attendance).groupBy("talk_id").count()
-    return best.join(audiences, "talk_id", "left").selectExpr(
-        "event_id",
-        "pos",
-        "talk_id",
-        "title",
-        "speaker",
-        "avg_grade",
-        "grades",
-        "coalesce(count, 0) AS attendees",
-    )
+    return best.select("event_id", "pos", "talk_id", "title", "speaker", *figures.columns[1:])

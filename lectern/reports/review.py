@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.ordered import first_rows
@@ -15,14 +15,15 @@ def proposals(talks: DataFrame) -> DataFrame:
     return talks.filter("status = 'proposed'").selectExpr(*REVIEW_CARD)
 
 
-def recently_added_talks(talks: DataFrame, limit: int = 0) -> DataFrame:
-    """The talks and proposals that are not rejected, the latest entered first.
-
-    Talks entered at the same time follow the log backwards where it is known, and else their id.
-    """
+def newest_first(talks: DataFrame) -> list[Column]:
+    """The latest entered first; ties follow the log backwards where it is known, then their id."""
     log_order = [F.desc("created_seq")] if "created_seq" in talks.columns else []
-    order = [F.desc("register_ts"), *log_order, "talk_id"]
-    newest = first_rows(talks.filter("status <> 'rejected'"), [], order, limit)
+    return [F.desc("register_ts"), *log_order, F.col("talk_id")]
+
+
+def recently_added_talks(talks: DataFrame, limit: int = 0) -> DataFrame:
+    """The talks and proposals that are not rejected, ``newest_first``."""
+    newest = first_rows(talks.filter("status <> 'rejected'"), [], newest_first(talks), limit)
     return newest.selectExpr("pos", *SPEAKER_CARD, "register_ts")
 
 

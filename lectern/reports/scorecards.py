@@ -76,19 +76,20 @@ def speaker_scorecard(
     """
     given = accepted(talks).select("talk_id", "speaker")
     by_status = (f"count_if(status = '{status}') AS {status}" for status in STATUSES)
-    listeners = measures.visits(attendance).join(given, "talk_id").groupBy("speaker", "user_id")
-    grades = measures.attendee_grades(ratings, attendance, users).join(given, "talk_id")
-    return _side_by_side(
-        _summary(talks, "speaker", *by_status),
+    trusted = measures.witnessed(ratings, attendance, users).join(given, "talk_id")
+    listeners = trusted.groupBy("speaker", "user_id").agg(
+        F.expr("count_if(came) AS visits"),
+        F.expr("sum(grades) AS grades"),
+        F.expr("sum(points) AS points"),
+    )
+    reception = _summary(
+        listeners,
         "speaker",
-        _summary(
-            listeners.count(),
-            "speaker",
-            "count(*) AS audience",
-            "count_if(count > 1) AS repeat_audience",
-        ),
-        _summary(grades, "speaker", "try_divide(sum(points), sum(grades)) AS avg_grade"),
+        "count_if(visits > 0) AS audience",
+        "count_if(visits > 1) AS repeat_audience",
+        "try_divide(sum(points), sum(grades)) AS avg_grade",
     )
+    return _side_by_side(_summary(talks, "speaker", *by_status), "speaker", reception)
 
 
 def participant_activity(

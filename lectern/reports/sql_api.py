@@ -2,19 +2,23 @@
 
 After ``publish(site)`` a session can run, for example::
 
-    SELECT * FROM user_plan('ann', TIMESTAMP_NTZ '2025-10-01') ORDER BY start_timestamp LIMIT 10
-    SELECT * FROM best_talks(DATE '2025-01-01', DATE '2025-06-30', false) ORDER BY avg_grade DESC
+    SELECT * FROM user_plan('ann', TIMESTAMP_NTZ '2025-10-01') LIMIT 10
+    SELECT * FROM best_talks(DATE '2025-01-01', DATE '2025-06-30', false) LIMIT 100
     SELECT registered_count('Spring Meetup')
 
-SQL relations have no order, so each one carries the column by which callers will want to sort.
+Plans and rankings come in the service's own order, ties included, so a bare ``LIMIT`` takes their
+first rows. As with any sorted relation, a join or an aggregate on top gives that order up.
 All bodies are plain SQL, which the optimizer inlines: arguments reach the scans as filters.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from lectern.reports import measures
 from lectern.reports.cards import CARD, REVIEW_CARD, SPEAKER_CARD
 from lectern.reports.rankings import skipped_talks
+from lectern.reports.review import newest_first
 from lectern.sources.exports import Site
 
 _PERIOD = "period_start TIMESTAMP_NTZ, period_end TIMESTAMP_NTZ"
@@ -22,23 +26,38 @@ _IN_PERIOD = "start_timestamp BETWEEN period_start AND period_end"
 _CARD = "talk, start_timestamp, title, room"
 _FRIENDS = """SELECT if(user1 = person, user2, user1) AS friend
               FROM lectern_friendships WHERE person IN (user1, user2)"""
+_OF_PERIOD = f"LEFT SEMI JOIN (SELECT talk FROM lectern_programme WHERE {_IN_PERIOD}) ON talk = talk_id"
+_BY_START = "ORDER BY start_timestamp, talk"
 
 TABLE_FUNCTIONS = {
     "friends_of(person STRING)": _FRIENDS,
     "user_plan(person STRING, as_of TIMESTAMP_NTZ)": f"""
         SELECT user_id AS login, {_CARD}
         FROM lectern_programme JOIN lectern_registrations USING (event_id)
-        WHERE user_id = person AND start_timestamp >= as_of""",
+        WHERE user_id = person AND start_timestamp >= as_of {_BY_START}""",
     "day_plan(on_day TIMESTAMP_NTZ)": f"""
-        SELECT {_CARD} FROM lectern_programme WHERE date(start_timestamp) = date(on_day)""",
+        SELECT {_CARD} FROM lectern_programme WHERE date(start_timestamp) = date(on_day)
+        ORDER BY room NULLS LAST, start_timestamp, talk""",
     f"best_talks({_PERIOD}, all_grades BOOLEAN)": f"""
         SELECT {_CARD}, avg_grade
-        FROM lectern_programme JOIN lectern_grades ON talk = talk_id
-        WHERE from_everyone = all_grades AND {_IN_PERIOD}""",
+        FROM lectern_programme JOIN (
+            SELECT talk_id, avg(grade) AS avg_grade
+            FROM lectern_ratings {_OF_PERIOD}
+            LEFT JOIN lectern_organizers USING (user_id)
+            LEFT JOIN (
+                SELECT DISTINCT talk_id, user_id, true AS came
+                FROM lectern_attendance {_OF_PERIOD} WHERE NOT all_grades
+            ) USING (talk_id, user_id)
+            WHERE all_grades OR organizes OR came GROUP BY talk_id
+        ) ON talk = talk_id
+        WHERE {_IN_PERIOD} ORDER BY avg_grade DESC NULLS FIRST, talk""",
     f"most_popular_talks({_PERIOD})": f"""
         SELECT {_CARD}, attendees
-        FROM lectern_programme JOIN lectern_audiences ON talk = talk_id
-        WHERE {_IN_PERIOD}""",
+        FROM lectern_programme JOIN (
+            SELECT talk_id, count(DISTINCT user_id) AS attendees
+            FROM lectern_attendance {_OF_PERIOD} GROUP BY talk_id
+        ) ON talk = talk_id
+        WHERE {_IN_PERIOD} ORDER BY attendees DESC, talk""",
     "attended_talks(person STRING)": f"""
         SELECT {_CARD}
         FROM lectern_programme JOIN lectern_attendance ON talk = talk_id
@@ -46,7 +65,7 @@ TABLE_FUNCTIONS = {
     f"friends_talks(person STRING, {_PERIOD})": f"""
         SELECT talk, speakerlogin, start_timestamp, title, room
         FROM lectern_programme JOIN ({_FRIENDS}) ON speakerlogin = friend
-        WHERE {_IN_PERIOD}""",
+        WHERE {_IN_PERIOD} {_BY_START}""",
     "friends_events(person STRING, event_name STRING)": f"""
         SELECT person AS login, event_id AS event, friend AS friendlogin
         FROM ({_FRIENDS}) JOIN lectern_registrations ON friend = user_id
@@ -70,13 +89,10 @@ def publish(site: Site) -> None:
     The views are ``abandoned_talks``, ``recently_added_talks`` and ``rejected_talks``. Views
     named ``lectern_...`` only serve the functions. No view exposes a password.
     """
-    talks, ratings, attendance = site.talks, site.ratings, site.attendance
-    everyone = ratings.groupBy("talk_id").avg("grade").toDF("talk_id", "avg_grade")
-    attendees = measures.attendee_grades(ratings, attendance, site.users).selectExpr(
-        "talk_id", "try_divide(points, grades) AS avg_grade", "false AS from_everyone"
-    )
-    skipped = skipped_talks(talks, site.registrations, attendance)
-    listed = talks.filter("status <> 'rejected'")
+    talks, attendance = site.talks, site.attendance
+    organizers = site.users.filter("role = 'org'")
+    skipped = skipped_talks(talks, site.registrations, attendance).sort(F.desc("number"), "talk_id")
+    listed = talks.filter("status <> 'rejected'").sort(*newest_first(talks))
     views = {
         "abandoned_talks": skipped.selectExpr(*CARD, "number"),
         "recently_added_talks": listed.selectExpr(*SPEAKER_CARD, "register_ts"),
@@ -85,8 +101,8 @@ def publish(site: Site) -> None:
         "lectern_registrations": site.registrations,
         "lectern_sign_ups": measures.sign_ups(site.registrations),
         "lectern_attendance": attendance,
-        "lectern_audiences": measures.audience_sizes(attendance),
-        "lectern_grades": attendees.unionByName(everyone.selectExpr("*", "true AS from_everyone")),
+        "lectern_ratings": site.ratings,
+        "lectern_organizers": organizers.selectExpr("login AS user_id", "true AS organizes"),
         "lectern_friendships": site.friendships,
     }
     for name, rows in views.items():

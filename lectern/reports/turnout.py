@@ -1,9 +1,11 @@
-"""How many people registered, and how many of them stayed away."""
+"""How many people registered, how many of them stayed away, and how many come back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lectern.operators.joins import join_summary
 from lectern.reports import measures
 from lectern.reports.measures import only
 
@@ -23,3 +25,26 @@ def absentee_count(
     """For every talk of any status, or for one, its event's registrants who did not come."""
     counted = measures.with_absentees(only(talks, "talk_id", talk), registrations, attendance)
     return counted.selectExpr("talk_id AS talk", "event_id AS event", "absent")
+
+
+def attendee_retention(talks: DataFrame, attendance: DataFrame) -> DataFrame:
+    """For the people who first came in one month, the ``cohort``, how many came in each ``month``.
+
+    Someone counts in the months in which the accepted talks that they attended start. Months are
+    given by their first day, and one in which nobody of a cohort came has no row.
+    """
+    held = measures.accepted(talks).selectExpr("talk_id", "trunc(date(start_ts), 'month') AS month")
+    visits = attendance.filter("user_id IS NOT NULL").join(held, "talk_id")
+    # A set of months stays small however often one person checks in.
+    people = visits.groupBy("user_id").agg(F.expr("collect_set(month) AS months"))
+    returns = people.selectExpr("array_min(months) AS cohort", "explode(months) AS month")
+    active = returns.groupBy("cohort", "month").agg(F.expr("count(*) AS active"))
+    sizes = active.groupBy("cohort").agg(F.expr("max(active) AS cohort_size"))
+    return join_summary(active, sizes, "cohort").selectExpr(
+        "cohort",
+        "month",
+        "12 * (year(month) - year(cohort)) + month(month) - month(cohort) AS months_since",
+        "cohort_size",
+        "active",
+        "active / cohort_size AS retention",
+    )
