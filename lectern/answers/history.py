@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.answers.counters import COUNTERS, Facts
 from lectern.commands.replay import Replay
 from lectern.commands.talks import decisions
 from lectern.concurrency import shared_step
 from lectern.graph.friendships import friends_of
 from lectern.operators.as_of import END_OF_LOG
-from lectern.operators.joins import union_all
+from lectern.operators.joins import side_table, union_all
 from lectern.operators.ordered import sweep
 from lectern.reports.cards import with_card
 from lectern.schema import BEFORE_LOG
 from lectern.sources.scratch import materialize
 
+# A line can give a grade, end one accepted period and start the next, each in two rankings.
+_CHANGES_PER_LINE = 6
+
 
 class History:
     """The tables of a replay, prior rows included, as versions for ``lectern.operators.as_of``.
 
     ``ratings``, ``registrations``, ``attendance`` and ``friends`` hold from their ``from_seq``
     to the end of the log. What several answers read is written down once, on first use.
+    ``totals`` are the ``COUNTERS`` of the prior tables, as far as they have been kept.
     """
 
-    def __init__(self, replay: Replay):
-        self._replay = replay
+    def __init__(self, replay: Replay, totals: Mapping[str, DataFrame] | None = None):
+        self.replay = replay
+        self._totals = totals or {}
 
     def requests(self, *commands: str) -> DataFrame:
         """The read commands of these names that are to be answered."""
-        return self._replay.admitted(*commands)
+        return self.replay.admitted(*commands)
 
     def with_card(self, answer: DataFrame, card: Sequence[str], *extra: str) -> DataFrame:
         """The answer's leading columns, the ``card`` of its ``talk_id``, and its ``extra`` ones."""
@@ -40,20 +46,26 @@ class History:
     @property
     def talks(self) -> DataFrame:
         """Every talk with the columns that never change."""
-        return self._replay.undecided_talks.drop("status")
+        return self.replay.undecided_talks.drop("status")
 
     @shared_step
     def periods(self) -> DataFrame:
-        """One version per talk and status it was given, with all its columns but the title."""
-        decided = decisions(self._replay.talk_cases).selectExpr(
+        """One version per talk and status it was given, with all its columns but the title.
+
+        Only the talks that the log names are sorted and written; the others have one version.
+        """
+        named, prior = self.replay.entered_talks.drop("title"), self.replay.prior
+        decided = decisions(self.replay.talk_cases).selectExpr(
             "talk_id", "seq AS from_seq", "new_status AS status"
         )
-        entered = self._replay.undecided_talks.selectExpr(
-            "talk_id", f"coalesce(created_seq, {BEFORE_LOG}) AS from_seq", "status"
-        )
-        settings = entered.unionByName(decided)
-        ended = sweep(settings, ["talk_id"], ["from_seq"], following={"to_seq": "from_seq"})
-        return materialize(until_end_of_log(ended).join(self.talks.drop("title"), "talk_id"))
+        settings = named.selectExpr("talk_id", "created_seq AS from_seq", "status").union(decided)
+        spans = self.running_versions(settings, ["talk_id"], [])
+        periods = materialize(spans.join(self.talks.drop("title"), "talk_id"))
+        if prior is None:
+            return periods
+        others = prior.talks.drop("title").join(named, "talk_id", "left_anti")
+        whole_log = {"from_seq": F.lit(BEFORE_LOG), "to_seq": F.lit(END_OF_LOG)}
+        return periods.unionByName(others.withColumns(whole_log))
 
     @property
     def accepted(self) -> DataFrame:
@@ -61,26 +73,26 @@ class History:
 
     @property
     def ratings(self) -> DataFrame:
-        return self._since("ratings", self._replay.ratings.drop("command"))
+        return self._since("ratings", self.replay.ratings.drop("command"))
 
     @shared_step
     def registrations(self) -> DataFrame:
-        return self._since("registrations", materialize(self._replay.registrations))
+        return self._since("registrations", materialize(self.replay.registrations))
 
     @shared_step
     def attendance(self) -> DataFrame:
-        return self._since("attendance", materialize(self._replay.attendance))
+        return self._since("attendance", materialize(self.replay.attendance))
 
     @shared_step
     def friends(self) -> DataFrame:
-        completed = materialize(self._replay.friend_graph.new_friendships)
+        completed = materialize(self.replay.friend_graph.new_friendships)
         return friends_of(self._since("friendships", completed, position="completed_seq"))
 
     @property
     def users(self) -> DataFrame:
         """Logins and roles. Neither ever changes, so they need no position."""
-        new = self._replay.new_users.select("login", "role")
-        prior = self._replay.prior
+        new = self.replay.new_users.select("login", "role")
+        prior = self.replay.prior
         return new if prior is None else new.unionByName(prior.users.select("login", "role"))
 
     def acceptance_changes(self, *columns: str) -> DataFrame:
@@ -88,42 +100,67 @@ class History:
         steps = "stack(2, from_seq, 1, to_seq, -1) AS (seq, accepted)"
         return self.accepted.selectExpr(*columns, steps).filter(f"seq < {END_OF_LOG}")
 
+    def counter_changes(self, name: str) -> DataFrame:
+        """What to add to a counter's kept totals. Without any, all prior rows are counted too."""
+        if name in self._totals:
+            return COUNTERS[name].changes(self._facts_of_actors).filter(f"seq > {BEFORE_LOG}")
+        return COUNTERS[name].changes(self._facts)
+
+    def counter_steps(self, name: str, statuses: DataFrame, requests: DataFrame) -> DataFrame:
+        """Add up the changes to a counter and to ``accepted`` between one request and the next.
+
+        ``from_seq`` is the later request. Nobody sees the states in between, so even the hottest
+        key is left with at most one row per request. Changes after the last request are dropped.
+        """
+        keys, measures, _ = COUNTERS[name]
+        changes = [self.counter_changes(name), statuses]
+        if name in self._totals:
+            changes.append(self._totals[name].withColumn("seq", F.lit(BEFORE_LOG)))
+        stream = union_all([*changes, requests.selectExpr("seq", "seq AS request")])
+        size = _CHANGES_PER_LINE * self.replay.length if self.replay.prior is None else None
+        stamped = sweep(stream, [], ["seq"], following={"from_seq": "request"}, at_most=size)
+        seen = stamped.filter("request IS NULL AND from_seq IS NOT NULL")
+        sums = (F.expr(f"coalesce(sum({part}), 0) AS {part}") for part in (*measures, "accepted"))
+        return materialize(seen.groupBy(*keys, "from_seq").agg(*sums))
+
+    def running_versions(
+        self, steps: DataFrame, keys: Sequence[str], measures: Sequence[str]
+    ) -> DataFrame:
+        """Turn one step per key and ``from_seq`` into versions that hold the totals so far."""
+        versions = sweep(
+            steps,
+            keys,
+            ["from_seq"],
+            totals={name: name for name in measures},
+            following={"to_seq": "from_seq"},
+            at_most=self.replay.length + 1,
+        )
+        return versions.withColumn("to_seq", F.expr(f"coalesce(to_seq, {END_OF_LOG})"))
+
+    @property
+    def _facts(self) -> Facts:
+        return Facts(self.ratings, self.attendance, self.registrations, self.users, self.talks)
+
+    @shared_step
+    def _facts_of_actors(self) -> Facts:
+        """The rows of those who grade, check in or sign up in the log.
+
+        Of the prior grades, only those matter that a new check-in can make an attendee's.
+        """
+        facts, is_new = self._facts, F.expr(f"from_seq > {BEFORE_LOG}")
+        actions = union_all([facts.ratings, facts.attendance, facts.registrations]).filter(is_new)
+        actors = side_table(actions.select("user_id").distinct(), "octet_length(user_id)")
+        visits = facts.attendance.filter(is_new).select("talk_id", "user_id").distinct()
+        awaited = facts.ratings.filter(~is_new).join(visits, visits.columns, "left_semi")
+        return facts._replace(
+            ratings=facts.ratings.filter(is_new).unionByName(awaited),
+            attendance=materialize(facts.attendance.join(actors, "user_id", "left_semi")),
+            registrations=facts.registrations.join(actors, "user_id", "left_semi"),
+        )
+
     def _since(self, table: str, new_rows: DataFrame, position: str = "seq") -> DataFrame:
         rows = new_rows.withColumnRenamed(position, "from_seq")
-        if self._replay.prior is not None:
-            stored = getattr(self._replay.prior, table)
+        if self.replay.prior is not None:
+            stored = getattr(self.replay.prior, table)
             rows = rows.unionByName(stored.withColumn("from_seq", F.lit(BEFORE_LOG)))
         return rows.withColumn("to_seq", F.lit(END_OF_LOG))
-
-
-def until_end_of_log(versions: DataFrame) -> DataFrame:
-    """Let the versions without a successor hold for the rest of the log."""
-    return versions.withColumn("to_seq", F.expr(f"coalesce(to_seq, {END_OF_LOG})"))
-
-
-def first_occurrences(rows: DataFrame, *keys: str) -> DataFrame:
-    """Each distinct key of a history table, with the ``seq`` at which it first appeared."""
-    return rows.groupBy(*keys).agg(F.expr("min(from_seq) AS seq"))
-
-
-def changes_by_request(
-    changes: DataFrame, requests: DataFrame, keys: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """Add up each key's changes between one request and the next; ``from_seq`` is the latter.
-
-    Nobody sees the states in between, so even the hottest key is left with at most one row per
-    request. Changes after the last request are dropped, and a null measure counts as 0.
-    """
-    stream = union_all([changes, requests.selectExpr("seq", "seq AS request")])
-    stamped = sweep(stream, [], ["seq"], following={"from_seq": "request"})
-    seen = stamped.filter("request IS NULL AND from_seq IS NOT NULL")
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures)
-    return seen.groupBy(*keys, "from_seq").agg(*sums)
-
-
-def running_versions(steps: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Turn the changes at each ``from_seq`` into versions that hold the totals so far."""
-    totals = {name: name for name in measures}
-    return until_end_of_log(
-        sweep(steps, keys, ["from_seq"], totals=totals, following={"to_seq": "from_seq"})
-    )

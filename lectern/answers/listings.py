@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.answers.history import History
-from lectern.operators.as_of import as_of_join, as_of_top
+from lectern.operators.as_of import Routes, as_of_join, as_of_top, through_links
+from lectern.operators.joins import join_summary
 from lectern.reports.cards import CARD, REVIEW_CARD, SPEAKER_CARD
 
 _VERSION = ("talk_id", "from_seq", "to_seq")
@@ -21,16 +22,19 @@ _LAST_MOMENT = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
 def answer_user_plan(history: History) -> DataFrame:
     """The coming talks in a login's events. "Now" is the time at which the request came in."""
     requests = history.requests("user_plan").selectExpr(
-        "seq", "login AS user_id", "row_limit", "ingest_ts AS range_start"
-    )
-    signed_up = (
-        as_of_join(requests, history.registrations, ["user_id"])
-        .groupBy(F.struct(*requests.columns).alias("request"), "event_id")
-        .agg(F.expr("count(*) AS sign_ups"))
-        .selectExpr("request.*", "event_id", "sign_ups", f"{_LAST_MOMENT} AS range_end")
+        "seq",
+        "login AS user_id",
+        "row_limit",
+        "ingest_ts AS range_start",
+        f"{_LAST_MOMENT} AS range_end",
     )
+    keys = ["user_id", "event_id"]
+    own = join_summary(history.registrations, requests.select("user_id").distinct(), "user_id")
+    steps = own.groupBy(*keys, "from_seq").agg(F.expr("count(*) AS copies"))
+    sign_ups = history.running_versions(steps, keys, ["copies"])
     programme = history.accepted.select(*_VERSION, "event_id", "start_ts")
-    plan = as_of_top(signed_up, programme, ["event_id"], _BY_START, "start_ts", copies="sign_ups")
+    *meeting, copies = through_links(requests, sign_ups, programme, *keys)
+    plan = as_of_top(*meeting, _BY_START, "start_ts", copies)
     return history.with_card(plan.selectExpr("seq", "pos", "user_id AS login", "talk_id"), CARD)
 
 
@@ -81,8 +85,9 @@ def answer_review_lists(history: History) -> DataFrame:
     return history.with_card(visible.select("seq", "command", "talk_id"), REVIEW_CARD)
 
 
-def _with_friends(history: History, requests: DataFrame) -> DataFrame:
-    return as_of_join(requests, history.friends, ["login"]).drop("from_seq", "to_seq")
+def _via_friends(history: History, requests: DataFrame, versions: DataFrame) -> Routes:
+    friends = history.friends.withColumn("copies", F.lit(1))
+    return through_links(requests, friends, versions, "login", "friend")
 
 
 def answer_friends_talks(history: History) -> DataFrame:
@@ -91,7 +96,8 @@ def answer_friends_talks(history: History) -> DataFrame:
         "seq", "login", "row_limit", "start_ts AS range_start", "end_ts AS range_end"
     )
     given = history.accepted.selectExpr(*_VERSION, "speaker AS friend", "start_ts")
-    talks = as_of_top(_with_friends(history, requests), given, ["friend"], _BY_START, "start_ts")
+    probes, versions, keys, _ = _via_friends(history, requests, given)
+    talks = as_of_top(probes, versions, keys, _BY_START, "start_ts")
     return history.with_card(talks.select("seq", "pos", "talk_id"), SPEAKER_CARD)
 
 
@@ -99,5 +105,6 @@ def answer_friends_events(history: History) -> DataFrame:
     """The registrations of the caller's friends for one event."""
     requests = history.requests("friends_events").select("seq", "login", "event_id")
     registrations = history.registrations.withColumnRenamed("user_id", "friend")
-    going = as_of_join(_with_friends(history, requests), registrations, ["friend", "event_id"])
+    probes, versions, keys, _ = _via_friends(history, requests, registrations)
+    going = as_of_join(probes, versions, [*keys, "event_id"])
     return going.selectExpr("seq", "login", "event_id AS event", "friend AS friendlogin")

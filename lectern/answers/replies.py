@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from lectern.answers import listings, rankings
 from lectern.answers.history import History
 from lectern.commands.protocol import READS, sql_list
-from lectern.commands.replay import Replay
 from lectern.concurrency import concurrently
 from lectern.functions.json_text import json_array, json_object, json_reply
 from lectern.operators.joins import union_all
@@ -37,7 +36,7 @@ ANSWERS: dict[str, Answer] = {
 _NOT_SENT = ("seq", "pos", "command", "avg_grade", "attendees")
 
 
-def command_replies(replay: Replay) -> DataFrame:
+def command_replies(history: History) -> DataFrame:
     """``seq, status, row_count, reply`` in log order. A read sees exactly the earlier writes.
 
     A reply is one value, so the rows of one answer meet in one task, as the very last step. For
@@ -45,8 +44,8 @@ def command_replies(replay: Replay) -> DataFrame:
     """
     has_data = f"status = 'OK' AND command IN {sql_list(READS)} AS has_data"
     no_item = ("0L AS pos", "string(NULL) AS item")
-    heads = replay.outcomes.selectExpr("seq", "status", has_data, *no_item)
-    pieces = union_all([heads, *_all_items(replay)])
+    heads = history.replay.outcomes.selectExpr("seq", "status", has_data, *no_item)
+    pieces = union_all([heads, *_all_items(history)])
     gathered = (
         pieces.repartitionByRange("seq")
         .groupBy("seq")
@@ -60,9 +59,9 @@ def command_replies(replay: Replay) -> DataFrame:
     return gathered.withColumn("reply", reply).drop("data").sortWithinPartitions("seq")
 
 
-def _all_items(replay: Replay) -> list[DataFrame]:
+def _all_items(history: History) -> list[DataFrame]:
     """The answers to the kinds of read commands that occur, worked out side by side."""
-    history = History(replay)
+    replay = history.replay
     wanted = (answer for command, answer in ANSWERS.items() if replay.contains(command))
     steps = {answer.__name__: partial(_items, answer, history) for answer in wanted}
     return list(concurrently(replay.calls.sparkSession, steps).values())

@@ -45,12 +45,17 @@ class Replay:
         knows_secret = F.col("secret").eqNullSafe(self._secret)
         parsed = parse_commands(self._log).withColumn("knows_secret", knows_secret).drop("secret")
         usable_kinds = "collect_set(if(usable, command, NULL))"
-        return measure(parsed.sortWithinPartitions("command"), kinds=usable_kinds)
+        return measure(parsed.sortWithinPartitions("command"), kinds=usable_kinds, lines="count(*)")
 
     @property
     def _commands(self) -> DataFrame:
         return self._parsed[0]
 
+    @property
+    def length(self) -> int:
+        """The number of lines in the log."""
+        return self._parsed[1]["lines"]
+
     def contains(self, *commands: str) -> bool:
         """Whether the log holds one of these commands with usable arguments."""
         return any(command in self._parsed[1]["kinds"] for command in commands)

@@ -69,6 +69,14 @@ def pending_requests(requests: DataFrame) -> DataFrame:
     return join_summary(with_pair(requests), friends, PAIR, "left_anti").drop(*PAIR)
 
 
+def graph_tables(requests: DataFrame) -> dict[str, DataFrame]:
+    """The two tables of a store that follow from a whole history of requests."""
+    return {
+        "friendships": mutual_friendships(requests).select("user1", "user2"),
+        "pending_requests": pending_requests(requests).select("sender", "receiver"),
+    }
+
+
 def friends_of(friendships: DataFrame, login: str | None = None) -> DataFrame:
     """``login, friend``: each friendship from both sides, or only the friends of ``login``."""
     if login is not None:

@@ -5,35 +5,52 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.concurrency import concurrently
 from lectern.functions.json_text import json_object
+from lectern.graph.friendships import graph_tables
 from lectern.operators.joins import union_all
-from lectern.reports.quality import LINKS, with_load_outcome
+from lectern.reports.quality import KEYS, LINKS, with_first_claims, with_load_outcome
 from lectern.schema import Tables
+from lectern.sources.exports import Export
 from lectern.sources.scratch import materialize, scratch_scope
 from lectern.sources.store import Store
 
 
 def save_snapshot(tables: Tables, store_folder: str) -> Store:
     """Publish the eight tables unchanged. ``Store(spark, store_folder).tables()`` loads them."""
-    return Store(tables.users.sparkSession, store_folder).commit(tables.by_name())
+    return _unused_store(tables.users.sparkSession, store_folder).commit(tables.by_name())
+
+
+def load_export(spark: SparkSession, export_folder: str, store_folder: str) -> Store:
+    """``validated_load`` of an export, whose rows are in the order of their files."""
+    return validated_load(Export(spark, export_folder).in_file_order(), store_folder)
 
 
 def validated_load(tables: Mapping[str, DataFrame], store_folder: str) -> Store:
     """Publish the rows of ``tables`` that obey the schema's rules and whose parents do too.
 
-    The store also gets ``refused_rows`` (each as JSON with its reason, without passwords) and
-    ``load_summary`` (the number of rows per table and outcome).
+    Of otherwise loadable rows with one key the first wins: by a column ``place`` if their table
+    has one, and else as they are read. Friendships and pending requests follow from the loaded
+    requests, so further commands can be applied to the store. It also gets ``refused_rows`` (each
+    as JSON with its reason, without passwords) and ``load_summary`` (the number of rows per table
+    and outcome).
     """
     spark = tables["users"].sparkSession
+    store = _unused_store(spark, store_folder)
     judged: dict[str, DataFrame] = {}
     loaded: dict[str, DataFrame] = {}
 
     def judge(name: str) -> DataFrame:
-        return materialize(with_load_outcome(name, tables[name], loaded))
+        rows = tables[name]
+        if name not in KEYS:
+            return materialize(with_load_outcome(name, rows.drop("place"), loaded))
+        if "place" not in rows.columns:
+            rows = rows.withColumn("place", F.monotonically_increasing_id())
+        checked = materialize(with_load_outcome(name, rows, loaded))
+        return with_first_claims(name, checked).drop("place")
 
     with scratch_scope(spark):
         for tier in _parents_first(list(tables)):
@@ -43,7 +60,16 @@ def validated_load(tables: Mapping[str, DataFrame], store_folder: str) -> Store:
         verdicts = union_all(_as_json(name, rows) for name, rows in judged.items())
         summary = verdicts.groupBy("table_name", "outcome").agg(F.expr("count(*) AS row_count"))
         audit = {"refused_rows": verdicts.filter("outcome <> 'loaded'"), "load_summary": summary}
-        return Store(spark, store_folder).commit(loaded | audit)
+        graph = graph_tables(loaded["friend_requests"]) if "friend_requests" in loaded else {}
+        return store.commit(loaded | graph | audit)
+
+
+def _unused_store(spark: SparkSession, folder: str) -> Store:
+    """A store to be filled afresh. One that has applied commands would go on from their seq."""
+    store = Store(spark, folder)
+    if store.marks:
+        raise ValueError(f"{folder} is in use as a live store; load into another folder")
+    return store.emptied()
 
 
 def _parents_first(names: list[str]) -> list[list[str]]:

@@ -6,8 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.graph.friendships import friend_pairs, mutual_friendships, pending_requests
-from lectern.schema import COLUMNS, TABLE_NAMES, Tables, schema_of
+from lectern.graph.friendships import friend_pairs, graph_tables
+from lectern.schema import TABLE_NAMES, Tables, schema_of
 
 STATE_TABLES = (
     "users",
@@ -55,6 +55,11 @@ class Export:
         """The named tables, by default all that describe the site's state."""
         return {name: self.read(name) for name in names or STATE_TABLES}
 
+    def in_file_order(self) -> dict[str, DataFrame]:
+        """All tables of the site's state, with each row's ``place`` by file name and position."""
+        place = "struct(_metadata.file_path, _metadata.row_index) AS place"
+        return {name: self.read(name).selectExpr("*", place) for name in STATE_TABLES}
+
     @cached_property
     def friendships(self) -> DataFrame:
         """Each pair of friends once. Reports do not care who completed it, which saves work."""
@@ -62,10 +67,9 @@ class Export:
 
     def state(self, table: str) -> DataFrame:
         """One of the eight tables exactly as the site holds it, neither validated nor cleaned."""
-        derive = {"friendships": mutual_friendships, "pending_requests": pending_requests}
-        if table in derive:
-            return derive[table](self.friend_requests).select(*COLUMNS[table])
-        return self.read(table)
+        if table in STATE_TABLES:
+            return self.read(table)
+        return graph_tables(self.friend_requests)[table]
 
     def tables(self) -> Tables:
         return Tables(**{name: self.state(name) for name in TABLE_NAMES})

@@ -8,26 +8,47 @@ Parquet has no transaction across tables, so a store is laid out like this::
 A commit writes its parts first and its version file last. A job that stops midway therefore
 leaves the previous version readable, and running it again is harmless. A store has one writer
 at a time; a commit on top of an outdated version fails.
+
+Rows are changed without rewriting their table: the new rows go to ``<table>.amendments``, which
+readers lay over the table until there are enough of them to be worth folding in.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from copy import copy
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lectern.concurrency import concurrently
+from lectern.operators.joins import join_summary
 from lectern.schema import COLUMNS, TABLE_NAMES, Tables, schema_of
 from lectern.sources.files import Folder
 
 # This many appended parts of one generation are rewritten as one part of the next generation,
 # so both the number of parts and the rewrites per row grow only logarithmically.
 PARTS_PER_GENERATION = 16
+# Amendments are folded in once they have this share of their table's rows, so a rewrite is paid
+# for by the changes that led to it.
+AMENDED_SHARE = 0.25
+
+
+class Amendment(NamedTuple):
+    """``rows`` take the place of all stored rows with the same ``keys``, or only remove those."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    removes: bool = False
+
+
+def _amendments_of(table: str) -> str:
+    return f"{table}.amendments"
 
 
 def _version_file(number: int) -> str:
@@ -69,32 +90,62 @@ class Store:
         """A table with the schema that was recorded when it was written."""
         if not self.has(table):
             raise KeyError(f"version {self.version} of {self.folder} has no table {table!r}")
-        return self._read_parts(table, self._tables[table]["parts"])
+        return self._current(table)
+
+    def read_keys(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a table that equal a distinct row of ``wanted`` in its columns."""
+        key = F.struct(*wanted.columns).alias("_key")
+        return self.read(table).select("*", key).join(wanted.select(key), "_key").drop("_key")
 
     def tables(self) -> Tables:
         """The site's eight tables in their declared schemas. One never written is empty."""
 
         def declared(table: str) -> DataFrame:
             if self.has(table):
-                return self._read_parts(table, self._tables[table]["parts"], schema_of(table))
+                return self._current(table, schema_of(table))
             columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in COLUMNS[table].items()]
             return self.spark.range(0).limit(0).selectExpr(*columns)
 
         return Tables(**{name: declared(name) for name in TABLE_NAMES})
 
+    def without(self, tables: Collection[str]) -> Store:
+        """This version less some tables, so that a commit on top of it leaves them out."""
+        dropped = {*tables, *map(_amendments_of, tables)}
+        reduced = copy(self)
+        reduced._tables = {name: kept for name, kept in self._tables.items() if name not in dropped}
+        return reduced
+
+    def emptied(self) -> Store:
+        return self.without(self._tables)
+
     def commit(
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
+        amend: Mapping[str, Amendment] | None = None,
+        sort_by: Sequence[str] = (),
         **marks: Any,
     ) -> Store:
-        """Publish the next version and return it. Other tables and marks carry over."""
-        writes = {name: partial(self._write, name, rows) for name, rows in (replace or {}).items()}
-        writes |= {name: partial(self._append, name, rows) for name, rows in (append or {}).items()}
-        content = {
-            "tables": self._tables | concurrently(self.spark, writes),
-            "marks": self.marks | marks,
-        }
+        """Publish the next version and return it. Other tables and marks carry over.
+
+        Amending a table that does not exist creates it. A key that has been amended must not be
+        appended again. Where appended parts are merged, they are sorted by ``sort_by``, so that
+        filters on those columns go on skipping files.
+        """
+        amend = dict(amend or {})
+        created = {name: amend.pop(name).rows for name in list(amend) if not self.has(name)}
+        replace = {**(replace or {}), **created}
+        writes = {name: partial(self._write, name, rows) for name, rows in replace.items()}
+        for name, rows in (append or {}).items():
+            writes[name] = partial(self._append, name, rows, sort_by)
+        for name, amendment in amend.items():
+            writes[_amendments_of(name)] = partial(self._amend, name, amendment)
+        draft = self.without(replace)
+        draft._tables |= concurrently(self.spark, writes)
+
+        folds = concurrently(self.spark, {name: partial(draft._fold_if_due, name) for name in amend})
+        folded = {name: table for name, table in folds.items() if table}
+        content = {"tables": draft.without(folded)._tables | folded, "marks": self.marks | marks}
         self._versions.publish_text(_version_file(self.version + 1), json.dumps(content))
         return Store(self.spark, self.folder, self.version + 1)
 
@@ -108,6 +159,32 @@ class Store:
         )
         return [f"{self.folder}/{path}" for path in written if path not in used]
 
+    def _current(self, table: str, schema: str | None = None) -> DataFrame:
+        """A table in which each amended key has the rows of its latest amendment."""
+        rows, name = self._as_written(table, schema), _amendments_of(table)
+        if not self.has(name):
+            return rows
+        key = F.struct(*self._tables[name]["keys"]).alias("_key")
+        amendments = self._as_written(name).select("*", key)
+        latest = amendments.groupBy("_key").agg(F.expr("max(_version) AS _version"))
+        untouched = join_summary(rows.select("*", key), latest, "_key", "left_anti")
+        amended = amendments.filter("NOT _removes").join(latest, latest.columns)
+        return untouched.select(*rows.columns).union(amended.select(*rows.columns))
+
+    def _amend(self, table: str, amendment: Amendment) -> dict:
+        stamps = f"{self.version + 1}L AS _version", f"{amendment.removes} AS _removes"
+        written = self._append(_amendments_of(table), amendment.rows.selectExpr("*", *stamps))
+        return written | {"keys": list(amendment.keys)}
+
+    def _fold_if_due(self, table: str) -> dict | None:
+        amendments = self._as_written(_amendments_of(table)).count()
+        if amendments <= AMENDED_SHARE * self._as_written(table).count():
+            return None
+        return self._write(table, self.read(table))
+
+    def _as_written(self, table: str, schema: str | None = None) -> DataFrame:
+        return self._read_parts(table, self._tables[table]["parts"], schema)
+
     def _read_parts(self, table: str, parts: list[dict], schema: str | None = None) -> DataFrame:
         recorded = StructType.fromJson(self._tables[table]["schema"])
         paths = [f"{self.folder}/{part['path']}" for part in parts]
@@ -119,14 +196,16 @@ class Store:
         parts = [*kept, {"path": path, "generation": generation}]
         return {"schema": rows.schema.jsonValue(), "parts": parts}
 
-    def _append(self, table: str, rows: DataFrame) -> dict:
+    def _append(self, table: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> dict:
         kept = self._tables[table]["parts"] if self.has(table) else []
         generation = 0
         while True:
             peers = [part for part in kept if part["generation"] == generation]
             if len(peers) + 1 < PARTS_PER_GENERATION:
-                merged = rows.hint("rebalance") if generation else rows
-                return self._write(table, merged, tuple(kept), generation)
+                break
             rows = self._read_parts(table, peers).unionByName(rows)
             kept = [part for part in kept if part not in peers]
             generation += 1
+        if generation:
+            rows = rows.orderBy(*sort_by) if sort_by else rows.hint("rebalance")
+        return self._write(table, rows, tuple(kept), generation)

@@ -7,8 +7,8 @@ the executors. These jobs instead append what they have seen to a *ledger* table
 
 Every batch is aggregated, looks its own keys up in the ledger, and adds the resulting changes to
 per-talk counters. Ledger rows carry the day of their talk or event, and a batch reads only the
-days it concerns. Ledger, counters and board are published together. ``talks`` and ``users`` are
-fixed tables.
+days it concerns. Only the counters and board rows that change are written, and they are published
+together with the ledger. ``talks`` and ``users`` are fixed tables.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from lectern.operators.joins import join_summary, union_all
 from lectern.operators.ordered import first_rows
 from lectern.reports.measures import accepted
 from lectern.sources.scratch import materialize, measure
-from lectern.sources.store import Store
-from lectern.streaming.batches import added_up, into_store
+from lectern.sources.store import Amendment, Store
+from lectern.sources.totals import added_up
+from lectern.streaming.batches import into_store
 
 _DAY = "unix_date(CAST(start_ts AS date))"
 _VISIT = ["talk_id", "user_id"]
@@ -47,8 +48,11 @@ def _distinct(known: DataFrame) -> DataFrame:
     return materialize(grouped.agg(F.expr("min(is_new) AS is_new")))
 
 
-def _ledger_entries(known: DataFrame) -> dict[str, DataFrame]:
-    return {"ledger": known.filter("is_new").drop("is_new").sortWithinPartitions("day_number")}
+def _publish(store: Store, known: DataFrame, figures: dict[str, Amendment], marks: dict) -> None:
+    """Commit the changed ``figures``, and add the new rows among the ``known`` to the ledger."""
+    entries = known.filter("is_new").drop("is_new").sortWithinPartitions("day_number")
+    order = "day_number", "user_id", "talk_id"
+    store.commit(append={"ledger": entries}, amend=figures, sort_by=order, **marks)
 
 
 def stream_most_popular_talks(
@@ -67,9 +71,14 @@ def stream_most_popular_talks(
             "date_from_unix_date(day_number) AS day", "talk_id", "1L AS attendees"
         )
         audiences = added_up(store, "audiences", arrivals, ["day", "talk_id"])
-        top = first_rows(audiences, ["day"], [F.desc("attendees"), "talk_id"], limit)
-        board = top.select("day", "pos", "talk_id", "attendees")
-        store.commit({"audiences": audiences, "board": board}, _ledger_entries(visits), **marks)
+        # Audiences only grow, so a day's leaders are its former leaders or talks that grew.
+        contenders = audiences.rows
+        if store.has("board"):
+            former = store.read_keys("board", contenders.select("day").distinct()).drop("pos")
+            contenders = contenders.unionByName(former.join(contenders, "talk_id", "left_anti"))
+        top = first_rows(contenders, ["day"], [F.desc("attendees"), "talk_id"], limit)
+        board = Amendment(top.select("day", "pos", "talk_id", "attendees"), ["day"])
+        _publish(store, visits, {"audiences": audiences, "board": board}, marks)
 
     return into_store(attendance.dropna(), store_folder, checkpoint_folder, commit)
 
@@ -94,14 +103,14 @@ def stream_best_talks(
         )
         known = _recall(store, contacts.join(programme, "talk_id"), _VISIT)
         totals = added_up(store, "totals", _grade_changes(known, organizers), ["talk_id"])
-        scores = totals.selectExpr(
+        scores = totals.rows.selectExpr(
             "talk_id",
             "grades",
             "points / grades AS avg_grade",
             "attendee_grades",
             "try_divide(attendee_points, attendee_grades) AS attendee_avg",
         )
-        store.commit({"totals": totals, "scores": scores}, _ledger_entries(known), **marks)
+        _publish(store, known, {"totals": totals, "scores": Amendment(scores, totals.keys)}, marks)
 
     arrivals = union_all([ratings.filter("grade IS NOT NULL"), attendance.dropna()])
     return into_store(arrivals, store_folder, checkpoint_folder, commit)
@@ -147,14 +156,15 @@ def stream_absentee_count(
         )
         sign_ups = known.filter("talk_id IS NULL").selectExpr(*_SIGN_UP, "is_new AS new_sign_up")
         kept = known.filter("talk_id IS NOT NULL").join(sign_ups, _SIGN_UP)
-        joining = sign_ups.filter("new_sign_up").selectExpr("event_id", "1L AS registered")
-        coming = kept.filter("is_new OR new_sign_up").selectExpr("talk_id", "1L AS present")
-        registered = added_up(store, "registered", joining, ["event_id"])
-        present = added_up(store, "present", coming, ["talk_id"])
-        counts = venues.join(registered, "event_id", "left").join(present, "talk_id", "left")
-        absentees = counts.fillna(0).selectExpr("*", "registered - present AS absent")
-        boards = {"registered": registered, "present": present, "absentees": absentees}
-        store.commit(boards, _ledger_entries(known), **marks)
+        joining = sign_ups.filter("new_sign_up").groupBy("event_id").count()
+        # The first batch gives every talk its row.
+        expected = join_summary(venues, joining, "event_id", "inner" if store.version else "left")
+        coming = kept.filter("is_new OR new_sign_up")
+        changes = expected.selectExpr(
+            *venues.columns, "count AS registered", "0L AS present", "count AS absent"
+        ).union(coming.selectExpr(*venues.columns, "0L", "1L", "-1L"))
+        absentees = added_up(store, "absentees", changes, venues.columns)
+        _publish(store, known, {"absentees": absentees}, marks)
 
     arrivals = union_all([registrations.dropna(), attendance.dropna()])
     return into_store(arrivals, store_folder, checkpoint_folder, commit)

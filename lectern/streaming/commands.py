@@ -12,9 +12,10 @@ from lectern.commands.decode import parse_commands
 from lectern.commands.protocol import IS_KNOWN
 from lectern.functions.times import hour_start
 from lectern.jobs.ingest import ingest
-from lectern.jobs.replies import ReplyFolder
+from lectern.jobs.replies import ingest_and_reply
 from lectern.sources.store import Store
-from lectern.streaming.batches import added_up, arriving, first_seen, into_store
+from lectern.sources.totals import added_up
+from lectern.streaming.batches import arriving, first_seen, into_store
 
 
 def stream_ingest(
@@ -32,9 +33,10 @@ def stream_ingest(
     below the store's last seq are set aside. After each batch the store equals a replay of all
     lines so far, and a reply is never revised.
     """
-    reply = None if reply_folder is None else ReplyFolder(spark, reply_folder).append
     commands = arriving(spark, "command_log", input_folder, files_per_batch)
-    apply_batch = partial(ingest, secret=secret, before_commit=reply)
+    apply_batch = partial(ingest, secret=secret)
+    if reply_folder is not None:
+        apply_batch = partial(ingest_and_reply, secret=secret, reply_folder=reply_folder)
     return into_store(commands, store_folder, checkpoint_folder, apply_batch)
 
 
@@ -60,6 +62,6 @@ def stream_command_traffic(
 
     def commit(store: Store, changes: DataFrame, **marks: str) -> None:
         traffic = added_up(store, "traffic", changes, ["hour_start", "command"])
-        store.commit({"traffic": traffic}, **marks)
+        store.commit(amend={"traffic": traffic}, **marks)
 
     return into_store(new_lines, store_folder, checkpoint_folder, commit)
