@@ -85,7 +85,7 @@ def backtest(
     is_past = F.col("start_ts") < moment(start)
     past = outcomes.filter(is_past)
     train(past, folder)
-    median = past.selectExpr("coalesce(median(actual), 0)").first()[0]
+    median = past.selectExpr("coalesce(approx_percentile(actual, 0.5), 0)").first()[0]
     predictions, errors = measure(
         predict(outcomes.filter(~is_past), folder).select("talk_id", "actual", "predicted"),
         mae="avg(abs(actual - predicted))",

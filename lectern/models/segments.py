@@ -1,33 +1,35 @@
-"""Grouping participants by their interests, to plan tracks and invitations.
+"""Grouping participants by their interests and their grading, to plan tracks and invitations.
 
-A talk is described by the words of its title (TF-IDF). A participant's profile is the mean of
-the talks they attended or graded, in which a well-graded talk weighs more and a badly graded one
-less. K-means groups the profiles by direction, so it is taste that counts and not activity.
+A participant is described by the title words of the talks they attended or graded (TF-IDF), where
+a well-graded talk weighs more. Every word counts: common ones are weighed down, and all are hashed
+into a vector of fixed length. Its main directions are their interests. Their generosity, how far
+their grades lie from everyone's, is one more dimension. K-means groups the results.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import PCA, Normalizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.models.common import title_words
+from lectern.models.common import PRIOR_WEIGHT, report, title_words
+from lectern.operators.joins import hide_partitioning, side_table
+from lectern.operators.ordered import first_rows
 from lectern.reports import measures
 from lectern.schema import GRADE_IN_RANGE
-from lectern.sources.scratch import materialize, measure
+from lectern.sources.scratch import materialize, measure, new_folder, write_table
 
-# The number of most frequent title words that make up the dimensions of a profile.
-VOCABULARY_SIZE = 512
+DIMENSIONS = 256
 KEYWORDS = 5
 
-# A word in more than this share of the titles, and in more than this many, is filler.
-FILLER_SHARE, FILLER_TITLES = 0.04, 50
-
 # An ungraded talk weighs as much as one with the middle grade.
 _WEIGHT = "(coalesce(points / nullif(grades, 0), 5) + 1) / 6"
+# Grading this much higher sets people as far apart as having no interest in common.
+_GRADE_SCALE = 5
 
 
 def participant_segments(
@@ -37,33 +39,41 @@ def participant_segments(
     ratings: DataFrame,
     segments: int = 12,
     seed: int = 1,
+    folder: str | None = None,
 ) -> DataFrame:
     """``login, segment, keywords, talks_attended, grades_given, avg_grade`` per participant.
 
     ``keywords`` are the title words that set the segment apart. Participants who have neither
-    attended nor graded an accepted talk form segment 0; the others count from 1.
+    attended nor graded an accepted talk form segment 0; the others count from 1. The model, its
+    word weights and its silhouette (-1 to 1, higher is better) are saved in a new ``folder``.
     """
+    folder = folder or new_folder(users.sparkSession, "segment_model")
     participants = users.filter("role = 'usr'").select("login")
     programme = measures.accepted(talks).select("talk_id", title_words().alias("words"))
-    experiences, found = measure(
+    experiences, overall = measure(
         measures.experiences(attendance, ratings.filter(GRADE_IN_RANGE))
         .withColumnRenamed("user_id", "login")
         .join(participants, "login")
         .join(programme.select("talk_id"), "talk_id"),
-        rows="count(*)",
+        mean_grade="coalesce(try_divide(sum(points), sum(grades)), 0D)",
     )
-    activity = experiences.groupBy("login").agg(
-        F.expr("count_if(came) AS talks_attended"),
-        F.expr("sum(grades) AS grades_given"),
-        F.expr("try_divide(sum(points), sum(grades)) AS avg_grade"),
+    surplus = f"coalesce(sum(points), 0) - {overall['mean_grade']}D * sum(grades)"
+    activity, found = measure(
+        experiences.groupBy("login").agg(
+            F.expr("count_if(came) AS talks_attended"),
+            F.expr("sum(grades) AS grades_given"),
+            F.expr("try_divide(sum(points), sum(grades)) AS avg_grade"),
+            F.expr(f"({surplus}) / (sum(grades) + {PRIOR_WEIGHT}) / {_GRADE_SCALE} AS generosity"),
+        ),
+        people="count(*)",
     )
-    counter = _word_counter(programme)
-    if found["rows"] and counter.vocabulary:
-        grouped = _cluster(experiences, programme, counter, segments, seed)
-        activity = activity.join(grouped, "login")
-    else:
-        activity = activity.selectExpr("*", "1 AS segment", "'' AS keywords")
-    return participants.join(activity, "login", "left").selectExpr(
+    grouped, silhouette = activity.selectExpr("login", "1 AS segment", "'' AS keywords"), None
+    if found["people"] > 1:
+        interests = _interests(experiences, programme, found["people"], folder)
+        placed, silhouette = _cluster(_profiles(activity, interests), segments, seed, folder)
+        grouped = placed.join(_keywords(placed, interests), "segment", "left")
+    everyone = participants.join(activity, "login", "left").join(grouped, "login", "left")
+    described = everyone.selectExpr(
         "login",
         "coalesce(segment, 0) AS segment",
         "coalesce(keywords, '') AS keywords",
@@ -71,43 +81,52 @@ def participant_segments(
         "coalesce(grades_given, 0) AS grades_given",
         "avg_grade",
     )
+    return report(described, {"silhouette": silhouette, **overall}, folder).predictions
 
 
-def _word_counter(programme: DataFrame) -> CountVectorizerModel:
-    """Counts the words that can mark a topic: neither filler nor peculiar to one title."""
-    filler = max(FILLER_TITLES, FILLER_SHARE * programme.count())
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=filler
-    )
-    return counter.fit(programme)
+def _interests(experiences: DataFrame, programme: DataFrame, people: int, folder: str) -> DataFrame:
+    """``login, word, weight``. The fewer people a word has reached, the more it weighs."""
+    heard = experiences.join(programme, "talk_id").selectExpr("*", "explode(words) AS word")
+    uses = materialize(heard.groupBy("login", "word").agg(F.expr(f"sum({_WEIGHT}) AS uses")))
+    rarities = uses.groupBy("word").agg(F.expr(f"ln({people}D / count(*)) AS rarity"))
+    weighted = uses.join(write_table(rarities, f"{folder}/words"), "word")
+    return hide_partitioning(weighted, "word").selectExpr("login", "word", "uses * rarity AS weight")
+
+
+def _profiles(activity: DataFrame, interests: DataFrame) -> DataFrame:
+    """``login, generosity, words``. Words that share a dimension get independent signs."""
+    dimension = F.expr(f"int(pmod(xxhash64(word), {DIMENSIONS})) AS dimension")
+    signed = F.expr("sum(if(xxhash64(word) < 0, -weight, weight)) AS weight")
+    hashed = interests.groupBy("login", dimension).agg(signed).groupBy("login")
+    sparse = hashed.agg(F.expr("map_from_entries(collect_list((dimension, weight))) AS weights"))
+    dense = f"transform(sequence(0, {DIMENSIONS - 1}), at -> coalesce(try_element_at(weights, at), 0D))"
+    words = array_to_vector(F.expr(dense)).alias("words")
+    return materialize(activity.join(sparse, "login", "left").select("login", "generosity", words))
 
 
 def _cluster(
-    experiences: DataFrame,
-    programme: DataFrame,
-    counter: CountVectorizerModel,
-    segments: int,
-    seed: int,
-) -> DataFrame:
-    """``login, segment, keywords`` for everyone with an experience."""
-    counted = counter.transform(programme)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    described = Normalizer(inputCol="weights", outputCol="topic").transform(weighted)
-    topics = materialize(described.select("talk_id", "topic"))
-    taste = Summarizer.mean(F.col("topic"), F.expr(_WEIGHT)).alias("taste")
-    # A partial mean is far larger than a row, so each person's rows are brought together first.
-    gathered = experiences.join(topics, "talk_id").hint("rebalance", "login")
-    tastes = gathered.groupBy("login").agg(taste)
-    directions = Normalizer(inputCol="taste", outputCol="features").transform(tastes)
-    profiles = materialize(directions.select("login", "features"))
-    model = KMeans(k=segments, seed=seed, maxIter=15, tol=0.01).fit(profiles)
-
-    vocabulary = np.array(counter.vocabulary)
-    centres = np.array(model.clusterCenters())
-    telling = np.argsort(centres.mean(axis=0) - centres, axis=1)[:, :KEYWORDS]
-    keywords = F.lit([", ".join(vocabulary[words]) for words in telling])
-    return model.transform(profiles).select(
-        "login",
-        F.expr("prediction + 1 AS segment"),
-        keywords[F.col("prediction")].alias("keywords"),
-    )
+    profiles: DataFrame, segments: int, seed: int, folder: str
+) -> tuple[DataFrame, float | None]:
+    """``login, segment`` and the silhouette, which needs at least two segments."""
+    direction = Normalizer(inputCol="words", outputCol="direction")
+    topics = PCA(k=min(segments, DIMENSIONS), inputCol="direction", outputCol="topics")
+    stages = [direction, topics.fit(direction.transform(profiles))]
+    stages.append(VectorAssembler(inputCols=["topics", "generosity"], outputCol="features"))
+    points = materialize(PipelineModel(stages).transform(profiles).select("login", "features"))
+    centres = KMeans(k=segments, seed=seed, maxIter=20, tol=0.01).fit(points)
+    PipelineModel([*stages, centres]).save(f"{folder}/estimator")
+
+    placed = centres.transform(points)
+    several = sum(size > 0 for size in centres.summary.clusterSizes) > 1
+    silhouette = ClusteringEvaluator().evaluate(placed) if several else None
+    return placed.selectExpr("login", "prediction + 1 AS segment"), silhouette
+
+
+def _keywords(placed: DataFrame, interests: DataFrame) -> DataFrame:
+    """``segment, keywords``: the words that weigh much in a segment and little outside it."""
+    by_segment = interests.join(placed, "login").groupBy("word", "segment")
+    inside = by_segment.agg(F.expr("sum(weight) AS weight")).filter("weight > 0")
+    telling = F.expr("weight * weight / sum(weight) OVER (PARTITION BY word)")
+    best = first_rows(inside.withColumn("telling", telling), ["segment"], [F.desc("telling"), "word"], KEYWORDS)
+    listed = "array_join(sort_array(collect_list((pos, word))).word, ', ') AS keywords"
+    return side_table(best.groupBy("segment").agg(F.expr(listed)), "length(keywords)")
