@@ -14,8 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.jobs import ingest, loading, replies
+from lectern.jobs import ingest, loading, renaming, replies
 from lectern.plans.catalog import standard_plans
+from lectern.plans.settings import MissingSetting, Setting, Settings
 from lectern.reports import sql_api
 from lectern.session import start_session
 from lectern.sources.command_log import take_in_raw_files
@@ -26,16 +27,24 @@ from lectern.streaming.batches import catch_up
 from lectern.streaming.commands import stream_ingest
 
 SECRET_VARIABLE = "LECTERN_ORGANIZER_SECRET"
+_NO_SECRET = f"set {SECRET_VARIABLE} to the secret that organizer commands must present"
+_OPTIONS = {
+    name: setting
+    for name, setting in vars(Settings).items()
+    if isinstance(setting, Setting) and name != "secret"
+}
 
 
 def _secret() -> str:
     if SECRET_VARIABLE not in os.environ:
-        raise SystemExit(
-            f"set {SECRET_VARIABLE} to the secret that organizer commands must present"
-        )
+        raise SystemExit(_NO_SECRET)
     return os.environ[SECRET_VARIABLE]
 
 
+def _flag(setting: str) -> str:
+    return "--" + setting.replace("_", "-")
+
+
 def _take_in(spark: SparkSession, args: argparse.Namespace) -> None:
     """Number the lines of new raw JSON-lines files and append them to a log."""
     take_in_raw_files(spark, args.raw, args.log)
@@ -52,6 +61,17 @@ def _reply(spark: SparkSession, args: argparse.Namespace) -> None:
     replies.reply_to_log(spark, args.log, args.replies, _secret())
 
 
+def _session(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a further log to a store, and reply to each of its lines from that store."""
+    replies.run_session(spark, args.store, args.log, args.replies, _secret())
+
+
+def _rename(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rename keys by a Parquet table of table_name, old_key and new_key."""
+    store = renaming.rename_keys(args.store, spark.read.parquet(args.renames))
+    store.read("refused_renames").show(truncate=60)
+
+
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the tables as they stood before a point of the log: a seq or a time."""
     point = int(args.point) if args.point.removeprefix("-").isdigit() else args.point
@@ -74,7 +94,7 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load an export into a store under the schema's rules."""
-    store = loading.validated_load(Export(spark, args.export).exported_tables(), args.store)
+    store = loading.load_export(spark, args.export, args.store)
     store.read("load_summary").orderBy("table_name", "outcome").show(50)
 
 
@@ -89,8 +109,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     plans = standard_plans()
     if args.plan not in plans:
         raise SystemExit(f"no plan is called {args.plan!r}; the job 'plans' lists them")
-    with scratch_scope(spark):
-        _deliver(plans[args.plan](spark, args.export), args.output)
+    plan = plans[args.plan]
+    values = {name: getattr(args, name) for name in _OPTIONS}
+    values["secret"] = os.environ.get(SECRET_VARIABLE)
+    settings = Settings(**{name: value for name, value in values.items() if value is not None})
+    options = {"settings": settings} if "settings" in inspect.signature(plan).parameters else {}
+    try:
+        with scratch_scope(spark):
+            _deliver(plan(spark, args.export, **options), args.output)
+    except MissingSetting as missing:
+        (name,) = missing.args
+        advice = f"{args.plan} needs {_flag(name)}" if name in _OPTIONS else _NO_SECRET
+        raise SystemExit(advice) from None
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -114,13 +144,18 @@ def _parser() -> argparse.ArgumentParser:
     add("take-in", _take_in, "raw", "log")
     add("ingest", _ingest, "log", "store")
     add("reply", _reply, "log", "replies")
+    add("session", _session, "log", "store", "replies")
+    add("rename", _rename, "store", "renames")
     add("restore", _restore, "log", "store", "point")
     stream = add("stream", _stream, "log", "store", "checkpoint")
     stream.add_argument("--replies", help="also append one JSON reply per line to this folder")
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     add("snapshot", _snapshot, "export", "store")
     add("load", _load, "export", "store")
-    for job in (add("sql", _sql, "store", "query"), add("run", _run, "plan", "export")):
+    run = add("run", _run, "plan", "export")
+    for name, setting in _OPTIONS.items():
+        run.add_argument(_flag(name), nargs=setting.values, help=setting.meaning)
+    for job in (add("sql", _sql, "store", "query"), run):
         job.add_argument("--output", help="a new Parquet folder; without it, show the first rows")
     jobs.add_parser("plans", help="List the standard plans.")
     return parser

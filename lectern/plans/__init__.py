@@ -1,6 +1,7 @@
 """The standard runs, each a function ``(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` is an export folder (see ``lectern.sources.exports``). A plan wires its tables to
-the library with the settings in ``lectern.plans.settings``. Plans that write tables or models
-put them in a new folder under ``spark.checkpoint.dir``.
+the library and, if it needs a secret, dates or keys, takes them from a third argument,
+``settings``. Plans that write tables or models put them in a new folder under
+``spark.checkpoint.dir``.
 """

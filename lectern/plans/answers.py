@@ -9,66 +9,81 @@ from lectern.answers.history import History
 from lectern.answers.replies import Answer
 from lectern.jobs.replies import reply_to_log
 from lectern.plans.log import LogJob
-from lectern.plans.settings import SAMPLE_SECRET
+from lectern.plans.settings import SAMPLE, Settings
 from lectern.sources.exports import Export
 from lectern.sources.scratch import new_folder
 
 
-def _answered(spark: SparkSession, data_dir: str, answer: Answer) -> DataFrame:
-    return LogJob(spark, data_dir).write(answer.__name__, lambda replay: answer(History(replay)))
+def _answered(spark: SparkSession, data_dir: str, settings: Settings, answer: Answer) -> DataFrame:
+    job = LogJob(spark, data_dir, settings)
+    return job.write(answer.__name__, lambda replay: answer(History(replay)))
 
 
-def answer_user_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_user_plan(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The answers to the requests for a participant's coming talks."""
-    return _answered(spark, data_dir, listings.answer_user_plan)
+    return _answered(spark, data_dir, settings, listings.answer_user_plan)
 
 
-def answer_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_day_plan(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The answers to the requests for a day's programme."""
-    return _answered(spark, data_dir, listings.answer_day_plan)
+    return _answered(spark, data_dir, settings, listings.answer_day_plan)
 
 
-def answer_best_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_best_talks(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The answers to the requests for the best-graded talks."""
-    return _answered(spark, data_dir, rankings.answer_best_talks)
+    return _answered(spark, data_dir, settings, rankings.answer_best_talks)
 
 
-def answer_most_popular_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_most_popular_talks(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The answers to the requests for the best-attended talks."""
-    return _answered(spark, data_dir, rankings.answer_most_popular_talks)
+    return _answered(spark, data_dir, settings, rankings.answer_most_popular_talks)
 
 
-def answer_attended_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_attended_talks(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The answers to the requests for the talks that the caller attended."""
-    return _answered(spark, data_dir, listings.answer_attended_talks)
+    return _answered(spark, data_dir, settings, listings.answer_attended_talks)
 
 
-def answer_abandoned_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_abandoned_talks(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The answers to the requests for the most skipped talks."""
-    return _answered(spark, data_dir, rankings.answer_abandoned_talks)
+    return _answered(spark, data_dir, settings, rankings.answer_abandoned_talks)
 
 
-def answer_recently_added_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_recently_added_talks(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The answers to the requests for the newest talks."""
-    return _answered(spark, data_dir, listings.answer_recently_added_talks)
+    return _answered(spark, data_dir, settings, listings.answer_recently_added_talks)
 
 
-def answer_review_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_review_lists(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The answers to the requests for open proposals and rejected talks."""
-    return _answered(spark, data_dir, listings.answer_review_lists)
+    return _answered(spark, data_dir, settings, listings.answer_review_lists)
 
 
-def answer_friends_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_friends_talks(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The answers to the requests for talks by the caller's friends."""
-    return _answered(spark, data_dir, listings.answer_friends_talks)
+    return _answered(spark, data_dir, settings, listings.answer_friends_talks)
 
 
-def answer_friends_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_friends_events(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The answers to the requests for the caller's friends at an event."""
-    return _answered(spark, data_dir, listings.answer_friends_events)
+    return _answered(spark, data_dir, settings, listings.answer_friends_events)
 
 
-def command_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def command_replies(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Run the whole log as one session, and write one JSON reply per line."""
     log_folder = Export(spark, data_dir).path("command_log")
-    return reply_to_log(spark, log_folder, new_folder(spark, "replies"), SAMPLE_SECRET)
+    return reply_to_log(spark, log_folder, new_folder(spark, "replies"), settings.secret)

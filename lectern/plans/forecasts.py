@@ -8,28 +8,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.models import acceptance, audience, grades, no_shows, recommendations, segments
-from lectern.plans import settings
+from lectern.plans.settings import RECOMMENDATIONS, SAMPLE, Settings
 from lectern.sources.exports import Export
-from lectern.sources.scratch import new_folder
+from lectern.sources.scratch import freeing_scratch, new_folder
 
 
-def recommended_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+@freeing_scratch
+def recommended_talks(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Five talks of the summer for every participant."""
     return recommendations.backtest(
         Export(spark, data_dir),
-        *settings.RECOMMENDATION_PERIOD,
-        settings.RECOMMENDATIONS,
+        settings.training_end,
+        settings.recommendation_end,
+        RECOMMENDATIONS,
         new_folder(spark, "recommendation_model"),
     ).predictions
 
 
+@freeing_scratch
 def predict_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual grades for a held-out fifth of the people and talks they graded."""
     site = Export(spark, data_dir)
     return grades.backtest(site.ratings, site.talks, new_folder(spark, "grade_model")).predictions
 
 
-def predict_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+@freeing_scratch
+def predict_no_shows(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """For each sign-up to a summer event, the chance of a no-show and whether it was one."""
     site = Export(spark, data_dir)
     return no_shows.backtest(
@@ -37,13 +41,16 @@ def predict_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
         site.conf_events,
         site.talks,
         site.attendance,
-        settings.TRAINING_END,
-        settings.EXPORT_TIME,
+        settings.training_end,
+        settings.as_of,
         new_folder(spark, "no_show_model"),
     ).predictions
 
 
-def forecast_talk_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+@freeing_scratch
+def forecast_talk_audience(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The forecast and the actual audience of each summer talk."""
     site = Export(spark, data_dir)
     return audience.backtest(
@@ -51,18 +58,22 @@ def forecast_talk_audience(spark: SparkSession, data_dir: str) -> DataFrame:
         site.conf_events,
         site.registrations,
         site.attendance,
-        settings.TRAINING_END,
-        settings.FORECAST_END,
+        settings.training_end,
+        settings.forecast_end,
         new_folder(spark, "audience_model"),
     ).predictions
 
 
-def predict_proposal_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+@freeing_scratch
+def predict_proposal_acceptance(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The chance of acceptance for the open and the recently entered proposals."""
     talks, folder = Export(spark, data_dir).talks, new_folder(spark, "acceptance_model")
-    return acceptance.backtest(talks, settings.TRAINING_END, folder).predictions
+    return acceptance.backtest(talks, settings.training_end, folder).predictions
 
 
+@freeing_scratch
 def participant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every participant's segment of interest, with the words that describe it."""
     site = Export(spark, data_dir)

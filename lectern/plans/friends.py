@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lectern.graph import circles, communities, distances, friendships, influence
 from lectern.graph.network import Network
-from lectern.plans.settings import EXPORT_TIME, PERSONAL_LIST_LENGTH, SEASON
+from lectern.plans.settings import PERSONAL_LIST_LENGTH, SAMPLE, Settings
 from lectern.reports import social
 from lectern.sources.exports import Export
-from lectern.sources.scratch import new_folder, write_table
+from lectern.sources.scratch import freeing_scratch, new_folder, write_table
 
 
 def mutual_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +29,10 @@ def friends_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return friendships.friends_of(Export(spark, data_dir).friendships)
 
 
-def friends_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+def friends_talks(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """For everyone, the season's first ten talks that their friends give."""
     site = Export(spark, data_dir)
-    return social.friends_talks(site.friendships, site.talks, *SEASON, PERSONAL_LIST_LENGTH)
+    return social.friends_talks(site.friendships, site.talks, *settings.period, PERSONAL_LIST_LENGTH)
 
 
 def friends_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,34 +41,40 @@ def friends_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.friends_events(site.friendships, site.registrations)
 
 
+@freeing_scratch
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For everyone, up to five people with whom they share several friends."""
     return social.friend_suggestions(Export(spark, data_dir).friendships)
 
 
+@freeing_scratch
 def attendance_with_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each talk's audience came with a friend."""
     site = Export(spark, data_dir)
     return social.attendance_with_friends(site.talks, site.attendance, site.friendships)
 
 
+@freeing_scratch
 def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of people joined by chains of friendships."""
     return circles.friend_circles(Network.of(Export(spark, data_dir).friendships))
 
 
+@freeing_scratch
 def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close-knit communities within those circles."""
     return communities.friend_communities(Network.of(Export(spark, data_dir).friendships))
 
 
+@freeing_scratch
 def friend_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central everyone is in the friend graph."""
     return influence.friend_influence(Network.of(Export(spark, data_dir).friendships))
 
 
-def hops_to_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
+@freeing_scratch
+def hops_to_speaker(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """How many introductions separate each account from the nearest upcoming speaker."""
     site = Export(spark, data_dir)
     network = Network.of(site.friendships)
-    return distances.hops_to_speaker(network, site.users, site.talks, EXPORT_TIME)
+    return distances.hops_to_speaker(network, site.users, site.talks, settings.as_of)

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from lectern.concurrency import concurrently
 from lectern.functions.times import moment
 from lectern.jobs.replies import write_json_lines, write_reply
-from lectern.plans.settings import CHART_LENGTH, EXPORT_TIME, FEATURED, SEASON
+from lectern.operators.joins import union_all
+from lectern.operators.ordered import numbered
+from lectern.plans.settings import CHART_LENGTH, SAMPLE, Settings
+from lectern.plans.stores import updated_store
 from lectern.reports import rankings, sql_api
 from lectern.reports.cards import CARD
 from lectern.sources.exports import Export
-from lectern.sources.scratch import materialize, new_folder, scratch_scope
+from lectern.sources.scratch import freeing_scratch, materialize, new_folder, scratch_scope
 
-_ROW_COUNTS = {
-    "friends_of": "friends_of(:person)",
+_ORDERED_CALLS = {
     "user_plan": "user_plan(:person, :now)",
     "day_plan": "day_plan(:day)",
     "best_talks_all": "best_talks(:start, :end, true)",
     "best_talks_attendees": "best_talks(:start, :end, false)",
     "most_popular_talks": "most_popular_talks(:start, :end)",
-    "attended_talks": "attended_talks(:person)",
     "friends_talks": "friends_talks(:person, :start, :end)",
-    "friends_events": "friends_events(:person, :event)",
     "abandoned_talks": "abandoned_talks",
     "recently_added_talks": "recently_added_talks",
+}
+_ROW_COUNTS = _ORDERED_CALLS | {
+    "friends_of": "friends_of(:person)",
+    "attended_talks": "attended_talks(:person)",
+    "friends_events": "friends_events(:person, :event)",
     "rejected_talks": "rejected_talks",
 }
 _VALUES = {
@@ -47,14 +55,37 @@ def results_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.selectExpr(f"inline(array(from_json(value, '{members}')))", "value AS json")
 
 
-def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_functions(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Publish the SQL functions and views, call each, and give its row count or its value."""
     sql_api.publish(Export(spark, data_dir))
-    times = {"start": SEASON[0], "end": SEASON[1], "now": EXPORT_TIME, "day": FEATURED["day"]}
-    arguments = FEATURED | {name: moment(time) for name, time in times.items()}
+    arguments = _arguments(settings) | {"event": settings.event, "talk": settings.talk}
     calls = [f"SELECT '{name}', count(*) FROM {rows}" for name, rows in _ROW_COUNTS.items()]
     calls += [
         f"SELECT '{name}', coalesce(max({value}), 0) FROM {_EVENT_ROW}"
         for name, value in _VALUES.items()
     ]
     return spark.sql(" UNION ALL ".join(calls), args=arguments).toDF("call_name", "result")
+
+
+@freeing_scratch
+def sql_ordered_results(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
+    """Call the plans and rankings of a live store from SQL, and number the rows as they come."""
+    arguments = _arguments(settings)
+    sql_api.publish(updated_store(Export(spark, data_dir), settings).tables())
+
+    def fetch(name: str) -> DataFrame:
+        columns = "talk, start_timestamp, title, room, monotonically_increasing_id() AS arrival"
+        query = f"SELECT '{name}' AS call_name, {columns} FROM {_ORDERED_CALLS[name]}"
+        return materialize(spark.sql(query, args=arguments))
+
+    answers = concurrently(spark, {name: partial(fetch, name) for name in _ORDERED_CALLS})
+    counted = numbered(union_all(answers.values()), ["call_name"], ["arrival"])
+    return counted.select("call_name", "pos", "talk", "start_timestamp", "title", "room")
+
+
+def _arguments(settings: Settings) -> dict[str, Column | str]:
+    start, end = settings.period
+    times = {"start": start, "end": end, "now": settings.as_of, "day": settings.day}
+    return {"person": settings.person} | {name: moment(time) for name, time in times.items()}

@@ -3,144 +3,162 @@
 from __future__ import annotations
 
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.commands import audit, decode
 from lectern.commands.replay import Derivation, Replay
 from lectern.operators.partitions import spread
-from lectern.plans.settings import SAMPLE_SECRET
+from lectern.plans.settings import SAMPLE, Settings
 from lectern.reports import estimates
 from lectern.sources.exports import Export
 from lectern.sources.scratch import new_folder, scratch_scope, write_table
 
 
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(Export(spark, data_dir).command_log)
+
+
 class LogJob:
     """Replays an export's command log on an empty site and writes one table from it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self._spark = spark
-        self.log = spread(Export(spark, data_dir).command_log)
+        self._replay = Replay(_log(spark, data_dir), settings.secret)
 
     def write(self, table: str, derive: Derivation) -> DataFrame:
         """The intermediate tables hold passwords, so they are removed before this returns."""
         with scratch_scope(self._spark):
-            rows = derive(Replay(self.log, SAMPLE_SECRET))
-            return write_table(rows, new_folder(self._spark, table))
+            return write_table(derive(self._replay), new_folder(self._spark, table))
 
 
 def decode_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as a command name and its arguments."""
-    return decode.decode_commands(LogJob(spark, data_dir).log)
+    return decode.decode_commands(_log(spark, data_dir))
 
 
 def typed_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known command with its arguments checked and converted."""
-    return decode.typed_arguments(LogJob(spark, data_dir).log)
+    return decode.typed_arguments(_log(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logins, talks and events that dominate the command log."""
-    return estimates.hot_keys(LogJob(spark, data_dir).log)
+    return estimates.hot_keys(_log(spark, data_dir))
 
 
-def authorized_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+def authorized_commands(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """Whether each command's caller held the required role at that point."""
-    return LogJob(spark, data_dir).write("authorizations", audit.authorized_commands)
+    return LogJob(spark, data_dir, settings).write("authorizations", audit.authorized_commands)
 
 
-def ingest_organizers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_organizers(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The organizer accounts, each with the number of participants it went on to enrol."""
-    return LogJob(spark, data_dir).write("organizers", audit.organizers)
+    return LogJob(spark, data_dir, settings).write("organizers", audit.organizers)
 
 
-def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_users(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The users table. Its passwords are written, but not returned."""
-    return LogJob(spark, data_dir).write("users", lambda replay: replay.new_users).drop("pssw")
+    return LogJob(spark, data_dir, settings).write("users", attrgetter("new_users")).drop("pssw")
 
 
-def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_events(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The events table."""
-    return LogJob(spark, data_dir).write("conf_events", lambda replay: replay.new_events)
+    return LogJob(spark, data_dir, settings).write("conf_events", attrgetter("new_events"))
 
 
-def talk_command_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def talk_command_cases(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """What each talk, proposal and reject command does to the talk it names."""
-    return LogJob(spark, data_dir).write("talk_cases", audit.talk_command_cases)
+    return LogJob(spark, data_dir, settings).write("talk_cases", audit.talk_command_cases)
 
 
-def ingest_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_talks(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The talks table, each talk with its final status."""
-    return LogJob(spark, data_dir).write("talks", lambda replay: replay.talks)
+    return LogJob(spark, data_dir, settings).write("talks", attrgetter("talks"))
 
 
-def ingest_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_proposals(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The talks that participants proposed, as they were entered."""
-    return LogJob(spark, data_dir).write("proposals", lambda replay: replay.new_proposals)
+    return LogJob(spark, data_dir, settings).write("proposals", attrgetter("new_proposals"))
 
 
-def accept_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+def accept_talks(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The commands that accepted an existing talk."""
     acceptances = partial(audit.talk_decisions, status="accepted")
-    return LogJob(spark, data_dir).write("acceptances", acceptances)
+    return LogJob(spark, data_dir, settings).write("acceptances", acceptances)
 
 
-def reject_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_talks(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The commands that rejected an existing talk."""
     rejections = partial(audit.talk_decisions, status="rejected")
-    return LogJob(spark, data_dir).write("rejections", rejections)
+    return LogJob(spark, data_dir, settings).write("rejections", rejections)
 
 
-def talk_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def talk_status_history(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The periods in which each talk had each status."""
-    return LogJob(spark, data_dir).write("talk_status_history", audit.talk_status_history)
+    return LogJob(spark, data_dir, settings).write("talk_status_history", audit.talk_status_history)
 
 
-def initial_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def initial_ratings(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The grades that organizers gave with their talk commands."""
-    return LogJob(spark, data_dir).write("initial_ratings", lambda replay: replay.initial_ratings)
+    return LogJob(spark, data_dir, settings).write("initial_ratings", attrgetter("initial_ratings"))
 
 
-def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_ratings(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The ratings table."""
-    return LogJob(spark, data_dir).write("ratings", lambda replay: replay.ratings)
+    return LogJob(spark, data_dir, settings).write("ratings", attrgetter("ratings"))
 
 
-def ingest_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_registrations(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The registrations table."""
-    return LogJob(spark, data_dir).write("registrations", lambda replay: replay.registrations)
+    return LogJob(spark, data_dir, settings).write("registrations", attrgetter("registrations"))
 
 
-def ingest_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_attendance(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The attendance table."""
-    return LogJob(spark, data_dir).write("attendance", lambda replay: replay.attendance)
+    return LogJob(spark, data_dir, settings).write("attendance", attrgetter("attendance"))
 
 
-def ingest_friend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_friend_requests(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The valid friend requests."""
-    return LogJob(spark, data_dir).write("friend_requests", lambda replay: replay.friend_requests)
+    return LogJob(spark, data_dir, settings).write("friend_requests", attrgetter("friend_requests"))
 
 
-def command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def command_outcomes(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The audit table with the status of every line."""
-    return LogJob(spark, data_dir).write("outcomes", Replay.judge_lines)
+    return LogJob(spark, data_dir, settings).write("outcomes", Replay.judge_lines)
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The commands that lost their login, event name or talk id to an earlier one."""
-    return LogJob(spark, data_dir).write("duplicate_keys", audit.duplicate_keys)
+    return LogJob(spark, data_dir, settings).write("duplicate_keys", audit.duplicate_keys)
 
 
-def dangling_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+def dangling_commands(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The commands that named something before it existed."""
-    return LogJob(spark, data_dir).write("dangling_commands", audit.dangling_commands)
+    return LogJob(spark, data_dir, settings).write("dangling_commands", audit.dangling_commands)
 
 
-def proposal_decision_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def proposal_decision_times(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """How long each proposal waited for its first decision, and who made it."""
-    return LogJob(spark, data_dir).write("decision_times", audit.proposal_decision_times)
+    return LogJob(spark, data_dir, settings).write("decision_times", audit.proposal_decision_times)
 
 
-def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_login_bursts(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """Bursts of at least five refused commands under one login."""
-    return LogJob(spark, data_dir).write("failed_login_bursts", audit.failed_login_bursts)
+    return LogJob(spark, data_dir, settings).write("failed_login_bursts", audit.failed_login_bursts)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.plans.settings import CHART_LENGTH, EXPORT_TIME, PERSONAL_LIST_LENGTH, SEASON
+from lectern.plans.settings import CHART_LENGTH, PERSONAL_LIST_LENGTH, SAMPLE, Settings
 from lectern.reports import estimates, rankings, review, schedules, scorecards, social, turnout
 from lectern.sources.exports import Export
-from lectern.sources.scratch import new_folder, write_table
+from lectern.sources.scratch import freeing_scratch, new_folder, write_table
 
 
-def user_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_plan(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Every participant's next ten talks in the events they registered for."""
     site = Export(spark, data_dir)
-    return schedules.user_plan(site.registrations, site.talks, EXPORT_TIME, PERSONAL_LIST_LENGTH)
+    return schedules.user_plan(site.registrations, site.talks, settings.as_of, PERSONAL_LIST_LENGTH)
 
 
 def day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,17 +32,19 @@ def schedule_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedules.schedule_clashes(Export(spark, data_dir).talks)
 
 
-def best_talks_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_talks_all(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """The season's talks, ranked by the mean of all their grades."""
     site = Export(spark, data_dir)
-    return rankings.best_talks_all(site.talks, site.ratings, *SEASON)
+    return rankings.best_talks_all(site.talks, site.ratings, *settings.period)
 
 
-def best_talks_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_talks_attendees(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The season's talks, ranked by the grades of their attendees and of organizers."""
     site = Export(spark, data_dir)
     return rankings.best_talks_attendees(
-        site.talks, site.ratings, site.attendance, site.users, *SEASON
+        site.talks, site.ratings, site.attendance, site.users, *settings.period
     )
 
 
@@ -52,10 +54,12 @@ def best_talks_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.best_talks_per_event(site.talks, site.ratings, site.attendance, site.users)
 
 
-def most_popular_talks(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_popular_talks(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """The season's hundred best-attended talks."""
     site = Export(spark, data_dir)
-    return rankings.most_popular_talks(site.talks, site.attendance, *SEASON, CHART_LENGTH)
+    return rankings.most_popular_talks(site.talks, site.attendance, *settings.period, CHART_LENGTH)
 
 
 def abandoned_talks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +96,12 @@ def absentee_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnout.absentee_count(site.talks, site.registrations, site.attendance)
 
 
+def attendee_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month's first-time attendees, how many come back in each later month."""
+    site = Export(spark, data_dir)
+    return turnout.attendee_retention(site.talks, site.attendance)
+
+
 def event_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programme size, turnout and mean grade of every event."""
     site = Export(spark, data_dir)
@@ -106,7 +116,9 @@ def speaker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.speaker_scorecard(site.talks, site.attendance, site.ratings, site.users)
 
 
-def participant_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def participant_activity(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """What every account registered for, attended, missed and graded."""
     site = Export(spark, data_dir)
     return scorecards.participant_activity(
@@ -116,10 +128,11 @@ def participant_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         site.attendance,
         site.ratings,
         site.friendships,
-        EXPORT_TIME,
+        settings.as_of,
     )
 
 
+@freeing_scratch
 def similar_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every talk, the five whose audience is most like its own."""
     site = Export(spark, data_dir)
@@ -139,7 +152,9 @@ def approx_most_popular_talks(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.most_popular_talks(site.attendance, site.talks, CHART_LENGTH)
 
 
-def approx_audience_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """Typical and peak audience sizes per month."""
     site = Export(spark, data_dir)
-    return estimates.audience_quantiles(site.talks, site.attendance, EXPORT_TIME)
+    return estimates.audience_quantiles(site.talks, site.attendance, settings.as_of)

@@ -1,30 +1,62 @@
-"""The parameters of the standard runs. Call the library directly to use other values."""
+"""What the standard runs need to know about a site beyond its tables."""
 
-# The moment at which an export was taken: talks from then on are still to come.
-EXPORT_TIME = "2025-10-01"
+from __future__ import annotations
 
-# The period of the rankings, both ends included.
-SEASON = ("2025-01-01", "2025-09-30")
+from types import SimpleNamespace
 
-# The length of a site-wide ranking, and of a list for one person.
+# The length of a site-wide ranking, of a list for one person, and of their recommendations.
 CHART_LENGTH = 100
 PERSONAL_LIST_LENGTH = 10
-
-# Models learn from what lies before this moment and are tested on what follows.
-TRAINING_END = "2025-05-01"
-FORECAST_END = "2025-09-01"
-RECOMMENDATION_PERIOD = (TRAINING_END, "2025-08-31")
 RECOMMENDATIONS = 5
 
-RESTORE_POINT = "2025-07-01"
 
-# The organizer secret of the sample sites. Jobs on real logs take theirs as an argument.
-SAMPLE_SECRET = "test-secret"
+class MissingSetting(LookupError):
+    """A plan needs the named setting, and none was given."""
+
+
+class Setting:
+    """Stands in for a value that was not given. None has a default, since a wrong secret or date
+    would give an empty result and no error."""
+
+    def __init__(self, meaning: str, values: int | None = None):
+        self.meaning, self.values = meaning, values
+
+    def __set_name__(self, owner: type, name: str) -> None:
+        self.name = name
+
+    def __get__(self, settings: Settings | None, owner: type | None = None) -> Setting:
+        if settings is None:
+            return self
+        raise MissingSetting(self.name)
+
+
+class Settings(SimpleNamespace):
+    """``Settings(as_of="2026-03-01", ...)`` with the values that the chosen plan uses."""
+
+    secret = Setting("what an organizer command must present")
+    as_of = Setting("when the export was taken: talks from then on are still to come")
+    period = Setting("the start and end of the rankings, both included", values=2)
+    training_end = Setting("models learn from what lies before this, and are tested on the rest")
+    forecast_end = Setting("audiences are forecast up to this moment")
+    recommendation_end = Setting("talks are recommended up to this moment")
+    restore_point = Setting("the moment at which the log is cut")
+    person = Setting("the login with which the SQL functions are called")
+    event = Setting("the event with which the SQL functions are called")
+    talk = Setting("the talk with which the SQL functions are called")
+    day = Setting("the day with which the SQL functions are called")
+
 
-# The keys with which the SQL functions are shown at work.
-FEATURED = {
-    "person": "oriveth.kaalun",
-    "event": "Grand Velmorra Congress 2025",
-    "talk": "keynote-opening",
-    "day": "2025-09-29",
-}
+# The sample exports. A plan that is called from Python without settings takes these.
+SAMPLE = Settings(
+    secret="test-secret",
+    as_of="2025-10-01",
+    period=("2025-01-01", "2025-09-30"),
+    training_end="2025-05-01",
+    forecast_end="2025-09-01",
+    recommendation_end="2025-08-31",
+    restore_point="2025-07-01",
+    person="oriveth.kaalun",
+    event="Grand Velmorra Congress 2025",
+    talk="keynote-opening",
+    day="2025-09-29",
+)

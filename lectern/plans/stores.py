@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.jobs import ingest, loading
-from lectern.plans.settings import RESTORE_POINT, SAMPLE_SECRET
+from lectern.plans.settings import SAMPLE, Settings
 from lectern.reports import quality
 from lectern.schema import TABLE_NAMES
 from lectern.sources.exports import Export
@@ -19,18 +19,18 @@ def _imported(site: Export) -> Store:
     return loading.save_snapshot(site.tables(), new_folder(site.spark, "store"))
 
 
-def replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_log(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Build a store from the command log."""
     log_folder = Export(spark, data_dir).path("command_log")
-    store = ingest.ingest_log(spark, log_folder, new_folder(spark, "store"), SAMPLE_SECRET)
+    store = ingest.ingest_log(spark, log_folder, new_folder(spark, "store"), settings.secret)
     return store.tables().stacked()
 
 
-def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_as_of(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Build a store as it stood at the restore point of the command log."""
     log_folder = Export(spark, data_dir).path("command_log")
     store_folder = new_folder(spark, "store")
-    store = ingest.restore_state(spark, log_folder, store_folder, SAMPLE_SECRET, RESTORE_POINT)
+    store = ingest.restore_state(spark, log_folder, store_folder, settings.secret, settings.restore_point)
     return store.tables().stacked()
 
 
@@ -39,35 +39,43 @@ def table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _imported(Export(spark, data_dir)).tables().stacked()
 
 
-def apply_new_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+def updated_store(site: Export, settings: Settings) -> Store:
     """Save the exported tables as a store, and apply the commands that arrived since."""
-    site = Export(spark, data_dir)
-    store_folder = _imported(site).folder
-    store = ingest.ingest_log(spark, site.path("new_commands"), store_folder, SAMPLE_SECRET)
-    return store.tables().stacked()
+    commands = site.path("new_commands")
+    return ingest.ingest_log(site.spark, commands, _imported(site).folder, settings.secret)
+
+
+def apply_new_commands(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
+    """The exported tables after the commands that arrived since."""
+    return updated_store(Export(spark, data_dir), settings).tables().stacked()
 
 
-def _merged(site: Export, tables: Sequence[str]) -> Store:
+def _merged(site: Export, settings: Settings, tables: Sequence[str]) -> Store:
     """A store with just these tables of the export, after its new commands."""
     stored = {name: site.state(name) for name in tables if name in TABLE_NAMES}
     store = Store(site.spark, new_folder(site.spark, "store")).commit(stored)
-    return ingest.ingest(store, site.new_commands, SAMPLE_SECRET, tables)
+    return ingest.ingest(store, site.new_commands, settings.secret, tables)
 
 
-def merge_talk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_talk_changes(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """Merge the new commands into the talks, and list the talks inserted or updated."""
-    return _merged(Export(spark, data_dir), ingest.PROGRAMME).read("talk_changes")
+    return _merged(Export(spark, data_dir), settings, ingest.PROGRAMME).read("talk_changes")
 
 
-def merge_friend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_friend_changes(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
     """Merge the new commands into friendships and pending requests, and list the changes."""
-    return _merged(Export(spark, data_dir), ingest.FRIEND_GRAPH).read("friend_changes")
+    return _merged(Export(spark, data_dir), settings, ingest.FRIEND_GRAPH).read("friend_changes")
 
 
 def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export under the schema's rules, and count the rows per table and outcome."""
-    tables = Export(spark, data_dir).exported_tables()
-    return loading.validated_load(tables, new_folder(spark, "store")).read("load_summary")
+    return loading.load_export(spark, data_dir, new_folder(spark, "store")).read("load_summary")
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:

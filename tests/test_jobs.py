@@ -8,14 +8,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from lectern.jobs import ingest, loading
-from lectern.jobs.replies import ReplyFolder, reply_to_log
+from lectern.graph.friendships import friends_of
+from lectern.jobs import ingest, loading, renaming
+from lectern.jobs.replies import ReplyFolder, reply_to_log, run_session
 from lectern.plans import interfaces, sql, stores
+from lectern.plans.settings import Settings
+from lectern.schema import COLUMNS
 from lectern.sources.exports import STATE_TABLES, Export
 from lectern.sources.store import Store
 from tests import made_up
 from tests.line_by_line import Site, as_sent, assert_replies
-from tests.made_up import DAY_ONE, SECRET
+from tests.made_up import DAY_ONE, SECRET, line
 from tests.support import assert_same_rows, assert_same_tables, rows_of, run_sql, table_rows
 
 
@@ -90,7 +93,8 @@ def test_delivering_the_commands_again_changes_nothing(spark, resumed):
     again = ingest.ingest_log(spark, resumed.commands, resumed.after.folder, SECRET)
     assert_same_tables(again.tables(), resumed.new.tables())
     assert again.read("outcomes").count() == len(resumed.log)
-    assert again.read("set_aside").filter("reason = 'already_applied'").count() == len(resumed.log)
+    summary = (max(resumed.log)[0], "already_applied", len(resumed.log) + 20)
+    assert rows_of(again.read("set_aside").filter("reason = 'already_applied'")) == [summary]
 
 
 def test_the_sample_site_takes_its_new_commands(spark, small_site):
@@ -111,18 +115,137 @@ def test_talks_and_friends_can_be_merged_on_their_own(spark, resumed, odd_site,
         assert_same_rows(merge(spark, export), change_list)
 
 
-def test_a_batch_of_check_ins_rewrites_no_table(spark, odd_site, tmp_path):
-    before = loading.save_snapshot(Export(spark, odd_site).tables(), tmp_path)
-    login = next(login for login, _, role in table_rows(odd_site, "users") if role == "usr")
-    log = made_up.as_log([made_up.line("attendance", login=login, password="pw", talk="t1")])
-    after = ingest.ingest(before, made_up.frame(spark, "command_log", log), SECRET)
-    assert after.read("attendance").count() == before.read("attendance").count() + 1
-    assert after.unused_parts() == []
+def test_small_batches_rewrite_no_table(spark, odd_site, tmp_path):
+    site = Site({name: table_rows(odd_site, name) for name in STATE_TABLES})
+    role = {login: role for login, (_, role) in site.users.items()}
+    desk = next(login for login in role if role[login] == "org")
+    talk = next(talk.id for talk in site.talks.values() if talk.status == "accepted")
+    pending = site.tables()["pending_requests"]
+    sender, asked = next((a, b) for a, b in pending if a in role and role.get(b) == "usr")
+    proposal = {"talk": talk, "title": "", "start_timestamp": "2025-01-01"}
+    log = made_up.as_log(
+        [
+            line("attendance", login=asked, password="pw", talk=talk),
+            line("reject", login=desk, password="pw", talk=talk),
+            line("friends", login1=asked, password="pw", login2=sender),
+            line("proposal", login=asked, password="pw", **proposal),
+        ]
+    )
+    store = loading.save_snapshot(Export(spark, odd_site).tables(), tmp_path)
+    for batch in (log[:3], log[3:]):
+        store = ingest.ingest(store, made_up.frame(spark, "command_log", batch), SECRET)
+        assert_same_tables(store.tables(), site.run(batch).tables())
+    assert store.unused_parts() == []
 
 
-def test_a_live_store_is_not_restored_over(spark, resumed):
+def test_a_live_store_is_not_restored_or_loaded_over(spark, resumed, odd_site):
+    folder = resumed.after.folder
+    with pytest.raises(ValueError, match="live store"):
+        ingest.restore_state(spark, resumed.commands, folder, SECRET, 100)
     with pytest.raises(ValueError, match="live store"):
-        ingest.restore_state(spark, resumed.commands, resumed.after.folder, SECRET, 100)
+        loading.save_snapshot(resumed.before.tables(), folder)
+    with pytest.raises(ValueError, match="live store"):
+        loading.load_export(spark, odd_site, folder)
+
+
+def test_sessions_go_on_from_a_dirty_store_and_its_counters(spark, resumed, tmp_path):
+    store, replies, log = tmp_path / "store", tmp_path / "replies", sorted(resumed.log)
+    loading.save_snapshot(resumed.before.tables(), store)
+    for number, lines in enumerate([log[:400], log[400:], log[400:]]):
+        made_up.write_file(tmp_path / f"log{number}" / "1.parquet", "command_log", lines)
+        answered = run_session(spark, store, tmp_path / f"log{number}", replies, SECRET)
+    assert_replies(rows_of(answered), resumed.new)
+    assert_same_tables(Store(spark, store).tables(), resumed.new.tables())
+    visitors = Counter(talk for user, talk in set(resumed.new.attendance) if user is not None)
+    totals = Store(spark, store).read("audience_totals").filter("attendees > 0")
+    assert_same_rows(totals.select("talk_id", "attendees"), visitors.items())
+
+
+def test_a_loaded_store_has_its_friend_graph_and_takes_commands(spark, resumed, odd_site, tmp_path):
+    loaded = loading.load_export(spark, odd_site, tmp_path)
+    site = Site({name: rows_of(loaded.read(name)) for name in STATE_TABLES})
+    assert site.friendships and any(site.pending.values())
+    tables = ingest.ingest_log(spark, resumed.commands, tmp_path, SECRET).tables()
+    assert_same_tables(tables, site.run(resumed.log).tables())
+    both_ways = {way for pair in site.friendships.values() for way in (pair, pair[::-1])}
+    assert_same_rows(friends_of(tables.friendships), both_ways)
+
+
+def test_the_first_loadable_row_keeps_a_key(spark, tmp_path):
+    late = DAY_ONE + timedelta(days=9)
+
+    def talk(title, start):
+        return "t", title, start, 1, "ann", "e", DAY_ONE, "accepted"
+
+    tables = dict.fromkeys(STATE_TABLES, []) | {
+        "users": [("ann", "0", "admin"), ("ann", "2", "usr"), ("ann", "1", "org")] * 2,
+        "conf_events": [("e", DAY_ONE, DAY_ONE), ("e", DAY_ONE, late)],
+        "talks": [talk("outside", late), talk("wins", DAY_ONE), talk("later", DAY_ONE)],
+        "attendance": [("ann", "t")] * 2,
+    }
+    store = loading.load_export(spark, made_up.write_export(tmp_path, tables), tmp_path / "store")
+    winners = {"users": [("ann", "2", "usr")], "talks": [talk("wins", DAY_ONE)]}
+    winners["conf_events"] = tables["conf_events"][:1]
+    assert_same_tables(store.tables(), Site(tables | winners).tables())
+    repeats = store.read("load_summary").filter("outcome = 'duplicate_key'").drop("outcome")
+    assert_same_rows(repeats, [("users", 3), ("conf_events", 1), ("talks", 1)])
+
+
+def test_renames_reach_every_reference_or_are_refused(spark, resumed, tmp_path):
+    granted = [("users", "it's", "its"), ("conf_events", "e1", "first"), ("talks", "t1", "u1")]
+    refused = [
+        ("users", "Ann", "ann", "duplicate_key"),
+        ("users", "u1", "same", "duplicate_key"),
+        ("users", "u2", "same", "duplicate_key"),
+        ("users", "ghost", "spirit", "unknown_key"),
+        ("talks", "t2", "a", "renamed_twice"),
+        ("talks", "t2", "b", "renamed_twice"),
+        ("talks", "t3", None, "null_key"),
+    ]
+    asked = [row[:3] for row in granted * 2 + refused] + [("users", "ann", "ann")]
+    loading.save_snapshot(resumed.before.tables(), tmp_path)
+    renames = spark.createDataFrame(asked, "table_name string, old_key string, new_key string")
+    store = renaming.rename_keys(tmp_path, renames)
+    assert_same_rows(store.read("refused_renames"), refused)
+
+    logins = "login", "speaker", "user_id", "sender", "receiver", "user1", "user2"
+    new = {(column, "it's"): "its" for column in logins}
+    new |= {("event_id", "e1"): "first", ("talk_id", "t1"): "u1"}
+    expected = {
+        name: [tuple(new.get(cell, cell[1]) for cell in zip(COLUMNS[name], row)) for row in rows]
+        for name, rows in resumed.old.tables().items()
+    }
+    assert_same_tables(store.tables(), expected)
+
+
+def test_sql_callers_get_a_live_store_in_the_services_order(spark, resumed, odd_site, tmp_path):
+    stored = {name: table_rows(odd_site, name) for name in STATE_TABLES}
+    export = made_up.write_export(tmp_path, stored | {"new_commands": resumed.log})
+    person = next(login for login, _, role in stored["users"] if role == "usr")
+    desk = next(login for login, _, role in stored["users"] if role == "org")
+    period, day = ("2025-01-01", "2025-09-30"), str(DAY_ONE)
+    asked = {"login": person, "password": "pw", "limit": 0, "timestamp": day}
+    asked |= dict(zip(("start_timestamp", "end_timestamp"), period))
+    plain = "user_plan", "day_plan", "most_popular_talks", "recently_added_talks", "friends_talks"
+    reads = {name: line(name, **asked) for name in plain} | {
+        "best_talks_all": line("best_talks", **asked, all=1),
+        "best_talks_attendees": line("best_talks", **asked, all=0),
+        "abandoned_talks": line("abandoned_talks", **asked | {"login": desk}),
+    }
+    names = dict(enumerate(reads, 10**6))
+    site = Site(stored).run(resumed.log + [(seq, DAY_ONE, reads[names[seq]]) for seq in names])
+    answers = {seq: rows for by_seq in site.answers.values() for seq, rows in by_seq.items()}
+    expected = [
+        (name, row[0], row[2 if name == "user_plan" else 1], *row[-4 if scored else -3 :][:3])
+        for seq, name in names.items()
+        for scored in [name.startswith(("best", "most", "abandoned"))]
+        for row in answers[seq]
+    ]
+    assert {row[0] for row in expected} == reads.keys()
+    settings = Settings(secret=SECRET, person=person, period=period, as_of=day, day=day)
+    assert_same_rows(interfaces.sql_ordered_results(spark, export, settings), expected)
+    first = spark.sql("SELECT talk FROM best_talks(DATE '2025-01-01', DATE '2025-09-30', true) LIMIT 3")
+    assert rows_of(first) == [row[2:3] for row in expected if row[0] == "best_talks_all"][:3]
 
 
 def test_restoring_ignores_late_lines_behind_the_cut(spark, tmp_path):

@@ -7,17 +7,21 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lectern.models import acceptance, audience, grades, no_shows, recommendations
 from lectern.models.segments import participant_segments
 from lectern.plans import forecasts
-from lectern.plans.settings import EXPORT_TIME, FORECAST_END, RECOMMENDATION_PERIOD, TRAINING_END
+from lectern.plans.settings import SAMPLE
 from lectern.sources.exports import STATE_TABLES, Export
 from tests import made_up
 from tests.made_up import DAY_ONE
 from tests.support import rows_of, run_sql
 
+EXPORT_TIME, FORECAST_END, TRAINING_END = SAMPLE.as_of, SAMPLE.forecast_end, SAMPLE.training_end
+RECOMMENDATION_PERIOD = SAMPLE.training_end, SAMPLE.recommendation_end
+
 
 @pytest.fixture(scope="module")
 def site(spark, medium_site):
@@ -139,15 +143,16 @@ def test_recommendations(site, tmp_path):
     _assert_same_scores(result, blind, "login", "pos", "talk", "score")
 
 
-def test_segments_separate_people_of_different_taste(spark):
+@pytest.mark.parametrize("size", [4, 51, 700])
+def test_segments_separate_people_of_different_taste(spark, size):
     topics = {"db": "indexes and joins", "bio": "cells and seeds", "art": "murals and posters"}
     talks = [
         (f"{topic}{n}", f"{title} {n}", DAY_ONE, 1, "s", None, DAY_ONE, "accepted")
         for topic, title in topics.items()
-        for n in range(4)
+        for n in range(size)
     ]
-    fans = [(f"{topic}-{n}", topic, n) for topic in topics for n in range(8)]
-    attendance = [(login, f"{topic}{(n + k) % 4}") for login, topic, n in fans for k in range(3)]
+    fans = [(f"{topic}-{n}", topic, n) for topic in topics for n in range(max(size // 2, 8))]
+    attendance = [(login, f"{topic}{(3 * n + k) % size}") for login, topic, n in fans for k in range(3)]
     users = [(login, "", "usr") for login, _, _ in fans] + [
         ("idle", "", "usr"), ("desk", "", "org")
     ]
@@ -165,6 +170,23 @@ def test_segments_separate_people_of_different_taste(spark):
     assert all(topics[topic].split()[0] in keywords for topic, _, keywords in groups)
 
 
+def test_segments_separate_harsh_from_generous_graders(spark, tmp_path):
+    talks = [(str(n), f"topic {n}", DAY_ONE, 1, "s", None, DAY_ONE, "accepted") for n in range(5)]
+    grades = {f"{kind}-{n}": low + n % 3 for kind, low in (("a", 0), ("b", 8)) for n in range(9)}
+    rows = {
+        "users": [(login, "", "usr") for login in grades],
+        "talks": talks,
+        "attendance": [(login, talk[0]) for login in grades for talk in talks],
+        "ratings": [(login, talk[0], grades[login]) for login in grades for talk in talks],
+    }
+    frames = [made_up.frame(spark, *table) for table in rows.items()]
+    found = participant_segments(*frames, segments=2, folder=tmp_path / "model")
+    groups = {(login[0], segment) for login, segment in rows_of(found, "login", "segment")}
+    assert sorted(segment for _, segment in groups) == [1, 2]
+    assert json.loads((tmp_path / "model" / "metrics.json").read_text())["silhouette"] > 0.9
+    assert len(PipelineModel.load(str(tmp_path / "model" / "estimator")).stages) == 4
+
+
 @pytest.mark.parametrize("talks", [[], [("t", "", DAY_ONE, 1, "s", None, DAY_ONE, "accepted")]])
 def test_segments_without_usable_titles(spark, talks):
     rows = {"users": [("ann", "", "usr")], "talks": talks, "attendance": [("ann", "t")]}

@@ -10,8 +10,10 @@ from lectern.answers.replies import ANSWERS
 from lectern.commands import audit
 from lectern.commands.replay import Replay
 from lectern.operators import as_of
+from lectern.plans import log as log_plans
 from tests import made_up
 from tests.line_by_line import Site
+from tests.made_up import line
 from tests.support import assert_same_rows, assert_same_tables, rows_of, table_rows
 
 ANSWER_FUNCTIONS = list(dict.fromkeys(ANSWERS.values()))
@@ -66,6 +68,45 @@ def test_dangling_commands(run):
     assert_same_rows(audit.dangling_commands(run.replay), run.site.dangling())
 
 
+def _single_tables(site):
+    """What the runs that write a single table should return, from the commands that succeeded."""
+    done, cases = site.succeeded, {seq: case for seq, _, _, case, _ in site.cases}
+    first_grades = [(c.seq, c.name, c.login, c.talk, c.initial_evaluation) for c in done["talk"]]
+    grades = [(c.seq, c.name, c.login, c.talk, c.rating) for c in done["evaluation"]]
+    sponsors = [c.login for c in done["user"]]
+    return {
+        "ingest_organizers": [
+            (c.newlogin, c.seq, sponsors.count(c.newlogin)) for c in done["organizer"]
+        ],
+        "ingest_users": [(c.newlogin, "org", c.seq, None) for c in done["organizer"]]
+        + [(c.newlogin, "usr", c.seq, c.login) for c in done["user"]],
+        "ingest_events": [
+            (c.eventname, c.start_timestamp, c.end_timestamp, c.seq) for c in done["event"]
+        ],
+        "ingest_talks": site.tables()["talks"],
+        "ingest_proposals": [
+            (c.talk, c.title, c.start_timestamp, None, c.login, None, c.stamp, "proposed", c.seq)
+            for c in done["proposal"]
+            if cases[c.seq] == "h"
+        ],
+        "initial_ratings": first_grades,
+        "ingest_ratings": first_grades + grades,
+        "ingest_registrations": [
+            (c.seq, c.login, c.eventname) for c in done["register_user_for_event"]
+        ],
+        "ingest_attendance": [(c.seq, c.login, c.talk) for c in done["attendance"]],
+        "ingest_friend_requests": [(c.seq, c.login1, c.login2) for c in done["friends"]],
+    }
+
+
+@pytest.mark.parametrize("plan", _single_tables(Site()))
+def test_single_tables_row_by_row(spark, crowded, tmp_path, plan):
+    export = made_up.write_export(tmp_path, {"command_log": crowded.log})
+    expected = _single_tables(crowded.site)[plan]
+    assert expected
+    assert_same_rows(getattr(log_plans, plan)(spark, export), expected)
+
+
 def _status_settings(site):
     by_talk = sorted(site.statuses, key=lambda row: (row[0], row[2]))
     return {talk: [row[1:] for row in rows] for talk, rows in groupby(by_talk, lambda row: row[0])}
@@ -136,8 +177,42 @@ def test_answers(run, answer):
     assert_same_rows(answer(run.history), _expected_answers(run.site, answer))
 
 
-@pytest.mark.parametrize("command", ["user_plan", "best_talks", "abandoned_talks", "proposals"])
+@pytest.mark.parametrize("command", ["user_plan", "best_talks", "abandoned_talks", "proposals", "friends_talks"])
 def test_answers_when_every_key_is_crowded(crowded, as_if_large, monkeypatch, command):
     monkeypatch.setattr(as_of, "FAN_OUT", 6)
     answer = ANSWERS[command]
     assert_same_rows(answer(crowded.history), _expected_answers(crowded.site, answer))
+
+
+def _busy_hub(size):
+    """One login with many friends and sign-ups, who asks as many times about each of them."""
+    desk, hub = ({"login": login, "password": "pw"} for login in ("desk", "hub"))
+    start = {"start_timestamp": "2026-01-01"}
+    period = start | {"end_timestamp": "2026-01-02"}
+    lines = [
+        line("organizer", secret=made_up.SECRET, newlogin="desk", newpassword="pw"),
+        line("user", **desk, newlogin="hub", newpassword="pw"),
+    ]
+    for name in map(str, range(size)):
+        talk = {"talk": name, "title": "", "room": 1, "initial_evaluation": 5, "eventname": name}
+        lines += [
+            line("user", **desk, newlogin=name, newpassword="pw"),
+            line("event", **desk, **period, eventname=name),
+            line("talk", **desk, **start, **talk, speakerlogin=name),
+            line("friends", login1="hub", password="pw", login2=name),
+            line("friends", login1=name, password="pw", login2="hub"),
+            line("register_user_for_event", **hub, eventname=name),
+            line("register_user_for_event", login=name, password="pw", eventname=name),
+            line("friends_talks", **hub, **period, limit=1),
+            line("friends_events", **hub, event=name),
+            line("user_plan", login="hub", limit=1),
+        ]
+    return made_up.as_log(lines)
+
+
+def test_a_busy_hub_is_not_paired_with_all_its_friends_and_events(spark, scratch_sizes):
+    size = 500
+    history = History(Replay(made_up.frame(spark, "command_log", _busy_hub(size)), made_up.SECRET))
+    for command in ("friends_talks", "friends_events", "user_plan"):
+        assert ANSWERS[command](history).count() == size
+    assert max(scratch_sizes) == history.replay.length

@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 
 from lectern.graph.friendships import friends_of
-from lectern.plans import interfaces, log, reports, settings, sql
+from lectern.plans import interfaces, log, reports, sql
+from lectern.plans.settings import SAMPLE
 from lectern.reports import quality, review, schedules, social, sql_api, turnout
+from lectern.reports.rankings import best_talks_attendees
 from lectern.sources.exports import Export
 from tests import made_up
 from tests.line_by_line import decode
@@ -32,11 +34,11 @@ def test_one_person(site):
     pairs, talks = site.friendships, site.talks
     results = {
         "user_plan": schedules.user_plan(
-            site.registrations, talks, settings.EXPORT_TIME, 0, PERSON
+            site.registrations, talks, SAMPLE.as_of, 0, PERSON
         ),
         "attended_talks": schedules.attended_talks(site.attendance, talks, PERSON),
         "friends_of": friends_of(pairs, PERSON),
-        "friends_talks": social.friends_talks(pairs, talks, *settings.SEASON, -1, PERSON),
+        "friends_talks": social.friends_talks(pairs, talks, *SAMPLE.period, -1, PERSON),
         "friends_events": social.friends_events(pairs, site.registrations, PERSON),
     }
     for name, result in results.items():
@@ -110,11 +112,34 @@ def test_sql_objects_return_the_reports_rows(spark, site):
     assert rows_of(unknown) == [(0, 0)]
 
 
+def _steps_above_check_ins(step, above=()):
+    """For each scan of attendance in a logical plan, the names of the steps from there upwards."""
+    if step.nodeName() == "LogicalRelation" and step.schema().toDDL().count(",") == 1:
+        yield above
+    for n in range(step.children().size()):
+        yield from _steps_above_check_ins(step.children().apply(n), (step.nodeName(), *above))
+
+
+def test_check_ins_are_cut_to_the_period_before_they_are_grouped(spark, site):
+    sql_api.publish(site)
+    day = "DATE '2025-01-01', DATE '2025-01-02'"
+    rankings = [
+        reports.most_popular_talks(spark, site.folder),
+        spark.sql(f"SELECT * FROM most_popular_talks({day})"),
+        spark.sql(f"SELECT * FROM best_talks({day}, false)"),
+        best_talks_attendees(site.talks, site.ratings, site.attendance, site.users, *SAMPLE.period, 5),
+    ]
+    for ranking in rankings:
+        (steps,) = _steps_above_check_ins(ranking._jdf.queryExecution().optimizedPlan())
+        assert steps.index("Join") < steps.index("Aggregate")
+        assert "NestedLoop" not in final_plan(ranking)
+
+
 def test_the_featured_sql_calls(spark, small_site):
-    person, event = {"login": settings.FEATURED["person"]}, {"event": settings.FEATURED["event"]}
+    person, event = {"login": SAMPLE.person}, {"event": SAMPLE.event}
     keys = dict.fromkeys(["friends_of", "user_plan", "attended_talks", "friends_talks"], person)
     keys |= {"friends_events": person | event, "day_plan": {"day": date(2025, 9, 29)}}
-    keys |= {"registered_count": event, "absentee_count": {"talk": settings.FEATURED["talk"]}}
+    keys |= {"registered_count": event, "absentee_count": {"talk": SAMPLE.talk}}
     keys |= {"rejected_talks": {"viewer_role": "org"}}
     results = dict(rows_of(interfaces.sql_functions(spark, small_site)))
     assert len(results) == 14

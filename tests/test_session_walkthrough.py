@@ -9,6 +9,7 @@ import pytest
 
 from lectern import cli
 from lectern.sources.store import Store
+from tests import made_up
 from tests.made_up import SECRET, line
 
 
@@ -118,3 +119,22 @@ def test_plans_are_listed_and_run_by_name(spark, small_site, tmp_path, capsys):
     assert "day_plan" in capsys.readouterr().out
     cli.main(["run", "day_plan", small_site, "--output", str(tmp_path / "days")])
     assert spark.read.parquet(str(tmp_path / "days")).count() > 0
+
+
+def test_plans_take_their_secret_and_dates_from_the_caller(spark, monkeypatch, odd_site, tmp_path):
+    claim = line("organizer", secret="another", newlogin="desk", newpassword="pw")
+    export = made_up.write_export(tmp_path, {"command_log": made_up.as_log([claim])})
+    monkeypatch.delenv(cli.SECRET_VARIABLE, raising=False)
+    for plan, advice in (("ingest_users", cli.SECRET_VARIABLE), ("user_plan", "--as-of")):
+        with pytest.raises(SystemExit, match=advice):
+            cli.main(["run", plan, export if plan == "ingest_users" else odd_site])
+
+    def run(plan, folder, *options):
+        cli.main(["run", plan, folder, "--output", str(tmp_path / plan), *options])
+        return spark.read.parquet(str(tmp_path / plan)).collect()
+
+    monkeypatch.setenv(cli.SECRET_VARIABLE, "another")
+    assert [row.login for row in run("ingest_users", export)] == ["desk"]
+    in_june = run("most_popular_talks", odd_site, "--period", "2025-06-01", "2025-06-30")
+    assert {row.start_timestamp.month for row in in_june} == {6}
+    assert min(row.start_timestamp.month for row in run("user_plan", odd_site, "--as-of", "2025-05-01")) == 6

@@ -12,7 +12,7 @@ from lectern.schema import COLUMNS
 from lectern.sources import scratch
 from lectern.sources import store as store_module
 from lectern.sources.command_log import take_in_raw_files
-from lectern.sources.store import Store
+from lectern.sources.store import Amendment, Store
 from tests.support import assert_same_rows, rows_of
 
 
@@ -79,6 +79,34 @@ def test_appended_parts_are_merged_and_old_versions_stay_readable(spark, tmp_pat
     assert Store(spark, tmp_path, version=5).read("numbers").count() == 5
 
 
+def test_amendments_are_laid_over_a_table_until_they_are_folded_in(spark, tmp_path):
+    def amended(store, keys, value, removes=False):
+        rows = spark.createDataFrame([(key, value) for key in keys], "key long, value string")
+        return store.commit(amend={"table": Amendment(rows, ["key"], removes)})
+
+    store = amended(Store(spark, tmp_path), [None, 1, *range(30)], "first")
+    store = amended(amended(store, [None, 1, 2], "second"), [2, 2, 99], "third")
+    store = amended(store, [3], None, removes=True)
+    changed = [(None, "second"), (1, "second"), (2, "third"), (2, "third"), (99, "third")]
+    assert_same_rows(store.read("table"), changed + [(n, "first") for n in (0, *range(4, 30))])
+    assert store.unused_parts() == []
+
+    store = amended(store, [0, *range(4, 30)], None, removes=True)
+    assert_same_rows(store.read("table"), changed)
+    assert len(store.unused_parts()) == 5
+
+
+def test_a_job_can_free_all_tables_but_its_result(spark):
+    made = []
+
+    @scratch.freeing_scratch
+    def job(spark):
+        made.append(_folder_of(table := scratch.materialize(spark.range(3))))
+        return table
+
+    assert job(spark).count() == 3 and not made[0].exists()
+
+
 def _folder_of(table) -> Path:
     return Path(urlparse(table.inputFiles()[0]).path).parent
 

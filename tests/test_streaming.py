@@ -3,11 +3,12 @@
 import json
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lectern.commands.protocol import COMMANDS
 from lectern.jobs.replies import ReplyFolder
 from lectern.plans import sql
 from lectern.sources.exports import Export
@@ -17,7 +18,7 @@ from lectern.streaming.batches import arriving, catch_up
 from lectern.streaming.commands import stream_command_traffic, stream_ingest
 from lectern.streaming.friendships import stream_friendships
 from tests import made_up
-from tests.line_by_line import Site, assert_replies, convert, decode
+from tests.line_by_line import COMMANDS, Site, assert_replies, convert, decode
 from tests.support import assert_same_rows, assert_same_tables, rows_of, run_sql, table_rows
 
 
@@ -91,7 +92,7 @@ def test_ingest_and_replies(spark, rig):
     site = Site().run(log)
     assert_same_tables(rig.store.tables(), site.tables())
     assert_same_rows(rig.store.read("outcomes").drop("reason"), site.outcomes)
-    assert rig.store.read("set_aside").count() == 40
+    assert_same_rows(rig.store.read("set_aside").select("copies"), [(30,), (10,)])
     assert_replies(rows_of(ReplyFolder(spark, replies).read()), site)
     written = [
         text for file in sorted(replies.glob("*/part-*")) for text in file.read_bytes().splitlines()
@@ -147,6 +148,20 @@ def test_most_popular_talks(spark, rig, odd_site):
     assert_same_rows(store.read("board"), run_sql(odd_site, board).fetchall())
 
 
+def test_a_merged_ledger_can_still_be_skipped_by_day(spark, rig, monkeypatch, as_if_large):
+    monkeypatch.setattr("lectern.sources.store.PARTS_PER_GENERATION", 3)
+    starts = [made_up.DAY_ONE + timedelta(days=n) for n in range(40)]
+    talks = [(str(n), "", start, 1, "s", None, start, "accepted") for n, start in enumerate(starts)]
+    programme = made_up.frame(spark, "talks", talks)
+    for person in "abc":
+        rig.deliver("attendance", [(person, str(n)) for n in range(40)])
+    arrivals = arriving(spark, "attendance", rig.folder / "attendance", files_per_batch=1)
+    catch_up(boards.stream_most_popular_talks(arrivals, programme, *rig.targets))
+    files = [pq.read_table(file)["day_number"] for file in rig.store.read("ledger").inputFiles()]
+    assert len(files) == 4 and all(len(days.unique()) <= 12 for days in files)
+    assert set(rows_of(rig.store.read("board"), "attendees")) == {(3,)}
+
+
 def test_best_talks(spark, rig, odd_site):
     site = Export(spark, odd_site)
     store = rig.feed(
