@@ -104,7 +104,9 @@ def _split(frontier: DataFrame, branches: int, leaf_sets: int) -> DataFrame:
     """
 
     def child(branch: int) -> str:
-        places = (f"pmod(xxhash64(bucket, {branch}, {i}), {TOKENS})" for i in range(TOKENS_PER_SPLIT))
+        places = (
+            f"pmod(xxhash64(bucket, {branch}, {i}), {TOKENS})" for i in range(TOKENS_PER_SPLIT)
+        )
         shared = ", ".join(f"substring(tokens, 1 + 2 * int({place}), 2)" for place in places)
         return f"xxhash64(bucket, {branch}, {shared})"
 
@@ -125,7 +127,9 @@ def _mean_similarity(members: DataFrame) -> DataFrame:
     Give each token a random sign. Two sets' signs then correlate as much as the sets are similar,
     so the squared mean sign of a bucket estimates the mean over all its pairs.
     """
-    signs = [f"if(substring(tokens, {1 + 2 * i}, 1) < X'80', 1, -1)" for i in range(_DENSITY_TOKENS)]
+    signs = [
+        f"if(substring(tokens, {1 + 2 * i}, 1) < X'80', 1, -1)" for i in range(_DENSITY_TOKENS)
+    ]
     squares = " + ".join(f"pow(sum({sign}) / count(*), 2)" for sign in signs)
     return members.groupBy("bucket").agg(F.expr(f"({squares}) / {len(signs)} AS similarity"))
 

@@ -142,9 +142,9 @@ class _Builder:
 
     def add_page(self, html: str) -> None:
         self._push("", self._add_node(len(self.rows), Kind.BOX, 0), 0, 0)
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self.run.append((parts[0], 0))
-        for closing, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for closing, name, attributes, text in zip(*(parts[group::5] for group in range(2, 6))):
             if closing:
                 self._end_tag(name.lower())
             elif name:

@@ -67,7 +67,8 @@ def _densest_element(nodes: Nodes, root: np.ndarray) -> list[np.ndarray]:
     for reach in (1, 1, 0.5, 0.25):
         weight += reach * np.bincount(holder, plain, len(plain))
         holder = nodes.parent[holder]
-    weight *= np.isin(nodes.kind, (Kind.BOX, Kind.MAIN, Kind.TABLE)) & (root != np.arange(len(root)))
+    weight *= np.isin(nodes.kind, (Kind.BOX, Kind.MAIN, Kind.TABLE))
+    weight[nodes.pages[:-1]] = 0
     best = np.maximum.reduceat(weight, nodes.pages[:-1])[owners(nodes.pages)]
     densest = (weight == best) & (best > 0)
     held = below(nodes, plain)

@@ -89,7 +89,8 @@ class Graph:
             done = expanded[active[:, None], merged.nodes]
             busy = ~done.all(axis=1)
             active, nodes, done = active[busy], merged.nodes[busy], done[busy]
-            picks = np.take_along_axis(nodes, np.argsort(done, axis=1, kind="stable")[:, :_STRIDE], 1)
+            open_first = np.argsort(done, axis=1, kind="stable")
+            picks = np.take_along_axis(nodes, open_first[:, :_STRIDE], axis=1)
             fresh = []
             for pick in picks.T:
                 around = np.where(expanded[active, pick][:, None], -1, layer[pick])
@@ -133,7 +134,8 @@ class Graph:
         lists = Beams(*map(np.hstack, zip(layer.rows(touched), added))).nearest(width + self.degree)
         layer.nodes[touched], layer.distances[touched] = (part[:, :width] for part in lists)
         full = lists.nodes[:, width] >= 0
-        layer.nodes[touched[full]], layer.distances[touched[full]] = self._diverse(lists.rows(full), width)
+        chosen = self._diverse(lists.rows(full), width)
+        layer.nodes[touched[full]], layer.distances[touched[full]] = chosen
 
     def _diverse(self, candidates: Beams, count: int) -> Beams:
         """Prefer candidates that no nearer chosen one is closer to; fill up with the others."""

@@ -54,7 +54,9 @@ class _Layout:
         bottom = self._some(self._footer, chance=0.85) + self._some(self._notice, chance=0.2)
         body = top + self._wrapped("".join(columns)) + bottom
         if self._chance(0.06):
-            return self.random.choice(["<form>{}</form>", "<div class=has-sidebar>{}</div>"]).format(body)
+            return self.random.choice(
+                ["<form>{}</form>", "<div class=has-sidebar>{}</div>"]
+            ).format(body)
         return self._wrapped(body)
 
     def _article(self) -> str:
@@ -67,11 +69,15 @@ class _Layout:
             if self._chance(0.15):
                 blocks.insert(self.random.randint(0, len(blocks)), intruder(evident=True))
         if self._chance(0.15):
-            blocks = [f"<section>{''.join(blocks[i : i + 3])}</section>" for i in range(0, len(blocks), 3)]
+            blocks = [
+                f"<section>{''.join(blocks[i : i + 3])}</section>" for i in range(0, len(blocks), 3)
+            ]
         body = "".join(blocks)
         if self._chance(0.25):
             body = f"<div class=entry-content>{body}</div>" if self.named else f"<div>{body}</div>"
-        ending = "".join(part(evident=True) for part in (self._footer, self._comments) if self._chance(0.15))
+        ending = "".join(
+            part(evident=True) for part in (self._footer, self._comments) if self._chance(0.15)
+        )
         if self._chance(0.04):
             return self._title() + body
         return self._part("article", self._title() + body + ending)
@@ -83,7 +89,9 @@ class _Layout:
 
     def _content(self) -> str:
         def items(tag: str, words: int) -> str:
-            return "".join(f"<{tag}>{self._words(words, MAIN)}</{tag}>" for _ in range(self._size(3)))
+            return "".join(
+                f"<{tag}>{self._words(words, MAIN)}</{tag}>" for _ in range(self._size(3))
+            )
 
         prose = self._words(30, MAIN, spread=1.2)
         if self._chance(0.25):
@@ -105,7 +113,9 @@ class _Layout:
     def _header(self) -> str:
         tag = self.random.choice(["a", "div", "h1", "p"])
         name = f"<{tag}>{self._words(3)}</{tag}>"
-        return self._part("header", name + self._some(self._menu, self._remark, self._form, chance=0.3))
+        return self._part(
+            "header", name + self._some(self._menu, self._remark, self._form, chance=0.3)
+        )
 
     def _menu(self, evident: bool = False) -> str:
         return self._part("menu", self._links(1), evident)
@@ -127,7 +137,9 @@ class _Layout:
 
     def _form(self, evident: bool = False) -> str:
         fields = self._some(self._remark) + f"<label>{self._words(2)}</label><input>"
-        return f"<form>{fields}</form>" if self._chance(0.7) else self._part("form", fields, evident)
+        if self._chance(0.7):
+            return f"<form>{fields}</form>"
+        return self._part("form", fields, evident)
 
     def _comments(self, evident: bool = False) -> str:
         author = self.random.choice(["", "<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>"])
@@ -148,7 +160,8 @@ class _Layout:
         element, names = _PARTS[part]
         tag = element if self._chance(self.semantic) else "div"
         telling = self._chance(self.named) or evident and tag in ("div", "section")
-        return f"<{tag} class={self.random.choice(names if telling else _PLAIN_NAMES)}>{inner}</{tag}>"
+        name = self.random.choice(names if telling else _PLAIN_NAMES)
+        return f"<{tag} class={name}>{inner}</{tag}>"
 
     def _wrapped(self, inner: str) -> str:
         depth = self.random.choice([0, 0, 0, 1, 2])

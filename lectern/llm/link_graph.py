@@ -29,9 +29,13 @@ def host_reputation(
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
     arcs = _arcs(edges, damping)
     in_motion = {kind: f"sum(if(kind = '{kind}', fresh, 0))" for kind in ("trust", "distrust")}
-    planted = seeds.selectExpr("host", "stack(2, 'trust', trust, 'distrust', distrust) AS (kind, score)")
+    planted = seeds.selectExpr(
+        "host", "stack(2, 'trust', trust, 'distrust', distrust) AS (kind, score)"
+    )
     state = LoopState()
-    scores, start = state.save(planted.filter("score > 0").selectExpr("*", "score AS fresh"), **in_motion)
+    scores, start = state.save(
+        planted.filter("score > 0").selectExpr("*", "score AS fresh"), **in_motion
+    )
     moving = start
     while any((moving[kind] or 0) > tolerance * (start[kind] or 0) for kind in in_motion):
         senders = scores.filter("fresh > 0").selectExpr("kind", "host AS src", "fresh")
@@ -53,4 +57,6 @@ def _arcs(edges: DataFrame, damping: float) -> DataFrame:
     arcs = distinct.selectExpr(both_ways, "weight")
     outgoing = arcs.groupBy("kind", "src").agg(F.expr("greatest(sum(weight), 1) AS total"))
     shared = join_summary(arcs, outgoing, ["kind", "src"])
-    return materialize(shared.selectExpr("kind", "src", "dst", f"{damping}D * weight / total AS share"))
+    return materialize(
+        shared.selectExpr("kind", "src", "dst", f"{damping}D * weight / total AS share")
+    )

@@ -27,8 +27,10 @@ def fit_extractor(
     chosen by hash and parsed on the executors. Without any, the layouts alone are learned.
     """
     filled = pages.select(F.col(html).alias("html")).dropna()
-    sample = filled.selectExpr("html", "xxhash64(html) AS lot").orderBy("lot").limit(max_training_pages)
-    examples = map_pieces(sample.drop("lot"), _self_labelled, "features array<float>, label boolean")
+    sample = filled.orderBy(F.xxhash64("html")).limit(max_training_pages)
+    examples = map_pieces(
+        sample.drop("lot"), _self_labelled, "features array<float>, label boolean"
+    )
     found = examples.toArrow()
 
     composed = parse_pages(sample_layouts(layouts))
@@ -83,7 +85,7 @@ def _extract(forest: Forest, pages: pa.Array) -> Columns:
 
 
 def _self_labelled(pages: pa.Array) -> Columns:
-    """The nodes of pages with one innermost article. Its text is main, less what is named clutter."""
+    """The nodes of pages with one innermost article, whose text is main unless named clutter."""
     nodes = _parse(pages)
     plain = above(nodes, is_clutter(nodes)) == 0
     marked = (nodes.kind == Kind.MAIN) & plain

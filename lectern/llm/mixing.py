@@ -44,7 +44,9 @@ class Recipe:
     def __post_init__(self) -> None:
         numbers = self.periods, self.block_size, self.max_epochs, *self.weights.values()
         if not all(isinstance(number, int) and number > 0 for number in numbers):
-            raise ValueError("weights, periods, block_size and max_epochs must be positive integers")
+            raise ValueError(
+                "weights, periods, block_size and max_epochs must be positive integers"
+            )
         if self.period > MAX_PERIOD:
             raise ValueError(f"the weights must add up to at most {MAX_PERIOD}")
 
@@ -95,7 +97,9 @@ def schedule(
     size, period = recipe.block_size, max(recipe.period, 1)
     needed = f"ceil((weight * {recipe.periods * size}L - rank) / documents)"
     uses = f"least(coalesce({needed}, 0), {recipe.max_epochs})"
-    used = ranked.selectExpr("*", f"explode_outer(if({uses} > 0, sequence(0, {uses} - 1), NULL)) epoch")
+    used = ranked.selectExpr(
+        "*", f"explode_outer(if({uses} > 0, sequence(0, {uses} - 1), NULL)) epoch"
+    )
     blocks = used.selectExpr("*", "epoch * documents + rank AS index", f"index DIV {size} AS block")
     placed = blocks.join(F.broadcast(turns), F.expr("first_turn + block % weight = turn"), "left")
     return placed.selectExpr(
@@ -119,7 +123,9 @@ def in_mixture_order(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> D
     """
     owner, position = spare_name(docs, "owner"), spare_name(docs, "position")
     uses = plan.select(key, "position").dropna().toDF(owner, position)
-    found = docs.join(side_table(uses, f"octet_length(string({owner}))"), F.col(key) == F.col(owner))
+    found = docs.join(
+        side_table(uses, f"octet_length(string({owner}))"), F.col(key) == F.col(owner)
+    )
     return found.orderBy(position).drop(owner, position)
 
 
@@ -169,6 +175,8 @@ def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
         (F.sum("count").over(whole.orderBy("slice.top")) - F.col("count")).alias("before"),
         F.sum("count").over(whole).alias("documents"),
     )
-    placed = sliced.join(side_table(starts, "24 + coalesce(octet_length(slice.source), 0)"), "slice")
+    placed = sliced.join(
+        side_table(starts, "24 + coalesce(octet_length(slice.source), 0)"), "slice"
+    )
     within = F.row_number().over(Window.partitionBy("slice").orderBy("lot", "id"))
     return placed.select("id", "source", "documents", (F.col("before") + within - 1).alias("rank"))

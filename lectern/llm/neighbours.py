@@ -90,7 +90,9 @@ def search(
 
 def recall(found: DataFrame, exact: DataFrame, key: str = "vec_id") -> float:
     """The share of an exact search's neighbours that another search found; 1 if there are none."""
-    marked = exact.join(found.select("query_id", key, F.lit(1).alias("hit")), ["query_id", key], "left")
+    marked = exact.join(
+        found.select("query_id", key, F.lit(1).alias("hit")), ["query_id", key], "left"
+    )
     return marked.selectExpr("coalesce(try_divide(count(hit), count(*)), 1D)").first()[0]
 
 

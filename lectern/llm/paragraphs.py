@@ -22,7 +22,7 @@ from lectern.sources.scratch import materialize
 
 
 class Likeness(NamedTuple):
-    """Paragraphs of ``min_words`` are alike if their ``width``-word shingles reach ``threshold``."""
+    """Lines of ``min_words`` are alike if their ``width``-word shingles reach ``threshold``."""
 
     min_words: int
     width: int

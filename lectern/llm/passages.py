@@ -25,7 +25,7 @@ from lectern.sources.scratch import materialize
 
 
 class Passages:
-    """All ``windows`` of a batch, the ``stretches`` that they form, and those stretches' anchors."""
+    """All ``windows`` of a batch, the ``stretches`` that they form, and their ``anchors``."""
 
     def __init__(self, texts: Texts, width: int):
         words = texts.word_hashes

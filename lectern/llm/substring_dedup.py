@@ -60,7 +60,9 @@ def remove_repeats(
     marked = docs.join(doomed.toDF(holder, hashes), own_id == F.col(holder), "left")
     affected = F.col(hashes).isNotNull()
     kernel = partial(_cut, min_words, rest)
-    cut = add_columns(marked, kernel, [F.when(affected, F.col(text)), hashes], f"{rest} string, {_REPORT}")
+    cut = add_columns(
+        marked, kernel, [F.when(affected, F.col(text)), hashes], f"{rest} string, {_REPORT}"
+    )
     remaining = F.when(affected, quoted(rest)).otherwise(F.col(text))
     return cut.withColumn(text, remaining).drop(holder, hashes, rest)
 

@@ -100,7 +100,8 @@ class UnigramModel:
         spelled = (piece == self.unknown_id) & bool(len(self.byte_ids))
         counts = np.where(spelled, end - start, 1)
         ids = np.repeat(piece, counts)
-        ids[np.repeat(spelled, counts)] = self.byte_ids[data[ranges(start[spelled], counts[spelled])]]
+        fallback = self.byte_ids[data[ranges(start[spelled], counts[spelled])]]
+        ids[np.repeat(spelled, counts)] = fallback
         return ids, offsets_of(counts)[np.searchsorted(start, offsets)]
 
     def _lattice(self, data: np.ndarray) -> _Lattice:

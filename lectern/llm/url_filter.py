@@ -86,7 +86,9 @@ def host_edges(pages: DataFrame) -> DataFrame:
     links = hosted.select("src", F.explode(targets).alias("dst"), F.lit(1.0).alias("weight"))
     nested = hosted.filter(F.col("src").rlike(r"^[^.]*\.[^.]*\..*[a-z]"))
     domains = nested.selectExpr("src", "substring(src, instr(src, '.') + 1) AS dst")
-    ties = domains.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", f"{DOMAIN_WEIGHT}D weight")
+    ties = domains.selectExpr(
+        "stack(2, src, dst, dst, src) AS (src, dst)", f"{DOMAIN_WEIGHT}D weight"
+    )
     return union_all([links.withColumn("dst", _lower_ascii(F.col("dst"))), ties])
 
 

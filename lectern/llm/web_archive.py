@@ -73,7 +73,8 @@ def _as_records(rows: DataFrame, captured: datetime) -> DataFrame:
     date = captured.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     revisits = F.expr("page_id > original")
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
-    ids = F.lit("Page-ID"), "page_id", F.lit("Refers-To-Page-ID"), F.when(revisits, F.col("original"))
+    original = F.when(revisits, F.col("original"))
+    ids = F.lit("Page-ID"), "page_id", F.lit("Refers-To-Page-ID"), original
     return rows.select(
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
         _record_id("page_id", date).alias("record_id"),
@@ -92,7 +93,9 @@ def _as_records(rows: DataFrame, captured: datetime) -> DataFrame:
 def _record_id(page: str, date: str) -> Column:
     """A name-based UUID, so that a revisit can name its response without looking it up."""
     digits = F.md5(F.concat_ws(" ", F.lit(date), F.col(page).cast("string"), F.hex("content")))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _sha1(payload: str) -> Column:

@@ -24,7 +24,9 @@ ODD_TEXTS = [
 
 
 def prose(random: Random, count: int) -> str:
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(count))
+    return " ".join(
+        "".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(count)
+    )
 
 
 def edited(random: Random, text: str, edits: int) -> str:

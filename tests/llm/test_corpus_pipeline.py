@@ -13,11 +13,12 @@ from tests.llm.samples import ODD_TEXTS, edited, junk, prose
 from tests.support import rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+LABELS = "doc_id long, quality int"
 
 
 def write_corpus(spark, folder, rows, labels):
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

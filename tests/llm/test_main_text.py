@@ -32,8 +32,9 @@ TEMPLATES = {
         {body}</div><div class="x4"><h4>More</h4>{menu}</div></div><div class="x5">{x}</div>""",
     "table": """<table><tr><td>{menu}<td><h2>{title}</h2>{body}</tr>
         <tr><td colspan=2><a href="/">Home</a> | <a href="/c">Contact</a></table>""",
-    "inside a form": """<form id="page"><div class="nav">{menu}</div><div id="content"><h1>{title}</h1>
-        {body}<form><p>{x}</p><input></form></div><div class="footer">{x}</div></form>""",
+    "inside a form": """<form id="page"><div class="nav">{menu}</div>
+        <div id="content"><h1>{title}</h1>{body}<form><p>{x}</p><input></form></div>
+        <div class="footer">{x}</div></form>""",
 }
 
 
@@ -51,7 +52,10 @@ def extracted(spark, forest, pages):
     ("html", "blocks"),
     [
         ("<p>a <b>b</b>c\n\t d<p>e<br>f</p></p>g", ["a bc d", "e", "f", "g"]),
-        ("&lt;p&gt; &amp;amp; &#233;&#xE9;&eacute; &nbsp; &bogus; &#" + "9" * 5000, ["<p> &amp; ééé &bogus; \ufffd"]),
+        (
+            "&lt;p&gt; &amp;amp; &#233;&#xE9;&eacute; &nbsp; &bogus; &#" + "9" * 5000,
+            ["<p> &amp; ééé &bogus; \ufffd"],
+        ),
         ("<script>'</p>'</script><STYLE>p{}</STYLE><title>t</title>a<!-- <p>b -->c<?x?>", ["ac"]),
         ("<p title='a>b' x=it's>1 < 2 <3</p>", ["1 < 2 <3"]),
         ("a<span hidden>b<span>c</span>d</span>e<p style='display: none'>f<p>g", ["ae", "g"]),
@@ -98,7 +102,9 @@ def test_hand_written_layouts(spark, forest, template):
     random = Random(2)
     pages, articles = [], []
     for n in range(40):
-        title, *paragraphs = [prose(random, 6), *(prose(random, random.randint(8, 90)) for _ in range(2 + n))]
+        title, *paragraphs = [
+            prose(random, 6), *(prose(random, random.randint(8, 90)) for _ in range(2 + n))
+        ]
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
         filler = {"x": prose(random, 12), "long": prose(random, 70), "menu": MENU}
         pages.append(TEMPLATES[template].format(title=title, body=body, **filler))
@@ -115,7 +121,10 @@ def test_odd_rows_and_clashing_columns(spark, forest):
         ("<html><body><div></div></body></html>", ""),
         (f"<nav>{MENU}</nav><article></article><footer>{line}</footer>", ""),
         (line, line),
-        (f"<nav>{MENU}</nav><article><p>\U0001f3a4</p></article><footer>{line}</footer>", "\U0001f3a4"),
+        (
+            f"<nav>{MENU}</nav><article><p>\U0001f3a4</p></article><footer>{line}</footer>",
+            "\U0001f3a4",
+        ),
         ("<div>" * 20_000 + f"<p>{line}", line),
         (f"<article><p>{'<p>'.join(lines)}</article>", "\n".join(lines)),
     ]

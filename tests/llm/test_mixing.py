@@ -61,7 +61,9 @@ def test_tempering_evens_sources_out_and_forgets_none(spark, monkeypatch, max_pe
     monkeypatch.setattr(mixing, "MAX_PERIOD", max_period)
     docs = corpus(spark, {"hot": 900, "small": 100, "tiny": 1})
     plan = schedule(docs, tempered_recipe(docs, block_size=1)).dropna()
-    assert dict(rows_of(plan.groupBy("source").count())) == pytest.approx({"hot": 732, "small": 244, "tiny": 4}, rel=0.03)
+    assert dict(rows_of(plan.groupBy("source").count())) == pytest.approx(
+        {"hot": 732, "small": 244, "tiny": 4}, rel=0.03
+    )
 
 
 def test_documents_come_in_mixture_order(spark):

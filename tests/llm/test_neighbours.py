@@ -49,7 +49,8 @@ def test_many_shards_and_query_blocks(spark, monkeypatch):
     vectors = np.random.default_rng(1).normal(size=(2400, 24)).astype(np.float32)
     rows = list(enumerate(vectors.tolist()))
     embeddings = spark.createDataFrame(rows, EMBEDDINGS)
-    index, asking = neighbours.build_index(embeddings, shard_rows=700), embeddings.filter("vec_id < 60")
+    index = neighbours.build_index(embeddings, shard_rows=700)
+    asking = embeddings.filter("vec_id < 60")
     assert index.count() == 4
     assert sorted(rows_of(index.selectExpr("explode(ids)"))) == [(i,) for i in range(2400)]
 
@@ -79,7 +80,9 @@ def test_an_empty_table(spark):
 
 def test_the_sample_embeddings(spark, large_site):
     rows = [row[:2] for row in table_rows(large_site, "embeddings")]
-    exact = {(q, i): d for q, _, i, d in brute_force(rows, [r for r in rows if r[0] % 100 == 0], 10)}
+    exact = {
+        (q, i): d for q, _, i, d in brute_force(rows, [r for r in rows if r[0] % 100 == 0], 10)
+    }
     result = queries.nearest_neighbours(spark, large_site)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
     found = {(q, i): d for q, _, i, d in rows_of(result)}

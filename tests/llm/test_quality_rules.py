@@ -67,7 +67,9 @@ def test_nothing_is_learned_from_noise_or_one_kind():
 
 def test_learned_rules_judge_unlabelled_documents(spark):
     random = Random(1)
-    texts = [prose(random, random.randint(25, 300)) if n % 4 else junk(random, n) for n in range(600)]
+    texts = [
+        prose(random, random.randint(25, 300)) if n % 4 else junk(random, n) for n in range(600)
+    ]
     docs = documents(spark, texts)
     labels = [(n, int(n % 4 > 0)) for n in range(300)] + [(None, 0), (301, None), (9999, 0)]
     rules = learn_rules(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
@@ -91,7 +93,9 @@ def test_odd_rows_and_clashing_columns(spark):
     docs = docs.withColumns({name: F.lit("mine") for name in ("KEPT", "n_words", "id", "a.b")})
     rules = learn_rules(docs, spark.createDataFrame([], "doc_id long, quality int"))
     judged = apply_rules(docs, rules).select(*BASE, "kept", "id", "`a.b`")
-    expected = [(*counts, not fails_base(counts), "mine", "mine") for counts in map(plain_counts, texts)]
+    expected = [
+        (*counts, not fails_base(counts), "mine", "mine") for counts in map(plain_counts, texts)
+    ]
     assert_same_rows(judged, expected)
     assert apply_rules(docs.limit(0), rules).isEmpty()
 
@@ -99,6 +103,8 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_the_sample_corpus(spark, medium_site):
     verdicts = {row[0]: row[1:] for row in rows_of(queries.rule_verdicts(spark, medium_site))}
     counts = {row[0]: plain_counts(row[1]) for row in table_rows(medium_site, "documents")}
-    assert {n: row[:6] for n, row in verdicts.items()} == {n: (*c, fails_base(c)) for n, c in counts.items()}
+    assert {n: row[:6] for n, row in verdicts.items()} == {
+        n: (*c, fails_base(c)) for n, c in counts.items()
+    }
     labels = [row for row in table_rows(medium_site, "labels") if not fails_base(counts[row[0]])]
     assert np.mean([verdicts[n][6] == quality for n, quality, _ in labels]) > 0.98

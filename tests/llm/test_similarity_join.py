@@ -10,7 +10,7 @@ from lectern.llm import chosen_path, jaccard, queries
 from lectern.llm.components import connected_components
 from lectern.llm.similarity_join import keep_one_per_class, similar_documents
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, similar_pairs, smallest_in_class
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, table_rows
 
 
 def brute_force(texts, threshold=0.8):
@@ -60,7 +60,9 @@ def test_pairs_are_found_deep_among_pages_of_one_template(spark, monkeypatch):
 
 def test_close_copies_are_counted_without_being_compared(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 50)
-    sets = spark.range(3000).selectExpr("id AS node", "2L AS copies", "sequence(-30L, -1L) || array(id) AS shingles")
+    sets = spark.range(3000).selectExpr(
+        "id AS node", "2L AS copies", "sequence(-30L, -1L) || array(id) AS shingles"
+    )
     links = jaccard.link_groups(sets.selectExpr("0L AS group", "node"), sets, 0.8, count_links=True)
     assert_same_rows(links, [(node, 0, 2 * 2999) for node in range(3000)])
 
@@ -81,7 +83,9 @@ def test_components_of_chains_and_stars(spark, configure):
 def test_odd_rows_and_clashing_columns(spark):
     random = Random(6)
     long = prose(random, 100_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "one\n", long, edited(random, long, 500), long[: len(long) // 2]]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, "one\n", long, edited(random, long, 500), long[: len(long) // 2]
+    ]
     docs = documents(spark, texts).withColumns({c: F.lit(1) for c in ("node", "id", "class_id")})
     repeated = documents(spark, ["twice", "twice", "twice", "alone"], ids=[100, 100, None, None])
     docs = docs.unionByName(repeated, allowMissingColumns=True)

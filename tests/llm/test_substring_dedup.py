@@ -36,7 +36,9 @@ def brute_force(texts, inside_paragraphs=True):
             if first_holder.setdefault(window, n) < n:
                 doomed[n].update(range(at, at + 50))
     counts = [0] * len(texts)
-    clusters = smallest_in_class(len(paragraphs), similar_pairs([line for _, line, _ in paragraphs]))
+    clusters = smallest_in_class(
+        len(paragraphs), similar_pairs([line for _, line, _ in paragraphs])
+    )
     for (n, _, places), first in zip(paragraphs, clusters):
         if paragraphs[first][0] < n:
             doomed[n].update(places)
@@ -59,7 +61,9 @@ def check(result, texts, inside_paragraphs=True):
 def _corpus():
     random = Random(7)
     shared = [prose(random, count) for count in (49, 50, 51, 70, 110, 200)]
-    drifting = list(accumulate(range(12), lambda text, _: edited(random, text, 1), initial=shared[4]))
+    drifting = list(
+        accumulate(range(12), lambda text, _: edited(random, text, 1), initial=shared[4])
+    )
     short_lines = "\n".join(prose(random, 9) for _ in range(8))
 
     def line():
@@ -75,7 +79,9 @@ def _corpus():
 @pytest.mark.parametrize("inside_paragraphs", [True, False])
 def test_against_brute_force(spark, inside_paragraphs):
     texts = _corpus()
-    result = remove_repeats(documents(spark, texts), inside_paragraphs=inside_paragraphs, recall=0.9999)
+    result = remove_repeats(
+        documents(spark, texts), inside_paragraphs=inside_paragraphs, recall=0.9999
+    )
     check(result, texts, inside_paragraphs)
 
 
@@ -91,7 +97,9 @@ def test_bands_reach_the_recall_that_they_were_tuned_for():
     pools = scramble(np.arange(400_000)).reshape(-1, 100)
     offsets = 90 * np.arange(len(pools) + 1)
     one, other = (banding.keys(part.ravel(), offsets) for part in (pools[:, :90], pools[:, 10:]))
-    assert (one == other).any(axis=1).mean() == pytest.approx(banding.collision_chance(0.8), abs=0.005)
+    assert (one == other).any(axis=1).mean() == pytest.approx(
+        banding.collision_chance(0.8), abs=0.005
+    )
 
 
 def test_lines_stay_apart_and_odd_rows_stay_as_they_are(spark):
@@ -114,7 +122,9 @@ def test_lines_stay_apart_and_odd_rows_stay_as_they_are(spark):
     ]
     ids, texts, _ = zip(*cases)
     extra = "id", "hashes", "Holder", "rest"
-    docs = documents(spark, texts, ids).withColumns(dict.fromkeys([*extra, "n_removed_words"], F.lit(0)))
+    docs = documents(spark, texts, ids).withColumns(
+        dict.fromkeys([*extra, "n_removed_words"], F.lit(0))
+    )
     expected = [(n, text if rest is None else rest, 0, 0, 0, 0) for n, text, rest in cases]
     assert_same_rows(remove_repeats(docs).select("doc_id", "text", *extra), expected)
 

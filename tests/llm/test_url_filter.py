@@ -25,14 +25,20 @@ def test_propagation_solves_the_pagerank_equations(spark):
     random = Random(1)
     weights = np.zeros((30, 30))
     for _ in range(90):
-        weights[random.randrange(30), random.choice([0, random.randrange(30)])] = random.choice([0.25, 1])
+        weights[
+            random.randrange(30), random.choice([0, random.randrange(30)])
+        ] = random.choice([0.25, 1])
     edges = [(str(a), str(b), float(weights[a, b])) for a, b in zip(*weights.nonzero())]
     np.fill_diagonal(weights, 0)
     seeds = np.zeros((30, 2))
     seeds[[1, 2, 0], [0, 0, 1]] = 1, 0.5, 1
     found = host_reputation(
-        spark.createDataFrame([*edges, *edges[:9], (None, "1", 1.0)], "src string, dst string, weight double"),
-        spark.createDataFrame([(str(n), *row) for n, row in enumerate(seeds.tolist())], ["host", "trust", "distrust"]),
+        spark.createDataFrame(
+            [*edges, *edges[:9], (None, "1", 1.0)], "src string, dst string, weight double"
+        ),
+        spark.createDataFrame(
+            [(str(n), *row) for n, row in enumerate(seeds.tolist())], ["host", "trust", "distrust"]
+        ),
         damping=0.5,
         tolerance=1e-3,
     )
@@ -54,17 +60,26 @@ def test_links_decide_where_no_rule_does(spark):
         "victim.test": (None, "allow"),
         "roads.test": ("", "allow"),
     }
-    pages = spark.createDataFrame([(f"http://{host}/", html) for host, (html, _) in sites.items()], PAGES)
+    pages = spark.createDataFrame(
+        [(f"http://{host}/", html) for host, (html, _) in sites.items()], PAGES
+    )
     judged = filter_urls(pages, [Rule("allow", "library.test"), Rule("block", "scam.test")])
-    assert dict(rows_of(judged, "host", "verdict")) == {host: site[1] for host, site in sites.items()}
+    assert dict(rows_of(judged, "host", "verdict")) == {
+        host: site[1] for host, site in sites.items()
+    }
 
 
 def test_edges_come_from_links_and_domains(spark):
     html = """<A class=x HREF = '//B.test?q'> <a href=http://c.test>c</a> <a href="/own">
-              <img src="http://d.test/"> <a data-href="http://e.test/"> <a href="mailto:x@f.test">"""
-    pages = spark.createDataFrame([("http://www.a.test/", html), ("http://10.0.0.1/", ""), (None, html)], PAGES)
+              <img src="http://d.test/"> <a data-href="http://e.test/">
+              <a href="mailto:x@f.test">"""
+    pages = spark.createDataFrame(
+        [("http://www.a.test/", html), ("http://10.0.0.1/", ""), (None, html)], PAGES
+    )
     links = [("www.a.test", "b.test", 1.0), ("www.a.test", "c.test", 1.0)]
-    assert_same_rows(host_edges(pages), [*links, ("www.a.test", "a.test", 0.25), ("a.test", "www.a.test", 0.25)])
+    assert_same_rows(
+        host_edges(pages), [*links, ("www.a.test", "a.test", 0.25), ("a.test", "www.a.test", 0.25)]
+    )
 
 
 def test_odd_urls_and_clashing_columns(spark):
@@ -73,7 +88,12 @@ def test_odd_urls_and_clashing_columns(spark):
         ("", "", "", None),
         ("example.net/en/", "", "", None),
         ("://", "", "", None),
-        ("x://A.Example.NET/en/1?u=http://b.org/fr/#c", "a.example.net", "/en/1", "example.net/en/"),
+        (
+            "x://A.Example.NET/en/1?u=http://b.org/fr/#c",
+            "a.example.net",
+            "/en/1",
+            "example.net/en/",
+        ),
         ("http://example.net/EN/", "example.net", "/EN/", "net/"),
         ("http://anexample.net/en/", "anexample.net", "/en/", "net/"),
         ("http://net/", "net", "/", "net/"),
@@ -85,8 +105,12 @@ def test_odd_urls_and_clashing_columns(spark):
     ] * 2
     pages = spark.createDataFrame([(case[0], "<a " * 20_000) for case in cases], PAGES)
     pages = pages.withColumns({name: F.lit("mine") for name in ("Host", "trust", "verdict", "src")})
-    judged = filter_urls(pages, queries.URL_RULES).select("url", "host", "path", "rule", "verdict", "src")
-    assert_same_rows(judged, [(*case, "block" if case[3] == "net/" else "allow", "mine") for case in cases])
+    judged = filter_urls(pages, queries.URL_RULES).select(
+        "url", "host", "path", "rule", "verdict", "src"
+    )
+    assert_same_rows(
+        judged, [(*case, "block" if case[3] == "net/" else "allow", "mine") for case in cases]
+    )
     assert filter_urls(pages.limit(0), []).isEmpty()
 
 
@@ -95,8 +119,14 @@ def test_the_sample_pages(spark, medium_site):
     judged = {row.page_id: row for row in result.collect()}
     for page_id, url, _ in table_rows(medium_site, "pages"):
         host, slash, rest = url.split("://")[1].split("#")[0].split("?")[0].partition("/")
-        fitting = [r for r in queries.URL_RULES if f".{host}".endswith(f".{r.host}") and (slash + rest).startswith(r.path)]
-        row, rule = judged.pop(page_id), max(fitting, key=lambda r: len(r.host + r.path), default=None)
+        fitting = [
+            r
+            for r in queries.URL_RULES
+            if f".{host}".endswith(f".{r.host}") and (slash + rest).startswith(r.path)
+        ]
+        row, rule = judged.pop(page_id), max(
+            fitting, key=lambda r: len(r.host + r.path), default=None
+        )
         by_links = "block" if row.distrust - row.trust > 0.5 else "allow"
         decided = (rule.host + rule.path, rule.verdict) if rule else (None, by_links)
         assert (row.host, row.path, row.rule, row.verdict) == (host, slash + rest, *decided)

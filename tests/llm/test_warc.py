@@ -6,6 +6,7 @@ import hashlib
 import io
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def manifest(pages, min_bytes=0):
         payload = (html or "").encode()
         original = originals.setdefault(payload, page_id) if len(payload) >= min_bytes else page_id
         kind = ("response", None) if original == page_id else ("revisit", original)
-        rows.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        rows.append((page_id, len(payload), digest, *kind))
     return rows
 
 
@@ -39,13 +41,17 @@ def manifest(pages, min_bytes=0):
 def test_records_come_back_from_every_packing(packing):
     blocks = [b"", TRICKY, Random(1).randbytes(300_000), b"last"]
     note = {"Note": " a\r\nForged: é" + "x" * 5000, "Absent": None}
-    parts = [record("resource", block, 4 if packing == "own members" else 0, **note) for block in blocks]
+    parts = [
+        record("resource", block, 4 if packing == "own members" else 0, **note) for block in blocks
+    ]
     data = b"".join(map(gzip.compress, parts) if packing == "other members" else parts)
     data = gzip.compress(data) if packing == "one stream" else data
     found = [(entry.fields, entry.read_block()) for entry in read_records(io.BytesIO(data))]
     assert [block for _, block in found] == blocks
     assert all(fields.keys() == {"warc-type", "note", "content-length"} for fields, _ in found)
-    assert [entry.fields for entry in read_records(io.BytesIO(data))] == [fields for fields, _ in found]
+    assert [
+        entry.fields for entry in read_records(io.BytesIO(data))
+    ] == [fields for fields, _ in found]
     with pytest.raises((ValueError, EOFError)):
         list(read_records(io.BytesIO(data[: len(data) // 2])))
 
@@ -90,9 +96,9 @@ def test_pushed_filters_treat_missing_fields_as_null(tmp_path):
         assert "".join(row["record_type"] for b in batches for row in b.to_pylist()) == kinds
 
 
-def test_files_roll_over_and_only_committed_attempts_count(spark, tmp_path):
-    columns = "'resource' record_type", "string(id) record_id", "'2025' date", "binary(repeat('x', 900)) payload"
-    batches = spark.range(12).selectExpr(*columns).toArrow().to_batches()
+def test_files_roll_over_and_only_committed_attempts_count(tmp_path):
+    fields = {"record_type": "resource", "date": "2025", "payload": 900 * b"x"}
+    batches = [pa.RecordBatch.from_pylist([fields | {"record_id": str(n)} for n in range(12)])]
     writer = WarcWriter(str(tmp_path), level=0, file_bytes=1500)
     writer.write(iter(batches))
     writer.commit([writer.write(iter(batches))])
@@ -104,14 +110,18 @@ def test_files_roll_over_and_only_committed_attempts_count(spark, tmp_path):
 @pytest.mark.parametrize("min_bytes", [0, 5])
 def test_odd_pages_come_back(spark, tmp_path, min_bytes):
     long = prose(Random(3), 1_000_000)
-    htmls = [None, "", "é", "é", "\r\n\r\n", "\n\n", TRICKY.decode("latin-1"), long, long, "会話 \x00"]
+    htmls = [
+        None, "", "é", "é", "\r\n\r\n", "\n\n", TRICKY.decode("latin-1"), long, long, "会話 \x00"
+    ]
     urls = [None, "", "http://a.example/é b"]
     pages = [(20 - n, urls[n % 3], html) for n, html in enumerate(htmls)] + [(-1, "u", "twice")] * 2
     frame = spark.createDataFrame([*pages, (None, "u", "twice")], PAGES)
     frame = frame.withColumns({name: F.lit(0) for name in ("payload", "content", "original")})
     archive_pages(frame, str(tmp_path), min_revisit_bytes=min_bytes)
     expected = manifest(pages, min_bytes)
-    assert_same_rows(read_manifest(spark, str(tmp_path)).drop("url"), [*expected, (None, *expected[0][1:])])
+    assert_same_rows(
+        read_manifest(spark, str(tmp_path)).drop("url"), [*expected, (None, *expected[0][1:])]
+    )
     restored = [(page_id, url, html or "") for page_id, url, html in [*pages, (None, "u", "twice")]]
     assert_same_rows(restore_pages(spark, str(tmp_path)), restored)
 
