@@ -44,16 +44,21 @@ def nearest_source(network: Network, sources: DataFrame) -> DataFrame:
     )
     passages = marked.filter("friends = 2 AND is_source IS NULL").select("id")
     routes = _bridge_chains(network.arcs, passages)
-    frontier = marked.filter("is_source").selectExpr("id", "struct(0 AS hops, id AS origin) AS label")
+    frontier = marked.filter("is_source").selectExpr(
+        "id", "struct(0 AS hops, id AS origin) AS label"
+    )
     settled, recent, pruned = [], [frontier], LoopState()
     while True:
-        frontier, found = measure(_improvements(frontier, routes, recent), nearest="min(label.hops)")
+        frontier, found = measure(
+            _improvements(frontier, routes, recent), nearest="min(label.hops)"
+        )
         if found["nearest"] is None:
             break
         recent.append(frontier)
         if len(recent) > PASSES_PER_PRUNING:
             # Every later offer is longer than the frontier's shortest label.
-            labels, is_final = materialize(_best(union_all(recent))), f"label.hops <= {found['nearest']}"
+            is_final = f"label.hops <= {found['nearest']}"
+            labels = materialize(_best(union_all(recent)))
             settled.append(labels.filter(is_final))
             recent = [labels.filter(f"NOT {is_final}")]
             routes, _ = pruned.save(routes.join(settled[-1], F.expr("src = id"), "left_anti"))

@@ -43,7 +43,9 @@ def rename_keys(store_folder: str, renames: DataFrame) -> Store:
 
 def _with_reasons(renames: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     columns = "table_name", "old_key", "new_key"
-    judged = asked = materialize(renames.select(*columns).filter("NOT old_key <=> new_key").distinct())
+    judged = asked = materialize(
+        renames.select(*columns).filter("NOT old_key <=> new_key").distinct()
+    )
     keys = union_all(
         tables[name].selectExpr(f"'{name}' AS table_name", f"{key} AS key", "true AS found")
         for name, key in KEYS.items()

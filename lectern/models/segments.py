@@ -90,7 +90,9 @@ def _interests(experiences: DataFrame, programme: DataFrame, people: int, folder
     uses = materialize(heard.groupBy("login", "word").agg(F.expr(f"sum({_WEIGHT}) AS uses")))
     rarities = uses.groupBy("word").agg(F.expr(f"ln({people}D / count(*)) AS rarity"))
     weighted = uses.join(write_table(rarities, f"{folder}/words"), "word")
-    return hide_partitioning(weighted, "word").selectExpr("login", "word", "uses * rarity AS weight")
+    return hide_partitioning(weighted, "word").selectExpr(
+        "login", "word", "uses * rarity AS weight"
+    )
 
 
 def _profiles(activity: DataFrame, interests: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def _profiles(activity: DataFrame, interests: DataFrame) -> DataFrame:
     signed = F.expr("sum(if(xxhash64(word) < 0, -weight, weight)) AS weight")
     hashed = interests.groupBy("login", dimension).agg(signed).groupBy("login")
     sparse = hashed.agg(F.expr("map_from_entries(collect_list((dimension, weight))) AS weights"))
-    dense = f"transform(sequence(0, {DIMENSIONS - 1}), at -> coalesce(try_element_at(weights, at), 0D))"
+    dense = f"transform(sequence(0, {DIMENSIONS - 1}), at -> coalesce(weights[at], 0D))"
     words = array_to_vector(F.expr(dense)).alias("words")
     return materialize(activity.join(sparse, "login", "left").select("login", "generosity", words))
 
@@ -127,6 +129,8 @@ def _keywords(placed: DataFrame, interests: DataFrame) -> DataFrame:
     by_segment = interests.join(placed, "login").groupBy("word", "segment")
     inside = by_segment.agg(F.expr("sum(weight) AS weight")).filter("weight > 0")
     telling = F.expr("weight * weight / sum(weight) OVER (PARTITION BY word)")
-    best = first_rows(inside.withColumn("telling", telling), ["segment"], [F.desc("telling"), "word"], KEYWORDS)
+    best = first_rows(
+        inside.withColumn("telling", telling), ["segment"], [F.desc("telling"), "word"], KEYWORDS
+    )
     listed = "array_join(sort_array(collect_list((pos, word))).word, ', ') AS keywords"
     return side_table(best.groupBy("segment").agg(F.expr(listed)), "length(keywords)")

@@ -69,13 +69,17 @@ def _leaders(tile: pa.Table, min_shared: int) -> pa.Table:
     asks, size, largest, wants = (tile[c].to_numpy() for c in ("asks", "size", "largest", "wants"))
     left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
     lists = tile["members"].combine_chunks()
-    shared = shared_counts(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), left, right)
+    shared = shared_counts(
+        lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), left, right
+    )
     shared[shared < min_shared] = 0
 
     least, most = np.maximum(size[left], 1), np.maximum(largest[left], 1)
     assured = np.sort(np.pad(shared / (most[:, None] + size[right]), ((0, 0), (1, 0))), axis=1)
     bar = assured[np.arange(len(left)), np.maximum(len(right) + 1 - wants[left], 0)]
-    row, column = np.nonzero((shared > 0) & (shared / (least[:, None] + size[right]) >= bar[:, None]))
+    row, column = np.nonzero(
+        (shared > 0) & (shared / (least[:, None] + size[right]) >= bar[:, None])
+    )
 
     # Among partners that share equally many, the order of the tile is the order of merit.
     level = row * (shared.max(initial=0) + 1) + shared[row, column]

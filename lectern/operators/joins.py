@@ -48,7 +48,7 @@ def join_optional(rows: DataFrame, parents: DataFrame, key: str, spread: str) ->
 
 
 def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
-    """Mark a table for broadcast if its measured bytes are at most ``spark.lectern.broadcastBytes``.
+    """Mark a table for broadcast if its measured size is within ``spark.lectern.broadcastBytes``.
 
     Beyond that a join with it shuffles, and adaptive execution splits the hot keys.
     """

@@ -32,7 +32,9 @@ def friends_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def friends_talks(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """For everyone, the season's first ten talks that their friends give."""
     site = Export(spark, data_dir)
-    return social.friends_talks(site.friendships, site.talks, *settings.period, PERSONAL_LIST_LENGTH)
+    return social.friends_talks(
+        site.friendships, site.talks, *settings.period, PERSONAL_LIST_LENGTH
+    )
 
 
 def friends_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ def state_as_of(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE)
     """Build a store as it stood at the restore point of the command log."""
     log_folder = Export(spark, data_dir).path("command_log")
     store_folder = new_folder(spark, "store")
-    store = ingest.restore_state(spark, log_folder, store_folder, settings.secret, settings.restore_point)
+    store = ingest.restore_state(
+        spark, log_folder, store_folder, settings.secret, settings.restore_point
+    )
     return store.tables().stacked()
 
 

@@ -26,7 +26,8 @@ _IN_PERIOD = "start_timestamp BETWEEN period_start AND period_end"
 _CARD = "talk, start_timestamp, title, room"
 _FRIENDS = """SELECT if(user1 = person, user2, user1) AS friend
               FROM lectern_friendships WHERE person IN (user1, user2)"""
-_OF_PERIOD = f"LEFT SEMI JOIN (SELECT talk FROM lectern_programme WHERE {_IN_PERIOD}) ON talk = talk_id"
+_OF_PERIOD = f"""LEFT SEMI JOIN (SELECT talk FROM lectern_programme WHERE {_IN_PERIOD})
+                 ON talk = talk_id"""
 _BY_START = "ORDER BY start_timestamp, talk"
 
 TABLE_FUNCTIONS = {

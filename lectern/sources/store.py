@@ -143,7 +143,9 @@ class Store:
         draft = self.without(replace)
         draft._tables |= concurrently(self.spark, writes)
 
-        folds = concurrently(self.spark, {name: partial(draft._fold_if_due, name) for name in amend})
+        folds = concurrently(
+            self.spark, {name: partial(draft._fold_if_due, name) for name in amend}
+        )
         folded = {name: table for name, table in folds.items() if table}
         content = {"tables": draft.without(folded)._tables | folded, "marks": self.marks | marks}
         self._versions.publish_text(_version_file(self.version + 1), json.dumps(content))

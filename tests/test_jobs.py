@@ -244,7 +244,9 @@ def test_sql_callers_get_a_live_store_in_the_services_order(spark, resumed, odd_
     assert {row[0] for row in expected} == reads.keys()
     settings = Settings(secret=SECRET, person=person, period=period, as_of=day, day=day)
     assert_same_rows(interfaces.sql_ordered_results(spark, export, settings), expected)
-    first = spark.sql("SELECT talk FROM best_talks(DATE '2025-01-01', DATE '2025-09-30', true) LIMIT 3")
+    first = spark.sql(
+        "SELECT talk FROM best_talks(DATE '2025-01-01', DATE '2025-09-30', true) LIMIT 3"
+    )
     assert rows_of(first) == [row[2:3] for row in expected if row[0] == "best_talks_all"][:3]
 
 

@@ -152,7 +152,9 @@ def test_segments_separate_people_of_different_taste(spark, size):
         for n in range(size)
     ]
     fans = [(f"{topic}-{n}", topic, n) for topic in topics for n in range(max(size // 2, 8))]
-    attendance = [(login, f"{topic}{(3 * n + k) % size}") for login, topic, n in fans for k in range(3)]
+    attendance = [
+        (login, f"{topic}{(3 * n + k) % size}") for login, topic, n in fans for k in range(3)
+    ]
     users = [(login, "", "usr") for login, _, _ in fans] + [
         ("idle", "", "usr"), ("desk", "", "org")
     ]

@@ -177,7 +177,9 @@ def test_answers(run, answer):
     assert_same_rows(answer(run.history), _expected_answers(run.site, answer))
 
 
-@pytest.mark.parametrize("command", ["user_plan", "best_talks", "abandoned_talks", "proposals", "friends_talks"])
+@pytest.mark.parametrize(
+    "command", ["user_plan", "best_talks", "abandoned_talks", "proposals", "friends_talks"]
+)
 def test_answers_when_every_key_is_crowded(crowded, as_if_large, monkeypatch, command):
     monkeypatch.setattr(as_of, "FAN_OUT", 6)
     answer = ANSWERS[command]

@@ -127,7 +127,9 @@ def test_check_ins_are_cut_to_the_period_before_they_are_grouped(spark, site):
         reports.most_popular_talks(spark, site.folder),
         spark.sql(f"SELECT * FROM most_popular_talks({day})"),
         spark.sql(f"SELECT * FROM best_talks({day}, false)"),
-        best_talks_attendees(site.talks, site.ratings, site.attendance, site.users, *SAMPLE.period, 5),
+        best_talks_attendees(
+            site.talks, site.ratings, site.attendance, site.users, *SAMPLE.period, 5
+        ),
     ]
     for ranking in rankings:
         (steps,) = _steps_above_check_ins(ranking._jdf.queryExecution().optimizedPlan())

@@ -137,4 +137,6 @@ def test_plans_take_their_secret_and_dates_from_the_caller(spark, monkeypatch, o
     assert [row.login for row in run("ingest_users", export)] == ["desk"]
     in_june = run("most_popular_talks", odd_site, "--period", "2025-06-01", "2025-06-30")
     assert {row.start_timestamp.month for row in in_june} == {6}
-    assert min(row.start_timestamp.month for row in run("user_plan", odd_site, "--as-of", "2025-05-01")) == 6
+    assert min(
+        row.start_timestamp.month for row in run("user_plan", odd_site, "--as-of", "2025-05-01")
+    ) == 6
