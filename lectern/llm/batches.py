@@ -73,6 +73,7 @@ def map_groups(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
 
     The kernel gets the offsets of the groups and then the other columns. One call serves many
     groups, so tiny ones are cheap. The caller must see to it that each group fits in memory.
+    Groups are sorted by their second column, so that a retried task sees the same order.
     """
     reach_workers(rows.sparkSession)
     fields, key = arrow_schema(schema), rows.columns[0]
@@ -91,7 +92,7 @@ def map_groups(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         if waiting:
             yield run(waiting)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(compute, schema)
+    return rows.repartition(key).sortWithinPartitions(rows.columns[:2]).mapInArrow(compute, schema)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

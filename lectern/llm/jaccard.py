@@ -3,7 +3,8 @@
 A group that fits one block is compared as a whole. A larger group is first measured against its
 consensus, the shingles that most members have. Jaccard distance is a metric, so members close to
 the consensus are linked without being compared. The others meet the group block by block, in
-tiles of bounded size that spread over the cluster. A tile reports one row per member.
+tiles of bounded size that spread over the cluster. Members bring only their difference from the
+consensus there, and a tile reports one row per member.
 """
 
 from __future__ import annotations
@@ -47,9 +48,9 @@ def link_groups(
     ``copies`` of all its partners; without, more members can skip comparison.
     """
     block_sets = min(BLOCK_SETS, single_task_rows(members.sparkSession))
-    load = f"greatest(1 / {block_sets}, size(shingles) / {BLOCK_SHINGLES})"
-    sets = materialize(sets.dropDuplicates(["node"]).withColumn("load", F.expr(load)))
-    rows = sets.join(side_table(members), "node")
+    load = f"greatest(1 / {block_sets}, size(shingles) / {BLOCK_SHINGLES}) AS load"
+    sized = sets.dropDuplicates(["node"]).selectExpr("*", "size(shingles) AS size", load)
+    rows = materialize(sized).join(side_table(members), "node")
     loads = rows.groupBy("group").agg(F.expr("sum(load) AS blocks"))
     crowded, found = measure(loads.filter("blocks > 1").select("group"), groups="count(*)")
     whole = rows.join(crowded, "group", "left_anti")
@@ -60,7 +61,7 @@ def link_groups(
         proven.append(placed.filter("is_core").selectExpr("node", "core_node AS other", links))
         tiles.append(_deal_to_tiles(placed))
     compared = map_groups(
-        union_all(tiles).select("tile", "node", "copies", "side", "shingles"),
+        union_all(tiles).select("tile", "node", "copies", "side", "size", "shingles"),
         partial(_compare_tiles, threshold),
         "node long, other long, links long",
     )
@@ -74,11 +75,11 @@ def _place(rows: DataFrame, threshold: float, count_links: bool) -> DataFrame:
     ``1 - threshold``. For counting, that must hold for any two of the core. For connecting, it
     is enough that it holds between each of them and the innermost.
     """
-    common = "size(array_intersect(shingles, consensus))"
-    measured = rows.join(_consensus(rows), "group", "left").withColumn("common", F.expr(common))
-    distance = "coalesce(1 - common / (size(shingles) + size(consensus) - common), 1)"
-    measured = measured.withColumn("distance", F.expr(distance)).drop("common", "consensus")
-    measured = materialize(measured)
+    apart = "array_except(shingles, consensus) || array_except(consensus, shingles)"
+    centred = rows.join(_consensus(rows), "group", "left")
+    centred = centred.withColumn("shingles", F.expr(f"coalesce({apart}, shingles)"))
+    distance = "coalesce(2 * size(shingles) / (size + size(consensus) + size(shingles)), 1)"
+    measured = materialize(centred.withColumn("distance", F.expr(distance)).drop("consensus"))
 
     slack = f"{1 - threshold - _ROUNDING}D"
     if count_links:
@@ -122,18 +123,25 @@ def _compare_tiles(
     nodes: pa.Array,
     copies: pa.Array,
     sides: pa.Array,
+    sizes: pa.Array,
     sets: pa.Array,
 ) -> Columns:
-    """Compare side -1 of each tile with side 1. Side 0 stands on both."""
-    node, weight, side = nodes.to_numpy(), copies.to_numpy(), sides.to_numpy()
+    """Compare side -1 of each tile with side 1. Side 0 stands on both.
+
+    Two sets differ in as many shingles as their differences from a third do, so ``sets`` may be
+    either; ``sizes`` are those of the whole sets.
+    """
+    node, weight, side, size = (column.to_numpy() for column in (nodes, copies, sides, sizes))
     shingles, offsets = from_lists(sets)
     other, links = node.copy(), np.zeros(len(node), np.int64)
     for first, last in zip(tiles, tiles[1:]):
         bounds = offsets[first : last + 1]
         left, right = np.flatnonzero(side[first:last] <= 0), np.flatnonzero(side[first:last] >= 0)
-        sizes = np.diff(bounds)
-        common = shared_counts(shingles[bounds[0] : bounds[-1]], sizes, left, right)
-        linked = common / (sizes[left, None] + sizes[right] - common) >= threshold
+        lengths = np.diff(bounds)
+        shared = shared_counts(shingles[bounds[0] : bounds[-1]], lengths, left, right)
+        different = lengths[left, None] + lengths[right] - 2 * shared
+        together = size[first + left, None] + size[first + right]
+        linked = (together - different) / (together + different) >= threshold
         if not side[first]:
             linked = np.triu(linked, 1)
         links[first + left] += linked @ weight[first + right]

@@ -11,6 +11,7 @@ from lectern.llm.components import connected_components
 from lectern.llm.similarity_join import keep_one_per_class, similar_documents
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, similar_pairs, smallest_in_class
 from tests.support import assert_same_rows, table_rows
+from tests.test_lost_executors import losing_shuffle_output
 
 
 def brute_force(texts, threshold=0.8):
@@ -48,6 +49,15 @@ def test_groups_too_large_for_one_task(spark, configure, count_links):
     assert_same_rows(found, [row[: 2 + count_links] for row in brute_force(texts)])
 
 
+def test_lost_shuffle_output_changes_nothing(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "6"})
+    texts = _crowded_corpus()
+    with losing_shuffle_output(spark):
+        found = similar_documents(documents(spark, texts)).collect()
+    assert_same_rows(found, brute_force(texts))
+
+
 def test_pairs_are_found_deep_among_pages_of_one_template(spark, monkeypatch):
     monkeypatch.setattr(chosen_path, "LEAF_SETS", 8)
     monkeypatch.setattr(chosen_path, "MAX_DEPTH", 3)
