@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def hash_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, those whose first column has the smallest hashes.
+
+    The sample does not depend on how the input is partitioned. Only about twice as many rows pass
+    the scan, so the task that picks from them gets no more however many tasks there are.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    lot = F.shiftrightunsigned(F.xxhash64(rows.columns[0]), 1) / 2.0**63
+    drawn = rows.withColumn("lot", lot).filter(F.col("lot") <= share)
+    return drawn.orderBy("lot", *rows.columns).limit(limit).drop("lot")
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` of the ``rows (id, ...)``, each with its ``label``.
 
     ``labels`` has two columns, an id and a label of 0 or 1. Other labels and null ids are
-    ignored. The ids with the smallest hashes are taken, so the sample does not depend on how the
-    input is partitioned, and ``rows`` are scanned without being shuffled.
+    ignored, and a label gets one of the rows with its id. Only sampled rows are shuffled.
     """
     usable = labels.toDF("id", "label").filter("id IS NOT NULL AND label IN (0, 1)")
-    order = [F.xxhash64("id"), "id", "label"]
-    chosen = usable.orderBy(*order).limit(limit)
-    return rows.join(F.broadcast(chosen), "id")
+    return rows.join(F.broadcast(hash_sample(usable, limit)), "id").dropDuplicates(["id", "label"])

@@ -8,12 +8,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.arrays import covered, sums
+from lectern.llm.arrays import covered, owners, runs, sums
 from lectern.llm.batches import add_columns
 from lectern.llm.texts import Texts, repeats, windows
 
 REPEAT_WIDTH = 8
 SHORT_WORD_BYTES = 3
+# Distinct words are counted afresh in stretches of this many, or long texts would look repetitive.
+VARIETY_WIDTH = 100
 
 # The bytes that each count takes in. 0x80 to 0xBF continue a character, so they never count.
 _BYTE_CLASSES = {
@@ -80,10 +82,12 @@ def count_structure(texts: Texts) -> dict[str, np.ndarray]:
     phrases = windows(texts.word_hashes, words.offsets, REPEAT_WIDTH)
     echoed = phrases.first_word[repeats(phrases.hashes, phrases.offsets)[0]]
     in_echo = covered(echoed, echoed + REPEAT_WIDTH, len(words.start))
+    text = owners(words.offsets)
+    stretches = runs(text, (np.arange(len(text)) - words.offsets[text]) // VARIETY_WIDTH)
     return counts | {
         "n_words": np.diff(words.offsets),
         "n_short_words": sums(words.end - words.start <= SHORT_WORD_BYTES, words.offsets),
-        "n_distinct_words": sums(~repeats(texts.word_hashes, words.offsets)[1], words.offsets),
+        "n_distinct_words": sums(~repeats(texts.word_hashes, stretches)[1], words.offsets),
         "n_repeat_words": sums(in_echo, words.offsets),
         "n_lines": np.diff(lines.offsets),
         "n_dup_lines": sums(repeats(texts.hashes(lines), lines.offsets)[1], lines.offsets),

@@ -43,7 +43,15 @@ _PIECES = st.sampled_from(["a ", "b ", "é", "#", "\n", "\r", "\t", "\x00", "eig
 def test_counts_of_any_batch(texts):
     counts = count_structure(Texts(pa.array(["before", *texts], pa.string())[1:]))
     assert list(zip(*(counts[name] for name in BASE))) == list(map(plain_counts, texts))
-    assert list(counts["n_distinct_words"]) == [len(set(words(text))) for text in texts]
+
+
+def test_word_variety_does_not_fall_with_length():
+    texts = [prose(Random(0), count) for count in (250, 50_000)]
+    stretches = [words(texts[0])[at : at + 100] for at in (0, 100, 200)]
+    counts = count_structure(Texts(pa.array(texts)))
+    assert counts["n_distinct_words"][0] == sum(len(set(part)) for part in stretches)
+    short, long = counts["n_distinct_words"] / counts["n_words"]
+    assert abs(short - long) < 0.1
 
 
 def test_the_learner_recovers_conjunctions_despite_noise():
