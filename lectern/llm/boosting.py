@@ -43,8 +43,8 @@ class Forest(NamedTuple):
 def fit_forest(
     features: np.ndarray,
     labels: np.ndarray,
-    trees: int = 80,
-    depth: int = 5,
+    trees: int = 100,
+    depth: int = 6,
     rate: float = 0.25,
     seed: int = 0,
 ) -> Forest:

@@ -26,6 +26,7 @@ class Kind(IntEnum):
     PARAGRAPH = 7
     LIST = 8
     TABLE = 9
+    ARTICLE = 10
 
 
 class Cue(IntFlag):
@@ -40,7 +41,8 @@ class Cue(IntFlag):
 # The HTML elements that begin a block, by the part that they play.
 _BLOCK_NAMES = {
     Kind.BOX: "address center details div fieldset figure hgroup section",
-    Kind.MAIN: "article main",
+    Kind.MAIN: "main",
+    Kind.ARTICLE: "article",
     Kind.HEADER: "header",
     Kind.SIDE: "aside dialog footer form menu nav search",
     Kind.TITLE: "h1",

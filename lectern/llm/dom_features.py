@@ -45,6 +45,7 @@ def _density(nodes: Nodes, root: np.ndarray, prose: np.ndarray) -> list[np.ndarr
     parent, chars = nodes.parent, below(nodes, nodes.chars)
     blocks = below(nodes, nodes.kind == Kind.TEXT)
     links, share = 1 - _ratio(prose, chars), _ratio(prose, prose[root])
+    bare = _ratio(below(nodes, 2 * nodes.link_chars > nodes.chars), blocks)
     before = offsets_of(nodes.chars - nodes.link_chars)[:-1]
     return [
         chars,
@@ -53,6 +54,7 @@ def _density(nodes: Nodes, root: np.ndarray, prose: np.ndarray) -> list[np.ndarr
         _ratio(chars, below(nodes, nodes.inline_tags + (nodes.kind != Kind.TEXT))),
         _ratio(below(nodes, nodes.clutter_chars), chars),
         *(links, links[parent], links[parent[parent]]),
+        *(bare, bare[parent], bare[parent[parent]]),
         *(share, share[parent], share[parent[parent]]),
         _ratio(before - before[root], prose[root]),
         above(nodes, np.ones(len(parent))),
@@ -67,14 +69,16 @@ def _densest_element(nodes: Nodes, root: np.ndarray) -> list[np.ndarray]:
     for reach in (1, 1, 0.5, 0.25):
         weight += reach * np.bincount(holder, plain, len(plain))
         holder = nodes.parent[holder]
-    weight *= np.isin(nodes.kind, (Kind.BOX, Kind.MAIN, Kind.TABLE))
-    weight[nodes.pages[:-1]] = 0
+    weight *= np.isin(nodes.kind, (Kind.BOX, Kind.MAIN, Kind.ARTICLE, Kind.TABLE))
     best = np.maximum.reduceat(weight, nodes.pages[:-1])[owners(nodes.pages)]
     densest = (weight == best) & (best > 0)
     held = below(nodes, plain)
     page_prose = below(nodes, nodes.chars - nodes.link_chars)[root]
     shares = _ratio(held, held[root]), _ratio(held[root], page_prose), _ratio(best, held[root])
-    return [above(nodes, densest), below(nodes, densest), *shares]
+    # An article that is cut into sections is the smallest element with them and their title.
+    titled = (below(nodes, densest) > 0) & (below(nodes, nodes.kind == Kind.TITLE) > 0)
+    in_titled = above(nodes, titled & (below(nodes, titled) == 1))
+    return [above(nodes, densest), below(nodes, densest), in_titled, *shares]
 
 
 def _markup(nodes: Nodes, root: np.ndarray) -> list[np.ndarray]:
@@ -91,7 +95,8 @@ def _markup(nodes: Nodes, root: np.ndarray) -> list[np.ndarray]:
     features += [clutter, in_clutter, above(nodes, clutter), header, above(nodes, header)]
     features += [titles, titles[parent], titles[parent[parent]], titles[root]]
     features.append(titles_before[nodes.end[root]] - titles_before[nodes.end])
-    for content in (nodes.kind == Kind.MAIN, nodes.cues & Cue.CONTENT > 0):
+    marks = nodes.kind == Kind.MAIN, nodes.kind == Kind.ARTICLE, nodes.cues & Cue.CONTENT > 0
+    for content in marks:
         content = content & (in_clutter == 0)
         held = below(nodes, content)
         innermost = above(nodes, content & (held == 1))

@@ -38,7 +38,8 @@ class _Layout:
     def __init__(self, random: Random):
         self.random = random
         self.semantic = random.choice([0, 0, 0.6, 1, 1])
-        self.named = random.choice([0, 0.6, 1, 1])
+        self.named = random.choice([0, 0, 0.6, 1, 1])
+        self.avoids_paragraphs = random.random() < 0.1
 
     def page(self) -> str:
         if self._chance(0.03):
@@ -49,43 +50,45 @@ class _Layout:
         columns = [column, self._some(self._sidebar, self._notice, chance=0.4)]
         self.random.shuffle(columns)
         if not self.semantic and self._chance(0.2):
-            columns = ["<table><tr>", *(f"<td>{part}</td>" for part in columns), "</tr></table>"]
+            cells = "".join(f"<td>{part}" for part in (self._links(1), *columns))
+            rows = f"<tr><td>{self._remark(4)}<tr>{cells}<tr><td>{self._remark()}"
+            columns = [f"<table>{rows}</table>"]
         top = self._some(self._header, self._menu, self._notice, chance=0.6)
         bottom = self._some(self._footer, chance=0.85) + self._some(self._notice, chance=0.2)
         body = top + self._wrapped("".join(columns)) + bottom
-        if self._chance(0.06):
-            return self.random.choice(
-                ["<form>{}</form>", "<div class=has-sidebar>{}</div>"]
-            ).format(body)
+        if self._chance(0.1):
+            wrapper = self.random.choice(["<form>{}</form>", "<div class=has-sidebar>{}</div>"])
+            return wrapper.format(body)
         return self._wrapped(body)
 
     def _article(self) -> str:
-        if self.semantic + self.named >= 1 and self._chance(0.05):
+        if self.semantic + self.named >= 1 and self._chance(0.04):
             return self._part("article", "")
         blocks = [self._content() for _ in range(self._size(5, 1.0))]
         if self._chance(0.1):
-            blocks = [self._words(30, MAIN) + "<br>" for _ in blocks]
+            blocks = [self._words(30, MAIN, spread=1.2) + "<br>" for _ in blocks]
+        if self._chance(0.25):
+            tag, size = self.random.choice(["section", "div"]), self._size(3)
+            groups = ("".join(blocks[at : at + size]) for at in range(0, len(blocks), size))
+            blocks = [f"<{tag}>{group}</{tag}>" for group in groups]
         for intruder in (self._notice, self._sidebar, self._form, self._menu):
             if self._chance(0.15):
                 blocks.insert(self.random.randint(0, len(blocks)), intruder(evident=True))
-        if self._chance(0.15):
-            blocks = [
-                f"<section>{''.join(blocks[i : i + 3])}</section>" for i in range(0, len(blocks), 3)
-            ]
+        if self._chance(0.1):
+            blocks.insert(self.random.randint(0, len(blocks)), self._advert())
         body = "".join(blocks)
         if self._chance(0.25):
             body = f"<div class=entry-content>{body}</div>" if self.named else f"<div>{body}</div>"
-        ending = "".join(
-            part(evident=True) for part in (self._footer, self._comments) if self._chance(0.15)
-        )
-        if self._chance(0.04):
+        if self._chance(0.12):
             return self._title() + body
-        return self._part("article", self._title() + body + ending)
+        for ending in (self._footer, self._comments):
+            body += ending(evident=True) if self._chance(0.15) else ""
+        return self._part("article", self._title() + body)
 
     def _title(self) -> str:
-        tag = self.random.choices(["h1", "h2", None], [7, 1, 2])[0]
+        tag = self.random.choices(["h1", "h2", "div", None], [14, 3, 1, 3])[0]
         title = f"<{tag}>{self._words(7, MAIN)}</{tag}>" if tag else ""
-        return self._part("headline", title) if title and self._chance(0.2) else title
+        return self._part("headline", title) if tag == "h1" and self._chance(0.25) else title
 
     def _content(self) -> str:
         def items(tag: str, words: int) -> str:
@@ -99,7 +102,7 @@ class _Layout:
             prose += f" <{tag}>{self._words(3, MAIN)}</{tag}> {self._words(8, MAIN)}"
         forms = {
             f"<p>{prose}</p>": 60,
-            f"<div>{prose}</div>": 5,
+            f"<div>{prose}</div>": 600 if self.avoids_paragraphs else 3,
             f"<h2>{self._words(4, MAIN)}</h2>": 7,
             f"<ul>{items('li', 9)}</ul>": 5,
             f"<table><tr>{items('th', 2)}</tr><tr>{items('td', 3)}</tr></table>": 3,
@@ -142,15 +145,21 @@ class _Layout:
         return self._part("form", fields, evident)
 
     def _comments(self, evident: bool = False) -> str:
-        author = self.random.choice(["", "<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>"])
-        posts = [author.format(self._words(2)) + self._remark(25) for _ in range(self._size(3))]
+        author = self.random.choice(["", "<a>{0}</a>", "<div><a>{0}</a> {0}</div>", "<b>{0}</b>"])
+        post = author + self.random.choice(["{text}", "<div>{text}</div><a>{0}</a>"])
+        posts = [post.format(self._words(2), text=self._remark(25)) for _ in range(self._size(3))]
         heading = f"<h3>{self._words(2)}</h3>" if self._chance(0.6) else ""
         listed = "".join(self._part("comment", post) for post in posts)
         return self._part("comments", heading + listed, evident)
 
     def _links(self, words: int) -> str:
         links = [f"<a>{self._words(words, spread=0.4)}</a>" for _ in range(1 + self._size(4))]
-        return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.7) else " | ".join(links)
+        if self._chance(0.6):
+            return f"<ul><li>{'<li>'.join(links)}</ul>"
+        return "".join(map(self.random.choice(["{} | ", "{}<br>", "<div>{}</div>"]).format, links))
+
+    def _advert(self) -> str:
+        return f"<div><a>{self._words(8)}</a></div>"
 
     def _remark(self, words: int = 14) -> str:
         return self.random.choice(["{}", "<p>{}</p>"]).format(self._words(words))

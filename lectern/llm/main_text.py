@@ -15,23 +15,20 @@ from lectern.llm.boosting import Forest, fit_forest
 from lectern.llm.dom import Kind, Nodes, parse_pages
 from lectern.llm.dom_features import above, below, is_clutter, node_features
 from lectern.llm.layouts import MAIN, sample_layouts
+from lectern.llm.sampling import hash_sample
 
 
 def fit_extractor(
-    pages: DataFrame, *, html: str = "html", layouts: int = 1500, max_training_pages: int = 300
+    pages: DataFrame, *, html: str = "html", layouts: int = 3000, max_training_pages: int = 300
 ) -> Forest:
     """Learn which nodes hold main text, without hand-made labels.
 
     The examples are a number of composed ``layouts``, and those among ``max_training_pages`` of
-    the corpus that label themselves by having a single article or main element. The pages are
-    chosen by hash and parsed on the executors. Without any, the layouts alone are learned.
+    the corpus that label themselves by having a single article element. The pages are chosen by
+    hash and parsed on the executors. Without any, the layouts alone are learned.
     """
-    filled = pages.select(F.col(html).alias("html")).dropna()
-    sample = filled.orderBy(F.xxhash64("html")).limit(max_training_pages)
-    examples = map_pieces(
-        sample.drop("lot"), _self_labelled, "features array<float>, label boolean"
-    )
-    found = examples.toArrow()
+    sample = hash_sample(pages.select(F.col(html).alias("html")), max_training_pages)
+    found = map_pieces(sample, _self_labelled, "features array<float>, label boolean").toArrow()
 
     composed = parse_pages(sample_layouts(layouts))
     features = node_features(composed)
@@ -88,7 +85,7 @@ def _self_labelled(pages: pa.Array) -> Columns:
     """The nodes of pages with one innermost article, whose text is main unless named clutter."""
     nodes = _parse(pages)
     plain = above(nodes, is_clutter(nodes)) == 0
-    marked = (nodes.kind == Kind.MAIN) & plain
+    marked = (nodes.kind == Kind.ARTICLE) & plain
     article = marked & (below(nodes, marked) == 1)
     is_main = (above(nodes, article) > 0) & plain & (2 * nodes.clutter_chars < nodes.chars)
     usable = below(nodes, article)[nodes.pages[owners(nodes.pages)]] == 1
