@@ -49,11 +49,11 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the sources that dominate, and interleave all of them in proportion.
 
-    No document is used twice, so the copies that earlier stages removed do not come back. The
-    null source is a source like any other, and rows with a null id go.
+    No row is used twice, so the copies that earlier stages removed do not come back. The null
+    source is a source like any other, and repeated rows and null ids are documents like any other.
+    Each file written from the result is a stretch of the mixture, and so is in proportion itself.
     """
-    recipe = mixing.tempered_recipe(docs, max_epochs=1)
-    return mixing.in_mixture_order(docs, mixing.schedule(docs, recipe))
+    return mixing.mix(docs, mixing.tempered_recipe(docs, max_epochs=1))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.llm.batches import spare_name
+from lectern.llm.batches import quoted
 from lectern.operators.joins import side_table
 from lectern.sources.scratch import measure
 
@@ -32,27 +32,27 @@ MAX_PERIOD = 200_000
 class Recipe:
     """A mixture of ``periods`` periods, in each of which a source gives ``weights[source]`` blocks.
 
-    A block is ``block_size`` documents. A source that is too small starts over; after
-    ``max_epochs`` passes it leaves its slots empty. ``None`` stands for the null source.
+    A block is ``block_size`` documents. ``None`` stands for the null source, and all sources that
+    are not named share the weight ``others``. A source that is too small starts over; after
+    ``max_epochs`` passes it leaves its slots empty.
     """
 
     weights: Mapping[str | None, int]
     periods: int = 1
     block_size: int = 8
     max_epochs: int = 4
+    others: int = 0
 
     def __post_init__(self) -> None:
-        numbers = self.periods, self.block_size, self.max_epochs, *self.weights.values()
-        if not all(isinstance(number, int) and number > 0 for number in numbers):
-            raise ValueError(
-                "weights, periods, block_size and max_epochs must be positive integers"
-            )
+        counts = self.periods, self.block_size, self.max_epochs, self.others + 1
+        if not all(isinstance(n, int) and n > 0 for n in (*counts, *self.weights.values())):
+            raise ValueError("weights and counts must be positive integers")
         if self.period > MAX_PERIOD:
             raise ValueError(f"the weights must add up to at most {MAX_PERIOD}")
 
     @property
     def period(self) -> int:
-        return sum(self.weights.values())
+        return sum(self.weights.values()) + self.others
 
 
 def tempered_recipe(
@@ -66,67 +66,44 @@ def tempered_recipe(
     """Weights that follow each source's size to the power ``exponent``, which evens sources out.
 
     The mixture is about as large as the corpus, less what small sources cannot supply in
-    ``max_epochs`` passes. Every source gets a weight; with too many for a period, this raises.
+    ``max_epochs`` passes. Sources that are due less than a block per period share one weight, so
+    there may be any number of them, and fewer than ``MAX_PERIOD`` names are collected.
     """
     sizes = docs.groupBy(F.col(source).cast("string").alias("source")).count()
     sizes, corpus = measure(sizes, documents="sum(count)", mass=f"sum(pow(count, {exponent}D))")
     fair = F.pow("count", exponent) * F.lit(corpus["documents"]) / F.lit(corpus["mass"])
     quota = F.least(F.greatest(F.round(fair), F.lit(1)), max_epochs * F.col("count"))
-    quotas = sizes.select("source", F.ceil(quota / block_size)).orderBy("source")
-    blocks = dict(quotas.limit(MAX_PERIOD + 1).collect())
-    periods = 1 + 2 * sum(blocks.values()) // MAX_PERIOD
-    weights = {name: max(count // periods, 1) for name, count in blocks.items()}
-    return Recipe(weights, periods, block_size, max_epochs)
+    quotas = sizes.select("source", (quota / block_size).alias("blocks"))
+    periods = 1 + 2 * (quotas.selectExpr("sum(ceil(blocks))").first()[0] or 0) // MAX_PERIOD
+    weighted = quotas.withColumn("weight", F.expr(f"ceil(blocks) DIV {periods}"))
+    named = weighted.filter("weight > 0").drop("blocks").orderBy("source").collect()
+    pooled = weighted.filter("weight = 0").selectExpr("ceil(sum(blocks))").first()[0]
+    others = max(pooled // periods, 1) if pooled else 0
+    return Recipe(dict(named), periods, block_size, max_epochs, others)
 
 
 def schedule(
     docs: DataFrame, recipe: Recipe, *, seed: int = 0, key: str = "doc_id", source: str = "source"
 ) -> DataFrame:
-    """One row for each use of a document in the mixture, and one for each unused document.
+    """Each row of ``docs`` once for every use in the mixture, or once if it is not used.
 
-    The columns are the key, ``source``, its ``target_share``, ``epoch``, ``block``, the block's
-    ``release``, ``deadline`` and ``slot``, and the ``position`` that orders the mixture. The last
-    six are null for a document beyond its source's share or of a source without a weight. Each
-    row is a document, repeated or with a null key; texts are not read. The result depends only
-    on the keys, the sources and ``seed``; an empty table gives an empty one.
+    Adds its source's ``target_share``, the ``epoch``, the ``block`` with its ``release``,
+    ``deadline`` and ``slot``, and the ``position`` that orders the mixture. All but the first are
+    null for a document beyond its source's share or of a source without a weight. Each row is a
+    document, even a repeated one or one with a null key. The result depends only on the keys, the
+    sources and ``seed``, never on the texts; an empty table gives an empty table.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(source).cast("string").alias("source"))
-    lanes, turns = _period_tables(docs.sparkSession, recipe)
-    ranked = _shuffled(rows, seed).join(F.broadcast(lanes), F.expr("source <=> lane"), "left")
-
-    size, period = recipe.block_size, max(recipe.period, 1)
-    needed = f"ceil((weight * {recipe.periods * size}L - rank) / documents)"
-    uses = f"least(coalesce({needed}, 0), {recipe.max_epochs})"
-    used = ranked.selectExpr(
-        "*", f"explode_outer(if({uses} > 0, sequence(0, {uses} - 1), NULL)) epoch"
-    )
-    blocks = used.selectExpr("*", "epoch * documents + rank AS index", f"index DIV {size} AS block")
-    placed = blocks.join(F.broadcast(turns), F.expr("first_turn + block % weight = turn"), "left")
-    return placed.selectExpr(
-        f"id AS `{key}`",
-        "source",
-        f"coalesce(weight, 0) / {period} AS target_share",
-        "epoch",
-        "block",
-        f"block * {period} DIV weight AS release",
-        f"((block + 1) * {period} + weight - 1) DIV weight AS deadline",
-        f"block DIV weight * {period} + offset AS slot",
-        f"slot * {size} + index % {size} AS position",
-    )
-
+    placed = _placed(docs, recipe, seed, key, source)
+    added = placed.drop("row").columns
+    return placed.select(*(F.col("row")[c].alias(c) for c in docs.drop(*added).columns), *added)
 
-def in_mixture_order(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The ``docs`` that a ``schedule`` uses, once per use and sorted by position.
 
-    Documents are found by key: those with a null key are left out, and rows that share a key
-    each take all its uses.
-    """
-    owner, position = spare_name(docs, "owner"), spare_name(docs, "position")
-    uses = plan.select(key, "position").dropna().toDF(owner, position)
-    found = docs.join(
-        side_table(uses, f"octet_length(string({owner}))"), F.col(key) == F.col(owner)
-    )
-    return found.orderBy(position).drop(owner, position)
+def mix(
+    docs: DataFrame, recipe: Recipe, *, seed: int = 0, key: str = "doc_id", source: str = "source"
+) -> DataFrame:
+    """The mixture itself: the rows that ``schedule`` uses, as they are and sorted by position."""
+    placed = _placed(docs, recipe, seed, key, source)
+    return placed.filter("position IS NOT NULL").orderBy("position").select("row.*")
 
 
 def period_slots(weights: Sequence[int]) -> list[list[int]]:
@@ -144,39 +121,68 @@ def period_slots(weights: Sequence[int]) -> list[list[int]]:
     return slots
 
 
+def _placed(docs: DataFrame, recipe: Recipe, seed: int, key: str, source: str) -> DataFrame:
+    """The schedule, with the caller's columns packed into ``row``."""
+    rows = docs.select(
+        F.struct(*map(quoted, docs.columns)).alias("row"),
+        F.col(source).cast("string").alias("source"),
+        F.xxhash64(F.lit(seed), key).alias("lot"),
+    )
+    lanes, turns = _period_tables(docs.sparkSession, recipe)
+    laned = rows.join(F.broadcast(lanes), F.expr("source <=> name"), "left")
+    laned = laned.fillna({"lane": recipe.period - recipe.others})
+    ranked = _shuffled(laned.fillna({"weight": recipe.others}) if recipe.others else laned)
+
+    size, period = recipe.block_size, max(recipe.period, 1)
+    needed = f"ceil((weight * {recipe.periods * size}L - rank) / documents)"
+    uses = f"least(coalesce({needed}, 0), {recipe.max_epochs})"
+    epochs = f"if({uses} > 0, sequence(0, {uses} - 1), NULL)"
+    used = ranked.withColumn("epoch", F.explode_outer(F.expr(epochs)))
+    blocks = used.selectExpr("*", "epoch * documents + rank AS index", f"index DIV {size} AS block")
+    placed = blocks.join(F.broadcast(turns), F.expr("lane + block % weight = turn"), "left")
+    return placed.selectExpr(
+        "row",
+        f"coalesce(weight, 0) / {period} AS target_share",
+        "epoch",
+        "block",
+        f"block * {period} DIV weight AS release",
+        f"((block + 1) * {period} + weight - 1) DIV weight AS deadline",
+        f"block DIV weight * {period} + offset AS slot",
+        f"slot * {size} + index % {size} AS position",
+    )
+
+
 def _period_tables(spark: SparkSession, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
-    """``lane, weight, first_turn`` for each source, and ``turn, offset`` for each of its slots."""
+    """``name, weight, lane`` for the named sources, and ``turn, offset`` for a period's slots.
+
+    A source has as many turns as its weight, numbered on from its ``lane``. The others come last.
+    """
     weights = list(recipe.weights.values())
+    slots = period_slots([*weights, recipe.others] if recipe.others else weights)
     lanes = {
-        "lane": pa.array(list(recipe.weights), pa.string()),
+        "name": pa.array(list(recipe.weights), pa.string()),
         "weight": pa.array(weights, pa.int64()),
-        "first_turn": pa.array([0, *accumulate(weights)][:-1], pa.int64()),
+        "lane": pa.array([0, *accumulate(weights)][:-1], pa.int64()),
     }
     turns = {
         "turn": pa.array(range(recipe.period), pa.int64()),
-        "offset": pa.array(chain.from_iterable(period_slots(weights)), pa.int64()),
+        "offset": pa.array(chain.from_iterable(slots), pa.int64()),
     }
     return spark.createDataFrame(pa.table(lanes)), spark.createDataFrame(pa.table(turns))
 
 
-def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
-    """Add each row's ``rank`` in a random order of its source, and the source's ``documents``.
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Add each row's ``rank`` by ``lot`` within its lane, and the lane's number of ``documents``.
 
-    The order is that of a hash. Its leading bits cut every source into even slices, which are
-    numbered apart and then shifted by the sizes of the slices before them.
+    The leading bits of the lot cut every lane into even slices, which are numbered apart and then
+    shifted by the sizes of the slices before them.
     """
     bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
-    drawn = rows.selectExpr("*", f"xxhash64({seed}L, id) AS lot")
-    sliced = drawn.withColumn("slice", F.expr(f"struct(source, shiftright(lot, {64 - bits}) top)"))
-    whole = Window.partitionBy("slice.source")
-    counts = sliced.groupBy("slice").count()
-    starts = counts.select(
-        "slice",
-        (F.sum("count").over(whole.orderBy("slice.top")) - F.col("count")).alias("before"),
-        F.sum("count").over(whole).alias("documents"),
-    )
-    placed = sliced.join(
-        side_table(starts, "24 + coalesce(octet_length(slice.source), 0)"), "slice"
-    )
-    within = F.row_number().over(Window.partitionBy("slice").orderBy("lot", "id"))
-    return placed.select("id", "source", "documents", (F.col("before") + within - 1).alias("rank"))
+    sliced = rows.withColumn("slice", F.shiftright("lot", 64 - bits))
+    whole = Window.partitionBy("lane")
+    before = F.sum("count").over(whole.orderBy("slice")) - F.col("count")
+    counts = sliced.groupBy("lane", "slice").count()
+    starts = counts.withColumns({"before": before, "documents": F.sum("count").over(whole)})
+    within = F.row_number().over(Window.partitionBy("lane", "slice").orderBy("lot"))
+    numbered = sliced.withColumn("within", within).join(side_table(starts), ["lane", "slice"])
+    return numbered.withColumn("rank", F.expr("before + within - 1"))

@@ -101,7 +101,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document stands in a mixture that weighs sources by the root of their size."""
     docs = read_table(spark, data_dir, "documents")
-    return mixing.schedule(docs, mixing.tempered_recipe(docs))
+    return mixing.schedule(docs.select("doc_id", "source"), mixing.tempered_recipe(docs))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

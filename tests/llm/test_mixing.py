@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lectern.llm import mixing, queries
-from lectern.llm.mixing import Recipe, in_mixture_order, period_slots, schedule, tempered_recipe
+from lectern.llm.mixing import Recipe, mix, period_slots, schedule, tempered_recipe
 from tests.support import assert_same_rows, rows_of
 
 
@@ -68,9 +68,19 @@ def test_tempering_evens_sources_out_and_forgets_none(spark, monkeypatch, max_pe
 
 def test_documents_come_in_mixture_order(spark):
     docs = corpus(spark, {"a": 40, "b": 5}).withColumn("position", F.lit("mine"))
-    plan = schedule(docs, Recipe({"a": 2, "b": 1}, periods=10, block_size=1))
-    expected = rows_of(plan.dropna().orderBy("position").selectExpr("doc_id", "source", "'mine'"))
-    assert rows_of(in_mixture_order(docs, plan)) == expected and len(expected) == 30
+    recipe = Recipe({"a": 2}, others=1, periods=10, block_size=1)
+    plan = schedule(docs, recipe).dropna().orderBy("position")
+    expected = rows_of(plan.selectExpr("doc_id", "source", "'mine'"))
+    assert rows_of(mix(docs, recipe)) == expected
+    assert "".join(source for _, source, _ in expected) == 10 * "aab"
+
+
+def test_more_sources_than_a_period_has_slots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 100)
+    docs = corpus(spark, {"hot": 400} | dict.fromkeys(map(str, range(580)), 1))
+    mixed = mix(docs, tempered_recipe(docs, block_size=1, max_epochs=1))
+    counts = dict(rows_of(mixed.groupBy(F.expr("source = 'hot'")).count()))
+    assert counts == pytest.approx({True: 33, False: 580}, abs=13)
 
 
 def test_null_and_repeated_keys_and_an_empty_table(spark):
@@ -78,7 +88,7 @@ def test_null_and_repeated_keys_and_an_empty_table(spark):
     plan = schedule(docs, Recipe({"": 2, None: 1}, periods=2, block_size=1))
     assert sorted(rows_of(plan, "position")) == [(n,) for n in range(6)]
     nothing = docs.limit(0)
-    assert in_mixture_order(nothing, schedule(nothing, tempered_recipe(nothing))).isEmpty()
+    assert mix(nothing, tempered_recipe(nothing)).isEmpty()
 
 
 @pytest.mark.parametrize("weights", [{"a": 0}, {"a": 0.5}, {"a": mixing.MAX_PERIOD, "b": 1}])
