@@ -87,20 +87,27 @@ def _stream_records(stream: BinaryIO) -> Iterator[Record]:
 def _member_record(file: BinaryIO, end: int) -> Record:
     """Inflate a member only as far as the end of its header."""
     inflater, begun = zlib.decompressobj(wbits=-15), b""
+
+    def inflate(packed: bytes) -> bytes:
+        try:
+            return inflater.decompress(packed)
+        except zlib.error as error:
+            raise ValueError("a record is damaged and cannot be inflated") from error
+
     while BLANK_LINE not in begun:
         packed = file.read(min(512 + len(begun), end - _TWO_SIZES.size - file.tell()))
         if not packed:
             raise ValueError("the archive ends inside a record's header")
-        begun += inflater.decompress(packed)
+        begun += inflate(packed)
     head = begun[: begun.index(BLANK_LINE)]
     _check_head(head)
     fields, size = _parse_head(head)
 
     def read_block() -> bytes:
         rest = file.read(end - file.tell())
-        record = begun + inflater.decompress(rest)
+        record = begun + inflate(rest)
         if rest[-_TWO_SIZES.size :] != _TWO_SIZES.pack(zlib.crc32(record), len(record)):
-            raise ValueError("a record does not match its checksum")
+            raise ValueError("a record is damaged and does not match its checksum")
         return record[len(head) + len(BLANK_LINE) :][:size]
 
     return Record(fields, read_block)

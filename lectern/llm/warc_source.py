@@ -1,12 +1,13 @@
 """The ``warc`` data source: WARC files as a table of records, for reading and writing.
 
-Files are reached through ``pyarrow.fs``, so a path is local or a URI that it knows.
+Files are reached through ``pyarrow.fs``, which knows local files, HDFS and the object stores.
 """
 
 from __future__ import annotations
 
 import io
 import operator
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from lectern.llm.warc_format import BLANK_LINE, encode_record, read_records
 from lectern.session import reach_workers
+from lectern.sources.files import Folder
 
 # The columns that hold one WARC field each.
 FIELDS = {
@@ -74,7 +76,8 @@ def read_warc(
     _register(spark)
     split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     options = {"partitionBytes": split, "minPartitions": spark.sparkContext.defaultParallelism}
-    records = spark.read.format("warc").options(payloads=payloads, **options).load(path)
+    reader = spark.read.format("warc").options(payloads=payloads, **options)
+    records = reader.load(Folder(spark, path).uri)
     # Spark keeps one set of pushed filters per loaded source, and would apply those of one query
     # to the next. No filter passes a nondeterministic one, so only ``where`` is ever pushed.
     return records.filter(where).filter("spark_partition_id() >= 0")
@@ -88,7 +91,8 @@ def write_warc(records: DataFrame, path: str, level: int = 4, file_bytes: int =
     """
     _register(records.sparkSession)
     known = records.select(*(name for name in COLUMNS.names if name in records.columns))
-    known.write.format("warc").options(level=level, fileBytes=file_bytes).save(path, mode="append")
+    writer = known.write.format("warc").options(level=level, fileBytes=file_bytes)
+    writer.save(Folder(records.sparkSession, path).uri, mode="append")
 
 
 def _register(spark: SparkSession) -> None:
@@ -213,7 +217,8 @@ class WarcWriter(api.DataSourceArrowWriter):
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if ":/" in path else abspath(path))
+    uri = re.sub("^s3[an]:", "s3:", path) if ":/" in path else abspath(path)
+    return fs.FileSystem.from_uri(uri)
 
 
 def _archives(path: str) -> list[fs.FileInfo]:

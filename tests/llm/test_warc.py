@@ -74,7 +74,7 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
     headers = read_warc(spark, str(tmp_path), payloads=False)
     assert headers.filter("record_type = 'request'").count() == 1 and headers.count() == 3
     reader = WarcReader(str(tmp_path))
-    with pytest.raises(ValueError, match="checksum"):
+    with pytest.raises(ValueError, match="damaged"):
         list(reader.read(reader.partitions()[0]))
 
 
