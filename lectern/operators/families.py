@@ -3,8 +3,8 @@
 Two families that share ``n`` members share one outside their ``n - 1`` most popular (prefix
 filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006). So families meet only under the members of
 those prefixes, in tiles of bounded size, and a tile reports no more than each family can use. A
-first round shows every family one tile. The scores that it sees there tell how many members a
-better partner must share, and that shortens its prefix for the second, complete round.
+first pass shows every family one tile. The scores that it sees there tell how many members a
+better partner must share, and that shortens its prefix for the second, complete pass.
 """
 
 from __future__ import annotations
