@@ -77,8 +77,9 @@ def _cut(min_words: int, rest: str, column: pa.Array, doomed: pa.Array) -> Colum
 
     spans = _byte_spans(texts, removed)
     kept = np.flatnonzero(~covered(spans.start, spans.end, len(texts.data)))
+    remaining = to_binary(texts.data[kept], np.searchsorted(kept, texts.offsets))
     return {
-        rest: to_binary(texts.data[kept], np.searchsorted(kept, texts.offsets)),
+        rest: remaining.view(pa.large_string()),
         "n_removed_words": sums(removed, texts.words.offsets),
         "n_removed_paragraphs": np.bincount(paragraphs.text, minlength=len(texts)),
         "removed_spans": _in_code_points(texts, spans),
