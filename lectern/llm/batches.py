@@ -68,12 +68,13 @@ def map_pieces(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     return rows.mapInArrow(compute, schema)
 
 
-def map_groups(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, kernel: Kernel, schema: str, balance: bool = False) -> DataFrame:
     """Group ``rows`` by their first column, an integer, and call ``kernel`` on whole groups.
 
     The kernel gets the offsets of the groups and then the other columns. One call serves many
     groups, so tiny ones are cheap. The caller must see to it that each group fits in memory.
-    Groups are sorted by their second column, so that a retried task sees the same order.
+    Groups are sorted by their second column, so that a retried task sees the same order. With
+    ``balance``, a sampling pass gives all tasks about as many rows, however uneven the groups.
     """
     reach_workers(rows.sparkSession)
     fields, key = arrow_schema(schema), rows.columns[0]
@@ -92,7 +93,8 @@ def map_groups(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         if waiting:
             yield run(waiting)
 
-    return rows.repartition(key).sortWithinPartitions(rows.columns[:2]).mapInArrow(compute, schema)
+    dealt = rows.repartitionByRange(key) if balance else rows.repartition(key)
+    return dealt.sortWithinPartitions(rows.columns[:2]).mapInArrow(compute, schema)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -1,6 +1,6 @@
 """Exact Jaccard similarity within groups of candidate sets, without listing their pairs.
 
-A group that fits one block is compared as a whole. A larger group is first measured against its
+A small group is compared as a whole. A larger group is first measured against its
 consensus, the shingles that most members have. Jaccard distance is a metric, so members close to
 the consensus are linked without being compared. The others meet the group block by block, in
 tiles of bounded size that spread over the cluster. Members bring only their difference from the
@@ -9,11 +9,12 @@ consensus there, and a tile reports one row per member.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.arrays import from_lists, offsets_of, sums, to_lists
@@ -25,7 +26,8 @@ from lectern.operators.ordered import first_rows, single_task_rows
 from lectern.operators.tiles import shared_counts
 from lectern.sources.scratch import materialize, measure
 
-BLOCK_SETS = 1024
+# Blocks are kept small until a group has enough tiles for all tasks, and then grow to a bound.
+SMALL_BLOCK_SETS, BLOCK_SETS = 100, 1024
 BLOCK_SHINGLES = 500_000
 # Any centre gives exact results, so a few members are enough to vote on it.
 VOTERS = 31
@@ -51,7 +53,7 @@ def link_groups(
     load = f"greatest(1 / {block_sets}, size(shingles) / {BLOCK_SHINGLES}) AS load"
     sized = sets.dropDuplicates(["node"]).selectExpr("*", "size(shingles) AS size", load)
     rows = materialize(sized).join(side_table(members), "node")
-    loads = rows.groupBy("group").agg(F.expr("sum(load) AS blocks"))
+    loads = rows.groupBy("group").agg(_blocks(rows, "true").alias("blocks"))
     crowded, found = measure(loads.filter("blocks > 1").select("group"), groups="count(*)")
     whole = rows.join(crowded, "group", "left_anti")
     tiles, proven = [whole.selectExpr("*", "group AS tile", "0 AS side")], []
@@ -64,10 +66,18 @@ def link_groups(
         union_all(tiles).select("tile", "node", "copies", "side", "size", "shingles"),
         partial(_compare_tiles, threshold),
         "node long, other long, links long",
+        balance=bool(proven),
     )
     return union_all([compared, *proven])
 
 
+def _blocks(rows: DataFrame, chosen: str) -> Column:
+    """An aggregate: into how many blocks the ``chosen`` members of a group are cut."""
+    enough = math.isqrt(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+    for_all_tasks = f"least(count_if({chosen}) / {SMALL_BLOCK_SETS}, {2 * enough})"
+    return F.expr(f"ceil(greatest(sum(if({chosen}, load, 0)), {for_all_tasks}))")
+
+
 def _place(rows: DataFrame, threshold: float, count_links: bool) -> DataFrame:
     """Tell the core of each group from its rim, and add the group's number of blocks of each.
 
@@ -91,8 +101,8 @@ def _place(rows: DataFrame, threshold: float, count_links: bool) -> DataFrame:
     summary = measured.groupBy("group").agg(
         F.expr("min(node) FILTER (WHERE is_core) AS core_node"),
         F.expr("sum(copies) FILTER (WHERE is_core) AS core_copies"),
-        F.expr("ceil(sum(if(is_core, load, 0))) AS core_blocks"),
-        F.expr("ceil(sum(if(is_core, 0, load))) AS rim_blocks"),
+        _blocks(rows, "is_core").alias("core_blocks"),
+        _blocks(rows, "NOT is_core").alias("rim_blocks"),
     )
     return measured.join(side_table(summary), "group")
 
