@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,8 @@ Kernel = Callable[..., Columns]
 
 # A kernel's working arrays are some dozen times its input; at this size they stay in the cache.
 PIECE_BYTES = 1 << 19
+# A batch is held several times over, in the JVM and in Python, and neither gives the space back.
+BATCH_BYTES = 1 << 22
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -42,7 +44,7 @@ def add_columns(
 
     Only the inputs travel to Python. The first is a text or a list; pieces are cut by its size.
     """
-    reach_workers(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def compute(*columns: pa.Array) -> pa.Array:
@@ -57,7 +59,7 @@ def add_columns(
 
 def map_pieces(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Turn pieces of ``rows``, cut by the size of the first column, into any number of rows."""
-    reach_workers(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +78,7 @@ def map_groups(rows: DataFrame, kernel: Kernel, schema: str, balance: bool = Fal
     Groups are sorted by their second column, so that a retried task sees the same order. With
     ``balance``, a sampling pass gives all tasks about as many rows, however uneven the groups.
     """
-    reach_workers(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields, key = arrow_schema(schema), rows.columns[0]
 
     def run(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -109,6 +111,14 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has chosen their size."""
+    reach_workers(spark)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def _pieces(columns: Sequence[pa.Array], size: int) -> Iterator[list[pa.Array]]:
     """Slices of the columns with about ``size`` bytes or elements in the first; rows stay whole."""
     first = columns[0]
