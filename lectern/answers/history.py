@@ -54,18 +54,21 @@ class History:
 
         Only the talks that the log names are sorted and written; the others have one version.
         """
-        named, prior = self.replay.entered_talks.drop("title"), self.replay.prior
         decided = decisions(self.replay.talk_cases).selectExpr(
             "talk_id", "seq AS from_seq", "new_status AS status"
         )
-        settings = named.selectExpr("talk_id", "created_seq AS from_seq", "status").union(decided)
-        spans = self.running_versions(settings, ["talk_id"], [])
-        periods = materialize(spans.join(self.talks.drop("title"), "talk_id"))
-        if prior is None:
-            return periods
-        others = prior.talks.drop("title").join(named, "talk_id", "left_anti")
-        whole_log = {"from_seq": F.lit(BEFORE_LOG), "to_seq": F.lit(END_OF_LOG)}
-        return periods.unionByName(others.withColumns(whole_log))
+        named = self.replay.entered_talks.selectExpr("talk_id", "created_seq AS from_seq", "status")
+        spans = self.running_versions(named.union(decided), ["talk_id"], [])
+        if self.replay.prior is None:
+            return materialize(spans.join(self.talks.drop("title"), "talk_id"))
+        talks = self.replay.undecided_talks.drop("title").withColumnRenamed("status", "standing")
+        whole_log = {
+            "status": F.coalesce("status", "standing"),
+            "from_seq": F.coalesce("from_seq", F.lit(BEFORE_LOG)),
+            "to_seq": F.coalesce("to_seq", F.lit(END_OF_LOG)),
+        }
+        periods = talks.join(materialize(spans), "talk_id", "left")
+        return periods.withColumns(whole_log).drop("standing")
 
     @property
     def accepted(self) -> DataFrame:
@@ -156,6 +159,7 @@ class History:
             ratings=facts.ratings.filter(is_new).unionByName(awaited),
             attendance=materialize(facts.attendance.join(actors, "user_id", "left_semi")),
             registrations=facts.registrations.join(actors, "user_id", "left_semi"),
+            users=facts.users.join(actors.toDF("login"), "login", "left_semi"),
         )
 
     def _since(self, table: str, new_rows: DataFrame, position: str = "seq") -> DataFrame:

@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import join_summary, repeat_rows, union_all
+from lectern.operators.joins import hide_partitioning, join_summary, repeat_rows, union_all
 from lectern.operators.ordered import MAP_SIDE_LIMIT, first_rows, numbered, single_task_rows
 from lectern.sources.scratch import materialize, measure, stored_and_counted
 
@@ -129,8 +129,10 @@ def through_links(
     """
     probes = materialize(probes)
     asked = probes.groupBy(near).agg(F.expr("count(*) AS _asked"))
+    linked = materialize(join_summary(links, asked, near))
+    versions = hide_partitioning(join_summary(versions, linked.select(far).distinct(), far), far)
     offered = versions.groupBy(far).agg(F.expr("count(*) AS _offered"))
-    used = join_summary(join_summary(links, asked, near), offered, far)
+    used = join_summary(linked, offered, far)
     fetches = "_asked > _offered * copies AS _at_home"
     used = materialize(used.selectExpr(near, far, "from_seq", "to_seq", "copies", fetches))
 

@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import join_optional, side_table, union_all
+from lectern.operators.joins import join_optional, union_all
 from lectern.schema import COLUMNS, GRADE_IN_RANGE, ROLES, STATUSES
+from lectern.sources.scratch import materialize, measure
 
 
 class Link(NamedTuple):
@@ -154,7 +155,9 @@ def with_first_claims(name: str, judged: DataFrame) -> DataFrame:
     key = KEYS[name]
     claims = judged.filter("outcome = 'loaded'").groupBy(key)
     claims = claims.agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS claims"))
-    contested = side_table(claims.filter("claims > 1"), f"length({key} || string(first_place))")
+    contested, found = measure(claims.filter("claims > 1"), keys="count(*)")
+    if not found["keys"]:
+        return judged
     outcome = "if(outcome = 'loaded' AND place > first_place, 'duplicate_key', outcome)"
     settled = judged.join(contested, key, "left").withColumn("outcome", F.expr(outcome))
-    return settled.select(*judged.columns)
+    return materialize(settled.select(*judged.columns))

@@ -19,6 +19,8 @@ TUNING = {
     # One batch of commands runs more stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every adaptive step describes its plan to the listeners, and the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "2g",
+        # Hadoop starts a process for every local file that it writes; this makes that cheaper.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
         "spark.sql.shuffle.partitions": "4",
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.buffer.pageSize": "1m",
