@@ -22,14 +22,14 @@ from lectern.llm.batches import Columns, map_groups
 from lectern.llm.components import smallest_connected
 from lectern.llm.texts import repeats
 from lectern.operators.joins import join_summary, side_table, union_all
-from lectern.operators.ordered import first_rows, single_task_rows
+from lectern.operators.ordered import single_task_rows
 from lectern.operators.tiles import shared_counts
 from lectern.sources.scratch import materialize, measure
 
 # Blocks are kept small until a group has enough tiles for all tasks, and then grow to a bound.
 SMALL_BLOCK_SETS, BLOCK_SETS = 100, 1024
 BLOCK_SHINGLES = 500_000
-# Any centre gives exact results, so a few members are enough to vote on it.
+# Any centre gives exact results, so about this many members are enough to vote on it.
 VOTERS = 31
 _ROUNDING = 1e-9
 
@@ -53,12 +53,13 @@ def link_groups(
     load = f"greatest(1 / {block_sets}, size(shingles) / {BLOCK_SHINGLES}) AS load"
     sized = sets.dropDuplicates(["node"]).selectExpr("*", "size(shingles) AS size", load)
     rows = materialize(sized).join(side_table(members), "node")
-    loads = rows.groupBy("group").agg(_blocks(rows, "true").alias("blocks"))
-    crowded, found = measure(loads.filter("blocks > 1").select("group"), groups="count(*)")
+    electorate = F.expr(f"ceil(count(*) / {VOTERS}) AS per_voter")
+    loads = rows.groupBy("group").agg(_blocks(rows, "true").alias("blocks"), electorate)
+    crowded, found = measure(loads.filter("blocks > 1").drop("blocks"), groups="count(*)")
     whole = rows.join(crowded, "group", "left_anti")
     tiles, proven = [whole.selectExpr("*", "group AS tile", "0 AS side")], []
     if found["groups"]:
-        placed = _place(rows.join(crowded, "group", "left_semi"), threshold, count_links)
+        placed = _place(rows.join(crowded, "group"), threshold, count_links)
         links = "core_copies - copies AS links"
         proven.append(placed.filter("is_core").selectExpr("node", "core_node AS other", links))
         tiles.append(_deal_to_tiles(placed))
@@ -109,7 +110,7 @@ def _place(rows: DataFrame, threshold: float, count_links: bool) -> DataFrame:
 
 def _consensus(rows: DataFrame) -> DataFrame:
     """``group, consensus``: the shingles that more than half of a group's voters have."""
-    voters = first_rows(rows.select("group", "node", "shingles"), ["group"], ["node"], VOTERS)
+    voters = rows.filter("pmod(xxhash64(node), per_voter) = 0")
     turnout = voters.groupBy("group").agg(F.expr("count(*) AS voters"))
     ballots = voters.selectExpr("group", "explode(shingles) AS shingle")
     votes = ballots.groupBy("group", "shingle").agg(F.expr("count(*) AS votes"))
