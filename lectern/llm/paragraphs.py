@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lectern.llm.arrays import from_lists, offsets_of, owners, ranges, to_lists
 from lectern.llm.batches import Columns, map_pieces
 from lectern.llm.components import connected_components
-from lectern.llm.holders import later_holders, lists_by_document
+from lectern.llm.holders import later_holders
 from lectern.llm.jaccard import link_groups, shingle_sets
 from lectern.llm.minhash import Banding
 from lectern.llm.texts import Stretches, Texts, sequence_hashes, shingles
@@ -37,26 +37,31 @@ def long_paragraphs(texts: Texts, min_words: int) -> Stretches:
     return lines.take(np.diff(bounds) >= min_words)
 
 
-def repeated_paragraphs(rows: DataFrame, likeness: Likeness, recall: float) -> DataFrame:
-    """``id, hash`` of the paragraphs of ``rows (text, id)`` whose cluster has a smaller id.
+class ParagraphSearch:
+    """Bands the paragraphs of ``rows (text, id)``.
 
-    Paragraphs that collide in a band are verified on their whole shingle sets. A cluster is a
-    connected component of the verified links.
+    ``wanted (id, hash)`` names one holder of each paragraph that collides with another.
     """
-    banding = Banding.tuned(likeness.threshold, recall)
-    schema = "id long, hash long, bands array<long>"
-    paragraphs = materialize(map_pieces(rows, partial(_band, likeness, banding), schema))
-    members = _collisions(paragraphs)
-
-    wanted = members.groupBy(F.expr("node AS hash")).agg(F.expr("min(id) AS id"))
-    texts = rows.join(lists_by_document(wanted), "id").select("text", "hashes")
-    sets = map_pieces(texts, partial(_shingle, likeness), "node long, shingles array<long>")
-    single = members.selectExpr("group", "node", "1L AS copies")
-    links = link_groups(single, sets, likeness.threshold, count_links=False)
-
-    clusters = side_table(connected_components(links).toDF("hash", "cluster"))
-    clustered = paragraphs.join(clusters, "hash", "left")
-    return later_holders(clustered, "coalesce(cluster, hash)")
+
+    def __init__(self, rows: DataFrame, likeness: Likeness, recall: float):
+        band = partial(_band, likeness, Banding.tuned(likeness.threshold, recall))
+        self._likeness = likeness
+        self._banded = materialize(map_pieces(rows, band, "id long, hash long, bands array<long>"))
+        self._members = _collisions(self._banded)
+        self.wanted = self._members.groupBy(F.expr("node AS hash")).agg(F.expr("min(id) AS id"))
+
+    def repeats(self, texts: DataFrame) -> DataFrame:
+        """``id, hash`` of the paragraphs whose cluster has a smaller id.
+
+        Collisions are verified on the whole shingle sets, taken from the wanted ``texts (text,
+        hashes)``. A cluster is a connected component of the verified links.
+        """
+        shingle, schema = partial(_shingle, self._likeness), "node long, shingles array<long>"
+        sets = map_pieces(texts.select("text", "hashes"), shingle, schema)
+        members = self._members.selectExpr("group", "node", "1L AS copies")
+        links = link_groups(members, sets, self._likeness.threshold, count_links=False)
+        clusters = side_table(connected_components(links).toDF("hash", "cluster"))
+        return later_holders(self._banded.join(clusters, "hash", "left"), "coalesce(cluster, hash)")
 
 
 def _collisions(paragraphs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.arrays import from_lists, owners, ranges, runs, sums
 from lectern.llm.batches import Columns, map_pieces
-from lectern.llm.holders import later_holders, lists_by_document, with_first_holder
+from lectern.llm.holders import later_holders, with_first_holder
 from lectern.llm.texts import Stretches, Texts, windows
 from lectern.operators.joins import side_table
 from lectern.sources.scratch import materialize
@@ -48,18 +48,26 @@ class Passages:
         return self.windows.take(ranges(self._bounds[chosen], np.diff(self._bounds)[chosen]))
 
 
-def repeated_passages(rows: DataFrame, width: int) -> DataFrame:
-    """``id, hash`` of stretches and windows that together cover every window of ``width`` words
-    in ``rows (text, id)`` that also occurs under a smaller id."""
-    stretches = map_pieces(rows, partial(_anchor, width), "id long, anchor long, hash long")
-    shared = materialize(with_first_holder(materialize(stretches), "anchor").drop("first_id"))
+class PassageSearch:
+    """Files the windows of ``width`` words of ``rows (text, id)`` under their anchors.
 
-    variety = shared.groupBy("anchor").agg(F.expr("min(hash) <> max(hash) AS varies"))
-    contested = shared.join(side_table(variety.filter("varies").select("anchor")), "anchor")
-    first_holders = contested.groupBy("hash").agg(F.expr("min(id) AS id"))
-    texts = rows.join(lists_by_document(first_holders), "id").select("text", "id", "hashes")
-    singles = materialize(map_pieces(texts, partial(_unfold, width), "id long, hash long"))
-    return later_holders(shared.drop("anchor").unionByName(singles))
+    ``wanted (id, hash)`` names the first holder of each stretch that meets a different one.
+    """
+
+    def __init__(self, rows: DataFrame, width: int):
+        stretches = map_pieces(rows, partial(_anchor, width), "id long, anchor long, hash long")
+        shared = materialize(with_first_holder(materialize(stretches), "anchor").drop("first_id"))
+        variety = shared.groupBy("anchor").agg(F.expr("min(hash) <> max(hash) AS varies"))
+        contested = shared.join(side_table(variety.filter("varies").select("anchor")), "anchor")
+        self._width, self._shared = width, shared.drop("anchor")
+        self.wanted = contested.groupBy("hash").agg(F.expr("min(id) AS id"))
+
+    def repeats(self, texts: DataFrame) -> DataFrame:
+        """``id, hash`` of stretches and windows that together cover every window that also occurs
+        under a smaller id. ``texts (text, id, hashes)`` are the wanted ones."""
+        unfold = partial(_unfold, self._width)
+        singles = map_pieces(texts.select("text", "id", "hashes"), unfold, "id long, hash long")
+        return later_holders(self._shared.unionByName(materialize(singles)))
 
 
 def _anchor(width: int, column: pa.Array, ids: pa.Array) -> Columns:

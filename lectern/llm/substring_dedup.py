@@ -13,10 +13,11 @@ from lectern.concurrency import concurrently
 from lectern.llm.arrays import covered, from_lists, owners, runs, sums, to_binary, to_lists
 from lectern.llm.batches import Columns, add_columns, quoted, spare_name
 from lectern.llm.holders import lists_by_document
-from lectern.llm.paragraphs import Likeness, long_paragraphs, repeated_paragraphs
-from lectern.llm.passages import Passages, repeated_passages
+from lectern.llm.paragraphs import Likeness, ParagraphSearch, long_paragraphs
+from lectern.llm.passages import Passages, PassageSearch
 from lectern.llm.texts import Spans, Texts
 from lectern.operators.joins import union_all
+from lectern.sources.scratch import materialize
 
 _REPORT = (
     "n_removed_words long, n_removed_paragraphs long, "
@@ -50,11 +51,7 @@ def remove_repeats(
     """
     own_id = F.col(key).cast("long")
     rows = docs.select(F.col(text).alias("text"), own_id.alias("id")).dropna()
-    likeness = Likeness(min_words, width, threshold)
-    searches = {"paragraphs": partial(repeated_paragraphs, rows, likeness, recall)}
-    if inside_paragraphs:
-        searches["passages"] = partial(repeated_passages, rows, min_words)
-    doomed = lists_by_document(union_all(concurrently(docs.sparkSession, searches).values()))
+    doomed = _repeats(rows, Likeness(min_words, width, threshold), recall, inside_paragraphs)
 
     holder, hashes, rest = (spare_name(docs, name) for name in ("holder", "hashes", "rest"))
     marked = docs.join(doomed.toDF(holder, hashes), own_id == F.col(holder), "left")
@@ -67,6 +64,18 @@ def remove_repeats(
     return cut.withColumn(text, remaining).drop(holder, hashes, rest)
 
 
+def _repeats(rows: DataFrame, likeness: Likeness, recall: float, inside: bool) -> DataFrame:
+    """``id, hashes`` of what must go. The searches share one second look at the texts."""
+    starts = {"paragraphs": partial(ParagraphSearch, rows, likeness, recall)}
+    if inside:
+        starts["passages"] = partial(PassageSearch, rows, likeness.min_words)
+    searches = concurrently(rows.sparkSession, starts)
+    wanted = lists_by_document(union_all(search.wanted for search in searches.values()))
+    texts = materialize(rows.join(wanted, "id"))
+    endings = {name: partial(search.repeats, texts) for name, search in searches.items()}
+    return lists_by_document(union_all(concurrently(rows.sparkSession, endings).values()))
+
+
 def _cut(min_words: int, rest: str, column: pa.Array, doomed: pa.Array) -> Columns:
     texts, lists = Texts(column), from_lists(doomed)
     passages = Passages(texts, min_words)
