@@ -37,6 +37,10 @@ _WELL_FORMED = rf"\A{_SPACE}\{{{_SPACE}{_members(_ARGUMENTS)}\}}{_SPACE}\z"
 _MEMBER = rf'{_STRING}[^{{]++(?:{_STRING}|[^"}}]++)*+'
 _TOKEN = rf'({_UNCLOSED_STRING}|[\w.+-]++)"?+'
 
+# ``from_json`` is faster than these, and exact for short lines without a number it would respell.
+_PARSER_NAME_LIMIT = 50_000
+_MAY_BE_RESPELLED = rf":{_SPACE}(?:-0|-?+\d++[.eE]|-?+\d{{19}})"
+
 # Nearly all lines are plain: one command with known arguments, each a whole number or non-empty
 # text without escapes. One pattern with a group per argument reads those several times faster
 # than cutting them up. A group that matches again keeps its last value.
@@ -68,13 +72,25 @@ def _text(token: str) -> str:
                      WHEN {token} <> 'null' THEN {token} END"""
 
 
-def _call(arguments: str) -> str:
+def _cut_members() -> str:
+    """SQL for a well-formed line's members, each an array of its name, then names and values."""
+    tokens = f"transform(regexp_extract_all(member, r'{_TOKEN}'), token -> {_text('token')})"
+    return f"transform(regexp_extract_all(line, r'{_MEMBER}', 0), member -> {tokens})"
+
+
+def _parsed_members() -> str:
+    """The same as ``_cut_members``, from the JSON parser wherever that gives the same."""
+    entries = "map_entries(from_json(line, 'map<string,map<string,string>>'))"
+    given = "flatten(transform(map_entries(e.value), a -> array(a.key, a.value)))"
+    safe = f"octet_length(line) < {_PARSER_NAME_LIMIT} AND line NOT RLIKE r'{_MAY_BE_RESPELLED}'"
+    return f"if({safe}, transform({entries}, e -> array(e.key) || {given}), {_cut_members()})"
+
+
+def _call(members: str, arguments: str) -> str:
     """SQL for the struct of a line's command and arguments; null if the line is malformed.
 
     ``arguments`` makes them from ``given``, an array of ``name, place, value``, the last first.
     """
-    tokens = f"transform(regexp_extract_all(member, r'{_TOKEN}'), token -> {_text('token')})"
-    members = f"transform(regexp_extract_all(line, r'{_MEMBER}', 0), member -> {tokens})"
     last_of_first = _with(members, "m", "element_at(filter(m, c -> c[0] = m[0][0]), -1)")
     pair = "struct(c[place] AS name, place, c[place + 1] AS value)"
     given = f"transform(array_remove(sequence(size(c) - 2, -1, -2), -1), place -> {pair})"
@@ -95,7 +111,7 @@ def known_arguments(log: DataFrame) -> DataFrame:
     values = (f"if(p[{at}] = '', NULL, p[{at}]) AS `{name}`" for at, name in enumerate(names, 1))
     plain = f"struct(p[0] AS key, struct({', '.join(values)}) AS value)"
     last = "get(given, int(array_position(given.name, '{0}')) - 1).value AS `{0}`"
-    general = _call(f"struct({', '.join(map(last.format, names))})")
+    general = _call(_cut_members(), f"struct({', '.join(map(last.format, names))})")
     return _unpacked(log, _with(parts, "p", f"if(p[0] <> '', {plain}, {general})"))
 
 
@@ -105,7 +121,7 @@ def decode_commands(log: DataFrame) -> DataFrame:
     confidential = f"e.name IN {protocol.sql_list(protocol.CONFIDENTIAL_ARGUMENTS)}"
     shown = f"if({confidential} AND e.value IS NOT NULL, '***', e.value)"
     return (
-        _unpacked(log.select("seq", "line"), _call("sort_array(given)"))
+        _unpacked(log.select("seq", "line"), _call(_parsed_members(), "sort_array(given)"))
         .withColumnRenamed("args", "entries")
         .selectExpr("seq", "command", f"{last_per_name} AS entries")
         .selectExpr(
