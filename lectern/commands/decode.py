@@ -43,6 +43,9 @@ _TOKEN = rf'({_UNCLOSED_STRING}|[\w.+-]++)"?+'
 _PLAIN_VALUE = r'"?+((?<=")[^"\\\x00-\x1f]++(?=")|(?<!")(?:0|[1-9]\d*+)(?!"))"?+'
 _PLAIN_MEMBER = '"(?:' + "|".join(f'{name}": ?+{_PLAIN_VALUE}' for name in protocol.ARGUMENTS) + ")"
 _PLAIN_LINE = rf'\A\{{"(\w++)": ?+\{{(?:{_PLAIN_MEMBER}(?:, ?+(?=")|(?=\}})))*+\}}\}}\z'
+# Where each argument stands once a plain line is split; one that was not given is empty.
+_CAPTURED = {name: f"p[{at}]" for at, name in enumerate(protocol.ARGUMENTS, 1)}
+_MASK = "***"
 
 # Sets of arguments are bits of an integer, which is much cheaper per line than arrays of names.
 _BIT = {name: 1 << place for place, name in enumerate(protocol.ARGUMENTS)}
@@ -82,39 +85,55 @@ def _call(arguments: str) -> str:
     return f"if(line RLIKE r'{_WELL_FORMED}', {_with(last_of_first, 'c', call)}, NULL)"
 
 
-def _unpacked(log: DataFrame, call: str) -> DataFrame:
-    """Filters are not pushed through a generator, so each line is parsed exactly once."""
+def _unpacked(log: DataFrame, plain: str, general: str) -> DataFrame:
+    """Replace ``line`` by ``command`` and ``args``, which either of two SQL expressions makes.
+
+    ``plain`` reads the ``_CAPTURED`` values of a plain line; ``general`` is handed to ``_call``.
+    Filters are not pushed through a generator, so each line is parsed exactly once.
+    """
+    captures = r"\n".join(f"${group}" for group in range(1, len(_CAPTURED) + 2))
+    parts = rf"split(regexp_replace(line, r'{_PLAIN_LINE}|(?s).++', '{captures}'), '\n')"
+    either = f"if(p[0] <> '', struct(p[0] AS key, {plain} AS value), {_call(general)})"
+    call = _with(parts, "p", either)
     return log.selectExpr("*", f"inline(array({call})) AS (command, args)").drop("line")
 
 
 def known_arguments(log: DataFrame) -> DataFrame:
     """``command`` and a struct ``args`` with the text of each argument the protocol knows."""
-    names = protocol.ARGUMENTS
-    captures = r"\n".join(f"${group}" for group in range(1, len(names) + 2))
-    parts = rf"split(regexp_replace(line, r'{_PLAIN_LINE}|(?s).++', '{captures}'), '\n')"
-    values = (f"if(p[{at}] = '', NULL, p[{at}]) AS `{name}`" for at, name in enumerate(names, 1))
-    plain = f"struct(p[0] AS key, struct({', '.join(values)}) AS value)"
+    plain = (f"if({text} = '', NULL, {text}) AS `{name}`" for name, text in _CAPTURED.items())
     last = "get(given, int(array_position(given.name, '{0}')) - 1).value AS `{0}`"
-    general = _call(f"struct({', '.join(map(last.format, names))})")
-    return _unpacked(log, _with(parts, "p", f"if(p[0] <> '', {plain}, {general})"))
+    general = map(last.format, _CAPTURED)
+    return _unpacked(log, f"struct({', '.join(plain)})", f"struct({', '.join(general)})")
+
+
+def _plain_listing() -> str:
+    """SQL for the sorted ``names`` and the masked ``texts`` of a plain line's arguments."""
+    names, texts = [], []
+    for name, text in sorted(_CAPTURED.items()):
+        is_confidential = name in protocol.CONFIDENTIAL_ARGUMENTS
+        names.append(f"if({text} = '', '', '{name}')")
+        texts.append(f"if({text} = '', '', '{_MASK}')" if is_confidential else text)
+    names, texts = (f"array_remove(array({', '.join(part)}), '')" for part in (names, texts))
+    return f"struct({names} AS names, {texts} AS texts)"
+
+
+def _general_listing() -> str:
+    """The same for any line."""
+    last_per_name = "filter(sorted, (e, i) -> NOT e.name <=> get(sorted, i + 1).name)"
+    confidential = f"e.name IN {protocol.sql_list(protocol.CONFIDENTIAL_ARGUMENTS)}"
+    shown = f"if({confidential} AND e.value IS NOT NULL, '{_MASK}', e.value)"
+    listing = f"struct(entries.name AS names, transform(entries, e -> {shown}) AS texts)"
+    return _with(_with("sort_array(given)", "sorted", last_per_name), "entries", listing)
 
 
 def decode_commands(log: DataFrame) -> DataFrame:
     """Each line's command and all its arguments, sorted by name, with credentials masked."""
-    last_per_name = "filter(entries, (e, i) -> NOT e.name <=> get(entries, i + 1).name)"
-    confidential = f"e.name IN {protocol.sql_list(protocol.CONFIDENTIAL_ARGUMENTS)}"
-    shown = f"if({confidential} AND e.value IS NOT NULL, '***', e.value)"
-    return (
-        _unpacked(log.select("seq", "line"), _call("sort_array(given)"))
-        .withColumnRenamed("args", "entries")
-        .selectExpr("seq", "command", f"{last_per_name} AS entries")
-        .selectExpr(
-            "seq",
-            "command IS NOT NULL AS well_formed",
-            "command",
-            "entries.name AS arg_names",
-            f"transform(entries, e -> {shown}) AS arg_values",
-        )
+    return _unpacked(log.select("seq", "line"), _plain_listing(), _general_listing()).selectExpr(
+        "seq",
+        "command IS NOT NULL AS well_formed",
+        "command",
+        "args.names AS arg_names",
+        "args.texts AS arg_values",
     )
 
 
