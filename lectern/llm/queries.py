@@ -32,6 +32,29 @@ URL_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
+# What ``archived_pages`` returns, stated without archives in DuckDB's dialect.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, url, coalesce(html, '') AS payload FROM pages
+), digested AS (
+    SELECT *,
+           unhex(sha1(payload))::BIT::VARCHAR AS bits,
+           min(page_id) OVER (PARTITION BY payload) AS original
+    FROM payloads
+)
+SELECT page_id,
+       strlen(payload) AS payload_bytes,
+       array_to_string(
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || digit)::INT]
+            FOR digit IN regexp_extract_all(bits, '.{5}')],
+           ''
+       ) AS payload_digest,
+       if(page_id > original, 'revisit', 'response') AS record_type,
+       if(page_id > original, original, NULL) AS refers_to,
+       url
+FROM digested
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

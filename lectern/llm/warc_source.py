@@ -203,6 +203,13 @@ class WarcWriter(api.DataSourceArrowWriter):
         for name in chain.from_iterable(message.names for message in messages):
             system.move(f"{folder}/_{name}", f"{folder}/{name}")
 
+    def abort(self, messages: list[Drafts | None]) -> None:
+        """Take back the drafts of the tasks that had finished when the job failed."""
+        system, folder = _locate(self.path)
+        for name in chain.from_iterable(message.names for message in messages if message):
+            if system.get_file_info(f"{folder}/_{name}").is_file:
+                system.delete_file(f"{folder}/_{name}")
+
     def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         for batch in batches:
             for start in range(0, len(batch), 256):

@@ -16,7 +16,7 @@ from lectern.llm.warc_format import encode_record, read_records
 from lectern.llm.warc_source import WarcReader, WarcWriter, read_warc
 from lectern.llm.web_archive import archive_pages, read_manifest, restore_pages
 from tests.llm.samples import prose
-from tests.support import assert_same_rows, final_plan, rows_of, table_rows
+from tests.support import assert_same_rows, final_plan, rows_of, run_sql, table_rows
 
 PAGES = "page_id long, url string, html string"
 TRICKY = b"\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x1f\x8b"
@@ -107,6 +107,15 @@ def test_files_roll_over_and_only_committed_attempts_count(tmp_path):
     assert sum(len(batch) for part in reader.partitions() for batch in reader.read(part)) == 12
 
 
+def test_a_failed_job_takes_back_its_drafts_and_nothing_else(tmp_path):
+    batch = pa.RecordBatch.from_pylist([{"record_type": "resource", "date": "1", "record_id": "1"}])
+    writer = WarcWriter(str(tmp_path), level=4, file_bytes=1500)
+    committed = writer.write(iter([batch]))
+    writer.commit([committed])
+    writer.abort([writer.write(iter([batch])), None])
+    assert [file.name for file in tmp_path.iterdir()] == committed.names
+
+
 @pytest.mark.parametrize("min_bytes", [0, 5])
 def test_odd_pages_come_back(spark, tmp_path, min_bytes):
     long = prose(Random(3), 1_000_000)
@@ -135,3 +144,10 @@ def test_the_sample_pages(spark, medium_site):
     result = queries.archived_pages(spark, medium_site).drop("url")
     assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "string", "string", "bigint"]
     assert_same_rows(result, manifest(table_rows(medium_site, "pages")))
+
+
+def test_the_manifest_matches_its_statement(spark, small_site):
+    result = queries.archived_pages(spark, small_site)
+    expected = run_sql(small_site, queries.ARCHIVED_PAGES_SQL)
+    assert result.columns == expected.columns
+    assert_same_rows(result, expected.fetchall())
