@@ -11,18 +11,21 @@ up to. One such period is worked out, and each block finds its slot from it by a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
 from itertools import accumulate, chain
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.llm.batches import quoted
+from lectern.llm.batches import quoted, spare_name
 from lectern.operators.joins import side_table
-from lectern.sources.scratch import measure
+from lectern.operators.ordered import sweep
+from lectern.sources.scratch import materialize, measure
 
 # The longest period, which bounds what is collected and broadcast whatever the corpus holds.
 MAX_PERIOD = 200_000
@@ -55,6 +58,22 @@ class Recipe:
         return sum(self.weights.values()) + self.others
 
 
+def recipe_for_shares(
+    shares: Mapping[str | None, float], documents: int, *, block_size: int = 8, max_epochs: int = 4
+) -> Recipe:
+    """A mixture of about ``documents`` documents in these proportions, which need not sum to 1.
+
+    Each share is rounded to whole blocks per period, and to at least one.
+    """
+    if not shares or not all(0 < share < math.inf for share in shares.values()):
+        raise ValueError("weights must be positive and finite")
+    blocks = math.ceil(documents / block_size)
+    periods = _periods_for(blocks)
+    scale = blocks / periods / sum(shares.values())
+    weights = {source: max(round(share * scale), 1) for source, share in shares.items()}
+    return Recipe(weights, periods, block_size, max_epochs)
+
+
 def tempered_recipe(
     docs: DataFrame,
     *,
@@ -74,7 +93,7 @@ def tempered_recipe(
     fair = F.pow("count", exponent) * F.lit(corpus["documents"]) / F.lit(corpus["mass"])
     quota = F.least(F.greatest(F.round(fair), F.lit(1)), max_epochs * F.col("count"))
     quotas = sizes.select("source", (quota / block_size).alias("blocks"))
-    periods = 1 + 2 * (quotas.selectExpr("sum(ceil(blocks))").first()[0] or 0) // MAX_PERIOD
+    periods = _periods_for(quotas.selectExpr("sum(ceil(blocks))").first()[0] or 0)
     weighted = quotas.withColumn("weight", F.expr(f"ceil(blocks) DIV {periods}"))
     named = weighted.filter("weight > 0").drop("blocks").orderBy("source").collect()
     pooled = weighted.filter("weight = 0").selectExpr("ceil(sum(blocks))").first()[0]
@@ -106,6 +125,30 @@ def mix(
     return placed.filter("position IS NOT NULL").orderBy("position").select("row.*")
 
 
+def number_stored_rows(table: DataFrame, name: str = "mixture_position") -> DataFrame:
+    """Number the rows of a Parquet table from 0, in the order in which they were written.
+
+    Spark reads files in any order. This gives a written mixture its order back, from the files'
+    names and sizes and without shuffling the rows. Rows that are not in files are written first.
+    """
+    try:
+        stored = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return number_stored_rows(materialize(table), name)
+    places = table.select(stored["file_path"].alias("path"), stored["row_index"].alias("place"))
+    sizes = places.groupBy("path").agg(F.expr("max(place) + 1 AS size"))
+    ends = sweep(sizes, [], [F.length("path"), "path"], totals={"reached": "size"})
+    starts = side_table(ends.selectExpr("xxhash64(path) AS file", "reached - size AS start"))
+
+    own = [quoted(column) for column in table.drop(name).columns]
+    file, place, start = (spare_name(table, helper) for helper in ("file", "place", "start"))
+    located = table.select(
+        *own, F.xxhash64(stored["file_path"]).alias(file), stored["row_index"].alias(place)
+    )
+    position = F.col(start) + F.col(place)
+    return located.join(starts.toDF(file, start), file).select(*own, position.alias(name))
+
+
 def period_slots(weights: Sequence[int]) -> list[list[int]]:
     """The slots of each source in one period, earliest deadline first; ties go to the first."""
     period = sum(weights)
@@ -121,6 +164,11 @@ def period_slots(weights: Sequence[int]) -> list[list[int]]:
     return slots
 
 
+def _periods_for(blocks: int) -> int:
+    """Enough periods to leave half of ``MAX_PERIOD`` free for rounding weights up."""
+    return 1 + 2 * blocks // MAX_PERIOD
+
+
 def _placed(docs: DataFrame, recipe: Recipe, seed: int, key: str, source: str) -> DataFrame:
     """The schedule, with the caller's columns packed into ``row``."""
     rows = docs.select(

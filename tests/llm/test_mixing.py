@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm import mixing, queries
 from lectern.llm.mixing import Recipe, mix, period_slots, schedule, tempered_recipe
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 
 def one_slot_at_a_time(weights, slots):
@@ -75,6 +75,42 @@ def test_documents_come_in_mixture_order(spark):
     assert "".join(source for _, source, _ in expected) == 10 * "aab"
 
 
+def test_a_written_mixture_gets_its_order_back_without_a_shuffle(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    clashing = "file", "place", "start", "path", "_metadata", "mixture_position"
+    docs = corpus(spark, {"a": 200, "b": 100}).withColumns(dict.fromkeys(clashing, F.lit("mine")))
+    recipe = Recipe({"a": 2, "b": 1}, periods=100, block_size=1)
+    mix(docs, recipe).write.option("maxRecordsPerFile", 20).parquet(str(tmp_path / "mixture"))
+    numbered = mixing.number_stored_rows(spark.read.parquet(str(tmp_path / "mixture")))
+    assert numbered.columns == docs.columns
+    planned = schedule(docs, recipe).select("doc_id", "position", "file")
+    assert_same_rows(numbered.select("doc_id", "mixture_position", "file"), planned)
+    assert "ShuffleQueryStage" not in final_plan(numbered)
+
+
+def test_rows_that_are_not_in_files_are_numbered_too(spark):
+    numbered = mixing.number_stored_rows(spark.range(0, 50, 1, 7), "position")
+    assert_same_rows(numbered, [(n, n) for n in range(50)])
+
+
+def test_target_shares_become_whole_weights(spark):
+    shares = {"web": 0.55, "books": 0.3, None: 0.15}
+    docs = corpus(spark, {"web": 900, "books": 100, None: 100})
+    mixed = mix(docs, mixing.recipe_for_shares(shares, 400, block_size=4))
+    assert dict(rows_of(mixed.groupBy("source").count())) == {"web": 220, "books": 120, None: 60}
+
+    huge = mixing.recipe_for_shares(shares | {"rare": 1e-9}, 10**11)
+    assert huge.period * huge.periods * huge.block_size == pytest.approx(10**11, rel=1e-4)
+    reached = {source: weight / huge.period for source, weight in huge.weights.items()}
+    assert reached == pytest.approx(shares | {"rare": 0}, abs=2e-5)
+
+
+@pytest.mark.parametrize("shares", [{}, {"a": 0}, {"a": float("nan")}, {"a": float("inf")}])
+def test_unusable_shares_are_refused(shares):
+    with pytest.raises(ValueError, match="weights"):
+        mixing.recipe_for_shares(shares, 100)
+
+
 def test_more_sources_than_a_period_has_slots(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_PERIOD", 100)
     docs = corpus(spark, {"hot": 400} | dict.fromkeys(map(str, range(580)), 1))
