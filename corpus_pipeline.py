@@ -3,17 +3,23 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
 that the stage before it kept. All but the last return the columns that they were given, extra
 ones included. An empty table passes through as an empty table.
+
+From a shell: ``python corpus_pipeline.py CORPUS OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm import mixing, quality_rules, similarity_join, substring_dedup, tokenization
 from lectern.llm.batches import quoted
 from lectern.llm.queries import read_table
-from lectern.sources.scratch import new_folder, scratch_scope, write_table
+from lectern.session import start_session
+from lectern.sources.files import Folder
+from lectern.sources.scratch import new_folder, scratch_scope
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +63,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, checked by decoding. Null and empty texts have none."""
-    return tokenization.encode(docs, tokenization.load_model(), verify=True).drop("text")
+    """Replace each text by its token ids, checked by decoding. Null and empty texts have none.
+
+    ``mixture_position`` numbers the rows in the order in which ``docs`` was written. Reading the
+    result in that order gives the interleaving that mixing chose.
+    """
+    ordered = mixing.number_stored_rows(docs)
+    return tokenization.encode(ordered, tokenization.load_model(), verify=True).drop("text")
 
 
 STAGES = [
@@ -72,13 +83,37 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    return prepare(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def prepare(spark: SparkSession, corpus: str, output: str) -> DataFrame:
+    """Write each stage's result to a folder of its name in ``output``, and return the last.
+
+    A folder appears only once it is complete, and a stage whose folder exists is not run again.
+    A stopped job thus goes on where it was; a changed corpus needs a new ``output``.
+    """
+    docs, results = read_table(spark, corpus, "documents"), Folder(spark, output)
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if not results.has(name):
+            with scratch_scope(spark):
+                results.publish(name, stage(spark, docs, corpus).write.parquet)
+        docs = spark.read.parquet(f"{results.path}/{name}")
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Prepare a corpus, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    spark = start_session("corpus-pipeline")
+    prepare(spark, options.corpus, options.output)
+    print("documents", read_table(spark, options.corpus, "documents").count())
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count())
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """The id and the text, with all but the text out of the way of an operator's new columns."""
     others = F.struct(*map(quoted, docs.drop("text").columns))
@@ -87,3 +122,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
     return packed.select("text", "others.*").select(*map(quoted, docs.columns))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 """Every stage takes effect on what the one before it kept."""
 
 from collections import Counter
+from itertools import accumulate
 from random import Random
 
 import pytest
@@ -38,6 +39,28 @@ def test_a_whole_run(spark, tmp_path):
         assert row.text == (clean[row.doc_id] if row.doc_id else texts[0])
         assert row.n_chars == len(row.text) and row.round_trip
 
+    final.sort(key=lambda row: row.mixture_position)
+    assert [row.mixture_position for row in final] == list(range(len(final)))
+    rare_so_far = accumulate(row.source == "rare" for row in final)
+    assert all(abs(rare - seen * 3 / 22) < 8 for seen, rare in enumerate(rare_so_far, 1))
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch, capsys):
+    write_corpus(spark, tmp_path, [(n, "text", "xx", "a", 4) for n in range(8)], [])
+
+    def run_with(**conditions):
+        stages = [
+            (name, lambda spark, docs, folder, sql=sql: docs.filter(sql))
+            for name, sql in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main([str(tmp_path), str(tmp_path / "output")])
+
+    with pytest.raises(Exception, match="stopped midway"):
+        run_with(first="doc_id < 6", second="doc_id < 5 OR raise_error('stopped midway')")
+    run_with(first="boolean(raise_error('run twice'))", second="doc_id < 5")
+    assert capsys.readouterr().out.splitlines() == ["documents 8", "first 6", "second 5"]
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_odd_rows_clashing_columns_and_an_empty_table(spark, tmp_path, name, stage):
