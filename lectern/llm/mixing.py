@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.batches import quoted, spare_name
-from lectern.operators.joins import side_table
-from lectern.operators.ordered import sweep
+from lectern.operators.joins import broadcast_if_small, side_table
+from lectern.operators.ordered import single_task_rows, sweep
 from lectern.sources.scratch import materialize, measure
 
 # The longest period, which bounds what is collected and broadcast whatever the corpus holds.
@@ -109,8 +109,9 @@ def schedule(
     Adds its source's ``target_share``, the ``epoch``, the ``block`` with its ``release``,
     ``deadline`` and ``slot``, and the ``position`` that orders the mixture. All but the first are
     null for a document beyond its source's share or of a source without a weight. Each row is a
-    document, even a repeated one or one with a null key. The result depends only on the keys, the
-    sources and ``seed``, never on the texts; an empty table gives an empty table.
+    document, even a repeated one or one with a null key. Where keys are unique, the result depends
+    only on them, the sources and ``seed``; rows that share a key take their places in any order.
+    An empty table gives an empty table.
     """
     placed = _placed(docs, recipe, seed, key, source)
     added = placed.drop("row").columns
@@ -177,7 +178,7 @@ def _placed(docs: DataFrame, recipe: Recipe, seed: int, key: str, source: str) -
         F.xxhash64(F.lit(seed), key).alias("lot"),
     )
     lanes, turns = _period_tables(docs.sparkSession, recipe)
-    laned = rows.join(F.broadcast(lanes), F.expr("source <=> name"), "left")
+    laned = _scattered(rows).join(F.broadcast(lanes), F.expr("source <=> name"), "left")
     laned = laned.fillna({"lane": recipe.period - recipe.others})
     ranked = _shuffled(laned.fillna({"weight": recipe.others}) if recipe.others else laned)
 
@@ -219,6 +220,22 @@ def _period_tables(spark: SparkSession, recipe: Recipe) -> tuple[DataFrame, Data
     return spark.createDataFrame(pa.table(lanes)), spark.createDataFrame(pa.table(turns))
 
 
+def _scattered(rows: DataFrame) -> DataFrame:
+    """Draw a ``lot`` for each row of a key that has too many rows to be ranked in one task.
+
+    Such rows may be equal in every column, so they are told apart by where they lie. The draw is
+    written down, and a retried task sees the same one.
+    """
+    sizes = rows.groupBy("lot").count().filter(f"count > {single_task_rows(rows.sparkSession)}")
+    crowded, found = measure(sizes.select("lot"), bytes="24 * count(*)")
+    if not found["bytes"]:
+        return rows
+    crowded = broadcast_if_small(crowded, found["bytes"])
+    own_lot = F.xxhash64("lot", F.monotonically_increasing_id())
+    redrawn = materialize(rows.join(crowded, "lot", "left_semi").withColumn("lot", own_lot))
+    return rows.join(crowded, "lot", "left_anti").unionByName(redrawn)
+
+
 def _shuffled(rows: DataFrame) -> DataFrame:
     """Add each row's ``rank`` by ``lot`` within its lane, and the lane's number of ``documents``.
 

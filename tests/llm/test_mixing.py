@@ -127,6 +127,18 @@ def test_null_and_repeated_keys_and_an_empty_table(spark):
     assert mix(nothing, tempered_recipe(nothing)).isEmpty()
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_key_with_half_of_all_rows_is_scattered(spark, as_if_large, hot_key):
+    rows = [(hot_key, "web")] * 300 + [(n, "web") for n in range(100, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    plan = schedule(docs, Recipe({"web": 1}, periods=600, block_size=1))
+    placed = rows_of(plan, "position", "doc_id", "source")
+    assert sorted(row[0] for row in placed) == list(range(600))
+    assert Counter(row[1:] for row in placed) == Counter(rows)
+    per_sixth = Counter(position // 100 for position, key, _ in placed if key == hot_key)
+    assert len(per_sixth) == 6 and max(per_sixth.values()) < 70
+
+
 @pytest.mark.parametrize("weights", [{"a": 0}, {"a": 0.5}, {"a": mixing.MAX_PERIOD, "b": 1}])
 def test_unusable_weights_are_refused(weights):
     with pytest.raises(ValueError, match="weights"):
