@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import io
 import re
 import struct
 import zlib
@@ -18,6 +19,10 @@ MAX_HEADER_BYTES = 1 << 26
 _SKIPPABLE = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff" + b"\x0c\x00sl\x08\x00"
 _TWO_SIZES = struct.Struct("<II")
 _OVERHEAD = len(_SKIPPABLE) + 2 * _TWO_SIZES.size
+_MEMBER_START = re.compile(re.escape(_SKIPPABLE[:3]))
+# Deflate keeps at most 64 KB in a row as they are, so the members of an archive that is merely
+# some record's payload do not follow each other for this long.
+_PROOF_BYTES = 1 << 17
 _UNSAFE_IN_VALUE = re.compile(r"[\x00-\x1f\x7f]|^ | $")
 _NAME = re.compile(r"[!-9;-~]+")
 
@@ -68,6 +73,64 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
         _skip_to(file, end)
 
 
+def read_range(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
+    """The records of a gzipped archive whose members begin from byte ``start`` to before ``end``.
+
+    Ranges that adjoin give every record once, because each reads on to where the next begins. An
+    archive that is plain, or gzipped as one stream, belongs wholly to the range that starts at 0.
+    """
+    size = file.seek(0, io.SEEK_END)
+    file.seek(0)
+    if _MEMBER_START.match(file.read(3)):
+        first = _next_member(file, start, end, size) if start else 0
+        if first < end:
+            yield from read_records(_Section(file, first, _next_member(file, end, size, size)))
+    elif not start:
+        yield from read_records(_Section(file, 0, size))
+
+
+class _Section:
+    """A file that is read from ``start`` on and seems to stop at ``end``."""
+
+    def __init__(self, file: BinaryIO, start: int, end: int):
+        self._file, self._end = file, end
+        self.seek, self.tell = file.seek, file.tell
+        file.seek(start)
+
+    def read(self, size: int) -> bytes:
+        return self._file.read(self._within(size))
+
+    def readline(self, size: int) -> bytes:
+        return self._file.readline(self._within(size))
+
+    def _within(self, size: int) -> int:
+        return max(min(size, self._end - self.tell()), 0)
+
+
+def _next_member(file: BinaryIO, start: int, end: int, size: int) -> int:
+    """Where the first gzipped record from ``start`` on begins, or ``end`` if none does before."""
+    for base in range(start, end, _PROOF_BYTES):
+        file.seek(base)
+        for found in _MEMBER_START.finditer(file.read(min(_PROOF_BYTES, end - base) + 2)):
+            place = file.seek(base + found.start())
+            while _pass_member(file):
+                if file.tell() >= min(place + _PROOF_BYTES, size):
+                    return place
+    return end
+
+
+def _pass_member(file: BinaryIO) -> bool:
+    """Move past a gzip member, and say whether it was sound and opened a record."""
+    inflater, opening = zlib.decompressobj(wbits=31), b""
+    while not inflater.eof and b"WARC/".startswith(opening) and (packed := file.read(4096)):
+        try:
+            opening = (opening + inflater.decompress(packed))[:5]
+        except zlib.error:
+            return False
+    file.seek(-len(inflater.unused_data), io.SEEK_CUR)
+    return inflater.eof and opening == b"WARC/"
+
+
 def _stream_records(stream: BinaryIO) -> Iterator[Record]:
     head = bytearray()
     while line := stream.readline(MAX_HEADER_BYTES):

@@ -10,9 +10,9 @@ import operator
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from os.path import abspath
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from lectern.llm.warc_format import BLANK_LINE, encode_record, read_records
+from lectern.llm.warc_format import BLANK_LINE, encode_record, read_range
 from lectern.session import reach_workers
 from lectern.sources.files import Folder
 
@@ -50,6 +50,8 @@ COLUMNS = pa.schema(
 )
 FILE_BYTES = 128 << 20
 BATCH_BYTES = 4 << 20
+# Files are not cut finer than this merely to keep more tasks busy.
+MIN_RANGE_BYTES = 32 << 20
 
 _COMPARISONS = {
     api.EqualTo: operator.eq,
@@ -71,7 +73,8 @@ def read_warc(
 
     Conditions on the ``FIELDS`` and on ``content_length`` are decided from a record's header, and
     the blocks of other records are not decoded; without ``payloads``, none is. An HTTP block is
-    split into ``http_headers`` and ``payload``. A folder without archives gives no rows.
+    split into ``http_headers`` and ``payload``. A large file whose records are gzipped one by one
+    is read by many tasks. A folder without archives gives no rows.
     """
     _register(spark)
     split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
@@ -124,6 +127,12 @@ class WarcDataSource(api.DataSource):
         return WarcWriter(self.options["path"], int(level), int(size))
 
 
+class FileRange(NamedTuple):
+    path: str
+    start: int
+    size: int
+
+
 @dataclass
 class WarcReader(api.DataSourceReader):
     path: str
@@ -137,16 +146,18 @@ class WarcReader(api.DataSourceReader):
         return [condition for condition in filters if not _concerns_header(condition)]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Pack whole files, largest first, into partitions of about equal size."""
-        files = sorted(_archives(self.path), key=lambda file: (-file.size, file.path))
+        """Cut large files into ranges, and pack all, largest first, into about equal partitions."""
+        files = _archives(self.path)
         goal = min(self.partition_bytes, sum(file.size for file in files) / self.min_partitions)
+        length = min(self.partition_bytes, max(goal, MIN_RANGE_BYTES))
+        parts = [part for file in files for part in _ranges(file, length)]
         packs, filled = [[]], 0
-        for file in files:
-            if packs[-1] and filled + file.size > goal:
+        for part in sorted(parts, key=lambda part: (-part.size, part)):
+            if packs[-1] and filled + part.size > goal:
                 packs.append([])
                 filled = 0
-            packs[-1].append(file.path)
-            filled += file.size
+            packs[-1].append(part)
+            filled += part.size
         return [api.InputPartition(pack) for pack in packs]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
@@ -160,10 +171,11 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, COLUMNS)
 
-    def _rows(self, path: str) -> Iterator[dict[str, Any]]:
+    def _rows(self, part: FileRange) -> Iterator[dict[str, Any]]:
+        path, start, size = part
         names = {column: name.lower() for column, name in FIELDS.items()}
         with io.BufferedReader(_locate(self.path)[0].open_input_file(path), 1 << 20) as file:
-            for fields, read_block in read_records(file):
+            for fields, read_block in read_range(file, start, start + size):
                 row = {column: fields.pop(name, None) for column, name in names.items()}
                 row["content_length"] = int(fields.pop("content-length"))
                 if all(_holds(condition, row) for condition in self.filters):
@@ -242,6 +254,13 @@ def _archives(path: str) -> list[fs.FileInfo]:
     ]
 
 
+def _ranges(file: fs.FileInfo, length: float) -> list[FileRange]:
+    """Even ranges of about ``length``. A plain file stays whole: its payloads can mimic records."""
+    count = max(round(file.size / length), 1) if file.base_name.endswith(".gz") else 1
+    cuts = [file.size * n // count for n in range(count + 1)]
+    return [FileRange(file.path, start, end - start) for start, end in pairwise(cuts)]
+
+
 def _split_block(block: bytes, content_type: str | None) -> dict[str, Any]:
     if not (content_type or "").startswith("application/http"):
         return {"payload": block}

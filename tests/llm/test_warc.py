@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
 
 from lectern.llm import queries
-from lectern.llm.warc_format import encode_record, read_records
+from lectern.llm.warc_format import encode_record, read_range, read_records
 from lectern.llm.warc_source import WarcReader, WarcWriter, read_warc
 from lectern.llm.web_archive import archive_pages, read_manifest, restore_pages
 from tests.llm.samples import prose
@@ -56,6 +57,45 @@ def test_records_come_back_from_every_packing(packing):
         list(read_records(io.BytesIO(data[: len(data) // 2])))
 
 
+@pytest.mark.parametrize("packing", ["plain", "own members", "other members", "one stream"])
+def test_adjoining_ranges_give_every_record_once(packing):
+    random = Random(4)
+    inner = [record("inner", random.randbytes(3000)) for _ in range(100)]
+    blocks = [random.randbytes(random.randrange(9000)) for _ in range(60)]
+    blocks[20:20] = [b"", TRICKY, inner[0], b"".join(inner)]
+    blocks.append(b"".join(inner[:3]))
+    parts = [record("resource", block, 4 if packing == "own members" else 0) for block in blocks]
+    parts = [gzip.compress(part, 0) for part in parts] if packing == "other members" else parts
+    data = gzip.compress(b"".join(parts)) if packing == "one stream" else b"".join(parts)
+    around_a_start = range(len(parts[0]) - 3, len(parts[0]) + 4)
+    cuts = sorted({*range(0, len(data), 7001), *around_a_start, len(data)})
+    found = [
+        [entry.read_block() for entry in read_range(io.BytesIO(data), start, end)]
+        for start, end in pairwise(cuts)
+    ]
+    assert [block for part in found for block in part] == blocks
+    assert max(map(len, found)) < 10 or packing in ("plain", "one stream")
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "100000"})
+    blocks = [Random(n).randbytes(2000) for n in range(200)]
+    members = [gzip.compress(record("resource", block, 0)) for block in blocks]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "empty.warc.gz").touch()
+    found = rows_of(read_warc(spark, str(tmp_path)).select("payload", F.spark_partition_id()))
+    assert sorted(payload for payload, _ in found) == sorted(blocks)
+    assert len({task for _, task in found}) == 4
+
+
+def test_a_file_that_was_cut_short_fails_in_ranges_too(tmp_path):
+    data = b"".join(record("resource", Random(n).randbytes(2000)) for n in range(200))
+    (tmp_path / "a.warc.gz").write_bytes(data[:-500])
+    reader = WarcReader(str(tmp_path), payloads=False, partition_bytes=50_000)
+    with pytest.raises(ValueError, match="ends inside"):
+        [list(reader.read(part)) for part in reader.partitions()]
+
+
 def test_any_gzip_reader_can_open_a_record():
     plain = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     assert gzip.decompress(2 * record("resource", b"hi")) == 2 * plain
