@@ -1,10 +1,13 @@
 """Exact Jaccard similarity within groups of candidate sets, without listing their pairs.
 
-A small group is compared as a whole. A larger group is first measured against its
-consensus, the shingles that most members have. Jaccard distance is a metric, so members close to
-the consensus are linked without being compared. The others meet the group block by block, in
-tiles of bounded size that spread over the cluster. Members bring only their difference from the
-consensus there, and a tile reports one row per member.
+A small group is compared as a whole. A larger group is first measured against its consensus, the
+shingles that most members have. Jaccard distance is a metric, so members close to the consensus
+are linked without being compared. The others meet the group block by block, in tiles of bounded
+size that spread over the cluster. Members bring only their difference from the consensus there,
+and a tile reports one row per member.
+
+Members that differ only in shingles that nobody else has, like the copies of a filled-in form, are
+equally similar to everyone. Such a family sends a single member to the tiles, however large it is.
 """
 
 from __future__ import annotations
@@ -57,19 +60,15 @@ def link_groups(
     loads = rows.groupBy("group").agg(_blocks(rows, "true").alias("blocks"), electorate)
     crowded, found = measure(loads.filter("blocks > 1").drop("blocks"), groups="count(*)")
     whole = rows.join(crowded, "group", "left_anti")
-    tiles, proven = [whole.selectExpr("*", "group AS tile", "0 AS side")], []
+    own_tiles = whole.selectExpr("*", "group AS tile", "0 AS side", "0L AS family")
+    links = [_compared(own_tiles, threshold, balance=False).drop("family")]
     if found["groups"]:
         placed = _place(rows.join(crowded, "group"), threshold, count_links)
-        links = "core_copies - copies AS links"
-        proven.append(placed.filter("is_core").selectExpr("node", "core_node AS other", links))
-        tiles.append(_deal_to_tiles(placed))
-    compared = map_groups(
-        union_all(tiles).select("tile", "node", "copies", "side", "size", "shingles"),
-        partial(_compare_tiles, threshold),
-        "node long, other long, links long",
-        balance=bool(proven),
-    )
-    return union_all([compared, *proven])
+        proven = "node", "core_node AS other", "core_copies - copies AS links"
+        links.append(placed.filter("is_core").selectExpr(*proven))
+        if not (unsettled := placed.filter("has_rim")).isEmpty():
+            links.append(_rim_links(_in_families(unsettled), threshold))
+    return union_all(links)
 
 
 def _blocks(rows: DataFrame, chosen: str) -> Column:
@@ -80,7 +79,7 @@ def _blocks(rows: DataFrame, chosen: str) -> Column:
 
 
 def _place(rows: DataFrame, threshold: float, count_links: bool) -> DataFrame:
-    """Tell the core of each group from its rim, and add the group's number of blocks of each.
+    """Tell the core of each group from its rim, and reduce ``shingles`` to the difference.
 
     Two members are linked if their distances from the consensus add up to at most
     ``1 - threshold``. For counting, that must hold for any two of the core. For connecting, it
@@ -102,8 +101,7 @@ def _place(rows: DataFrame, threshold: float, count_links: bool) -> DataFrame:
     summary = measured.groupBy("group").agg(
         F.expr("min(node) FILTER (WHERE is_core) AS core_node"),
         F.expr("sum(copies) FILTER (WHERE is_core) AS core_copies"),
-        _blocks(rows, "is_core").alias("core_blocks"),
-        _blocks(rows, "NOT is_core").alias("rim_blocks"),
+        F.expr("NOT bool_and(is_core) AS has_rim"),
     )
     return measured.join(side_table(summary), "group")
 
@@ -119,19 +117,69 @@ def _consensus(rows: DataFrame) -> DataFrame:
     return side_table(agreed, "8 * size(consensus)")
 
 
-def _deal_to_tiles(placed: DataFrame) -> DataFrame:
-    """Send each member to one tile per block that it must meet. Rim blocks are numbered first."""
+def _in_families(placed: DataFrame) -> DataFrame:
+    """Add ``family``, its ``head`` and ``family_copies``, and the member's ``own`` differences.
+
+    A difference is a member's own if no other member of the group has it. The members of a family
+    are of one size, have as many of their own, and agree in all others.
+    """
+    entries = placed.selectExpr("group", "node", "explode(shingles) AS shingle")
+    holders = entries.groupBy("group", "shingle").agg(
+        F.expr("min(node) AS node"), F.expr("count(*) AS holders")
+    )
+    by_member = holders.filter("holders = 1").groupBy("group", "node")
+    owned = by_member.agg(F.expr("count(*) AS own"), F.expr("bit_xor(xxhash64(shingle)) AS mine"))
+    members = placed.join(side_table(owned), ["group", "node"], "left").fillna(0, ["own", "mine"])
+    others = "aggregate(shingles, mine, (so_far, shingle) -> so_far ^ xxhash64(shingle))"
+    family = F.expr(f"xxhash64(group, size, own, {others})")
+    members = materialize(members.withColumn("family", family).drop("mine"))
+    families = members.groupBy("family").agg(
+        F.expr("min(node) AS head"), F.expr("sum(copies) AS family_copies")
+    )
+    return members.join(side_table(families), "family")
+
+
+def _rim_links(members: DataFrame, threshold: float) -> DataFrame:
+    """The links with an end outside the core. What a head finds holds for its whole family."""
+    tiles = _deal_to_tiles(members.filter("node = head"))
+    compared = materialize(_compared(tiles, threshold, balance=True))
+    outside = compared.groupBy("family").agg(F.expr("sum(links) AS outside"))
+    inherited = "if(node = head, 0, coalesce(outside, 0))"
+    are_linked = f"NOT is_core AND (size - own) / (size + own) >= {threshold}D"
+    relatives = members.join(side_table(outside), "family", "left").selectExpr(
+        "node", "head AS other", f"{inherited} + if({are_linked}, family_copies - copies, 0) links"
+    )
+    return union_all([compared.drop("family"), relatives.filter("links > 0")])
+
+
+def _deal_to_tiles(heads: DataFrame) -> DataFrame:
+    """Send each head to one tile per block that it must meet. Rim blocks are numbered first."""
+    blocks = heads.groupBy("group").agg(
+        _blocks(heads, "is_core").alias("core_blocks"),
+        _blocks(heads, "NOT is_core").alias("rim_blocks"),
+    )
+    placed = heads.withColumn("copies", F.col("family_copies")).join(side_table(blocks), "group")
     block = "if(is_core, rim_blocks + pmod(node, core_blocks), pmod(node, rim_blocks))"
     partner = "explode(sequence(0L, rim_blocks + if(is_core, 0, core_blocks) - 1))"
     tile = "xxhash64(group, least(block, partner), greatest(block, partner))"
-    met = placed.filter("rim_blocks > 0").selectExpr("*", f"{block} AS block", f"{partner} partner")
+    met = placed.selectExpr("*", f"{block} AS block", f"{partner} AS partner")
     return met.selectExpr("*", f"{tile} AS tile", "CAST(sign(block - partner) AS int) AS side")
 
 
+def _compared(tiles: DataFrame, threshold: float, balance: bool) -> DataFrame:
+    return map_groups(
+        tiles.select("tile", "node", "family", "copies", "side", "size", "shingles"),
+        partial(_compare_tiles, threshold),
+        "node long, other long, links long, family long",
+        balance,
+    )
+
+
 def _compare_tiles(
     threshold: float,
     tiles: np.ndarray,
     nodes: pa.Array,
+    families: pa.Array,
     copies: pa.Array,
     sides: pa.Array,
     sizes: pa.Array,
@@ -159,5 +207,5 @@ def _compare_tiles(
         links[first + right] += weight[first + left] @ linked
         row, column = np.nonzero(linked)
         other[first:last] = node[first + smallest_connected(left[row], right[column], last - first)]
-    found = links > 0
-    return {"node": node[found], "other": other[found], "links": links[found]}
+    columns = {"node": node, "other": other, "links": links, "family": families.to_numpy()}
+    return {name: column[links > 0] for name, column in columns.items()}

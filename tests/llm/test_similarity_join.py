@@ -77,6 +77,34 @@ def test_close_copies_are_counted_without_being_compared(spark, monkeypatch):
     assert_same_rows(links, [(node, 0, 2 * 2999) for node in range(3000)])
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_filled_in_forms_match_brute_force(spark, monkeypatch, count_links):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 16)
+    random = Random(8)
+    blanks = [(10,), (10, 11), (10, 30), (10, 31), (0, 30), (30, 50), (10, 30, 50), (10, 30, 70)]
+    texts = []
+    for form in (prose(random, length).split() for length in (90, 110)):
+        for n in range(60):
+            filled = {place: f"entry{len(texts)}" for place in blanks[n % len(blanks)]}
+            texts.append(" ".join(filled.get(place, word) for place, word in enumerate(form)))
+    texts += texts[::7]
+    found = similar_documents(documents(spark, texts), count_links=count_links)
+    assert_same_rows(found, [row[: 2 + count_links] for row in brute_force(texts)])
+
+
+def test_copies_of_one_form_are_compared_once(spark, monkeypatch):
+    dealt, deal = [], jaccard._deal_to_tiles
+    monkeypatch.setattr(jaccard, "_deal_to_tiles", lambda rows: dealt.append(rows) or deal(rows))
+    own = "if(id = 0, array(), sequence(5 * id, 5 * id + 4))"
+    sets = spark.range(5000).selectExpr(
+        "id AS node", "1L AS copies", f"sequence(-36L, -1L) || {own} AS shingles"
+    )
+    links = jaccard.link_groups(sets.selectExpr("0L AS group", "node"), sets, 0.8, count_links=True)
+    totals = links.groupBy("node").agg(F.sum("links"))
+    assert_same_rows(totals, [(0, 4999), *((node, 1) for node in range(1, 5000))])
+    assert [rows.count() for rows in dealt] == [2]
+
+
 def test_more_runs_are_made_for_a_higher_recall():
     runs = [chosen_path.runs_needed(0.8, recall) for recall in (0.5, 0.9, 0.99, 0.999)]
     assert runs == sorted(set(runs)) and chosen_path.runs_needed(1.0, 0.999) == 1
