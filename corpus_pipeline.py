@@ -34,10 +34,9 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of similar ones.
 
-    Wordless texts, null ids and all rows that share a surviving id stay.
+    A null id counts as the largest, and of repeated rows one stays. Null and wordless texts stay.
     """
-    classes = similarity_join.similar_documents(docs, count_links=False)
-    return similarity_join.keep_one_per_class(docs, classes)
+    return similarity_join.keep_one_per_class(docs)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,16 +6,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.batches import Columns, add_columns, map_pieces
+from lectern.llm.batches import Columns, add_columns, map_pieces, quoted, spare_name
 from lectern.llm.chosen_path import candidate_edges, embed
 from lectern.llm.components import connected_components
 from lectern.llm.jaccard import link_groups, shingle_sets
 from lectern.llm.texts import Texts, sequence_hashes, shingles
-from lectern.operators.joins import join_summary, side_table
-from lectern.sources.scratch import materialize
+from lectern.operators.joins import join_summary, side_table, union_all
+from lectern.sources.scratch import materialize, measure
 
 
 def similar_documents(
@@ -40,6 +40,58 @@ def similar_documents(
     repeated rows are linked to each other. A null key names no class.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    result = _classified(rows, threshold, width, recall, count_links).select(
+        F.col("id").alias(key),
+        F.expr("coalesce(class_id, id) AS class_id"),
+        F.expr("coalesce(n_links, 0) AS n_links"),
+    )
+    return result if count_links else result.drop("n_links")
+
+
+def keep_one_per_class(
+    docs: DataFrame,
+    *,
+    threshold: float = 0.8,
+    width: int = 5,
+    recall: float = 0.99,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Exactly one whole row of each class of ``similar_documents``, that with the smallest key.
+
+    A null key counts as the largest, and hashes break ties, so one of several repeated rows stays.
+    Rows that share only their key are judged apart. Null and wordless texts all stay.
+    """
+    id_and_digest = F.col(key).alias("id"), F.xxhash64(text).alias("digest")
+    rows = docs.select(*id_and_digest, F.col(text).alias("text"))
+    linked = _classified(rows, threshold, width, recall, False).filter("component IS NOT NULL")
+    members = materialize(linked.groupBy("component", F.expr("(id, digest) AS mark")).count())
+    first = F.expr("min(struct(isnull(mark.id), mark, count)) AS first")
+    winners = members.groupBy("component").agg(first).select("first.mark", "first.count")
+    winners, found = measure(winners, repeated="count_if(count > 1)")
+
+    mark = F.struct(*id_and_digest)
+    not_sole_winners = members.join(winners.filter("count = 1"), "mark", "left_anti")
+    kept = _marked(docs, mark, not_sole_winners, "left_anti")
+    if not found["repeated"]:
+        return kept
+    row = F.struct(*map(quoted, docs.columns))
+    repeated = _marked(docs, mark, winners.filter("count > 1"), "left_semi")
+    once = repeated.groupBy(mark).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+    return kept.union(once.select("row.*"))
+
+
+def _marked(docs: DataFrame, mark: Column, marks: DataFrame, how: str) -> DataFrame:
+    """The documents whose ``mark`` is among the ``marks``, or the others."""
+    name = spare_name(docs, "mark")
+    lookup = side_table(marks.select("mark"), "16 + octet_length(string(mark.id))")
+    return docs.join(lookup.toDF(name), mark == F.col(name), how)
+
+
+def _classified(
+    rows: DataFrame, threshold: float, width: int, recall: float, count_links: bool
+) -> DataFrame:
+    """Replace ``text`` by ``component, class_id, n_links``, which are null for a row alone."""
     embedded = add_columns(rows, partial(_embed, width), ["text"], "node long, tokens binary")
     embedded = materialize(embedded.drop("text"))
     by_text = embedded.filter("node IS NOT NULL").groupBy("node", "tokens")
@@ -53,19 +105,7 @@ def similar_documents(
 
     found = side_table(_classes(texts.drop("tokens"), links), "octet_length(string(class_id))")
     worded = embedded.filter("node IS NOT NULL").join(found, "node", "left")
-    result = worded.unionByName(embedded.filter("node IS NULL"), allowMissingColumns=True).select(
-        F.col("id").alias(key),
-        F.expr("coalesce(class_id, id) AS class_id"),
-        F.expr("coalesce(n_links, 0) AS n_links"),
-    )
-    return result if count_links else result.drop("n_links")
-
-
-def keep_one_per_class(docs: DataFrame, classes: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The ``docs`` less those that ``classes`` puts in another's class. Null keys stay."""
-    surplus = classes.filter(F.col(key) != F.col("class_id")).select(key)
-    lookup = side_table(surplus, f"octet_length(string(`{key}`))")
-    return docs.join(lookup, docs[key] == lookup[key], "left_anti")
+    return union_all([worded, embedded.filter("node IS NULL")])
 
 
 def _sets_of(candidates: DataFrame, rows: DataFrame, width: int) -> DataFrame:
@@ -76,14 +116,14 @@ def _sets_of(candidates: DataFrame, rows: DataFrame, width: int) -> DataFrame:
 
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, class_id, n_links`` for each text that has a copy or a partner."""
+    """``node, component, class_id, n_links`` for each text that has a copy or a partner."""
     partners = links.groupBy("node").agg(F.expr("sum(links) AS links"))
     linked = materialize(connected_components(links).join(partners, "node").join(texts, "node"))
     names = linked.groupBy("component").agg(F.expr("min(holder) AS class_id"))
     named = join_summary(linked, names, "component")
     alone = texts.filter("copies > 1").join(linked, "node", "left_anti")
-    return named.selectExpr("node", "class_id", "copies - 1 + links AS n_links").union(
-        alone.selectExpr("node", "holder", "copies - 1")
+    return named.selectExpr("node", "component", "class_id", "copies - 1 + links AS n_links").union(
+        alone.selectExpr("node", "node AS component", "holder", "copies - 1")
     )
 
 

@@ -73,5 +73,6 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark, tmp_path, name, sta
     result = materialize(stage(spark, docs, str(tmp_path)))
     assert result.dtypes == docs.dtypes or name == "tokenization"
     assert set(rows_of(result, *(f"`{column}`" for column in extra))) == {("mine",) * len(extra)}
-    assert result.filter("doc_id = 20").count() == 2
+    copies = Counter(rows_of(result.filter("doc_id = 20 OR doc_id IS NULL"), "doc_id"))
+    assert copies == ({(20,): 1} if name == "near_duplicates" else {(20,): 2, (None,): 1})
     assert stage(spark, docs.limit(0), str(tmp_path)).isEmpty()

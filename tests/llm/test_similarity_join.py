@@ -130,9 +130,24 @@ def test_odd_rows_and_clashing_columns(spark):
     classes = similar_documents(docs)
     expected = brute_force(texts) + [(100, 100, 2), (100, 100, 2), (None, 100, 2), (None, None, 0)]
     assert_same_rows(classes, expected)
-    kept = keep_one_per_class(docs, classes)
+    kept = keep_one_per_class(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id"), [(n,) for n, name, _ in expected if n in (name, None)])
+    assert_same_rows(kept.select("doc_id"), {(name,) for _, name, _ in expected})
+
+
+def test_one_row_of_a_class_stays_whatever_the_keys(spark):
+    random = Random(7)
+    first, second, third, fourth = (prose(random, 200) for _ in range(4))
+    rows = [(1, first, "first")] * 3 + [(2, first, "first"), (None, first, "first")]
+    rows += [(2, second, "second"), (3, None, "none"), (3, None, "none")]
+    rows += [(4, third, "third"), (4, edited(random, third, 1), "third")]
+    rows += [(None, fourth, "fourth"), (None, edited(random, fourth, 1), "fourth")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mark string")
+    docs = docs.withColumns(dict.fromkeys(("row", "digest", "a.b"), F.expr("map(1, 2)")))
+    kept = keep_one_per_class(docs)
+    assert kept.dtypes == docs.dtypes
+    worded = [(1, "first"), (2, "second"), (4, "third"), (None, "fourth")]
+    assert_same_rows(kept.select("doc_id", "mark"), [*worded, (3, "none"), (3, "none")])
 
 
 def test_an_empty_table(spark):
