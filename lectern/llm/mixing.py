@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.batches import quoted, spare_name
 from lectern.operators.joins import broadcast_if_small, side_table
-from lectern.operators.ordered import single_task_rows, sweep
+from lectern.operators.ordered import sweep
 from lectern.sources.scratch import materialize, measure
 
 # The longest period, which bounds what is collected and broadcast whatever the corpus holds.
@@ -221,19 +221,19 @@ def _period_tables(spark: SparkSession, recipe: Recipe) -> tuple[DataFrame, Data
 
 
 def _scattered(rows: DataFrame) -> DataFrame:
-    """Draw a ``lot`` for each row of a key that has too many rows to be ranked in one task.
+    """Give the rows that share a ``lot`` one each, so that no key is ranked in a single task.
 
     Such rows may be equal in every column, so they are told apart by where they lie. The draw is
-    written down, and a retried task sees the same one.
+    written down, and a retried task therefore ranks them as the first attempt did.
     """
-    sizes = rows.groupBy("lot").count().filter(f"count > {single_task_rows(rows.sparkSession)}")
-    crowded, found = measure(sizes.select("lot"), bytes="24 * count(*)")
+    sizes = rows.groupBy("lot").count()
+    shared, found = measure(sizes.filter("count > 1").select("lot"), bytes="24 * count(*)")
     if not found["bytes"]:
         return rows
-    crowded = broadcast_if_small(crowded, found["bytes"])
+    shared = broadcast_if_small(shared, found["bytes"])
     own_lot = F.xxhash64("lot", F.monotonically_increasing_id())
-    redrawn = materialize(rows.join(crowded, "lot", "left_semi").withColumn("lot", own_lot))
-    return rows.join(crowded, "lot", "left_anti").unionByName(redrawn)
+    redrawn = materialize(rows.join(shared, "lot", "left_semi").withColumn("lot", own_lot))
+    return rows.join(shared, "lot", "left_anti").unionByName(redrawn)
 
 
 def _shuffled(rows: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def test_null_and_repeated_keys_and_an_empty_table(spark):
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_a_key_with_half_of_all_rows_is_scattered(spark, as_if_large, hot_key):
+def test_a_key_with_half_of_all_rows_is_scattered(spark, hot_key):
     rows = [(hot_key, "web")] * 300 + [(n, "web") for n in range(100, 400)]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
     plan = schedule(docs, Recipe({"web": 1}, periods=600, block_size=1))
