@@ -73,7 +73,7 @@ def search(
     """
     reach_workers(index.sparkSession)
     last_shard = index.agg(F.max("shard")).first()[0] or 0
-    asked, size = measure(_usable(queries, key, vector).distinct(), rows="count(*)")
+    asked, size = measure(_usable(queries, key, vector), rows="count(*)")
     last_block = size["rows"] // QUERY_BLOCK
     visits = asked.withColumn("block", F.expr(f"int(pmod(xxhash64(id, vector), {last_block + 1}))"))
     visits = visits.withColumn("shard", F.expr(f"explode(sequence(0, {last_shard}))"))
@@ -97,10 +97,11 @@ def recall(found: DataFrame, exact: DataFrame, key: str = "vec_id") -> float:
 
 
 def _usable(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
+    """The distinct usable rows. Repeats go first, since they would all meet in one shard."""
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     finite = "forall(vector, x -> abs(x) < double('inf'))"
     usable = rows.filter(f"id IS NOT NULL AND exists(vector, x -> x <> 0) AND {finite}")
-    return usable.withColumn("dimension", F.size("vector"))
+    return usable.distinct().withColumn("dimension", F.size("vector"))
 
 
 def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

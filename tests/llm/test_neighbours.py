@@ -71,6 +71,20 @@ def test_odd_rows_copies_and_ties(spark):
     assert_same_rows(found, set(brute_force(usable, usable, 3)))
 
 
+def test_a_row_that_is_mostly_repeats_makes_no_shard_large(spark, monkeypatch):
+    build = neighbours._build_shard
+
+    def build_if_small(degree, beam, schema, rows):
+        if len(rows) > 1000:
+            raise MemoryError(f"a shard got {len(rows)} rows")
+        return build(degree, beam, schema, rows)
+
+    monkeypatch.setattr(neighbours, "_build_shard", build_if_small)
+    rows = spark.range(5000).selectExpr("least(id, 99) AS vec_id", "array(1D, vec_id) AS embedding")
+    index = neighbours.build_index(rows, shard_rows=1000)
+    assert sorted(rows_of(index.selectExpr("explode(ids)"))) == [(i,) for i in range(100)]
+
+
 def test_an_empty_table(spark):
     nothing = spark.createDataFrame([], EMBEDDINGS)
     index = neighbours.build_index(nothing)
