@@ -6,16 +6,19 @@ slot goes to the released block with the earliest deadline. No block is then ear
 every prefix of the mixture each source is less than one block away from its share.
 
 With whole-number weights the order of the sources repeats after as many slots as the weights add
-up to. One such period is worked out, and each block finds its slot from it by arithmetic.
+up to. One such period is worked out, and each block finds its slot from it by arithmetic. Exact
+quotas do not repeat: their one period is the whole mixture, which tasks lay out in stretches.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
-from itertools import accumulate, chain
+from itertools import accumulate, chain, islice, pairwise
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -25,10 +28,13 @@ from pyspark.sql import functions as F
 from lectern.llm.batches import quoted, spare_name
 from lectern.operators.joins import broadcast_if_small, side_table
 from lectern.operators.ordered import sweep
+from lectern.session import reach_workers
 from lectern.sources.scratch import materialize, measure
 
-# The longest period, which bounds what is collected and broadcast whatever the corpus holds.
+# The most slots that are held at once: the period of a ``Recipe``, or a batch of a longer one.
 MAX_PERIOD = 200_000
+# How many counts are kept for stretches to start from. Beyond that the stretches get longer.
+MAX_COUNTERS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +64,22 @@ class Recipe:
         return sum(self.weights.values()) + self.others
 
 
+@dataclass(frozen=True)
+class Quotas:
+    """A recipe of one period of any length, for any number of ``sources``.
+
+    Each source in ``table (name, weight)`` gives ``weight`` blocks; these add up to ``period``.
+    """
+
+    table: DataFrame
+    sources: int
+    period: int
+    block_size: int
+    max_epochs: int
+    periods: ClassVar[int] = 1
+    others: ClassVar[int] = 0
+
+
 def recipe_for_shares(
     shares: Mapping[str | None, float], documents: int, *, block_size: int = 8, max_epochs: int = 4
 ) -> Recipe:
@@ -81,28 +103,31 @@ def tempered_recipe(
     block_size: int = 8,
     max_epochs: int = 4,
     source: str = "source",
-) -> Recipe:
+) -> Quotas:
     """Weights that follow each source's size to the power ``exponent``, which evens sources out.
 
     The mixture is about as large as the corpus, less what small sources cannot supply in
-    ``max_epochs`` passes. Sources that are due less than a block per period share one weight, so
-    there may be any number of them, and fewer than ``MAX_PERIOD`` names are collected.
+    ``max_epochs`` passes. Every source gets its whole quota, rounded up to blocks, however large
+    the corpus is. The quotas stay in an intermediate table, so there may be any number of sources.
     """
+    if not all(isinstance(n, int) and n > 0 for n in (block_size, max_epochs)):
+        raise ValueError("weights and counts must be positive integers")
     sizes = docs.groupBy(F.col(source).cast("string").alias("source")).count()
     sizes, corpus = measure(sizes, documents="sum(count)", mass=f"sum(pow(count, {exponent}D))")
     fair = F.pow("count", exponent) * F.lit(corpus["documents"]) / F.lit(corpus["mass"])
     quota = F.least(F.greatest(F.round(fair), F.lit(1)), max_epochs * F.col("count"))
-    quotas = sizes.select("source", (quota / block_size).alias("blocks"))
-    periods = _periods_for(quotas.selectExpr("sum(ceil(blocks))").first()[0] or 0)
-    weighted = quotas.withColumn("weight", F.expr(f"ceil(blocks) DIV {periods}"))
-    named = weighted.filter("weight > 0").drop("blocks").orderBy("source").collect()
-    pooled = weighted.filter("weight = 0").selectExpr("ceil(sum(blocks))").first()[0]
-    others = max(pooled // periods, 1) if pooled else 0
-    return Recipe(dict(named), periods, block_size, max_epochs, others)
+    quotas = sizes.select(F.expr("source AS name"), F.ceil(quota / block_size).alias("weight"))
+    table, found = measure(quotas, sources="count(*)", blocks="coalesce(sum(weight), 0)")
+    return Quotas(table, found["sources"], found["blocks"], block_size, max_epochs)
 
 
 def schedule(
-    docs: DataFrame, recipe: Recipe, *, seed: int = 0, key: str = "doc_id", source: str = "source"
+    docs: DataFrame,
+    recipe: Recipe | Quotas,
+    *,
+    seed: int = 0,
+    key: str = "doc_id",
+    source: str = "source",
 ) -> DataFrame:
     """Each row of ``docs`` once for every use in the mixture, or once if it is not used.
 
@@ -119,7 +144,12 @@ def schedule(
 
 
 def mix(
-    docs: DataFrame, recipe: Recipe, *, seed: int = 0, key: str = "doc_id", source: str = "source"
+    docs: DataFrame,
+    recipe: Recipe | Quotas,
+    *,
+    seed: int = 0,
+    key: str = "doc_id",
+    source: str = "source",
 ) -> DataFrame:
     """The mixture itself: the rows that ``schedule`` uses, as they are and sorted by position."""
     placed = _placed(docs, recipe, seed, key, source)
@@ -152,17 +182,36 @@ def number_stored_rows(table: DataFrame, name: str = "mixture_position") -> Data
 
 def period_slots(weights: Sequence[int]) -> list[list[int]]:
     """The slots of each source in one period, earliest deadline first; ties go to the first."""
-    period = sum(weights)
-    slots: list[list[int]] = [[] for _ in weights]
-    unreleased, released = [(0, lane) for lane in range(len(weights))], []
-    for slot in range(period):
+    lanes = [0, *accumulate(weights)]
+    turns = list(_turns(weights, [1] * len(weights), [0] * len(weights), range(lanes[-1])))
+    slots = sorted(range(len(turns)), key=turns.__getitem__)
+    return [slots[start:end] for start, end in pairwise(lanes)]
+
+
+def _turns(
+    weights: Sequence[int], members: Sequence[int], served: list[int], slots: range
+) -> Iterator[int]:
+    """The turn that takes each of ``slots``, among groups of ``members`` sources of one weight.
+
+    The sources of a group have the same releases and deadlines, so they are served in rotation.
+    ``served`` counts the blocks that each group gave before these slots, and is kept up to date.
+    """
+    *lanes, period = 0, *accumulate(weight * size for weight, size in zip(weights, members))
+
+    def release(group: int) -> tuple[int, int]:
+        return served[group] // members[group] * period // weights[group], group
+
+    unreleased, released = sorted(map(release, range(len(weights)))), []
+    for slot in slots:
         while unreleased and unreleased[0][0] <= slot:
-            lane = heappop(unreleased)[1]
-            heappush(released, (-(-(len(slots[lane]) + 1) * period // weights[lane]), lane))
-        lane = heappop(released)[1]
-        slots[lane].append(slot)
-        heappush(unreleased, (len(slots[lane]) * period // weights[lane], lane))
-    return slots
+            group = heappop(unreleased)[1]
+            block = served[group] // members[group]
+            heappush(released, (-(-(block + 1) * period // weights[group]), group))
+        group = heappop(released)[1]
+        block, member = divmod(served[group], members[group])
+        served[group] += 1
+        heappush(unreleased, release(group))
+        yield lanes[group] + member * weights[group] + block
 
 
 def _periods_for(blocks: int) -> int:
@@ -170,15 +219,18 @@ def _periods_for(blocks: int) -> int:
     return 1 + 2 * blocks // MAX_PERIOD
 
 
-def _placed(docs: DataFrame, recipe: Recipe, seed: int, key: str, source: str) -> DataFrame:
+def _placed(
+    docs: DataFrame, recipe: Recipe | Quotas, seed: int, key: str, source: str
+) -> DataFrame:
     """The schedule, with the caller's columns packed into ``row``."""
     rows = docs.select(
         F.struct(*map(quoted, docs.columns)).alias("row"),
         F.col(source).cast("string").alias("source"),
         F.xxhash64(F.lit(seed), key).alias("lot"),
     )
-    lanes, turns = _period_tables(docs.sparkSession, recipe)
-    laned = _scattered(rows).join(F.broadcast(lanes), F.expr("source <=> name"), "left")
+    tables = _quota_tables if isinstance(recipe, Quotas) else _period_tables
+    lanes, turns = tables(docs.sparkSession, recipe)
+    laned = _scattered(rows).join(lanes, F.expr("source <=> name"), "left")
     laned = laned.fillna({"lane": recipe.period - recipe.others})
     ranked = _shuffled(laned.fillna({"weight": recipe.others}) if recipe.others else laned)
 
@@ -188,7 +240,8 @@ def _placed(docs: DataFrame, recipe: Recipe, seed: int, key: str, source: str) -
     epochs = f"if({uses} > 0, sequence(0, {uses} - 1), NULL)"
     used = ranked.withColumn("epoch", F.explode_outer(F.expr(epochs)))
     blocks = used.selectExpr("*", "epoch * documents + rank AS index", f"index DIV {size} AS block")
-    placed = blocks.join(F.broadcast(turns), F.expr("lane + block % weight = turn"), "left")
+    # Unused rows get keys that match nothing, since a shuffle would send all nulls to one task.
+    placed = blocks.join(turns, F.expr("coalesce(lane + block % weight, -1 - rank) = turn"), "left")
     return placed.selectExpr(
         "row",
         f"coalesce(weight, 0) / {period} AS target_share",
@@ -217,7 +270,51 @@ def _period_tables(spark: SparkSession, recipe: Recipe) -> tuple[DataFrame, Data
         "turn": pa.array(range(recipe.period), pa.int64()),
         "offset": pa.array(chain.from_iterable(slots), pa.int64()),
     }
-    return spark.createDataFrame(pa.table(lanes)), spark.createDataFrame(pa.table(turns))
+    return tuple(F.broadcast(spark.createDataFrame(pa.table(table))) for table in (lanes, turns))
+
+
+def _quota_tables(spark: SparkSession, quotas: Quotas) -> tuple[DataFrame, DataFrame]:
+    """The tables of ``_period_tables``, for any number of sources and slots.
+
+    Equal deadlines go by name. Sources that are too many to follow one by one are grouped by
+    weight, and the lighter go first; ``n`` blocks have under ``sqrt(2 * n)`` different weights.
+    """
+    order = ["name"] if quotas.sources <= MAX_PERIOD else ["weight", "name"]
+    ends = sweep(quotas.table, [], order, totals={"reached": "weight"}, at_most=quotas.sources)
+    starts = ends.selectExpr("name", "weight", "reached - weight AS lane")
+    lanes, found = measure(starts, bytes="coalesce(sum(40 + coalesce(octet_length(name), 0)), 0)")
+    groups = lanes.groupBy(order[0]).agg(F.expr("array(min(weight), count(*)) AS group"))
+    listed = [row.group for row in groups.orderBy(order[0]).select("group").collect()]
+    turns = _all_turns(spark, [weight for weight, _ in listed], [size for _, size in listed])
+    return broadcast_if_small(lanes, found["bytes"]), side_table(turns)
+
+
+def _all_turns(spark: SparkSession, weights: list[int], members: list[int]) -> DataFrame:
+    """``turn, offset`` for every slot of a period of any length.
+
+    A first pass keeps only how often each group was served before each stretch of slots. From
+    those counts, tasks work out the stretches apart.
+    """
+    period, at_once = sum(weight * size for weight, size in zip(weights, members)), MAX_PERIOD
+    length = max(at_once, period * len(weights) // MAX_COUNTERS)
+    starts, served = range(0, max(period, 1), length), [0] * len(weights)
+    counts = [served.copy()]
+    for start, end in pairwise(starts):
+        deque(_turns(weights, members, served, range(start, end)), maxlen=0)
+        counts.append(served.copy())
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+            slots = range(starts[stretch], period)[:length]
+            turns = _turns(weights, members, counts[stretch].copy(), slots)
+            for at in range(0, len(slots), at_once):
+                columns = islice(turns, at_once), slots[at : at + at_once]
+                arrays = [pa.array(list(column), pa.int64()) for column in columns]
+                yield pa.record_batch(arrays, ["turn", "offset"])
+
+    reach_workers(spark)
+    stretches = spark.range(len(starts), numPartitions=len(starts))
+    return stretches.mapInArrow(lay_out, "turn long, offset long")
 
 
 def _scattered(rows: DataFrame) -> DataFrame:

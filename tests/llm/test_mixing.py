@@ -119,6 +119,41 @@ def test_more_sources_than_a_period_has_slots(spark, monkeypatch):
     assert counts == pytest.approx({True: 33, False: 580}, abs=13)
 
 
+@pytest.mark.parametrize("max_epochs", [1, 4])
+def test_a_long_mixture_loses_no_block(spark, monkeypatch, max_epochs):
+    docs = corpus(spark, {"hot": 900, "small": 37, None: 22, "twin": 22, "tiny": 3, "one": 1})
+
+    def planned():
+        return schedule(docs, tempered_recipe(docs, block_size=2, max_epochs=max_epochs)).collect()
+
+    def counts(rows):
+        return Counter(row.source for row in rows if row.position is not None)
+
+    whole = planned()
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 100)
+    in_stretches = planned()
+    assert counts(in_stretches) == counts(whole)
+    assert Counter(in_stretches) == Counter(whole)
+
+
+def test_a_long_tail_of_sources_is_whole_and_in_proportion(spark, monkeypatch, configure):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
+    monkeypatch.setattr(mixing, "MAX_COUNTERS", 15)
+    configure({"spark.lectern.singleTaskRows": "8", "spark.lectern.broadcastBytes": "-1"})
+    tail = {f"site{n:02}": 1 + 2 * (n % 4) for n in range(30)}
+    docs = corpus(spark, {"hot": 400} | tail)
+    plan = schedule(docs, tempered_recipe(docs, block_size=1, max_epochs=1))
+    used = sorted(plan.dropna().collect(), key=lambda row: row.position)
+    sizes = 400, *tail.values()
+    due = tail | {"hot": round(sum(sizes) * 400**0.5 / sum(size**0.5 for size in sizes))}
+    assert Counter(row.source for row in used) == due
+    assert [row.position for row in used] == list(range(len(used)))
+    assert all(row.release <= row.slot < row.deadline for row in used)
+    names = sorted(due, key=lambda name: (due[name], name))
+    order = one_slot_at_a_time([due[name] for name in names], len(used))
+    assert [row.source for row in used] == [names[n] for n in order]
+
+
 def test_null_and_repeated_keys_and_an_empty_table(spark):
     docs = spark.createDataFrame([(None, None), (1, ""), (1, "")] * 2, "doc_id long, source string")
     plan = schedule(docs, Recipe({"": 2, None: 1}, periods=2, block_size=1))
