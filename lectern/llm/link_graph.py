@@ -15,15 +15,16 @@ from lectern.sources.scratch import LoopState, materialize
 
 
 def host_reputation(
-    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01
+    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
 ) -> DataFrame:
     """``host, trust, distrust`` from ``edges (src, dst, weight)`` and seeds of the same columns.
 
     A host's score is its seed value plus ``damping`` times what its neighbours pass on. Each
     divides its score by the weights of its edges; where these add up to less than 1, the rest is
     lost. Scores are not scaled to sum to 1, so a threshold means the same in a graph of any size:
-    a seed of value 1 that stands alone scores 1. Passes end once the score still in motion is at
-    most ``tolerance`` of what the seeds began with. Hosts that nothing reaches have no row.
+    a seed of value 1 that stands alone scores 1. Passes end once all further ones could add at most
+    ``tolerance`` to the scores of all hosts together, so no score is further than that from its
+    limit, however many seeds there are. Hosts that nothing reaches have no row.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
@@ -33,11 +34,10 @@ def host_reputation(
         "host", "stack(2, 'trust', trust, 'distrust', distrust) AS (kind, score)"
     )
     state = LoopState()
-    scores, start = state.save(
+    scores, moving = state.save(
         planted.filter("score > 0").selectExpr("*", "score AS fresh"), **in_motion
     )
-    moving = start
-    while any((moving[kind] or 0) > tolerance * (start[kind] or 0) for kind in in_motion):
+    while any((moving[kind] or 0) * damping / (1 - damping) > tolerance for kind in in_motion):
         senders = scores.filter("fresh > 0").selectExpr("kind", "host AS src", "fresh")
         passed = arcs.join(senders, ["kind", "src"]).selectExpr(
             "kind", "dst AS host", "fresh * share AS score", "fresh * share AS fresh"

@@ -69,6 +69,18 @@ def test_links_decide_where_no_rule_does(spark):
     }
 
 
+@pytest.mark.parametrize("unrelated", [0, 3000])
+def test_unrelated_seeds_change_no_verdict(spark, unrelated):
+    chain = ["bad.net", "a.test", "b.test", "c.test", "d.test", "e.test"]
+    sites = {host: links_to(target) for target, host in zip(chain, chain[1:])}
+    sites |= dict.fromkeys([chain[0], *(f"x{n}.net" for n in range(unrelated))], "")
+    pages = spark.createDataFrame([(f"http://{host}/", sites[host]) for host in sites], PAGES)
+    judged = filter_urls(pages, [Rule("block", "net", "/")])
+    rows = judged.filter("host LIKE '%.test'").orderBy("host").collect()
+    assert [row.verdict for row in rows] == 4 * ["block"] + ["allow"]
+    assert [row.distrust for row in rows] == pytest.approx([0.85**hops for hops in range(1, 6)])
+
+
 def test_edges_come_from_links_and_domains(spark):
     html = """<A class=x HREF = '//B.test?q'> <a href=http://c.test>c</a> <a href="/own">
               <img src="http://d.test/"> <a data-href="http://e.test/">
