@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.arrays import from_lists, offsets_of, owners, ranges, to_lists
+from lectern.llm.arrays import from_lists, offsets_of, owners, ranges, runs, sums, to_lists
 from lectern.llm.batches import Columns, map_pieces
 from lectern.llm.components import connected_components
 from lectern.llm.holders import later_holders
@@ -22,19 +22,29 @@ from lectern.sources.scratch import materialize
 
 
 class Likeness(NamedTuple):
-    """Lines of ``min_words`` are alike if their ``width``-word shingles reach ``threshold``."""
+    """Lines are alike if their ``width``-word shingles reach ``threshold``.
+
+    A repeat counts from ``min_words`` words on, in one line or in several consecutive ones.
+    """
 
     min_words: int
     width: int
     threshold: float
 
 
-def long_paragraphs(texts: Texts, min_words: int) -> Stretches:
-    """The lines of at least ``min_words`` words, hashed by their words."""
+def all_paragraphs(texts: Texts) -> Stretches:
+    """The lines that hold a word, hashed by their words."""
     bounds = texts.line_words
     hashes = sequence_hashes(texts.word_hashes, bounds)
-    lines = Stretches(owners(texts.lines.offsets), bounds[:-1], bounds[1:], hashes)
-    return lines.take(np.diff(bounds) >= min_words)
+    return Stretches(owners(texts.lines.offsets), bounds[:-1], bounds[1:], hashes)
+
+
+def in_long_runs(lines: Stretches, min_words: int) -> Stretches:
+    """Those of ``lines`` that follow one another in a text for at least ``min_words`` words."""
+    counts = lines.end - lines.start
+    skipped_words = lines.end - np.cumsum(counts)
+    bounds = runs(lines.text, skipped_words)
+    return lines.take(np.repeat(sums(counts, bounds) >= min_words, np.diff(bounds)))
 
 
 class ParagraphSearch:
@@ -80,7 +90,7 @@ def _collisions(paragraphs: DataFrame) -> DataFrame:
 
 def _band(likeness: Likeness, banding: Banding, column: pa.Array, ids: pa.Array) -> Columns:
     texts = Texts(column)
-    found = long_paragraphs(texts, likeness.min_words)
+    found = all_paragraphs(texts)
     keys = banding.keys(*_shingles_of(texts, found, likeness.width))
     bands = to_lists(keys.ravel(), banding.bands * np.arange(len(keys) + 1))
     return {"id": ids.take(found.text), "hash": found.hashes, "bands": bands}
@@ -88,7 +98,7 @@ def _band(likeness: Likeness, banding: Banding, column: pa.Array, ids: pa.Array)
 
 def _shingle(likeness: Likeness, column: pa.Array, wanted: pa.Array) -> Columns:
     texts = Texts(column)
-    found = long_paragraphs(texts, likeness.min_words).listed(*from_lists(wanted))
+    found = all_paragraphs(texts).listed(*from_lists(wanted))
     sets = shingle_sets(*_shingles_of(texts, found, likeness.width))
     return {"node": found.hashes, "shingles": sets}
 

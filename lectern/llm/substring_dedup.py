@@ -13,7 +13,7 @@ from lectern.concurrency import concurrently
 from lectern.llm.arrays import covered, from_lists, owners, runs, sums, to_binary, to_lists
 from lectern.llm.batches import Columns, add_columns, quoted, spare_name
 from lectern.llm.holders import lists_by_document
-from lectern.llm.paragraphs import Likeness, ParagraphSearch, long_paragraphs
+from lectern.llm.paragraphs import Likeness, ParagraphSearch, all_paragraphs, in_long_runs
 from lectern.llm.passages import Passages, PassageSearch
 from lectern.llm.texts import Spans, Texts
 from lectern.operators.joins import union_all
@@ -38,11 +38,12 @@ def remove_repeats(
 ) -> DataFrame:
     """Every row of ``docs``, its text without what a document of smaller integer key has too.
 
-    A paragraph is a line of at least ``min_words`` words. Two are linked if their ``width``-word
-    shingles have a Jaccard similarity of at least ``threshold``; the bands are tuned to find a
-    pair right at the threshold with probability ``recall``. Of each connected cluster, only the
-    first document keeps its paragraphs. With ``inside_paragraphs``, any other run of ``min_words``
-    words that an earlier document has word for word goes as well. Shorter repeats stay.
+    A paragraph is a line of any length. Two are linked if their ``width``-word shingles have a
+    Jaccard similarity of at least ``threshold``; the bands are tuned to find a pair right at the
+    threshold with probability ``recall``. A paragraph is a repeat if its connected cluster has an
+    earlier document, and repeats go where one, or several in a row, come to ``min_words`` words.
+    With ``inside_paragraphs``, any other run of ``min_words`` words that an earlier document has
+    word for word goes as well. Shorter repeats stay.
 
     Adds ``n_removed_words``, ``n_removed_paragraphs`` and ``removed_spans``, the half-open ranges
     of code points that were cut. Texts with nothing to cut, null and empty ones among them, come
@@ -60,7 +61,7 @@ def remove_repeats(
     cut = add_columns(
         marked, kernel, [F.when(affected, F.col(text)), hashes], f"{rest} string, {_REPORT}"
     )
-    remaining = F.when(affected, quoted(rest)).otherwise(F.col(text))
+    remaining = F.when(F.col("n_removed_words") > 0, quoted(rest)).otherwise(F.col(text))
     return cut.withColumn(text, remaining).drop(holder, hashes, rest)
 
 
@@ -79,7 +80,7 @@ def _repeats(rows: DataFrame, likeness: Likeness, recall: float, inside: bool) -
 def _cut(min_words: int, rest: str, column: pa.Array, doomed: pa.Array) -> Columns:
     texts, lists = Texts(column), from_lists(doomed)
     passages = Passages(texts, min_words)
-    paragraphs = long_paragraphs(texts, min_words).listed(*lists)
+    paragraphs = in_long_runs(all_paragraphs(texts).listed(*lists), min_words)
     found = paragraphs, passages.stretches.listed(*lists), passages.windows.listed(*lists)
     _, starts, ends, _ = map(np.concatenate, zip(*found))
     removed = covered(starts, ends, len(texts.words.start))

@@ -1,6 +1,6 @@
 """Repeated text is cut as comparing all paragraphs and all windows of words would cut it."""
 
-from itertools import accumulate
+from itertools import accumulate, groupby
 from random import Random
 
 import numpy as np
@@ -30,7 +30,7 @@ def brute_force(texts, inside_paragraphs=True):
     for n, text in enumerate(texts):
         lines = (text or "").split("\n")
         for line, end in zip(lines, accumulate(len(words(line)) for line in lines)):
-            if len(words(line)) >= 50:
+            if words(line):
                 paragraphs.append((n, line, range(end - len(words(line)), end)))
         for at, window in enumerate(windows(words(text), 50) if inside_paragraphs else []):
             if first_holder.setdefault(window, n) < n:
@@ -39,10 +39,12 @@ def brute_force(texts, inside_paragraphs=True):
     clusters = smallest_in_class(
         len(paragraphs), similar_pairs([line for _, line, _ in paragraphs])
     )
-    for (n, _, places), first in zip(paragraphs, clusters):
-        if paragraphs[first][0] < n:
-            doomed[n].update(places)
-            counts[n] += 1
+    matches = [(n, paragraphs[first][0] < n) for (n, _, _), first in zip(paragraphs, clusters)]
+    for (n, matched), run in groupby(range(len(paragraphs)), matches.__getitem__):
+        places = [paragraphs[line][2] for line in run]
+        if matched and sum(map(len, places)) >= 50:
+            doomed[n].update(*places)
+            counts[n] += len(places)
     return list(zip(doomed, counts))
 
 
@@ -91,6 +93,22 @@ def test_groups_too_large_for_one_task_or_a_broadcast(spark, configure):
     check(remove_repeats(documents(spark, texts).repartition(3), recall=0.9999), texts)
 
 
+def test_a_near_copy_in_short_lines_goes_once_it_adds_up(spark):
+    random = Random(9)
+    lines = [prose(random, count) for count in (25, 25, 24, 25)]
+    a, b, c, d = (f"{line.rpartition(' ')[0]} changed" for line in lines)
+    cases = [
+        ("\n".join(lines), None),
+        (f"head\n{a}\n{b}\n{c}\n{d}\nfoot", "head\nfoot"),
+        (f"{b}\n\n{a}", ""),
+        (f"{c}\n{b}", None),
+        (f"{d}\nbetween\n{a}", None),
+    ]
+    result = remove_repeats(documents(spark, [text for text, _ in cases]).coalesce(1))
+    expected = [(n, text if rest is None else rest) for n, (text, rest) in enumerate(cases)]
+    assert_same_rows(result.select("doc_id", "text"), expected)
+
+
 def test_bands_reach_the_recall_that_they_were_tuned_for():
     banding = Banding.tuned(0.8, 0.99)
     assert banding.collision_chance(0.8) >= 0.99 and banding.collision_chance(0.2) < 0.02
