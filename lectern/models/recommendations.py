@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from lectern.functions.times import Moment, moment, starts_between
 from lectern.graph.friendships import friends_of
 from lectern.models import common
-from lectern.operators.joins import join_many, join_summary, union_all
+from lectern.operators.joins import join_evenly, join_many, join_summary, union_all
 from lectern.operators.ordered import first_rows
+from lectern.operators.partitions import tasks_for
 from lectern.reports import measures
-from lectern.reports.cards import SPEAKER_CARD, with_card
+from lectern.reports.cards import SPEAKER_CARD
 from lectern.schema import GRADE_IN_RANGE
 from lectern.sources.exports import Site
 from lectern.sources.scratch import materialize, write_table
@@ -55,10 +56,9 @@ class Evidence:
     def before(cls, site: Site, start: Moment) -> Evidence:
         earlier = measures.accepted(site.talks).filter(F.col("start_ts") < moment(start))
         earlier = earlier.select("talk_id", "event_id", "speaker")
+        contacts = measures.experiences(site.attendance, site.ratings.filter(GRADE_IN_RANGE))
         experiences = materialize(
-            measures.experiences(site.attendance, site.ratings.filter(GRADE_IN_RANGE))
-            .join(earlier, "talk_id")
-            .selectExpr(
+            join_evenly(materialize(contacts), earlier, ["talk_id"]).selectExpr(
                 *earlier.columns,
                 "user_id AS login",
                 "int(came) AS visits",
@@ -102,9 +102,12 @@ def train(evidence: Evidence, folder: str) -> None:
     offered = talks.selectExpr(_TALK_ANCHORS).groupBy(*_ANCHOR).agg(F.expr("count(*) AS talks"))
     # The visit that founded a tie says nothing about what the tie leads to.
     founding = "int(kind IN ('liked', 'heard'))"
-    chances = f"sum(double(talks - {founding})) + 1 / {UNTESTED_RATE}"
-    rate = f"(sum(visits - {founding}) + 1) / ({chances}) AS rate"
-    rates = join_summary(evidence.ties, offered, _ANCHOR).groupBy("kind").agg(F.expr(rate))
+    chances = f"sum(people * double(talks - {founding})) + 1 / {UNTESTED_RATE}"
+    rate = f"(sum(visits - people * {founding}) + 1) / ({chances}) AS rate"
+    tied = evidence.ties.groupBy(*_ANCHOR, "kind").agg(
+        F.expr("count(*) AS people"), F.expr("sum(visits) AS visits")
+    )
+    rates = tied.join(offered, _ANCHOR).groupBy("kind").agg(F.expr(rate))
     rates.write.parquet(f"{folder}/rates")
 
     venues = talks.selectExpr("*", "struct(event_id) AS venue")
@@ -131,15 +134,16 @@ def recommend(ties: DataFrame, candidates: DataFrame, folder: str, limit: int) -
     weighted = ties.join(spark.read.parquet(f"{folder}/rates"), "kind", "left")
     if limit > 0:
         best = first_rows(offers, _ANCHOR, [F.desc("appeal"), "talk_id"], limit).drop("pos")
-        reached = join_summary(weighted, best, _ANCHOR)
+        reached = join_evenly(weighted, best, _ANCHOR, matches=limit)
+        # One shuffle serves scoring and ranking. A person has at most three rows per candidate.
+        reached = reached.repartition(tasks_for(spark, ties.count() * limit), "login")
     else:
         reached = join_many(offers, weighted, _ANCHOR)
     score = F.expr(f"max(coalesce(rate, {UNTESTED_RATE}) * appeal) AS score")
     scored = reached.groupBy("login", "talk_id").agg(score)
     top = first_rows(scored, ["login"], [F.desc("score"), "talk_id"], limit)
-    return with_card(
-        top.select("login", "pos", "talk_id", "score"), candidates, SPEAKER_CARD, "score"
-    )
+    carded = join_evenly(materialize(top), candidates, ["talk_id"])
+    return carded.selectExpr("login", "pos", *SPEAKER_CARD, "score")
 
 
 def backtest(site: Site, start: Moment, end: Moment, limit: int, folder: str) -> common.Backtest:
@@ -154,11 +158,12 @@ def backtest(site: Site, start: Moment, end: Moment, limit: int, folder: str) ->
     advice = write_table(
         recommend(evidence.ties, candidates, folder, limit), f"{folder}/recommendations"
     )
-    came = (
-        site.attendance.join(candidates, "talk_id", "left_semi")
-        .selectExpr("user_id AS login", "talk_id AS talk")
-        .join(site.users.filter("role = 'usr'"), "login", "left_semi")
+    came = measures.of_talks(site.attendance, candidates).selectExpr(
+        "user_id AS login", "talk_id AS talk"
     )
-    hits = came.join(advice, ["login", "talk"], "left").groupBy("login").agg(F.count("pos"))
+    # The advice compresses so well that its files would pass for a table small enough to broadcast.
+    followed = came.join(advice.hint("merge"), ["login", "talk"], "left")
+    hits = followed.groupBy("login").agg(F.count("pos"))
+    hits = hits.join(site.users.filter("role = 'usr'"), "login", "left_semi")
     hit_rate = hits.toDF("login", "hits").selectExpr("avg(int(hits > 0))").first()[0]
     return common.report(advice, {"hit_rate": hit_rate}, folder)

@@ -8,10 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.functions.conditions import is_among
+from lectern.operators.partitions import task_rows, tasks_for
 from lectern.sources.scratch import measure
 
 # How many rows of one key stay together when a crowded key is split.
 ROWS_PER_SALT = 1024
+# Shares of a hot key are smaller than a task, since several may hash to the same one.
+SHARES_PER_TASK = 8
+# How many rows of such a share are sampled to find the hot keys.
+SAMPLED_PER_SHARE = 50
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -84,6 +90,45 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return salted.drop("_shares").join(copied.drop("_shares"), [*keys, "_salt"]).drop("_salt")
 
 
+def join_evenly(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], matches: int = 1
+) -> DataFrame:
+    """Inner join in tasks of bounded output. ``other`` has up to ``matches`` rows per key.
+
+    Adaptive execution sizes tasks by their compressed input and leaves a hot key whole up to
+    hundreds of megabytes, which are gigabytes once joined and sorted or grouped. Here the tasks
+    grow in number with the rows, and a hot key is salted by a hash of the row. A sample decides
+    only that layout, never the result; it reads ``rows`` once more, so they should be stored.
+    """
+    spark, keys = rows.sparkSession, list(keys)
+    if matches > ROWS_PER_SALT:
+        # So generous a bound may be far from the truth, and would ask for countless idle tasks.
+        matches = other.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
+    rows, hashed = rows.dropna(subset=keys), f"xxhash64({', '.join(keys)})"
+    size, hot_keys = _key_shares(rows, hashed, task_rows(spark) / matches / SHARES_PER_TASK)
+    if size * matches <= task_rows(spark):
+        return rows.join(other, keys)
+    extra = (f"if({is_among(hashed, found)}, {n - 1}, 0)" for n, found in hot_keys.items())
+    shares = " + ".join(["1L", *extra])
+    own_share = F.expr(f"pmod(xxhash64({', '.join(rows.columns)}), {shares})")
+    every_share = F.expr(f"explode(sequence(0L, {shares} - 1))")
+    tasks, places = tasks_for(spark, size * matches), [*keys, "_salt"]
+    salted = rows.withColumn("_salt", own_share).repartition(tasks, *places)
+    copied = other.withColumn("_salt", every_share).repartition(tasks, *places)
+    return salted.join(copied.hint("merge"), places).drop("_salt")
+
+
+def _key_shares(rows: DataFrame, key: str, share: float) -> tuple[float, dict[int, list[int]]]:
+    """The estimated number of rows, and the keys with over ``share`` by the shares they need."""
+    fraction = min(SAMPLED_PER_SHARE / share, 1.0)
+    sampled = rows.sample(fraction, seed=1).groupBy(F.expr(f"{key} AS key"))
+    sizes = sampled.agg(F.expr(f"count(*) / {fraction}D AS size"))
+    shares = F.expr(f"bigint(pow(2, ceil(log2(greatest(size / {max(share, 1)}D, 1)))))")
+    tiers = sizes.withColumn("shares", shares).groupBy("shares")
+    found = tiers.agg(F.sum("size"), F.expr("collect_list(if(shares > 1, key, NULL))")).collect()
+    return sum(size for _, size, _ in found), {n: hot for n, _, hot in found if hot}
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as a SQL expression says (at least once), in bounded arrays."""
     chunks = f"explode(sequence(CAST({times} AS bigint), 1L, -{ROWS_PER_SALT}L))"

@@ -1,8 +1,10 @@
-"""Choosing how many tasks a small input gets."""
+"""Choosing how many tasks an input gets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 # With fewer lines than this, starting a task and writing its file costs more than it saves.
 LINES_PER_TASK = 10_000
@@ -15,3 +17,13 @@ def spread(lines: DataFrame) -> DataFrame:
         return lines
     tasks = min(cores, lines.count() // LINES_PER_TASK)
     return lines.repartition(tasks) if tasks > splits else lines
+
+
+def task_rows(spark: SparkSession) -> int:
+    """How many rows one task should sort or group: ``spark.lectern.taskRows``."""
+    return int(spark.conf.get("spark.lectern.taskRows", "1000000"))
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """Enough tasks for this many rows, and to keep the cores busy."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows(spark)))

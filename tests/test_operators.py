@@ -92,6 +92,18 @@ def test_join_many_and_repeat_rows(spark, monkeypatch):
     assert_same_rows(joins.repeat_rows(counts, "n"), [row for row in right for _ in range(row[1])])
 
 
+@pytest.mark.parametrize("task_rows", ["40", "1000"])
+def test_join_evenly_equals_a_plain_join(spark, configure, task_rows):
+    configure({"spark.lectern.taskRows": task_rows})
+    left = [(key, at % 30) for key, at, _ in _keyed_rows()]
+    right = [("hot", 1), ("hot", 1), ("hot", 4), ("", 9), (None, 2), ("other", 5)]
+    rows = spark.createDataFrame(left, "key string, at int")
+    other = spark.createDataFrame(right, "key string, n int")
+    expected = [(k, at, n) for k, at in left for key, n in right if k == key and k is not None]
+    assert_same_rows(joins.join_evenly(rows, other, ["key"], matches=2), expected)
+    assert joins.join_evenly(rows.limit(0), other, ["key"]).isEmpty()
+
+
 def test_rows_without_a_key_are_spread_and_match_nothing(spark, configure, as_if_large):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(100).selectExpr("id", "if(id = 0, '7', NULL) AS key")
