@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -67,6 +68,23 @@ def into_store(
     return writer.option("checkpointLocation", str(checkpoint_folder))
 
 
+def limit_broadcasts(batch: DataFrame) -> SparkSession:
+    """The stream's own copy of the session, set to ``spark.lectern.batchBroadcastBytes`` at most.
+
+    A batch of commands takes hundreds of joins, and each one would fetch its smaller table to the
+    driver anew. The session that started the stream keeps its settings.
+    """
+    spark, setting = batch.sparkSession, "spark.sql.autoBroadcastJoinThreshold"
+    limits = spark.conf.get(setting), spark.conf.get("spark.lectern.batchBroadcastBytes", "1m")
+    spark.conf.set(setting, min(limits, key=_in_bytes))
+    return spark
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -15,7 +15,7 @@ from lectern.jobs.ingest import ingest
 from lectern.jobs.replies import ingest_and_reply
 from lectern.sources.store import Store
 from lectern.sources.totals import added_up
-from lectern.streaming.batches import arriving, first_seen, into_store
+from lectern.streaming.batches import arriving, first_seen, into_store, limit_broadcasts
 
 
 def stream_ingest(
@@ -37,7 +37,11 @@ def stream_ingest(
     apply_batch = partial(ingest, secret=secret)
     if reply_folder is not None:
         apply_batch = partial(ingest_and_reply, secret=secret, reply_folder=reply_folder)
-    return into_store(commands, store_folder, checkpoint_folder, apply_batch)
+
+    def commit(store: Store, batch: DataFrame, **marks: str) -> None:
+        apply_batch(Store(limit_broadcasts(batch), store.folder, store.version), batch, **marks)
+
+    return into_store(commands, store_folder, checkpoint_folder, commit)
 
 
 def stream_command_traffic(

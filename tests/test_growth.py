@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern.models import recommendations
-from lectern.sources.exports import STATE_TABLES, Export
+from lectern.sources.exports import Export, STATE_TABLES
+from lectern.streaming import commands
+from lectern.streaming.batches import catch_up
 from tests import made_up
 from tests.made_up import DAY_ONE
 from tests.support import assert_same_rows
@@ -48,3 +50,20 @@ def test_a_talk_recommended_to_everyone_is_shared_among_tasks(spark, tmp_path, s
     assert result.metrics == {"hit_rate": 1}
     files = result.predictions.groupBy(F.input_file_name()).count().collect()
     assert max(size for _, size in files) < len(PEOPLE) / 2
+
+
+@pytest.mark.parametrize(("outside", "inside"), [("10MB", "1m"), ("256k", "256k"), ("-1", "-1")])
+def test_a_command_stream_broadcasts_little(
+    spark, tmp_path, monkeypatch, configure, outside, inside
+):
+    setting, seen = "spark.sql.autoBroadcastJoinThreshold", []
+    configure({setting: outside})
+
+    def note(store, batch, **_):
+        seen.extend(session.conf.get(setting) for session in (store.spark, batch.sparkSession))
+
+    monkeypatch.setattr(commands, "ingest_and_reply", note)
+    made_up.write_file(tmp_path / "in" / "1.parquet", "command_log", made_up.as_log(["{}"]))
+    folders = (tmp_path / name for name in ("in", "store", "checkpoint"))
+    catch_up(commands.stream_ingest(spark, *folders, made_up.SECRET, tmp_path / "replies"))
+    assert seen == [inside, inside] and spark.conf.get(setting) == outside
