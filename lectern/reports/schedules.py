@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.times import Moment, moment
-from lectern.operators.joins import join_many, join_summary, union_all
+from lectern.operators.joins import join_evenly, join_many, join_summary, union_all
 from lectern.operators.ordered import first_rows, numbered
 from lectern.reports.cards import CARD
 from lectern.reports.measures import accepted, only
@@ -21,9 +21,11 @@ def earliest_per_login(followers: DataFrame, talks: DataFrame, key: str, limit:
     """For each ``login`` in ``followers``, the first talks among those with a ``key`` it follows.
 
     With a limit, only each key's own first talks can qualify, so the rest never join.
+    ``followers`` is read twice, so it should be stored.
     """
     if limit > 0:
-        pairs = join_summary(followers, first_rows(talks, [key], BY_START, limit).drop("pos"), key)
+        earliest = first_rows(talks, [key], BY_START, limit).drop("pos")
+        pairs = join_evenly(followers, earliest, [key], matches=limit)
     else:
         pairs = join_many(talks, followers, [key])
     return first_rows(pairs, ["login"], BY_START, limit)

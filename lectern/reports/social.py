@@ -30,7 +30,7 @@ def friends_talks(
     followers = friends_of(friendships, login).selectExpr("login", "friend AS speaker")
     given = accepted(talks).filter(starts_between(start, end))
     cards = given.select("speaker", "talk_id", "start_ts", "title", "room")
-    listed = earliest_per_login(followers, cards, "speaker", limit)
+    listed = earliest_per_login(materialize(followers), cards, "speaker", limit)
     return listed.selectExpr("login", "pos", *SPEAKER_CARD)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern.models import recommendations
+from lectern.reports import schedules
 from lectern.sources.exports import Export, STATE_TABLES
 from lectern.streaming import commands
 from lectern.streaming.batches import catch_up
@@ -67,3 +68,14 @@ def test_a_command_stream_broadcasts_little(
     folders = (tmp_path / name for name in ("in", "store", "checkpoint"))
     catch_up(commands.stream_ingest(spark, *folders, made_up.SECRET, tmp_path / "replies"))
     assert seen == [inside, inside] and spark.conf.get(setting) == outside
+
+
+def test_the_plans_of_one_large_event_are_sorted_by_many_tasks(spark, monkeypatch, small_tasks):
+    ranked, first_rows = [], schedules.first_rows
+    monkeypatch.setattr(schedules, "first_rows", lambda *a: ranked.append(a[0]) or first_rows(*a))
+    talks = made_up.frame(spark, "talks", [_talk(name) for name in "abcd"])
+    sign_ups = made_up.frame(spark, "registrations", [(p, "fair") for p in PEOPLE])
+    plan = schedules.user_plan(sign_ups, talks, JUNE, 2).select("login", "pos", "talk")
+    assert_same_rows(plan, [(p, *entry) for p in PEOPLE for entry in enumerate("ab", 1)])
+    assert _largest_share(ranked[-1]) < 0.5
+    assert schedules.user_plan(sign_ups, talks, JUNE, 10**9).count() == 4 * len(PEOPLE)
