@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from pathlib import Path
+from threading import Lock
 from urllib.parse import urlparse
 
 import pytest
@@ -10,6 +12,7 @@ from pyarrow.dataset import dataset
 from lectern.session import start_session
 from lectern.sources import scratch
 from tests import made_up
+from tests.support import rows_moved
 
 
 @pytest.fixture(scope="session")
@@ -71,6 +74,21 @@ def scratch_sizes(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def moved(monkeypatch):
+    """The ``rows_moved`` for all the intermediate tables that are written during a test."""
+    totals, write_table, lock = Counter(), scratch.write_table, Lock()
+
+    def counting(rows, path):
+        table = write_table(rows, path)
+        with lock:
+            totals.update(rows_moved(rows))
+        return table
+
+    monkeypatch.setattr(scratch, "write_table", counting)
+    return totals
+
+
 def _sample(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("TEST_DATA_DIR does not name the folder of the sample exports")

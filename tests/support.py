@@ -52,3 +52,22 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was executed."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_moved(frame: DataFrame) -> Counter:
+    """How many rows running a frame has ``shuffled``, and how many its joins have ``joined``."""
+    frame.collect()
+    moved, waiting = Counter(), [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        name, children = step.nodeName(), step.children()
+        waiting += [children.apply(n) for n in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(step.plan())
+        elif name == "Exchange":
+            moved["shuffled"] += step.metrics().apply("shuffleRecordsWritten").value()
+        elif "Join" in name:
+            moved["joined"] += step.metrics().apply("numOutputRows").value()
+    return moved

@@ -6,7 +6,7 @@ All people, passwords and talks here are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.models import recommendations
+from lectern.models import recommendations, segments
 from lectern.reports import schedules
 from lectern.sources.exports import Export, STATE_TABLES
 from lectern.streaming import commands
@@ -79,3 +79,12 @@ def test_the_plans_of_one_large_event_are_sorted_by_many_tasks(spark, monkeypatc
     assert_same_rows(plan, [(p, *entry) for p in PEOPLE for entry in enumerate("ab", 1)])
     assert _largest_share(ranked[-1]) < 0.5
     assert schedules.user_plan(sign_ups, talks, JUNE, 10**9).count() == 4 * len(PEOPLE)
+
+
+def test_segments_do_not_shuffle_a_row_per_person_and_word(spark, tmp_path, moved):
+    talks = [_talk(name, title=" ".join(f"{name}{n}" for n in range(40))) for name in "ab"]
+    visits = [(p, "ab"[n % 2]) for n, p in enumerate(PEOPLE)]
+    site = _site(spark, tmp_path, talks=talks, attendance=visits)
+    found = segments.participant_segments(site.users, site.talks, site.attendance, site.ratings, 2)
+    assert_same_rows(found.groupBy("segment").count(), [(1, 300), (2, 300)])
+    assert moved["shuffled"] < 10 * len(visits)
