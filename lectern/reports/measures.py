@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import join_summary, union_all
+from lectern.operators.joins import join_evenly, join_summary, union_all
 
 
 def accepted(talks: DataFrame) -> DataFrame:
@@ -62,8 +62,11 @@ def experiences(attendance: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def of_talks(rows: DataFrame, talks: DataFrame) -> DataFrame:
-    """The check-ins or ratings of some talks, so that no others have to be grouped."""
-    return rows.join(talks.select("talk_id"), "talk_id", "left_semi")
+    """The check-ins or ratings of some talks, so that no others have to be grouped.
+
+    A crowded talk's rows come out in many tasks, so no single one has to group them all.
+    """
+    return join_evenly(rows, talks.select("talk_id").distinct(), ["talk_id"])
 
 
 def witnessed(ratings: DataFrame, attendance: DataFrame, users: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern.models import recommendations, segments
-from lectern.reports import schedules
+from lectern.reports import measures, rankings, schedules
 from lectern.sources.exports import Export, STATE_TABLES
 from lectern.streaming import commands
 from lectern.streaming.batches import catch_up
@@ -88,3 +88,13 @@ def test_segments_do_not_shuffle_a_row_per_person_and_word(spark, tmp_path, move
     found = segments.participant_segments(site.users, site.talks, site.attendance, site.ratings, 2)
     assert_same_rows(found.groupBy("segment").count(), [(1, 300), (2, 300)])
     assert moved["shuffled"] < 10 * len(visits)
+
+
+def test_a_crowded_talk_is_counted_by_many_tasks(spark, monkeypatch, small_tasks):
+    counted, sizes = [], measures.audience_sizes
+    monkeypatch.setattr(measures, "audience_sizes", lambda r: counted.append(r) or sizes(r))
+    talks = made_up.frame(spark, "talks", [_talk("hit"), _talk("unseen")])
+    visits = [(p, "hit") for p in PEOPLE] * 2 + [(None, "unseen"), ("ann", None), ("ann", "gone")]
+    top = rankings.most_popular_talks(talks, made_up.frame(spark, "attendance", visits), JUNE, JUNE)
+    assert_same_rows(top.select("talk", "attendees"), [("hit", len(PEOPLE)), ("unseen", 0)])
+    assert _largest_share(*counted) < 0.5
