@@ -6,6 +6,8 @@ All people, passwords and talks here are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
+from lectern.answers.history import History
+from lectern.commands.replay import Replay
 from lectern.models import recommendations, segments
 from lectern.reports import measures, rankings, schedules
 from lectern.sources.exports import Export, STATE_TABLES
@@ -13,7 +15,7 @@ from lectern.streaming import commands
 from lectern.streaming.batches import catch_up
 from tests import made_up
 from tests.made_up import DAY_ONE
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_moved
 
 PEOPLE = [f"person{n}" for n in range(600)]
 JUNE = DAY_ONE.replace(month=6)
@@ -98,3 +100,11 @@ def test_a_crowded_talk_is_counted_by_many_tasks(spark, monkeypatch, small_tasks
     top = rankings.most_popular_talks(talks, made_up.frame(spark, "attendance", visits), JUNE, JUNE)
     assert_same_rows(top.select("talk", "attendees"), [("hit", len(PEOPLE)), ("unseen", 0)])
     assert _largest_share(*counted) < 0.5
+
+
+def test_a_resumed_session_joins_once_for_all_its_answers(spark, odd_site, configure):
+    configure({"spark.lectern.singleTaskRows": "150"})
+    log = made_up.frame(spark, "command_log", made_up.random_log(seed=8, length=200))
+    history = History(Replay(log, made_up.SECRET, Export(spark, odd_site).tables()))
+    for shared in (history.periods, history.counter_changes("turnout_totals")):
+        assert not shared.isEmpty() and not rows_moved(shared)
