@@ -108,3 +108,17 @@ def test_a_resumed_session_joins_once_for_all_its_answers(spark, odd_site, confi
     history = History(Replay(log, made_up.SECRET, Export(spark, odd_site).tables()))
     for shared in (history.periods, history.counter_changes("turnout_totals")):
         assert not shared.isEmpty() and not rows_moved(shared)
+
+
+def test_the_grades_of_a_crowded_talk_are_grouped_by_many_tasks(
+    spark, tmp_path, monkeypatch, small_tasks
+):
+    grouped, experiences = [], measures.experiences
+    monkeypatch.setattr(measures, "experiences", lambda *a: grouped.extend(a) or experiences(*a))
+    visits = [(p, "hit") for p in PEOPLE[:400]]
+    grades = [(p, "hit", 8 if n < 400 else 0) for n, p in enumerate(PEOPLE)]
+    site = _site(spark, tmp_path, talks=[_talk("hit")], attendance=visits, ratings=grades)
+    tables = site.talks, site.ratings, site.attendance, site.users
+    best = rankings.best_talks_attendees(*tables, JUNE, JUNE)
+    assert_same_rows(best.select("talk", "avg_grade"), [("hit", 8.0)])
+    assert max(map(_largest_share, grouped)) < 0.5
