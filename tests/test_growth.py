@@ -122,3 +122,9 @@ def test_the_grades_of_a_crowded_talk_are_grouped_by_many_tasks(
     best = rankings.best_talks_attendees(*tables, JUNE, JUNE)
     assert_same_rows(best.select("talk", "avg_grade"), [("hit", 8.0)])
     assert max(map(_largest_share, grouped)) < 0.5
+
+
+def test_callers_are_looked_up_once_for_all_tables(spark):
+    log = made_up.frame(spark, "command_log", made_up.random_log(seed=8, length=200))
+    admitted = Replay(log, made_up.SECRET).admitted("organizer", "user")
+    assert not admitted.isEmpty() and not rows_moved(admitted)
