@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.conditions import is_among
@@ -53,13 +53,17 @@ def join_optional(rows: DataFrame, parents: DataFrame, key: str, spread: str) ->
     return joined.drop("_parent_key")
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest measured size worth broadcasting: ``spark.lectern.broadcastBytes``."""
+    return int(spark.conf.get("spark.lectern.broadcastBytes", str(32 << 20)))
+
+
 def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
     """Mark a table for broadcast if its measured size is within ``spark.lectern.broadcastBytes``.
 
     Beyond that a join with it shuffles, and adaptive execution splits the hot keys.
     """
-    limit = int(table.sparkSession.conf.get("spark.lectern.broadcastBytes", str(32 << 20)))
-    return F.broadcast(table) if size <= limit else table
+    return F.broadcast(table) if size <= broadcast_bytes(table.sparkSession) else table
 
 
 def side_table(rows: DataFrame, extra_bytes: str = "0") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lectern.functions.conditions import is_among
-from lectern.operators.joins import join_summary, union_all
+from lectern.operators.joins import broadcast_bytes, join_summary, union_all
 from lectern.operators.ordered import first_rows
 from lectern.reports.measures import accepted
 from lectern.sources.scratch import materialize, measure
@@ -32,20 +32,26 @@ _SIGN_UP = ["event_id", "user_id"]
 
 
 def _recall(store: Store, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``batch`` with ``is_new`` true, and the ledger's rows for the same keys with it false."""
-    batch, found = measure(batch, days="collect_set(day_number)")
+    """The ``batch`` with ``is_new`` true, and the ledger's rows for the same keys with it false.
+
+    A batch too large to broadcast gets all ledger rows of its days. Picking its own would take a
+    shuffle of both sides ahead of the one that groups them, after which the others drop out.
+    """
+    key_bytes = f"coalesce(sum(32 + octet_length({' || '.join(keys)})), 0)"
+    batch, found = measure(batch, days="collect_set(day_number)", bytes=key_bytes)
     known = batch.selectExpr("*", "true AS is_new")
     if not store.has("ledger"):
         return known
-    same_days = store.read("ledger").filter(is_among("day_number", found["days"]))
-    earlier = same_days.join(batch, keys, "left_semi")
+    earlier = store.read("ledger").filter(is_among("day_number", found["days"]))
+    if found["bytes"] <= broadcast_bytes(store.spark):
+        earlier = earlier.join(F.broadcast(batch), keys, "left_semi")
     return known.unionByName(earlier.selectExpr("*", "false AS is_new"))
 
 
-def _distinct(known: DataFrame) -> DataFrame:
-    """Each recalled row once. It ``is_new`` only if the ledger lacks it."""
+def _unseen(known: DataFrame) -> DataFrame:
+    """Each recalled row that the ledger lacks, once."""
     grouped = known.groupBy(*known.drop("is_new").columns)
-    return materialize(grouped.agg(F.expr("min(is_new) AS is_new")))
+    return materialize(grouped.agg(F.expr("min(is_new) AS is_new")).filter("is_new"))
 
 
 def _publish(store: Store, known: DataFrame, figures: dict[str, Amendment], marks: dict) -> None:
@@ -66,8 +72,8 @@ def stream_most_popular_talks(
     programme = accepted(talks).selectExpr("talk_id", f"{_DAY} AS day_number")
 
     def commit(store: Store, batch: DataFrame, **marks: str) -> None:
-        visits = _distinct(_recall(store, batch.distinct().join(programme, "talk_id"), _VISIT))
-        arrivals = visits.filter("is_new").selectExpr(
+        visits = _unseen(_recall(store, batch.distinct().join(programme, "talk_id"), _VISIT))
+        arrivals = visits.selectExpr(
             "date_from_unix_date(day_number) AS day", "talk_id", "1L AS attendees"
         )
         audiences = added_up(store, "audiences", arrivals, ["day", "talk_id"])
@@ -119,6 +125,7 @@ def stream_best_talks(
 def _grade_changes(known: DataFrame, organizers: DataFrame) -> DataFrame:
     """What each person and talk adds to the counters: its share now less its share before."""
     states = known.groupBy(*_VISIT).agg(
+        F.expr("max(is_new) AS has_news"),
         F.expr("max(came) AS came"),
         F.expr("max(came AND NOT is_new) AS came_before"),
         F.expr("sum(grades) AS grades"),
@@ -131,7 +138,7 @@ def _grade_changes(known: DataFrame, organizers: DataFrame) -> DataFrame:
         now = f"if(organizes OR came, {name}, 0)"
         before = f"if(organizes OR came_before, {name}_before, 0)"
         changes += [f"{name} - {name}_before AS {name}", f"{now} - {before} AS attendee_{name}"]
-    graded = states.filter("grades > 0").join(organizers, "user_id", "left")
+    graded = states.filter("has_news AND grades > 0").join(organizers, "user_id", "left")
     return graded.selectExpr("talk_id", *changes)
 
 
@@ -146,25 +153,45 @@ def stream_absentee_count(
     programme = accepted(talks).filter("event_id IS NOT NULL")
     venues = programme.select("talk_id", "event_id")
     opening_days = programme.groupBy("event_id").agg(F.expr(f"min({_DAY}) AS day_number"))
+    dated_venues = join_summary(venues, opening_days, "event_id")
 
     def commit(store: Store, batch: DataFrame, **marks: str) -> None:
         # A row without a talk is a sign-up; a check-in takes the event of its talk.
-        check_ins = batch.select(*_VISIT).join(venues, "talk_id")
-        contacts = batch.filter("talk_id IS NULL").unionByName(check_ins).distinct()
-        known = _distinct(
-            _recall(store, join_summary(contacts, opening_days, "event_id"), _SIGN_UP)
-        )
-        sign_ups = known.filter("talk_id IS NULL").selectExpr(*_SIGN_UP, "is_new AS new_sign_up")
-        kept = known.filter("talk_id IS NOT NULL").join(sign_ups, _SIGN_UP)
-        joining = sign_ups.filter("new_sign_up").groupBy("event_id").count()
+        check_ins = batch.select(*_VISIT).join(dated_venues, "talk_id")
+        sign_ups = join_summary(batch.filter("talk_id IS NULL"), opening_days, "event_id")
+        known = _turnout_news(_recall(store, sign_ups.unionByName(check_ins), _SIGN_UP))
+        joining = known.filter("talk_id IS NULL").groupBy("event_id").count()
         # The first batch gives every talk its row.
         expected = join_summary(venues, joining, "event_id", "inner" if store.version else "left")
-        coming = kept.filter("is_new OR new_sign_up")
+        coming = known.filter("talk_id IS NOT NULL AND signed_up")
         changes = expected.selectExpr(
             *venues.columns, "count AS registered", "0L AS present", "count AS absent"
         ).union(coming.selectExpr(*venues.columns, "0L", "1L", "-1L"))
         absentees = added_up(store, "absentees", changes, venues.columns)
-        _publish(store, known, {"absentees": absentees}, marks)
+        _publish(store, known.drop("signed_up"), {"absentees": absentees}, marks)
 
     arrivals = union_all([registrations.dropna(), attendance.dropna()])
     return into_store(arrivals, store_folder, checkpoint_folder, commit)
+
+
+def _turnout_news(known: DataFrame) -> DataFrame:
+    """The new sign-ups and check-ins, and the earlier check-ins that a new sign-up makes count.
+
+    Each comes once and says whether its person has ``signed_up``. One grouping settles all that,
+    and a person's list is never longer than the event's programme.
+    """
+    people = known.groupBy(*_SIGN_UP, "day_number").agg(
+        F.expr("min(is_new) FILTER (WHERE talk_id IS NULL) AS new_sign_up"),
+        F.expr("collect_set(talk_id) FILTER (WHERE is_new) AS arrived"),
+        F.expr("collect_set(talk_id) FILTER (WHERE NOT is_new) AS earlier"),
+    )
+    entries = people.selectExpr(
+        *_SIGN_UP,
+        "day_number",
+        "new_sign_up IS NOT NULL AS signed_up",
+        """inline(array(
+            (true AS is_new, array_except(arrived, earlier) AS talks),
+            (true AS is_new, if(new_sign_up, array(string(NULL)), NULL) AS talks),
+            (false AS is_new, if(new_sign_up, earlier, NULL) AS talks)))""",
+    )
+    return materialize(entries.selectExpr("* EXCEPT (talks)", "explode(talks) AS talk_id"))

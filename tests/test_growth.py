@@ -11,8 +11,9 @@ from lectern.commands.replay import Replay
 from lectern.models import recommendations, segments
 from lectern.reports import measures, rankings, schedules
 from lectern.sources.exports import Export, STATE_TABLES
-from lectern.streaming import commands
-from lectern.streaming.batches import catch_up
+from lectern.sources.store import Store
+from lectern.streaming import boards, commands
+from lectern.streaming.batches import arriving, catch_up
 from tests import made_up
 from tests.made_up import DAY_ONE
 from tests.support import assert_same_rows, rows_moved
@@ -128,3 +129,21 @@ def test_callers_are_looked_up_once_for_all_tables(spark):
     log = made_up.frame(spark, "command_log", made_up.random_log(seed=8, length=200))
     admitted = Replay(log, made_up.SECRET).admitted("organizer", "user")
     assert not admitted.isEmpty() and not rows_moved(admitted)
+
+
+def test_large_batches_of_check_ins_are_grouped_once(spark, tmp_path, configure, moved):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.lectern.broadcastBytes": "0"})
+    talks = made_up.frame(spark, "talks", [_talk("a"), _talk("b")])
+    deliveries = {
+        "registrations": [[(p, "fair") for p in group] for group in (PEOPLE[:20], PEOPLE[10:50])],
+        "attendance": [[(p, "a") for p in PEOPLE[5:]], [(p, t) for p in PEOPLE[8:] for t in "ab"]],
+    }
+    targets = tmp_path / "store", tmp_path / "checkpoint"
+    for n in range(2):
+        for table, batches in deliveries.items():
+            made_up.write_file(tmp_path / table / f"{n}.parquet", table, batches[n])
+        streams = (arriving(spark, table, tmp_path / table) for table in deliveries)
+        catch_up(boards.stream_absentee_count(*streams, talks, *targets))
+    counts = Store(spark, targets[0]).read("absentees")
+    assert_same_rows(counts, [("a", "fair", 50, 45, 5), ("b", "fair", 50, 42, 8)])
+    assert moved["shuffled"] < 3 * sum(map(len, deliveries["attendance"]))
