@@ -11,13 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import join_summary, union_all
+from lectern.operators.joins import join_summary, repeat_rows, union_all
 from lectern.operators.ordered import first_rows
 from lectern.schema import BEFORE_LOG
 from lectern.sources.scratch import materialize
 
 PAIR = ["low", "high"]
 
+_MUTUAL = "min(sender = low) <> max(sender = low) OR (low = high AND count(*) > 1) AS mutual"
+
 
 def with_pair(rows: DataFrame, one: str = "sender", other: str = "receiver") -> DataFrame:
     """Add the two logins in sorted order, so that both directions share the key ``PAIR``."""
@@ -28,8 +30,7 @@ def with_pair(rows: DataFrame, one: str = "sender", other: str = "receiver") ->
 
 def friend_pairs(requests: DataFrame) -> DataFrame:
     """``user1, user2``: each friendship once, smaller login first. It does not read ``seq``."""
-    mutual = "min(sender = low) <> max(sender = low) OR (low = high AND count(*) > 1) AS mutual"
-    pairs = with_pair(requests).groupBy(*PAIR).agg(F.expr(mutual))
+    pairs = with_pair(requests).groupBy(*PAIR).agg(F.expr(_MUTUAL))
     return pairs.filter("mutual").selectExpr("low AS user1", "high AS user2")
 
 
@@ -69,11 +70,26 @@ def pending_requests(requests: DataFrame) -> DataFrame:
     return join_summary(with_pair(requests), friends, PAIR, "left_anti").drop(*PAIR)
 
 
+def _unanswered(requests: DataFrame) -> DataFrame:
+    """``pending_requests`` without ``seq``, in one shuffle: those of one pair are all alike."""
+    pairs = with_pair(requests).groupBy(*PAIR)
+    counted = pairs.agg(
+        F.expr(_MUTUAL),
+        F.expr("max(sender = low) AS from_low"),
+        F.expr("max(receiver = low) AS to_low"),
+        F.expr("count(*) AS copies"),
+    )
+    return repeat_rows(counted.filter("mutual IS NOT TRUE"), "copies").selectExpr(
+        "CASE from_low WHEN true THEN low WHEN false THEN high END AS sender",
+        "CASE to_low WHEN true THEN low WHEN false THEN high END AS receiver",
+    )
+
+
 def graph_tables(requests: DataFrame) -> dict[str, DataFrame]:
     """The two tables of a store that follow from a whole history of requests."""
     return {
         "friendships": mutual_friendships(requests).select("user1", "user2"),
-        "pending_requests": pending_requests(requests).select("sender", "receiver"),
+        "pending_requests": _unanswered(requests),
     }
 
 

@@ -194,7 +194,7 @@ class Store:
 
     def _write(self, table: str, rows: DataFrame, kept: tuple = (), generation: int = 0) -> dict:
         path = f"tables/{table}/{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{path}")
+        rows.write.parquet(f"{self.folder}/{path}", compression="zstd")
         parts = [*kept, {"path": path, "generation": generation}]
         return {"schema": rows.schema.jsonValue(), "parts": parts}
 

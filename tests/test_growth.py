@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lectern.answers.history import History
 from lectern.commands.replay import Replay
+from lectern.graph.friendships import graph_tables
 from lectern.models import recommendations, segments
 from lectern.reports import measures, rankings, schedules
 from lectern.sources.exports import Export, STATE_TABLES
@@ -147,3 +148,13 @@ def test_large_batches_of_check_ins_are_grouped_once(spark, tmp_path, configure,
     counts = Store(spark, targets[0]).read("absentees")
     assert_same_rows(counts, [("a", "fair", 50, 45, 5), ("b", "fair", 50, 42, 8)])
     assert moved["shuffled"] < 3 * sum(map(len, deliveries["attendance"]))
+
+
+def test_stored_pending_requests_take_one_shuffle(spark, small_tasks):
+    waiting = [(p, "star") for p in PEOPLE] + [("b", "a"), ("b", "a"), ("c", "c")]
+    waiting += [(None, "d"), ("e", None), (None, None), (None, None)]
+    answered = [("f", "g"), ("g", "f"), ("f", "g"), ("h", "h"), ("h", "h")]
+    requests = [(seq, *pair) for seq, pair in enumerate(waiting + answered)]
+    pending = graph_tables(made_up.frame(spark, "friend_requests", requests))["pending_requests"]
+    assert rows_moved(pending)["shuffled"] <= len(requests)
+    assert_same_rows(pending, waiting)
