@@ -33,7 +33,7 @@ def validated_load(tables: Mapping[str, DataFrame], store_folder: str) -> Store:
     """Publish the rows of ``tables`` that obey the schema's rules and whose parents do too.
 
     Of otherwise loadable rows with one key the first wins: by a column ``place`` if their table
-    has one, and else as they are read. Friendships and pending requests follow from the loaded
+    has one, and then as they are read. Friendships and pending requests follow from the loaded
     requests, so further commands can be applied to the store. It also gets ``refused_rows`` (each
     as JSON with its reason, without passwords) and ``load_summary`` (the number of rows per table
     and outcome).
@@ -47,8 +47,8 @@ def validated_load(tables: Mapping[str, DataFrame], store_folder: str) -> Store:
         rows = tables[name]
         if name not in KEYS:
             return materialize(with_load_outcome(name, rows.drop("place"), loaded))
-        if "place" not in rows.columns:
-            rows = rows.withColumn("place", F.monotonically_increasing_id())
+        given = ["place"] if "place" in rows.columns else []
+        rows = rows.withColumn("place", F.struct(*given, F.monotonically_increasing_id()))
         checked = materialize(with_load_outcome(name, rows, loaded))
         return with_first_claims(name, checked).drop("place")
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import join_optional, union_all
+from lectern.operators.joins import join_optional, side_table, union_all
 from lectern.schema import COLUMNS, GRADE_IN_RANGE, ROLES, STATUSES
 from lectern.sources.scratch import materialize, measure
 
@@ -131,13 +131,13 @@ def with_load_outcome(name: str, rows: DataFrame, parents: Mapping[str, DataFram
     linked, spread = rows, f"xxhash64({', '.join(rows.columns)})"
     for link in LINKS:
         if link.table == name:
-            found = f"_has_{link.column}"
-            window = ("begin_ts", "end_ts") if link.parent == "conf_events" else ()
-            keys = parents[link.parent].selectExpr(
-                f"{KEYS[link.parent]} AS {link.column}", f"true AS {found}", *window
-            )
-            linked = join_optional(linked, keys, link.column, spread)
-            missing_parent.append(f"{link.column} IS NOT NULL AND {found} IS NULL")
+            flag = f"_lacks_{link.column}"
+            unknown = _unknown_keys(rows, link, parents[link.parent], flag)
+            linked = join_optional(linked, unknown, link.column, spread)
+            missing_parent.append(flag)
+    if name == "talks":
+        windows = parents["conf_events"].select("event_id", "begin_ts", "end_ts")
+        linked = join_optional(linked, windows, "event_id", spread)
     rules = {
         "bad_value": bad_value,
         "missing_parent": missing_parent,
@@ -149,6 +149,17 @@ def with_load_outcome(name: str, rows: DataFrame, parents: Mapping[str, DataFram
     return linked.selectExpr(*rows.columns, f"CASE {branches} ELSE 'loaded' END AS outcome")
 
 
+def _unknown_keys(rows: DataFrame, link: Link, parent: DataFrame, flag: str) -> DataFrame:
+    """The keys that ``rows`` name and ``parent`` lacks, each with a true ``flag``.
+
+    Only distinct keys are shuffled to find them. While they are few, the rows stay where they are.
+    """
+    named = rows.select(link.column).dropna().distinct()
+    known = parent.select(F.col(KEYS[link.parent]).alias(link.column))
+    unknown = named.join(known, link.column, "left_anti").withColumn(flag, F.lit(True))
+    return side_table(unknown, f"octet_length({link.column})")
+
+
 def with_first_claims(name: str, judged: DataFrame) -> DataFrame:
     """Leave each key to the loadable row with the smallest ``place``; later ones are refused as
     ``duplicate_key``. ``judged`` is a written result of ``with_load_outcome``."""

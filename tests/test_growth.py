@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lectern.answers.history import History
 from lectern.commands.replay import Replay
 from lectern.graph.friendships import graph_tables
+from lectern.jobs import loading
 from lectern.models import recommendations, segments
 from lectern.reports import measures, rankings, schedules
 from lectern.sources.exports import Export, STATE_TABLES
@@ -158,3 +159,19 @@ def test_stored_pending_requests_take_one_shuffle(spark, small_tasks):
     pending = graph_tables(made_up.frame(spark, "friend_requests", requests))["pending_requests"]
     assert rows_moved(pending)["shuffled"] <= len(requests)
     assert_same_rows(pending, waiting)
+
+
+def test_of_copies_in_one_place_only_one_is_imported(spark, tmp_path):
+    users = made_up.frame(spark, "users", [("ann", "", "usr")] * 3).withColumn("place", F.lit(1))
+    summary = loading.validated_load({"users": users}, tmp_path / "store").read("load_summary")
+    assert_same_rows(summary, [("users", "loaded", 1), ("users", "duplicate_key", 2)])
+
+
+def test_an_import_checks_references_without_shuffling_rows(spark, tmp_path, small_tasks, moved):
+    talks = [_talk(str(n)) for n in range(20)]
+    visits = [(p, talk[0]) for p in PEOPLE for talk in talks] + [(None, None)]
+    strays = [("stranger", "0"), (PEOPLE[0], "gone")]
+    tables = {"conf_events": [("fair", JUNE, JUNE)], "talks": talks, "attendance": visits + strays}
+    store = loading.load_export(spark, _site(spark, tmp_path, **tables).folder, tmp_path / "store")
+    assert_same_rows(store.tables().attendance, visits)
+    assert moved["shuffled"] < len(visits)
