@@ -235,8 +235,10 @@ REPLACEMENTS: dict[str, Derivation] = {
 
 
 def _with_creation(calls: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
+    """When the key of each call was created. Tables, outcomes and answers all read this."""
     created = parents.selectExpr(f"{parent_key} AS key", "created_seq")
-    return calls.withColumn("key", F.expr(key)).join(created, "key", "left")
+    keyed = calls.selectExpr("seq", "command", "login", "grade", f"{key} AS key")
+    return materialize(keyed.join(created, "key", "left")).withColumn(key, F.col("key"))
 
 
 def _effective(calls: DataFrame, command: str) -> DataFrame:

@@ -175,3 +175,10 @@ def test_an_import_checks_references_without_shuffling_rows(spark, tmp_path, sma
     store = loading.load_export(spark, _site(spark, tmp_path, **tables).folder, tmp_path / "store")
     assert_same_rows(store.tables().attendance, visits)
     assert moved["shuffled"] < len(visits)
+
+
+def test_named_keys_are_looked_up_once_for_outcomes_and_answers(spark):
+    log = made_up.frame(spark, "command_log", made_up.random_log(seed=8, length=700))
+    replay = Replay(log, made_up.SECRET)
+    for table in (replay.attendance, replay.registrations, replay.friend_requests):
+        assert not table.isEmpty() and not rows_moved(table)
