@@ -11,7 +11,7 @@ from lectern.commands.replay import Replay
 from lectern.graph.friendships import graph_tables
 from lectern.jobs import loading
 from lectern.models import recommendations, segments
-from lectern.reports import measures, rankings, schedules
+from lectern.reports import measures, quality, rankings, schedules
 from lectern.sources.exports import Export, STATE_TABLES
 from lectern.sources.store import Store
 from lectern.streaming import boards, commands
@@ -182,3 +182,20 @@ def test_named_keys_are_looked_up_once_for_outcomes_and_answers(spark):
     replay = Replay(log, made_up.SECRET)
     for table in (replay.attendance, replay.registrations, replay.friend_requests):
         assert not table.isEmpty() and not rows_moved(table)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "stay"), [("1000", True), ("0", False)])
+def test_rows_are_judged_in_place_while_few_parents_are_missing(
+    spark, tmp_path, small_tasks, configure, broadcast_bytes, stay
+):
+    configure({"spark.lectern.broadcastBytes": broadcast_bytes})
+    expected = [
+        *[(PEOPLE[0], "a", 5, "loaded"), ("stranger", "a", 5, "missing_parent")] * 2,
+        (None, None, None, "loaded"),
+        (None, "gone", 5, "missing_parent"),
+        ("stranger", "a", 11, "bad_value"),
+    ]
+    site = _site(spark, tmp_path, talks=[_talk("a")], ratings=[row[:3] for row in expected])
+    judged = quality.with_load_outcome("ratings", site.ratings, site.exported_tables())
+    assert (rows_moved(judged)["shuffled"] == 0) == stay
+    assert_same_rows(judged, expected)
