@@ -55,15 +55,18 @@ def link_groups(
     block_sets = min(BLOCK_SETS, single_task_rows(members.sparkSession))
     load = f"greatest(1 / {block_sets}, size(shingles) / {BLOCK_SHINGLES}) AS load"
     sized = sets.dropDuplicates(["node"]).selectExpr("*", "size(shingles) AS size", load)
-    rows = materialize(sized).join(side_table(members), "node")
+    sized = materialize(sized)
+    rows = sized.join(side_table(members), "node")
     electorate = F.expr(f"ceil(count(*) / {VOTERS}) AS per_voter")
     loads = rows.groupBy("group").agg(_blocks(rows, "true").alias("blocks"), electorate)
     crowded, found = measure(loads.filter("blocks > 1").drop("blocks"), groups="count(*)")
-    whole = rows.join(crowded, "group", "left_anti")
+    # Members are marked before they meet their sets, so each step fetches only those it needs.
+    marked = sized.join(side_table(members.join(crowded, "group", "left")), "node")
+    whole = marked.filter("per_voter IS NULL")
     own_tiles = whole.selectExpr("*", "group AS tile", "0 AS side", "0L AS family")
     links = [_compared(own_tiles, threshold, balance=False).drop("family")]
     if found["groups"]:
-        placed = _place(rows.join(crowded, "group"), threshold, count_links)
+        placed = _place(marked.filter("per_voter IS NOT NULL"), threshold, count_links)
         proven = "node", "core_node AS other", "core_copies - copies AS links"
         links.append(placed.filter("is_core").selectExpr(*proven))
         if not (unsettled := placed.filter("has_rim")).isEmpty():

@@ -10,7 +10,7 @@ from lectern.llm import chosen_path, jaccard, queries
 from lectern.llm.components import connected_components
 from lectern.llm.similarity_join import keep_one_per_class, similar_documents
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, similar_pairs, smallest_in_class
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, rows_moved, table_rows
 from tests.test_lost_executors import losing_shuffle_output
 
 
@@ -105,6 +105,16 @@ def test_copies_of_one_form_are_compared_once(spark, monkeypatch):
     assert [rows.count() for rows in dealt] == [2]
 
 
+def test_one_large_group_does_not_fetch_the_sets_of_all_others_again(spark, moved):
+    sets = spark.range(6300).selectExpr(
+        "id AS node", "if(id < 300, 0, id DIV 2) AS group", "1L AS copies"
+    )
+    shingles = sets.selectExpr("node", "sequence(-30L, -1L) || array(node) AS shingles")
+    links = jaccard.link_groups(sets, shingles, 0.8, count_links=True)
+    assert (moved + rows_moved(links))["joined"] < 4 * 6300
+    assert_same_rows(links.groupBy("links").count(), [(299, 300), (1, 6000)])
+
+
 def test_more_runs_are_made_for_a_higher_recall():
     runs = [chosen_path.runs_needed(0.8, recall) for recall in (0.5, 0.9, 0.99, 0.999)]
     assert runs == sorted(set(runs)) and chosen_path.runs_needed(1.0, 0.999) == 1
