@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.models.common import PRIOR_WEIGHT, report, title_words
-from lectern.operators.joins import side_table
+from lectern.operators.joins import broadcast_if_small, side_table
 from lectern.operators.ordered import first_rows
 from lectern.operators.partitions import tasks_for
 from lectern.reports import measures
@@ -78,7 +78,8 @@ def participant_segments(
     if found["people"] > 1:
         uses = by_person.selectExpr("login", f"{_WEIGHT} AS uses", _EACH_WORD)
         rarities = _rarities(uses, found["people"], folder)
-        placed, silhouette = _cluster(_profiles(activity, uses, rarities), segments, seed, folder)
+        profiles = _profiles(activity, uses, rarities, found["people"])
+        placed, silhouette = _cluster(profiles, segments, seed, folder)
         grouped = placed.join(_keywords(placed, experiences, rarities), "segment", "left")
     everyone = participants.join(activity, "login", "left").join(grouped, "login", "left")
     described = everyone.selectExpr(
@@ -103,12 +104,13 @@ def _weighted(uses: DataFrame, rarities: DataFrame) -> DataFrame:
     return uses.join(rarities, "word").withColumn("weight", F.expr("uses * rarity"))
 
 
-def _profiles(activity: DataFrame, uses: DataFrame, rarities: DataFrame) -> DataFrame:
+def _profiles(activity: DataFrame, uses: DataFrame, rarities: DataFrame, people: int) -> DataFrame:
     """``login, generosity, words``. Words that share a dimension get independent signs."""
     dimension = F.expr(f"int(pmod(xxhash64(word), {DIMENSIONS})) AS dimension")
     signed = F.expr("sum(if(xxhash64(word) < 0, -weight, weight)) AS weight")
     hashed = _weighted(uses, rarities).groupBy("login", dimension).agg(signed).groupBy("login")
     sparse = hashed.agg(F.expr("map_from_entries(collect_list((dimension, weight))) AS weights"))
+    sparse = broadcast_if_small(sparse, 16 * DIMENSIONS * people)
     dense = f"transform(sequence(0, {DIMENSIONS - 1}), at -> coalesce(weights[at], 0D))"
     words = array_to_vector(F.expr(dense)).alias("words")
     return materialize(activity.join(sparse, "login", "left").select("login", "generosity", words))
