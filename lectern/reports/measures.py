@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import join_evenly, join_summary, union_all
+from lectern.operators.joins import join_evenly, join_summary, side_table, union_all
+from lectern.operators.partitions import task_rows, tasks_for
 
 
 def accepted(talks: DataFrame) -> DataFrame:
@@ -69,9 +70,27 @@ def of_talks(rows: DataFrame, talks: DataFrame) -> DataFrame:
     return join_evenly(rows, talks.select("talk_id").distinct(), ["talk_id"])
 
 
-def witnessed(ratings: DataFrame, attendance: DataFrame, users: DataFrame) -> DataFrame:
-    """The ``experiences`` of those whose grades are trusted: attendees and organizers."""
+def contact_count(ratings: DataFrame, attendance: DataFrame) -> int:
+    """The number of ratings and check-ins together."""
+    return ratings.select().union(attendance.select()).count()
+
+
+def witnessed(
+    ratings: DataFrame, attendance: DataFrame, users: DataFrame, at_most: int | None = None
+) -> DataFrame:
+    """The ``experiences`` of those whose grades are trusted: attendees and organizers.
+
+    Nearly every row is a group of its own, so the tasks that group them grow in number with the
+    rows. The organizers are brought to those tasks, which keeps a busy one's grades spread. A
+    caller who knows that the ``contact_count`` is ``at_most`` some number spares counting.
+    """
+    spark = users.sparkSession
+    size = contact_count(ratings, attendance) if at_most is None else at_most
     organizers = users.filter("role = 'org'").selectExpr("login AS user_id", "true AS organizes")
+    if size > task_rows(spark):
+        layout = tasks_for(spark, size), "user_id", "talk_id"
+        attendance, ratings = attendance.repartition(*layout), ratings.repartition(*layout)
+        organizers = side_table(organizers, "octet_length(user_id)")
     everyone = experiences(attendance, ratings).join(organizers, "user_id", "left")
     return everyone.filter("came OR organizes").drop("organizes")
 

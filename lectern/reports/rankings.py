@@ -48,8 +48,9 @@ def best_talks_attendees(
 ) -> DataFrame:
     """Like ``best_talks_all``, counting only grades from the talk's attendees and organizers."""
     programme = _programme(talks, start, end)
+    at_most = measures.contact_count(ratings, attendance)
     trusted = measures.witnessed(
-        of_talks(ratings, programme), of_talks(attendance, programme), users
+        of_talks(ratings, programme), of_talks(attendance, programme), users, at_most
     )
     means = trusted.filter("rated").groupBy("talk_id").agg(F.expr(_MEAN_GRADE))
     return ranked(programme.join(means, "talk_id"), "avg_grade", limit)

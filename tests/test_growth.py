@@ -11,6 +11,7 @@ from lectern.commands.replay import Replay
 from lectern.graph.friendships import graph_tables
 from lectern.jobs import loading
 from lectern.models import recommendations, segments
+from lectern.operators.partitions import task_rows
 from lectern.reports import measures, quality, rankings, schedules
 from lectern.sources.exports import Export, STATE_TABLES
 from lectern.sources.store import Store
@@ -127,6 +128,23 @@ def test_the_grades_of_a_crowded_talk_are_grouped_by_many_tasks(
     assert max(map(_largest_share, grouped)) < 0.5
 
 
+@pytest.mark.parametrize("attended", [1, 8])
+def test_no_task_gets_more_trusted_grades_as_the_site_grows(spark, tmp_path, small_tasks, attended):
+    visits = [(p, str(n)) for p in PEOPLE for n in range(attended)]
+    first_grades = [("desk", str(n), 7) for n in range(500)]
+    grades = [(PEOPLE[0], "0", grade) for grade in (4, 4, None)]
+    grades += [(PEOPLE[0], "missed", 1), (None, "0", 1), *first_grades]
+    check_ins = [*visits, visits[0], (None, "0")]
+    site = _site(spark, tmp_path, users=[("desk", "", "org")], attendance=check_ins, ratings=grades)
+    trusted = measures.witnessed(site.ratings, site.attendance, site.users)
+    expected = [(*visits[0], True, True, 2, 8)]
+    expected += [(*visit, True, False, 0, None) for visit in visits[1:]]
+    expected += [(login, talk, False, True, 1, grade) for login, talk, grade in first_grades]
+    assert_same_rows(trusted, expected)
+    assert _largest_share(trusted) * len(expected) < 1.5 * task_rows(spark)
+    assert rows_moved(trusted)["shuffled"] <= len(check_ins) + len(grades)
+
+
 def test_callers_are_looked_up_once_for_all_tables(spark):
     log = made_up.frame(spark, "command_log", made_up.random_log(seed=8, length=200))
     admitted = Replay(log, made_up.SECRET).admitted("organizer", "user")
