@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import join_optional, side_table, union_all
+from lectern.operators.joins import broadcast_if_small, join_optional, union_all
 from lectern.schema import COLUMNS, GRADE_IN_RANGE, ROLES, STATUSES
 from lectern.sources.scratch import materialize, measure
 
@@ -25,6 +25,13 @@ class Link(NamedTuple):
     parent: str
 
 
+class UnknownKeys(NamedTuple):
+    """Each ``key`` that a link names and its parent lacks, and their measured size in bytes."""
+
+    rows: DataFrame
+    size: int
+
+
 KEYS = {"users": "login", "conf_events": "event_id", "talks": "talk_id"}
 
 REQUIRED = {
@@ -119,21 +126,31 @@ def talks_outside_event(talks: DataFrame, conf_events: DataFrame) -> DataFrame:
     return outside.select("talk_id", "event_id", "start_ts", "begin_ts", "end_ts")
 
 
-def with_load_outcome(name: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def with_load_outcome(
+    name: str,
+    rows: DataFrame,
+    parents: Mapping[str, DataFrame],
+    unknown: Mapping[Link, UnknownKeys] | None = None,
+) -> DataFrame:
     """Add each row's ``outcome``: the first rule it breaks, or ``loaded``.
 
     The rules are ``bad_value``, ``missing_parent`` and ``outside_event``. ``parents`` holds the
-    loaded rows of the tables that this one links to, so refusals cascade.
+    loaded rows of the tables that this one links to, so refusals cascade. ``unknown`` holds the
+    ``unknown_keys`` already found. While those are few, the rows stay where they are.
     """
+    unknown = dict(unknown or {})
     bad_value = [f"{column} IS NULL" for column in REQUIRED.get(name, ())]
     bad_value += [f"NOT ({rule})" for rule in ALLOWED_VALUES.get(name, {}).values()]
     missing_parent = []
     linked, spread = rows, f"xxhash64({', '.join(rows.columns)})"
     for link in LINKS:
         if link.table == name:
+            if link not in unknown:
+                unknown |= unknown_keys(link.parent, parents[link.parent], {name: rows})
             flag = f"_lacks_{link.column}"
-            unknown = _unknown_keys(rows, link, parents[link.parent], flag)
-            linked = join_optional(linked, unknown, link.column, spread)
+            flagged = unknown[link].rows.selectExpr(f"key AS {link.column}", f"true AS {flag}")
+            flagged = broadcast_if_small(flagged, unknown[link].size)
+            linked = join_optional(linked, flagged, link.column, spread)
             missing_parent.append(flag)
     if name == "talks":
         windows = parents["conf_events"].select("event_id", "begin_ts", "end_ts")
@@ -149,15 +166,33 @@ def with_load_outcome(name: str, rows: DataFrame, parents: Mapping[str, DataFram
     return linked.selectExpr(*rows.columns, f"CASE {branches} ELSE 'loaded' END AS outcome")
 
 
-def _unknown_keys(rows: DataFrame, link: Link, parent: DataFrame, flag: str) -> DataFrame:
-    """The keys that ``rows`` name and ``parent`` lacks, each with a true ``flag``.
+def unknown_keys(
+    name: str, parent: DataFrame, tables: Mapping[str, DataFrame]
+) -> dict[Link, UnknownKeys]:
+    """For every link from ``tables`` to the table ``name``, the keys that ``parent`` lacks.
 
-    Only distinct keys are shuffled to find them. While they are few, the rows stay where they are.
+    One grouping serves all these links, with a bit for each. It shuffles the parent's keys once,
+    and of the other tables only distinct keys.
     """
-    named = rows.select(link.column).dropna().distinct()
-    known = parent.select(F.col(KEYS[link.parent]).alias(link.column))
-    unknown = named.join(known, link.column, "left_anti").withColumn(flag, F.lit(True))
-    return side_table(unknown, f"octet_length({link.column})")
+    links = [link for link in LINKS if link.parent == name and link.table in tables]
+    if not links:
+        return {}
+    columns = [tables[link.table].select(link.column) for link in links]
+    seen = union_all(
+        column.toDF("key").dropna().withColumn("seen_in", F.lit(1 << n))
+        for n, column in enumerate([*columns, parent.select(KEYS[name])])
+    )
+    keys = seen.groupBy("key").agg(F.expr("bit_or(seen_in) AS seen_in"))
+    *named, known = (f"bit_get(seen_in, {n}) = 1" for n in range(len(links) + 1))
+    sums = {
+        f"bytes_{n}": f"coalesce(sum(if({test}, 32L + octet_length(key), 0)), 0)"
+        for n, test in enumerate(named)
+    }
+    unknown, sizes = measure(keys.filter(f"NOT ({known})"), **sums)
+    return {
+        link: UnknownKeys(unknown.filter(test).select("key"), sizes[total])
+        for link, test, total in zip(links, named, sums)
+    }
 
 
 def with_first_claims(name: str, judged: DataFrame) -> DataFrame:

@@ -96,15 +96,20 @@ def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str,
     return _write_measured(rows, path, aggregates)
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` only filter and project one table in files."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Filter", "Project"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation"
+
+
 def stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``rows`` in a form that is cheap to read again, and their number.
 
     What only filters and projects one table in files is not written a second time.
     """
-    step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Filter", "Project"):
-        step = step.child()
-    if step.nodeName() == "LogicalRelation":
+    if is_stored(rows):
         return rows, rows.count()
     table, found = measure(rows, rows="count(*)")
     return table, found["rows"]

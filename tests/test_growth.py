@@ -217,3 +217,41 @@ def test_rows_are_judged_in_place_while_few_parents_are_missing(
     judged = quality.with_load_outcome("ratings", site.ratings, site.exported_tables())
     assert (rows_moved(judged)["shuffled"] == 0) == stay
     assert_same_rows(judged, expected)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "copies"), [("1000", 0), ("0", 1)])
+def test_a_load_copies_rows_to_scratch_only_if_judging_moves_them(
+    spark, tmp_path, small_tasks, configure, scratch_sizes, broadcast_bytes, copies
+):
+    configure({"spark.lectern.broadcastBytes": broadcast_bytes})
+    visits = [(p, "a") for p in PEOPLE] * 2 + [(None, None)]
+    strays = [("stranger", "a"), ("stranger", "a"), (PEOPLE[0], "early")]
+    talks = [_talk("a"), _talk("early", DAY_ONE)]
+    tables = {"conf_events": [("fair", JUNE, JUNE)], "talks": talks, "attendance": visits + strays}
+    store = loading.load_export(spark, _site(spark, tmp_path, **tables).folder, tmp_path / "store")
+    assert_same_rows(store.tables().attendance, visits)
+    assert_same_rows(
+        store.read("load_summary").filter("table_name = 'attendance'").drop("table_name"),
+        [("loaded", len(visits)), ("missing_parent", len(strays))],
+    )
+    assert store.read("refused_rows").filter("table_name = 'attendance'").count() == len(strays)
+    assert sum(size >= len(visits) for size in scratch_sizes) == copies
+
+
+def test_a_load_shuffles_the_logins_once_for_all_references(spark, tmp_path, small_tasks, moved):
+    known = PEOPLE[0]
+    tables = {
+        "conf_events": [("fair", JUNE, JUNE)],
+        "talks": [_talk("a")],
+        "registrations": [(known, "fair"), ("stranger", "fair")],
+        "attendance": [(known, "a"), ("a", "a")],
+        "ratings": [(known, "a", 5)],
+        "friend_requests": [(1, known, PEOPLE[1]), (2, known, "stranger"), (3, "ghost", known)],
+    }
+    store = loading.load_export(spark, _site(spark, tmp_path, **tables).folder, tmp_path / "store")
+    assert_same_rows(
+        store.read("load_summary").filter("outcome = 'missing_parent'").drop("outcome"),
+        [("registrations", 1), ("attendance", 1), ("friend_requests", 2)],
+    )
+    # One more shuffle looks for repeated logins.
+    assert moved["shuffled"] < 3 * len(PEOPLE)
